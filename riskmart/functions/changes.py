@@ -10,7 +10,8 @@ import pyarrow as pa
 CHECK_EVERY = 32
 _BUCKETS_PER_SIZE = 5
 _MIN_SIDE = 5
-_CHECKS_AT_ONCE = 256
+# Checks past a change are wasted, so the number made at once starts small after each change and grows.
+_FEWEST_CHECKS, _MOST_CHECKS = 16, 512
 # Checks and error rates need every outcome this far back.
 _DENSE_ROWS = 7 * CHECK_EVERY
 
@@ -54,14 +55,16 @@ class ErrorTotals:
 
 def find_changes(totals: ErrorTotals, after_row: int, window_start: int, delta: float) -> np.ndarray:
     """The rows past ``after_row`` at which a change empties the window, which starts after ``window_start``."""
-    changes = []
+    changes, checks = [], _FEWEST_CHECKS
     pending = totals.last_rows[totals.last_rows > after_row]
     while len(pending):
-        (changed,) = np.nonzero(_has_changed(totals, window_start, pending[:_CHECKS_AT_ONCE], delta))
+        (changed,) = np.nonzero(_has_changed(totals, window_start, pending[:checks], delta))
         if len(changed):
             window_start = int(pending[changed[0]])
             changes.append(window_start)
-        pending = pending[changed[0] + 1 if len(changed) else _CHECKS_AT_ONCE :]
+            pending, checks = pending[changed[0] + 1 :], _FEWEST_CHECKS
+        else:
+            pending, checks = pending[checks:], min(2 * checks, _MOST_CHECKS)
     return np.array(changes, dtype=np.int64)
 
 

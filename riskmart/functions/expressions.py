@@ -54,6 +54,10 @@ def signed_log(value: str) -> str:
     return f"(signum({value}) * log1p(abs({value})))"
 
 
+def weighted_sum(values: Iterable[str], weights: Iterable[float]) -> str:
+    return " + ".join(f"{value} * {double(weight)}" for value, weight in zip(values, weights, strict=True))
+
+
 def total(value: str) -> str:
     """A sum that is 0 rather than null when there is nothing to add."""
     return f"coalesce(sum({value}), 0)"

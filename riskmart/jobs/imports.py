@@ -30,8 +30,8 @@ class LoadTotals(NamedTuple):
 
 def split_feed(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write valid and rejected rows, with their verdicts, to ``folder/valid`` and ``folder/rejected``."""
-    judged = validation.judge(feed)
-    return save(judged.where("is_valid"), f"{folder}/valid"), save(judged.where("NOT is_valid"), f"{folder}/rejected")
+    checked = validation.check(feed)
+    return save(checked.where("is_valid"), f"{folder}/valid"), save(checked.where("NOT is_valid"), f"{folder}/rejected")
 
 
 def append_batch(warehouse: Warehouse, feed: DataFrame, batch_id: str) -> DataFrame:
@@ -65,7 +65,7 @@ def merge_extract(warehouse: Warehouse, feed: DataFrame, source_name: str) -> tu
             schema = "batch_id string, source_name string, total_rows bigint, valid_rows bigint, rejected_rows bigint"
             log_imports(load, small_table(warehouse.spark, [entry], schema))
 
-    marked = validation.judge(feed).join(fresh.selectExpr("seq_no", "true AS is_new"), "seq_no", "left")
+    marked = validation.check(feed).join(fresh.selectExpr("seq_no", "true AS is_new"), "seq_no", "left")
     outcome = "CASE WHEN is_new THEN 'loaded' WHEN is_valid THEN 'already_present' ELSE 'rejected' END"
     return marked.selectExpr("seq_no", f"{outcome} AS outcome"), totals
 
@@ -79,26 +79,29 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> LoadTotals:
         if warehouse.note("bulk_load") is None:
             if not warehouse.table_or_empty("fact_transactions").isEmpty():
                 raise ValueError(f"{warehouse.folder} already holds facts; merge or append instead")
-            raw = materialize(feed)
-            append_transactions(load, score(validation.accept(raw), None))
+            append_transactions(load, score(validation.accept(feed), None))
             create_missing_tables(load)
             loaded_rows = load.largest_id("fact_transactions")
-            load.notes["bulk_load"] = LoadTotals(loaded_rows, raw.count() - loaded_rows)._asdict()
+            load.notes["bulk_load"] = LoadTotals(loaded_rows, feed.count() - loaded_rows)._asdict()
     return LoadTotals(**warehouse.note("bulk_load"))
 
 
-def import_uploads(warehouse: Warehouse, lines: DataFrame, detector: DriftDetector | None = None) -> DataFrame:
+def import_uploads(warehouse: Warehouse, lines: DataFrame, *, quarantine: str | None = None) -> DataFrame:
     """Check, score, watch for drift, load and log uploaded CSV files. Returns one summary row per file.
 
     A file that lacks a required column is refused whole. A file whose name and content are in the ingestion
-    log already is summarised but not loaded again.
+    log already is summarised but not loaded again. Rejected lines are written to the new folder
+    ``quarantine``, if one is given.
     """
     headers = materialize(uploads.read_headers(lines))
-    parsed = materialize(uploads.parse_lines(lines, headers).drop("line_text"))
+    only_if_rejected = F.expr("IF(reasons = '', NULL, line_text)")
+    parsed = materialize(uploads.parse_lines(lines, headers).withColumn("line_text", only_if_rejected))
+    if quarantine:
+        save(uploads.rejected_rows(parsed), quarantine)
     with warehouse.load() as load:
         tree = active_tree(warehouse)
         scored = score(validation.accept(uploads.typed_rows(parsed).withColumnRenamed("line_id", "seq_no")), tree)
-        events = (detector or DriftDetector()).events(
+        events = DriftDetector().events(
             ledger(scored, "seq_no", ["file_name"]), ["file_name"], keep=["seq_no", "step_number"]
         )
         events = materialize(events.withColumn("model_version", F.lit(tree and tree.version).cast("string")))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from riskmart.operators.mining_rows import mining_rows
 from riskmart.operators.quality import mining_quality
-from riskmart.operators.star import with_type
 from riskmart.operators.trees import Tree
 from riskmart.sources.schemas import SCHEMAS
 from riskmart.sources.warehouse import Load, Warehouse
 from riskmart.sources.workspace import materialize, small_table
+from riskmart.views import typed_facts
 
 CLASSIFICATION = "classification"
 _ACTIVATION = "model/activation"
@@ -35,7 +35,7 @@ class MiningInput(NamedTuple):
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> "MiningInput":
-        typed = with_type(warehouse.table("fact_transactions"), warehouse.table("dim_transaction_type"))
+        typed = typed_facts(warehouse)
         return cls(typed, materialize(mining_rows(typed).drop("copies")))
 
     def quality(self) -> dict:

@@ -125,8 +125,11 @@ def _describe(fitted: FittedTree, split: TimeSplit, criterion: str) -> dict:
 
 
 def _measure(spark: SparkSession, fitted: FittedTree, split: TimeSplit) -> dict:
-    never_flag = Confusion(tn=split.test.counts.honest, fp=0, fn=split.test.counts.fraud, tp=0)
-    matrices = {"train": fitted.confusion(fitted.train), "test": fitted.confusion(fitted.test), "never_flag": never_flag}
+    matrices = {
+        "train": fitted.confusion(fitted.train),
+        "test": fitted.confusion(fitted.test),
+        "never_flag": Confusion(tn=split.test.counts.honest, fp=0, fn=split.test.counts.fraud, tp=0),
+    }
     table = small_table(
         spark,
         [(name, *matrix) for name, matrix in matrices.items()],

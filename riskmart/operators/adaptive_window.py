@@ -28,9 +28,13 @@ from pyspark.sql.types import DoubleType, StructType
 
 from riskmart.functions.changes import CHECK_EVERY, ErrorTotals, find_changes, rows_to_remember
 from riskmart.functions.expressions import group_key, named
+from riskmart.operators.joins import spread
 from riskmart.operators.rolling import BASELINE_ROWS, RECENT_ROWS
 from riskmart.sources.workspace import materialize
 
+# A segment is named by its sequence and the last row before it.
+_SEGMENT = ["sequence", "begin"]
+
 
 @dataclass(frozen=True)
 class DriftDetector:
@@ -38,7 +42,7 @@ class DriftDetector:
 
     delta: float = 0.002
     burn_in: int = 100
-    segment_rows: int = 1 << 22
+    segment_rows: int = 1 << 21
 
     def __post_init__(self) -> None:
         if not 0 < self.delta < 1:
@@ -81,16 +85,15 @@ class DriftDetector:
         )
 
     def _sweep(self, words: DataFrame, first_begin: int, first_start: int) -> DataFrame:
-        """Scan all segments, then rescan those that started wrong. A segment is named by the row before it."""
-        segment = ["sequence", "begin"]
+        """Scan all segments, then rescan those that started wrong."""
         offset = f"(row_no - {first_begin} - 1) div {self.segment_rows} * {self.segment_rows}"
         own_words = words.where(f"row_no > {first_begin}").selectExpr("*", f"{first_begin} + {offset} AS begin")
         guess = f"IF(begin = {first_begin}, {first_start}L, begin) AS window_start"
-        starts = materialize(own_words.select(segment).distinct().selectExpr("*", guess, "true AS is_stale"))
+        starts = materialize(own_words.select(_SEGMENT).distinct().selectExpr("*", guess, "true AS is_stale"))
         found = None
         while not (stale := starts.where("is_stale").drop("is_stale")).isEmpty():
-            rescanned = self._scan(own_words.join(stale, segment).unionByName(_history(words, stale)))
-            kept = found.join(stale, segment, "left_anti") if found else rescanned.limit(0)
+            rescanned = self._scan(own_words.join(stale, _SEGMENT).unionByName(_history(words, stale)))
+            kept = found.join(stale, _SEGMENT, "left_anti") if found else rescanned.limit(0)
             found = materialize(rescanned.unionByName(kept))
             starts = materialize(_corrected_starts(starts, found, first_start))
         return found
@@ -112,7 +115,7 @@ class DriftDetector:
 
         schema = StructType(list(words.schema.toNullable()))
         schema.add("error_rate_before", DoubleType()).add("error_rate_after", DoubleType())
-        return words.groupBy("sequence", "begin").applyInArrow(scan_segment, schema)
+        return spread(words, *_SEGMENT).groupBy(_SEGMENT).applyInArrow(scan_segment, schema)
 
 
 def _pack(ledger: DataFrame, within: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -145,10 +148,10 @@ def _history(words: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _corrected_starts(starts: DataFrame, found: DataFrame, first_start: int) -> DataFrame:
     """Start every segment at the last change found before it; ``is_stale`` if it was scanned from elsewhere."""
-    last_changes = found.groupBy("sequence", "begin").agg(F.max("row_no").alias("last_change"))
+    last_changes = found.groupBy(_SEGMENT).agg(F.max("row_no").alias("last_change"))
     earlier = "OVER (PARTITION BY sequence ORDER BY begin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        starts.join(last_changes, ["sequence", "begin"], "left")
+        starts.join(last_changes, _SEGMENT, "left")
         .selectExpr("*", f"coalesce(max(last_change) {earlier}, {first_start}L) AS corrected")
         .selectExpr("sequence", "begin", "corrected AS window_start", "corrected != window_start AS is_stale")
     )

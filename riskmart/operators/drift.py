@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from riskmart.domain import require_between
 from riskmart.functions.expressions import double, named, timestamp, total
 from riskmart.functions.ratios import Ratio, gap_key
 from riskmart.operators.ordering import by_id
 from riskmart.operators.rolling import judged
 from riskmart.operators.rules import changed_rules, count_baskets, merge_counts
+from riskmart.operators.step_windows import SLOT, in_slots, slots_around
 
 # Steps on each side of an event: for its record and its rules, and for comparing volumes.
 EVENT_WINDOW = 200
@@ -41,21 +41,7 @@ def event_records(events: DataFrame, largest_id: int, detected_at: datetime) ->
     )
 
 
-def steps_around(events: DataFrame, window: int) -> DataFrame:
-    """Repeat each row for every ``step_number`` within ``window`` of its ``detected_at_step``.
-
-    The step itself ``is_after``. This turns the range join of events and facts into an equi-join with
-    per-step totals, whose size follows the calendar and not the number of facts.
-    """
-    require_between("window", window, 10, 500)
-    return (
-        events.selectExpr("*", f"explode(sequence(-{window:d}L, {window:d}L - 1)) AS distance")
-        .selectExpr(*events.columns, "detected_at_step + distance AS step_number", "distance >= 0 AS is_after")
-        .where("step_number >= 0 OR is_after")
-    )
-
-
-def event_steps(events: DataFrame) -> DataFrame:
+def _event_steps(events: DataFrame) -> DataFrame:
     """The distinct steps of the events. Events that share a step share their work."""
     return events.select("detected_at_step").dropna().distinct()
 
@@ -66,9 +52,8 @@ def _compare_steps(events: DataFrame, typed_facts: DataFrame, window: int) -> Da
         f"{side}_{name}": total(f"IF({holds}, {name}, NULL)") for name in figures for side, holds in _SIDES.items()
     }
     return (
-        typed_facts.groupBy("step_number", "type_name")
-        .agg(*named(**figures))
-        .join(steps_around(event_steps(events), window), "step_number")
+        in_slots(typed_facts.groupBy("step_number", "type_name").agg(*named(**figures)))
+        .join(slots_around(_event_steps(events), window), SLOT)
         .groupBy("detected_at_step", "type_name")
         .agg(*named(**sides))
     )
@@ -166,6 +151,7 @@ def explain_by_rules(events: DataFrame, facts: DataFrame, window: int = EVENT_WI
 
     ``facts`` carry ``type_name``, null where it is unknown. They are scanned once for all events.
     """
-    windows = steps_around(event_steps(events), window).join(count_baskets(facts, ["step_number"]), "step_number")
+    counts = merge_counts(in_slots(count_baskets(facts, ["step_number"])), SLOT)
+    windows = counts.join(slots_around(_event_steps(events), window), SLOT)
     changed = changed_rules(merge_counts(windows, ["detected_at_step", "is_after"]), "detected_at_step")
     return events.select("drift_id", "detected_at_step").join(changed, "detected_at_step").drop("detected_at_step")

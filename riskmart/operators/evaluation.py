@@ -1,4 +1,4 @@
-"""Judge training runs from their saved test rows. Fraud is the positive class."""
+"""Measure training runs from their saved test rows. Fraud is the positive class."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -35,12 +35,22 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id
     One pass over the key column finds at most ``1 / _HOT_SHARE`` hot keys, and only their table rows are
     copied. The salt is a hash of ``row_id``, so a retried task sends each row where it went before.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = rows.select(key).dropna().stat.freqItems([key], _HOT_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
+    # Salts are hashed to partitions, so an even spread takes many of them for each partition.
+    salts = max(8 * _shuffle_partitions(rows), 256)
+    hot_hashes = rows.selectExpr(f"hash({key}) AS hashed").stat.freqItems(["hashed"], _HOT_SHARE).first()[0]
+    is_hot = F.expr(f"hash({key}) IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false")
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition few rows that cause much work, which adaptive execution would merge by their small size."""
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stacked(*frames: DataFrame) -> DataFrame:

@@ -1,24 +1,28 @@
 """K-means with many starts, for several values of k, in shared passes over all rows.
 
 MLlib fits one start at a time, so choosing among the 30 starts of a clustering run would scan the data
-hundreds of times. Here every start is first settled on the small grid summary of the rows. All starts then
-take their Lloyd steps together, one scan per step, and need only a few.
+hundreds of times. Here every start is first settled on the small grid summary of the rows. The contenders
+among them then take their Lloyd steps together, one scan per step, and need only a few.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from riskmart.functions.expressions import double, named
+from riskmart.functions.expressions import double, named, weighted_sum
+from riskmart.operators.joins import lookup
 from riskmart.operators.scaling import Z_COLUMNS, ScaledRows
+from riskmart.sources.workspace import materialize
 
 _SEEDINGS_PER_START = 3
 _MAX_STEPS = 60
 # A start has settled when one more step would lower its inertia by less than this share.
 _TOLERANCE = 1e-6
+# On the summary, a start whose inertia exceeds the least by more than this share is out of the race.
+_CONTENDER_MARGIN = 0.01
 
 
 class Grouping(NamedTuple):
@@ -48,24 +52,29 @@ def fit(scaled: ScaledRows, starts: Mapping[int, int], seed: int = 42) -> dict[i
         return {}
     cells, weights = scaled.summary()
     random = np.random.default_rng(seed)
-    seeds = [_start(cells, weights, k, random) for k, tries in starts.items() if k <= len(cells) for _ in range(tries)]
-    best = _refine(scaled.rows, list({centres.round(9).tobytes(): centres for centres in seeds}.values()))
+    contenders = [
+        centres
+        for k, tries in starts.items()
+        if k <= len(cells)
+        for centres in _contenders([_settle(cells, weights, k, random) for _ in range(tries * _SEEDINGS_PER_START)])
+    ]
+    best = _refine(scaled.rows, contenders)
     # Distinct rows as centres leave no cluster empty, which serves any k that the summary was too coarse for.
     return best | _refine(scaled.rows, [distinct[:k] for k in starts if k not in best])
 
 
 def assign(rows: DataFrame, grouping: Grouping) -> DataFrame:
     """Add each scaled row's ``cluster_no`` and its ``distance`` to the mean of that cluster's rows."""
-
-    def squared_distance(point: Sequence[float]) -> str:
-        return " + ".join(f"pow({column} - {double(value)}, 2)" for column, value in zip(Z_COLUMNS, point))
-
-    assigned = rows.selectExpr("*", f"array({', '.join(map(squared_distance, grouping.centres))}) AS reach").selectExpr(
+    # The squared distance less the row's own squared length, which is the same for every centre.
+    reaches = (f"{double(centre @ centre)} + {weighted_sum(Z_COLUMNS, -2 * centre)}" for centre in grouping.centres)
+    assigned = rows.selectExpr("*", f"array({', '.join(reaches)}) AS reach").selectExpr(
         *rows.columns, "int(array_position(reach, array_min(reach))) - 1 AS cluster_no"
     )
-    means = assigned.groupBy("cluster_no").avg(*Z_COLUMNS).collect()
-    to_own_mean = " ".join(f"WHEN {number} THEN {squared_distance(mean)}" for number, *mean in means)
-    return assigned.selectExpr("*", f"sqrt(CASE cluster_no {to_own_mean} END) AS distance")
+    assigned = materialize(assigned)
+    means = materialize(assigned.groupBy("cluster_no").agg(*named(**{f"mean_{z}": f"avg({z})" for z in Z_COLUMNS})))
+    squares = " + ".join(f"({z} - mean_{z}) * ({z} - mean_{z})" for z in Z_COLUMNS)
+    beside_means = lookup(assigned, means, "cluster_no", row_id="tx_id")
+    return beside_means.selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
 
 
 def _moments(points: np.ndarray) -> np.ndarray:
@@ -86,25 +95,28 @@ def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
     return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement <= _TOLERANCE * max(inertia, 1))
 
 
-def _start(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres settled on the weighted summary from the best of a few k-means++ seedings, in sorted order."""
-    moments = _moments(cells) * weights[:, None]
-    outcomes = []
-    for _ in range(_SEEDINGS_PER_START):
-        centres, odds, gaps = [], weights, np.inf
-        for _ in range(k):
-            centres.append(cells[random.choice(len(cells), p=odds / odds.sum())])
-            gaps = np.minimum(gaps, ((cells - centres[-1]) ** 2).sum(axis=1))
-            odds = weights * gaps + np.finfo(float).tiny
-        centres = np.array(centres)
-        for _ in range(_MAX_STEPS):
-            step = _step(centres, _cluster_sums(cells, moments, centres))
-            centres = step.means
-            if step.has_settled:
-                break
-        outcomes.append(step)
-    centres = min(outcomes, key=lambda outcome: outcome.grouping.inertia).means
-    return centres[np.lexsort(centres.T)]
+def _settle(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> _Step:
+    """Seed k centres on the weighted summary by k-means++, and move them until they rest."""
+    seeds, odds, gaps = [], weights, np.inf
+    for _ in range(k):
+        seeds.append(cells[random.choice(len(cells), p=odds / odds.sum())])
+        gaps = np.minimum(gaps, ((cells - seeds[-1]) ** 2).sum(axis=1))
+        odds = weights * gaps + np.finfo(float).tiny
+
+    centres, moments = np.array(seeds), _moments(cells) * weights[:, None]
+    for _ in range(_MAX_STEPS):
+        step = _step(centres, _cluster_sums(cells, moments, centres))
+        if step.has_settled:
+            break
+        centres = step.means
+    return step
+
+
+def _contenders(settled: list[_Step]) -> list[np.ndarray]:
+    """The different sets of centres that come close to the best."""
+    limit = min(step.grouping.inertia for step in settled) * (1 + _CONTENDER_MARGIN)
+    close = (step.means[np.lexsort(step.means.round(6).T)] for step in settled if step.grouping.inertia <= limit)
+    return list({tuple(centres.round(2).flat): centres for centres in close}.values())
 
 
 def _refine(rows: DataFrame, starts: list[np.ndarray]) -> dict[int, Grouping]:

@@ -15,9 +15,13 @@ RULE_TOTALS = ("total_emerged", "total_extinct", "total_shifted")
 
 
 def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> DataFrame:
-    """The facts with the highest ids, or the highest that were flagged. ``limit`` is clamped to 1..100."""
+    """The facts with the highest ids, or the highest that were flagged. ``limit`` is clamped to 1..100.
+
+    Only the ids are ranked. The other columns are then read from the few row groups that hold those ids.
+    """
     candidates = facts.where("is_fraud_pred = 1") if flagged_only else facts
-    return candidates.orderBy(F.desc("tx_id")).limit(min(max(limit, 1), MAX_LIST_LENGTH))
+    ids = candidates.select("tx_id").orderBy(F.desc("tx_id")).take(min(max(limit, 1), MAX_LIST_LENGTH))
+    return candidates.where(f"tx_id >= {ids[-1].tx_id}L" if ids else "false")
 
 
 def describe(listed: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -40,19 +44,24 @@ def describe(listed: DataFrame, times: DataFrame, types: DataFrame, accounts: Da
         "name_orig": name("orig", "C"),
         "name_dest": name("dest", "M"),
     }
-    flow = "IF(least(length(name_orig), length(name_dest)) < 4, 'C→M', left(name_orig, 4) || '→' || left(name_dest, 4))"
-    joined = with_names(with_type(with_time(listed, times, "left"), types, "left"), used_accounts)
-    return joined.withColumns({column: F.expr(value) for column, value in filled.items()}).withColumn("flow", F.expr(flow))
+    is_short = "least(length(name_orig), length(name_dest)) < 4"
+    return (
+        with_names(with_type(with_time(listed, times, "left"), types, "left"), used_accounts)
+        .withColumns({column: F.expr(value) for column, value in filled.items()})
+        .selectExpr("*", f"IF({is_short}, 'C→M', left(name_orig, 4) || '→' || left(name_dest, 4)) AS flow")
+    )
 
 
-def search(typed_facts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """One row per ``search_term`` and fact whose id or type contains it, whatever the case."""
-    text = "concat_ws(' ', tx_id, type_name, replace(type_name, '_', ' '))"
+def search(facts: DataFrame, types: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """One row per ``search_term`` and typed fact whose id or type contains it, whatever the case."""
+    spellings = "lower(concat(' ', type_name, ' ', replace(type_name, '_', ' '))) AS spellings"
+    typed = lookup(facts, types.selectExpr("type_key", "type_name", spellings), "type_key", row_id="tx_id")
+    found = (F.when(F.col("search_text").contains(term.lower()), term) for term in dict.fromkeys(terms))
     return (
-        typed_facts.selectExpr("*", f"lower({text}) AS search_text")
-        .withColumn("search_term", F.explode(F.lit(list(dict.fromkeys(terms)))))
-        .where("contains(search_text, lower(search_term))")
-        .drop("search_text")
+        typed.selectExpr("*", "tx_id || spellings AS search_text")
+        .withColumn("search_term", F.explode(F.array(*found)))
+        .where("search_term IS NOT NULL")
+        .drop("spellings", "search_text")
     )
 
 
@@ -90,11 +99,11 @@ def drift_log(drift_events: DataFrame) -> DataFrame:
         value = f"try_variant_get(document, '$[0].summary.{name}')"
         return f"IF(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL) AS {name}"
 
-    # The JSON reader stops after one value. Inside brackets, whatever trails that value is an error too.
     events = drift_events.selectExpr("*", "~drift_id AS age")
     return (
         by_id(events, "age")
         .row_numbers("rank_no")
+        # The JSON reader stops after one value. Inside brackets, whatever trails that value is an error too.
         .selectExpr("*", "try_parse_json('[' || rules_json || ']') AS document")
         .selectExpr(
             "drift_id",

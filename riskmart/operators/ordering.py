@@ -6,13 +6,14 @@ follow its order. Every block is summed on its own, and the totals of the blocks
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import group_key, named
+from riskmart.operators.joins import fits_broadcast, stacked
 from riskmart.sources.workspace import materialize
 
 # A 64-bit id splits into 24 bits of span, 24 bits of block and 16 bits within the block, so no window
@@ -20,16 +21,17 @@ from riskmart.sources.workspace import materialize
 _ROW_BITS = 16
 _BLOCK_BITS = 24
 _LOOK_BACK_CHUNK = 1 << 16
+_PLACE = "_place"
 
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows cut into ordered blocks; made by ``by_id`` or ``by_value``."""
+    """One sequence per group ``within``, in the order of an integer id. Made by ``by_id`` or ``by_value``."""
 
     rows: DataFrame
-    block: str
-    order: Sequence[Column | str]
-    few_blocks: bool = False
+    id_column: str
+    within: Sequence[str] = ()
+    then: Sequence[str] = ()
     summed_rows: DataFrame | None = None
 
     def counted_on(self, same_rows: DataFrame) -> Ordered:
@@ -38,39 +40,51 @@ class Ordered:
 
     def row_numbers(self, name: str, after: int = 0) -> DataFrame:
         """Number each sequence without gaps, from ``after + 1``."""
-        return self.running_totals(**{name: "1"}).withColumn(name, F.expr(f"{name} + {after:d}L"))
-
-    def running_totals(self, **amounts: str) -> DataFrame:
-        """Add a column per keyword: the sum of its non-null whole-number expression up to the row."""
-        so_far = Window.partitionBy("_block").orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
-        inside = self.rows.withColumn("_block", F.expr(self.block)).withColumns(
-            {f"_inside_{name}": F.expr(f"sum({amount})").over(so_far) for name, amount in amounts.items()}
+        return self.running_totals({name: after}, **{name: "1"})
+
+    def running_totals(self, opening: Mapping[str, int] | None = None, /, **amounts: str) -> DataFrame:
+        """Add a column per keyword: the sum of its non-null whole-number expression up to and including the
+        row, on top of its ``opening`` value if it has one.
+        """
+        block = f"shiftright(bigint({self.id_column}), {_ROW_BITS})"
+        keys = {"_block": block} | ({"_sequence": group_key(self.within)} if self.within else {})
+        so_far = _so_far(keys, [self.id_column, *self.then])
+        inside = self.rows.select("*", *named(**keys)).selectExpr(
+            "*", *(f"sum({amount}) {so_far} AS _inside_{name}" for name, amount in amounts.items())
         )
-        # The window leaves the rows partitioned and sorted by block, so a merge join moves only the offsets.
-        return inside.join(self._offsets(amounts).hint("merge"), "_block").selectExpr(
-            *(f"`{column}`" for column in self.rows.columns if column != "_block"),
-            *(f"_before_{name} + _inside_{name} AS {name}" for name in amounts),
+        return inside.join(self._offsets(block, amounts), list(keys)).selectExpr(
+            *(f"`{column}`" for column in self.rows.columns if column != _PLACE),
+            *(f"{(opening or {}).get(name, 0):d}L + _before_{name} + _inside_{name} AS {name}" for name in amounts),
         )
 
-    def _offsets(self, amounts: dict[str, str]) -> DataFrame:
+    def _offsets(self, block: str, amounts: Mapping[str, str]) -> DataFrame:
         """Per block, the totals of all earlier blocks of its sequence."""
 
-        def earlier(partition: str, order: str, prefix: str = "") -> list[str]:
-            window = f"OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-            return [f"sum({name}) {window} - {name} AS {prefix}{name}" for name in amounts]
+        def earlier(partition: Sequence[str], order: str, prefix: str) -> list[str]:
+            return [f"sum({name}) {_so_far(partition, [order])} - {name} AS {prefix}{name}" for name in amounts]
 
+        source = self.summed_rows or self.rows
         blocks = (
-            (self.summed_rows or self.rows)
-            .groupBy(*named(_block=self.block))
+            source.groupBy(*named(_key=f"struct({block} AS _block, {group_key(self.within)} AS _sequence)"))
             .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-            .selectExpr("*", "_block.sequence AS _sequence", f"shiftright(_block.number, {_BLOCK_BITS}) AS _span")
+            .selectExpr("_key.*", *amounts)
         )
-        if not self.few_blocks:
-            # What precedes a span enters it as a row without a block, which sorts first.
-            spans = blocks.groupBy("_sequence", "_span").agg(*named(**{name: f"sum({name})" for name in amounts}))
-            openings = spans.selectExpr("_sequence", "_span", *earlier("_sequence", "_span"))
-            blocks = blocks.unionByName(openings, allowMissingColumns=True)
-        return blocks.selectExpr("_block", *earlier("_sequence, _span", "_block.number", "_before_"))
+        if fits_broadcast(source):
+            # There are no more blocks than rows, so the blocks of a small input need no second level.
+            return F.broadcast(blocks.selectExpr("_block", "_sequence", *earlier(["_sequence"], "_block", "_before_")))
+
+        # What precedes a span enters it as a row without a block, which sorts first.
+        span = ["_sequence", "_span"]
+        blocks = blocks.selectExpr("*", f"shiftright(_block, {_BLOCK_BITS}) AS _span")
+        spans = blocks.groupBy(span).agg(*named(**{name: f"sum({name})" for name in amounts}))
+        openings = spans.selectExpr(*span, *earlier(["_sequence"], "_span", ""))
+        offsets = stacked(blocks, openings).selectExpr("_block", "_sequence", *earlier(span, "_block", "_before_"))
+        # The rows' window leaves them partitioned and sorted by block, so a merge join moves only the offsets.
+        return offsets.hint("merge")
+
+
+def _so_far(partition: Iterable[str], order: Iterable[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
 
 
 def by_id(rows: DataFrame, id_column: str, within: Sequence[str] = (), then: Sequence[str] = ()) -> Ordered:
@@ -79,22 +93,17 @@ def by_id(rows: DataFrame, id_column: str, within: Sequence[str] = (), then: Seq
     Blocks follow from the id alone, so nothing is sampled, collected or stored. The input is read twice and
     must be deterministic.
     """
-    return Ordered(rows, _block(within, f"shiftright(bigint({id_column}), {_ROW_BITS})"), [id_column, *then])
+    return Ordered(rows, id_column, within, then)
 
 
 def by_value(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> Ordered:
     """Order each group ``within`` by any columns that tell its rows apart.
 
-    Blocks are range partitions, so a large group spreads over many. Their bounds are sampled, so the
-    blocks are written down before anything relies on them.
+    A range sort spreads a large group over many partitions and gives its rows rising ids. The ranges are
+    sampled, so the ids are written down before anything relies on them.
     """
-    ranged = rows.repartitionByRange(*within, *order)
-    blocked = materialize(ranged.selectExpr("*", f"{_block(within, 'spark_partition_id()')} AS _block"))
-    return Ordered(blocked, "_block", order, few_blocks=True)
-
-
-def _block(within: Sequence[str], number: str) -> str:
-    return f"struct({group_key(within)} AS sequence, {number} AS number)"
+    placed = rows.orderBy(*within, *order).withColumn(_PLACE, F.monotonically_increasing_id())
+    return Ordered(materialize(placed), _PLACE, within)
 
 
 def look_back(numbered: DataFrame, within: Sequence[str], **lags: tuple[str, int]) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import combinations_with_replacement
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskmart.functions.expressions import double
+from riskmart.functions.expressions import double, weighted_sum
 from riskmart.operators.ordering import by_id
 from riskmart.operators.scaling import Z_COLUMNS
 
@@ -30,7 +30,7 @@ def principal_components(scaled_rows: DataFrame) -> tuple[np.ndarray, float]:
 def project(scaled_rows: DataFrame) -> DataFrame:
     """Add ``pc1``, ``pc2``, ``explained_variance``, and ``is_plotted`` for 800 rows evenly spread by ``tx_id``."""
     components, explained = principal_components(scaled_rows)
-    pc1, pc2 = (" + ".join(f"{z} * {double(weight)}" for z, weight in zip(Z_COLUMNS, row)) for row in components)
+    pc1, pc2 = (weighted_sum(Z_COLUMNS, component) for component in components)
     # Point i lies at place floor(i * last / gaps), so a place is plotted if the first point not before it is on it.
     last, gaps = max(scaled_rows.count() - 1, 1), PLOTTED_POINTS - 1
     is_plotted = f"((place * {gaps} + {last - 1}) div {last}) * {last} div {gaps} = place"

@@ -9,9 +9,9 @@ from riskmart.operators.olap import (
     DEFAULT_DICE_TYPES,
     DEFAULT_SLICE_TYPE,
     DRILL_PATH,
-    MEASURES,
     PERIODS,
     SUMMED_MEASURES,
+    totals_by,
 )
 
 OPERATIONS = ("ROLLUP", "DRILLDOWN", "SLICE", "DICE")
@@ -47,11 +47,8 @@ def answer(requests: DataFrame, star: DataFrame) -> DataFrame:
     The facts are summed into cells by everything that a request can ask about. The number of cells follows
     the calendar, not the number of facts, and each request reads only the cells of its types.
     """
-    cells = (
-        star.groupBy("step_number", *PERIODS.values(), "is_night", "type_name", *named(is_fraud="is_fraud_actual <=> 1"))
-        .agg(*named(**MEASURES))
-        .selectExpr("*", f"{_TYPE_PLACE} AS type_place")
-    )
+    derived = named(is_fraud="is_fraud_actual <=> 1", type_place=_TYPE_PLACE)
+    cells = totals_by(star, "step_number", *PERIODS.values(), "is_night", "type_name", *derived)
     return (
         lookup(cells, _selections(requests), "type_place", row_id="step_number")
         .where("is_fraud OR fraud_only IS NOT TRUE")

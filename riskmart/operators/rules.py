@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.domain import require_between
@@ -35,6 +35,7 @@ ITEM_PREFIXES = {
     "tx_type": "type=",
 }
 MAX_ITEMS = 3
+_FRAUD = "isFraud=FRAUD"
 
 # A rule present on both sides of a drift has shifted if its confidence or its lift moved by more than this.
 CONFIDENCE_SHIFT = Fraction(1, 10)
@@ -85,11 +86,12 @@ def merge_counts(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     return counts.groupBy(*within, *CATEGORIES).agg(*named(row_count="sum(row_count)"))
 
 
-def _divisions(counts: DataFrame, within: Sequence[str]) -> DataFrame:
+def _divisions(counts: DataFrame, within: Sequence[str], fraud_only: bool = False) -> DataFrame:
     """Every division of every itemset into ``antecedents`` and ``consequents``, with the four ``_COUNTS``.
 
     Empty sides are included, so no join is needed: among the divisions that share a side, the one whose other
-    side is empty has the largest count, and that is the side's own.
+    side is empty has the largest count, and that is the side's own. With ``fraud_only``, all that is kept are
+    the divisions that conclude fraud and those that count their antecedents.
     """
     subsets = [[*within, *subset] for size in range(MAX_ITEMS + 1) for subset in combinations(ITEM_PREFIXES, size)]
     items = ", ".join(f"'{prefix}' || {column}" for column, prefix in ITEM_PREFIXES.items())
@@ -101,13 +103,18 @@ def _divisions(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     def sharing(column: str) -> str:
         return f"OVER (PARTITION BY {', '.join([*within, column])})"
 
+    fraud_place = f"int(array_position(items, '{_FRAUD}')) - 1"
+    is_wanted = f"""CASE
+        WHEN fraud_item = 'FRAUD' THEN getbit(choice, {fraud_place}) = 0
+        WHEN fraud_item IS NULL THEN item_count < {MAX_ITEMS} AND bit_count(choice) = item_count END"""
     return (
         counts.groupingSets(subsets, *within, *ITEM_PREFIXES)
         .agg(*named(row_count="sum(row_count)", ignores_label="grouping(fraud_item) = 1"))
-        .where("ignores_label OR fraud_item IS NOT NULL")
-        .selectExpr(*within, "row_count", f"array_compact(array({items})) AS items")
+        .where("ignores_label OR " + ("fraud_item = 'FRAUD'" if fraud_only else "fraud_item IS NOT NULL"))
+        .selectExpr(*within, "row_count", "fraud_item", f"array_compact(array({items})) AS items")
         .selectExpr("*", "array_size(items) AS item_count")
         .selectExpr("*", "explode(sequence(0, shiftleft(1, item_count) - 1)) AS choice")
+        .where(is_wanted if fraud_only else "true")
         .selectExpr(*within, "row_count", "item_count", f"{side(1)} AS antecedents", f"{side(0)} AS consequents")
         .selectExpr("*", f"max(row_count) {sharing('antecedents')} AS antecedent_rows")
         .selectExpr(
@@ -128,10 +135,12 @@ def frequent_itemsets(counts: DataFrame, min_support: float = RuleSettings.min_s
     )
 
 
-def confident_rules(counts: DataFrame, settings: RuleSettings, within: Sequence[str] = ()) -> DataFrame:
-    """Each group's rules with enough support and confidence, whatever their lift."""
+def confident_rules(
+    counts: DataFrame, settings: RuleSettings, within: Sequence[str] = (), *, fraud_only: bool = False
+) -> DataFrame:
+    """Each group's rules with enough support and confidence, or only those that conclude fraud."""
     return (
-        _divisions(counts, within)
+        _divisions(counts, within, fraud_only)
         .where("antecedents != '' AND consequents != ''")
         .where(MEASURES["support"].at_least(settings.min_support))
         .where(MEASURES["confidence"].at_least(settings.min_confidence))
@@ -140,14 +149,10 @@ def confident_rules(counts: DataFrame, settings: RuleSettings, within: Sequence[
     )
 
 
-def _has_item(side: str, item: str) -> str:
-    return f"contains(',' || {side}, ',{item}')"
-
-
 def strongest_rules(counts: DataFrame, settings: RuleSettings, limit: int = 30) -> DataFrame:
     """The rules of highest lift that do not need the label to be known, and how many such rules there are."""
     kept = confident_rules(counts, settings).where(
-        f"{MEASURES['lift'].at_least(settings.min_lift)} AND NOT {_has_item('antecedents', 'isFraud=')}"
+        f"{MEASURES['lift'].at_least(settings.min_lift)} AND NOT contains(',' || antecedents, ',isFraud=')"
     )
     order = [F.desc("exact_lift"), F.desc("row_count"), "rule_id"]
     return top_ranked(kept.withColumn("exact_lift", gap_key(MEASURES["lift"])), order, limit).select(
@@ -165,15 +170,13 @@ def changed_rules(counts: DataFrame, key: str, settings: RuleSettings = DRIFT_SE
     ``counts`` holds basket counts per ``key`` and ``is_after``. Rules rank by how far their lift moved,
     which for a rule on one side only is its lift.
     """
-    fraud_rules = confident_rules(counts, settings, [key, "is_after"]).where(
-        f"{MEASURES['lift'].at_least(settings.min_lift)} AND {_has_item('consequents', 'isFraud=FRAUD')}"
-    )
+    fraud_rules = confident_rules(counts, settings, [key, "is_after"], fraud_only=True)
+    fraud_rules = fraud_rules.where(MEASURES["lift"].at_least(settings.min_lift))
     sides = {"pre_": "NOT is_after", "post_": "is_after"}
-    paired = fraud_rules.groupBy(key, "rule_id").agg(
-        *named(**{side + name: f"max({name}) FILTER (WHERE {holds})" for side, holds in sides.items() for name in _COUNTS})
-    )
+    side_counts = {side + name: f"max({name}) FILTER (WHERE {sides[side]})" for side in sides for name in _COUNTS}
+    paired = fraud_rules.groupBy(key, "rule_id").agg(*named(**side_counts))
 
-    def movement(measure: str):
+    def movement(measure: str) -> Column:
         ratios = (_measures(side)[measure] for side in sides)
         return gap_key(*(Ratio(f"coalesce({top}, 0)", f"coalesce({bottom}, 1)") for top, bottom in ratios))
 

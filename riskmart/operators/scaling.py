@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskmart.functions.expressions import double, named, signed_log
+from riskmart.domain import TYPE_NAMES
+from riskmart.functions.expressions import double, named, share, signed_log, weighted_sum
 from riskmart.functions.features import FEATURES, MONEY_FEATURES
 
 Z_COLUMNS = (
@@ -32,27 +33,21 @@ _PROBED_ROWS = 256
 
 
 def damp(rows: DataFrame) -> DataFrame:
-    """Add the ``DAMPED`` features, or compute them anew."""
-    return rows.drop(*DAMPED).select("*", *named(**DAMPED))
+    """Add the ``DAMPED`` features."""
+    return rows.select("*", *named(**DAMPED))
 
 
-def grid_cells(damped: DataFrame, bounds: Sequence[tuple[str, str]], within: Sequence[str] = ()) -> DataFrame:
-    """Summarise all rows of each group on a grid: per cell its ``weight`` and each feature's mean and variance.
+def grid_cell(bounds: Sequence[tuple[str, str]]) -> str:
+    """The number of a damped row's cell on a coarse grid.
 
-    ``bounds`` gives the range of each money feature, which is cut into 16 levels. With the type, a group has
-    at most 6 * 16**3 cells however many rows it holds, and no rare type or outlier is lost as in a sample.
+    ``bounds`` gives the range of each money feature, which is cut into 16 levels. With the type, that makes at
+    most 6 * 16**3 cells however many rows there are, and rare types and outliers get cells of their own.
     """
-    levels = {
-        f"level_{column}": f"least(floor(coalesce(try_divide({column} - {low}, {high} - {low}), 0) * {_GRID_LEVELS}), "
-        f"{_GRID_LEVELS - 1})"
-        for column, (low, high) in zip(DAMPED_MONEY, bounds, strict=True)
-    }
-    indicators = [column for column in DAMPED if column not in DAMPED_MONEY]
-    means = [*(f"avg({column})" for column in DAMPED_MONEY), *indicators]
-    variances = [*(f"var_pop({column})" for column in DAMPED_MONEY), *("0D" for _ in indicators)]
-    figures = named(weight="count(*)", means=f"array({', '.join(means)})", variances=f"array({', '.join(variances)})")
-    cells = damped.groupBy(*within, *indicators, *named(**levels)).agg(*figures)
-    return cells.select(*within, "weight", "means", "variances")
+    cell = weighted_sum(list(DAMPED)[len(DAMPED_MONEY) :], range(1, len(TYPE_NAMES) + 1))
+    for column, (low, high) in zip(DAMPED_MONEY, bounds, strict=True):
+        level = f"least(floor({share(f'{column} - {low}', f'{high} - {low}')} * {_GRID_LEVELS}), {_GRID_LEVELS - 1})"
+        cell = f"({cell}) * {_GRID_LEVELS} + {level}"
+    return f"int({cell})"
 
 
 @dataclass(frozen=True)
@@ -77,8 +72,9 @@ class ScaledRows:
     def summary(self) -> tuple[np.ndarray, np.ndarray]:
         """The scaled mean and the weight of every grid cell, in a repeatable order."""
         bounds = [(double(low), double(high)) for low, high, _ in zip(self.lows, self.highs, DAMPED_MONEY)]
-        means, weights = zip(*sorted(grid_cells(self.rows, bounds).select("means", "weight").collect()))
-        return (np.array(means) - self.means) * self.factors, np.array(weights, dtype=float)
+        figures = named(weight="count(*)", **{column: f"avg({column})" for column in DAMPED})
+        cells = np.array(sorted(damp(self.rows).groupBy(*named(cell=grid_cell(bounds))).agg(*figures).collect()))
+        return (cells[:, 2:] - self.means) * self.factors, cells[:, 1]
 
 
 def scale(rows: DataFrame) -> ScaledRows:
@@ -95,4 +91,4 @@ def scale(rows: DataFrame) -> ScaledRows:
         name: f"({column} - {double(mean)}) * {double(factor)}" if factor else "0D"
         for name, column, mean, factor in zip(Z_COLUMNS, DAMPED, means, factors)
     }
-    return ScaledRows(damped.select("*", *named(**scaled)), count, means, factors, lows, highs)
+    return ScaledRows(damped.select(*rows.columns, *named(**scaled)), count, means, factors, lows, highs)

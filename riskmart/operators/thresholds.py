@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from riskmart.functions.expressions import double, named
+from riskmart.functions.expressions import constants, double, named
 from riskmart.functions.features import FEATURES
 from riskmart.functions.impurity import IMPURITIES, weighted_impurity
 from riskmart.operators.joins import lookup
@@ -26,17 +26,16 @@ def best_thresholds(split: TimeSplit, min_leaf: int = 5) -> DataFrame:
     )
     ordered = by_value(values, ["value"], within=["feature_no"])
     counts = split.train.counts
-    gains = ", ".join(f"'{criterion}', {_gain(criterion, split)}" for criterion in IMPURITIES)
     best = materialize(
         ordered.running_totals(left_honest="honest", left_fraud="fraud")
         .selectExpr("*", "left_honest + left_fraud AS left_rows")
         .where(f"left_rows BETWEEN {min_leaf:d} AND {counts.rows - min_leaf}")
-        .selectExpr("*", f"stack({len(IMPURITIES)}, {gains}) AS (criterion, gain)")
-        .groupBy("criterion", "feature_no")
-        .agg(*named(cut="max(struct(gain, -value AS lowness, value, left_rows))"))
-        .selectExpr("criterion", "feature_no", "cut.gain", "cut.value AS last_left", "cut.left_rows")
+        .select("feature_no", "value", "left_rows", *named(**{name: _gain(name, split) for name in IMPURITIES}))
+        .groupBy("feature_no")
+        .agg(*named(**{name: f"min(struct(-{name} AS loss, value, left_rows))" for name in IMPURITIES}))
+        .unpivot("feature_no", list(IMPURITIES), "criterion", "cut")
+        .selectExpr("criterion", "feature_no", "-cut.loss AS gain", "cut.value AS last_left", "cut.left_rows")
     )
-    names = ", ".join(f"'{name}'" for name in FEATURES)
     return (
         lookup(ordered.rows, best, "feature_no", row_id="value")
         .where("value > last_left")
@@ -44,7 +43,7 @@ def best_thresholds(split: TimeSplit, min_leaf: int = 5) -> DataFrame:
         .agg(*named(first_right="min(value)"))
         .selectExpr(
             "criterion",
-            f"get(array({names}), feature_no) AS feature",
+            f"get(array({constants(FEATURES)}), feature_no) AS feature",
             "last_left / 2 + first_right / 2 AS threshold",
             "gain",
             "left_rows",

@@ -76,6 +76,16 @@ class FittedTree:
         passed, flagged = by_prediction
         return Confusion(tn=passed.honest, fp=flagged.honest, fn=passed.fraud, tp=flagged.fraud)
 
+    def node_rows(self, criterion: str) -> list[tuple]:
+        """Per node: id, depth, feature, threshold, both children, and what its training rows show."""
+        rows = []
+        for node, ancestors in self.tree.walk():
+            test = [None] * 4 if isinstance(node, Leaf) else [node.feature, node.threshold, node.left.id, node.right.id]
+            counts, impurity = self.train.counts[node.id], self.train.impurity(node.id, criterion)
+            prediction = int(self.train.fraud_share(node.id) > 0.5)
+            rows.append((node.id, len(ancestors), *test, counts.rows, counts.fraud, impurity, prediction))
+        return rows
+
     def test_curve(self) -> list[dict]:
         """Precision and recall on the test rows at each leaf score, highest first; empty without fraud."""
         frauds = self.test.counts[self.tree.root.id].fraud

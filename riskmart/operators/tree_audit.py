@@ -73,7 +73,8 @@ def feature_importance(labelled: DataFrame, tree: Tree | None) -> DataFrame:
 
 def _through_each(labelled: DataFrame, outcomes: Iterable[str], name: str) -> DataFrame:
     """Repeat each row per tree, inside the task that reads it, with ``tree_no`` and that tree's outcome."""
-    return labelled.selectExpr("*", f"posexplode(CAST(array({', '.join(outcomes)}) AS ARRAY<INT>)) AS (tree_no, {name})")
+    per_tree = f"CAST(array({', '.join(outcomes)}) AS ARRAY<INT>)"
+    return labelled.selectExpr("*", f"posexplode({per_tree}) AS (tree_no, {name})")
 
 
 def node_table(labelled: DataFrame, trees: Sequence[Tree]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.expressions import constants, named
 from riskmart.operators.joins import lookup
 from riskmart.operators.validation import BALANCES, RULES, broken_rules
+from riskmart.sources.workspace import materialize
 
 # The header name of each feed column.
 HEADER_NAMES = {
@@ -29,6 +30,7 @@ HEADER_NAMES = {
 _DEFAULTS = {"name_orig": "'C_MANUAL'", "name_dest": "'M_MANUAL'", "is_fraud": "NULL"}
 REQUIRED_NAMES = tuple(name for column, name in HEADER_NAMES.items() if column not in _DEFAULTS)
 _TEXT_COLUMNS = ("tx_type", "name_orig", "name_dest")
+_WHOLE_NUMBERS = ("step", "is_fraud")
 
 # The quantifiers are possessive, so a very long field neither backtracks nor overflows the stack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -108,9 +110,24 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def typed_rows(parsed: DataFrame) -> DataFrame:
     """The valid lines with the feed's column types, after ``line_id`` and ``file_name``."""
     columns = ["step", "tx_type", "amount", "name_orig", "name_dest", *BALANCES, "is_fraud"]
-    whole_numbers = {column: F.expr(f"try_cast({column} AS INT)") for column in ("step", "is_fraud")}
+    whole_numbers = {column: F.expr(f"try_cast({column} AS INT)") for column in _WHOLE_NUMBERS}
     return parsed.where("reasons = ''").select("line_id", "file_name", *columns).withColumns(whole_numbers)
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("reasons != ''").select("line_id", "file_name", "line_text", "reasons")
+
+
+def as_feed(lines: DataFrame) -> DataFrame:
+    """All data lines as feed rows in line order. A bad line has no step, so that validation rejects it."""
+    headers = materialize(read_headers(lines))
+    if refused := headers.where("missing_columns != ''").first():
+        raise ValueError(f"{refused.file_name} lacks the required columns {refused.missing_columns}")
+    return materialize(
+        parse_lines(lines, headers).selectExpr(
+            "line_id AS seq_no",
+            "IF(reasons = '', try_cast(step AS INT), NULL) AS step",
+            *(column for column in HEADER_NAMES if column not in _WHOLE_NUMBERS),
+            "try_cast(is_fraud AS INT) AS is_fraud",
+        )
+    )

@@ -30,7 +30,7 @@ def broken_rules(rules: Mapping[str, str]) -> str:
     return f"concat_ws(',', {', '.join(names)})"
 
 
-def judge(feed: DataFrame) -> DataFrame:
+def check(feed: DataFrame) -> DataFrame:
     """Add ``is_valid`` and ``reasons`` to every raw row."""
     return feed.selectExpr("*", f"({IS_VALID}) IS TRUE AS is_valid", f"{broken_rules(RULES)} AS reasons")
 

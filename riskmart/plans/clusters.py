@@ -8,9 +8,10 @@ from riskmart.jobs.runs import MiningInput
 from riskmart.operators import clusters
 from riskmart.operators.projection import project
 from riskmart.operators.scaling import Z_COLUMNS, ScaledRows, scale
-from riskmart.plans.inputs import typed_facts, working_copy
+from riskmart.plans.inputs import working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, small_table
+from riskmart.views import typed_facts
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> ScaledRows:

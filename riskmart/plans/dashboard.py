@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.jobs.runs import newest_run
 from riskmart.operators import alerts, dashboard, listings
 from riskmart.operators.joins import stacked
-from riskmart.plans.inputs import star, typed_facts
 from riskmart.sources.warehouse import Warehouse
+from riskmart.views import alert_feed, star
 
 
 def overview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,12 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts whose id or type contains '777' or 'Cash In'."""
-    hits = listings.search(typed_facts(Warehouse(spark, data_dir)), ["777", "Cash In"])
+    facts, types = map(Warehouse(spark, data_dir).table, ("fact_transactions", "dim_transaction_type"))
+    hits = listings.search(facts, types, ["777", "Cash In"])
     return hits.select("search_term", "tx_id", "type_name", "step_number", "amount", "is_fraud_pred")
 
 
 def alert_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page of the feeds of flagged or confirmed facts and of drift events, from their beginning."""
-    warehouse = Warehouse(spark, data_dir)
-    items = alerts.feed_items(typed_facts(warehouse), warehouse.table("fact_drift_events"))
-    largest = alerts.Cursors(*map(warehouse.largest_id, ("fact_transactions", "fact_drift_events")))
+    items, largest = alert_feed(Warehouse(spark, data_dir))
     return alerts.all_pages(items, alerts.Cursors(0, 0), largest)

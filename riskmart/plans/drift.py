@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators import drift, listings, rolling
 from riskmart.operators.adaptive_window import DriftDetector
-from riskmart.plans.inputs import typed_facts
 from riskmart.sources.warehouse import Warehouse
+from riskmart.views import typed_facts
 
 _PER_MODEL = ["model_version"]
 _ENTRY = ("tx_id", "model_version", "row_no")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.domain import SIGNATURE
 from riskmart.operators import dashboard, listings, quality
-from riskmart.plans.inputs import feed, typed_facts
+from riskmart.plans.inputs import feed
 from riskmart.sources.schemas import WAREHOUSE_TABLES
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import new_folder, save
+from riskmart.views import typed_facts
 
 _STAR_TABLES = ("fact_transactions", "dim_time", "dim_transaction_type", "dim_account")
 _PREVIEW_ROWS = 8

@@ -2,23 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.operators.mining_rows import mining_rows
-from riskmart.operators.star import star_join, with_type
 from riskmart.operators.validation import accept
 from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.sources.workspace import new_folder
 
 
-def typed_facts(warehouse: Warehouse, how: str = "inner") -> DataFrame:
-    """The facts of a known type, with its name; with ``how="left"``, the others too."""
-    return with_type(warehouse.table("fact_transactions"), warehouse.table("dim_transaction_type"), how)
-
-
-def star(warehouse: Warehouse) -> DataFrame:
-    """The facts of a known time and type, with the attributes of both."""
-    return star_join(*map(warehouse.table, ("fact_transactions", "dim_time", "dim_transaction_type")))
-
-
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "tx_feed")
 
@@ -30,8 +18,3 @@ def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A fresh branch of the stored warehouse, so that a query that writes leaves its input as it is."""
     return Warehouse(spark, data_dir).branch(new_folder(spark, "warehouse"))
-
-
-def mining_rows_of(warehouse: Warehouse) -> DataFrame:
-    """The usable facts, one per signature."""
-    return mining_rows(typed_facts(warehouse))

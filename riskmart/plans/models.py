@@ -15,11 +15,12 @@ from riskmart.operators.rolling import IS_ERROR
 from riskmart.operators.splitting import TimeSplit, split_by_time
 from riskmart.operators.thresholds import best_thresholds
 from riskmart.operators.training import TreeSettings, fit_tree
-from riskmart.operators.trees import Split, score
+from riskmart.operators.trees import score
 from riskmart.operators.validation import with_feed_names
-from riskmart.plans.inputs import feed, mining_rows_of, valid_feed, working_copy
+from riskmart.plans.inputs import feed, valid_feed, working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, new_folder, small_table
+from riskmart.views import mining_rows_of
 
 _SAMPLE_ROWS = 20_000
 
@@ -74,12 +75,7 @@ def trained_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = TreeSettings(max_depth=6, criterion="entropy")
     rows = []
     with suppress(NotEnoughData):
-        fitted = fit_tree(_time_split(spark, data_dir), settings)
-        for node, ancestors in fitted.tree.walk():
-            test = (node.feature, node.threshold, node.left.id, node.right.id) if isinstance(node, Split) else [None] * 4
-            counts, impurity = fitted.train.counts[node.id], fitted.train.impurity(node.id, settings.criterion)
-            prediction = int(fitted.train.fraud_share(node.id) > 0.5)
-            rows.append((node.id, len(ancestors), *test, counts.rows, counts.fraud, impurity, prediction))
+        rows = fit_tree(_time_split(spark, data_dir), settings).node_rows(settings.criterion)
     return small_table(
         spark,
         rows,

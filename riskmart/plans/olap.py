@@ -8,10 +8,10 @@ from riskmart.operators import olap, reports, requests
 from riskmart.operators.olap import MEASURES, Filters
 from riskmart.operators.reports import PeriodReport
 from riskmart.operators.star import with_origin
-from riskmart.plans.inputs import star, typed_facts
 from riskmart.sources.exports import export_csv, export_each, read_export
 from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.sources.workspace import materialize, new_folder
+from riskmart.views import star, typed_facts
 
 
 def rollup_time_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from riskmart.jobs.association import mine_rules
 from riskmart.operators import rules
 from riskmart.operators.scenario import drain_profile
 from riskmart.operators.validation import with_feed_names
-from riskmart.plans.inputs import mining_rows_of, typed_facts, valid_feed, working_copy
+from riskmart.plans.inputs import valid_feed, working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import small_table
+from riskmart.views import mining_rows_of, typed_facts
 
 
 def _basket_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,3 +8,4 @@ SELECT tx_id, step_number, coalesce(upper(type_name), 'NONE') AS tx_type,
             WHEN orig_balance_delta > 0 THEN 'INCREASE' ELSE 'UNCHANGED' END AS drain_type,
        CASE WHEN is_fraud_actual = 1 THEN 'FRAUD' WHEN is_fraud_actual != 1 THEN 'LEGIT' END AS fraud_item
 FROM fact_transactions LEFT JOIN dim_transaction_type USING (type_key)
+WHERE step_number IS NOT NULL

@@ -9,6 +9,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression costs more than most small plans take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load or a micro-batch runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -17,7 +17,7 @@ def write_extract(feed: DataFrame, folder: str) -> None:
 
 
 def read_extract(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read CSV files that have the feed's columns, in its order, under a header.
+    """Read CSV files that have the feed's columns, in its order, under a header. They are parsed only once.
 
     A line that does not fit the schema or lacks its ``seq_no`` comes back without a step, so validation
     rejects it. Set ``multiline`` if names may hold line breaks; one task then reads each file, so such an
@@ -33,7 +33,7 @@ def read_extract(spark: SparkSession, path: str, *, multiline: bool = False) ->
     }
     rows = spark.read.csv(path, f"{SCHEMAS['tx_feed']}, unreadable string", **options)
     step = F.expr("IF(unreadable IS NULL AND seq_no IS NOT NULL, step, NULL)")
-    return rows.withColumn("step", step).drop("unreadable")
+    return materialize(rows.withColumn("step", step).drop("unreadable"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -74,7 +74,8 @@ class Warehouse:
         """The facts or drift events that loads wrote to this folder, each with its source row's ``seq_no``."""
         schema = f"{SCHEMAS[name]}, {SOURCE_COLUMN}"
         own = [str(self.folder / part) for part in self._parts(name) if part.startswith(f"{name}/")]
-        return self.spark.read.schema(schema).parquet(*own) if own else small_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*own) if own else small_table(self.spark, [], schema)
+        return rows.where("seq_no IS NOT NULL")
 
     def note(self, key: str) -> Any:
         """What the latest load to set ``key`` noted under it, or None."""

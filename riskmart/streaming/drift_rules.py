@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from riskmart.functions.expressions import named, total
-from riskmart.operators.drift import EVENT_WINDOW, steps_around
+from riskmart.operators.drift import EVENT_WINDOW
 from riskmart.operators.joins import stacked
 from riskmart.operators.ordering import by_id
-from riskmart.operators.rules import changed_rules, count_baskets, merge_counts
+from riskmart.operators.rules import CATEGORIES, changed_rules, count_baskets, merge_counts
 from riskmart.operators.star import with_type
+from riskmart.operators.step_windows import SLOT, in_slots, slots_around
 from riskmart.sources.warehouse import Load
 from riskmart.sources.workspace import materialize
 
@@ -30,30 +31,36 @@ def explain_events(load: Load, stream: str, transactions: DataFrame, events: Dat
 
     if events is not None:
         first_id = warehouse.largest_id("fact_drift_events") + 1
-        windows = materialize(_known_around(events, first_id, history, transactions))
+        arrived = materialize(_arrivals(transactions, events, first_id))
+        windows = materialize(_known_around(events, stacked(history, arrived)))
         rules = load.append("drift_rules", changed_rules(windows, "drift_id"))
         load.append("drift_rule_summaries", _summarise(events, windows, rules))
     load.replace(history_table, merge_counts(stacked(history, arrived), ["step_number"]))
 
 
-def _known_around(events: DataFrame, first_id: int, history: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Basket counts on both sides of each event, without the rows of the batch that arrived after it.
+def _arrivals(transactions: DataFrame, events: DataFrame, first_id: int) -> DataFrame:
+    """The batch's basket counts per step and ``moment``: the id of the first event that knows those rows.
 
-    The batch's events have consecutive ids, so counting the events before a row gives the first that knows it.
+    The batch's events have consecutive ids, so that id follows from the number of events before a row.
     """
     marked = transactions.join(events.selectExpr("seq_no", "1 AS raised"), "seq_no", "left").fillna({"raised": 0})
-    arrivals = (
-        by_id(marked, "seq_no")
-        .running_totals(events_so_far="raised")
-        .selectExpr("*", f"{first_id}L + events_so_far - raised AS known_from")
-    )
-    counts = stacked(history, count_baskets(arrivals, ["step_number", "known_from"]))
-    known = (
-        steps_around(events.select("drift_id", "detected_at_step"), EVENT_WINDOW)
-        .join(counts, "step_number")
-        .where("known_from IS NULL OR known_from <= drift_id")
-    )
-    return merge_counts(known, ["drift_id", "is_after"])
+    counted = by_id(marked, "seq_no").running_totals({"next_id": first_id}, next_id="raised")
+    return count_baskets(counted.selectExpr("*", "next_id - raised AS moment"), ["step_number", "moment"])
+
+
+def _known_around(events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The basket counts on both sides of each event as they stood at its moment; no moment means long ago.
+
+    Each basket of each slot has a timeline on which arrivals add to a running count and events read it. The
+    work therefore grows with events plus arrivals, not with their product.
+    """
+    cell = [*SLOT, *CATEGORIES]
+    additions = merge_counts(in_slots(arrivals), [*SLOT, "moment"])
+    slots = slots_around(events.selectExpr("drift_id", "detected_at_step", "drift_id AS moment"), EVENT_WINDOW)
+    readings = additions.select(cell).distinct().join(slots, SLOT)
+    so_far = f"sum(row_count) OVER (PARTITION BY {', '.join(cell)} ORDER BY moment)"
+    known = stacked(additions, readings).selectExpr("drift_id", "is_after", *CATEGORIES, f"{so_far} AS row_count")
+    return merge_counts(known.where("drift_id IS NOT NULL AND row_count > 0"), ["drift_id", "is_after"])
 
 
 def _summarise(events: DataFrame, windows: DataFrame, rules: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskmart.functions.changes import rows_to_remember
 from riskmart.operators.adaptive_window import DriftDetector
@@ -50,8 +49,8 @@ class Outcomes:
             before = _Progress(model_token, before.total_processed)
         self._before, self._window_start = before, before.window_start
 
-        continued = {name: F.expr(f"{name} + {getattr(before, name)}L") for name in _TOTALS}
-        self.rows = materialize(by_id(scored, "seq_no").running_totals(**_TOTALS).withColumns(continued))
+        verdicts = scored.select(*_EVENT_COLUMNS, "is_fraud_actual", "is_fraud_pred", "model_version")
+        self.rows = materialize(by_id(verdicts, "seq_no").running_totals(asdict(before), **_TOTALS))
         self._ledger = judged(self.rows).select(*_EVENT_COLUMNS, "is_error", *LEDGER_TOTALS)
         if before.row_no:
             memory = load.warehouse.table(self._memory, self._ledger.schema)
