@@ -35,7 +35,7 @@ def register(commands) -> None:
     for parser in (bulk, merge, append):
         explained = "; ".join(f"{name}: {meaning}" for name, meaning in _LAYOUTS.items())
         parser.add_argument("--layout", choices=_LAYOUTS, default="csv", help=explained)
-    add_command(commands, "compact", _compact, "warehouse", "table")
+    add_command(commands, "compact", _compact, "warehouse")
 
 
 def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -82,5 +82,5 @@ def _append(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table that many small loads have fragmented."""
-    startup.compact(Warehouse(spark, options.warehouse), options.table)
+    """Merge the files that many small loads have left."""
+    print_json(startup.compact(Warehouse(spark, options.warehouse)))

@@ -39,14 +39,23 @@ def group_key(columns: Iterable[str]) -> str:
     return f"struct({', '.join(columns) or 'true AS whole'})"
 
 
+def is_among(value: str, numbers: Iterable[int]) -> str:
+    """Membership in some whole numbers, of which there may be none."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return f"({value} IN ({listed}))" if listed else "false"
+
+
 def is_finite(value: str) -> str:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
     return f"({value} > -{INFINITY} AND {value} < {INFINITY})"
 
 
 def is_money(value: str) -> str:
-    """True for a finite value that is not negative."""
-    return f"({value} >= 0 AND {value} < {INFINITY})"
+    """True for a finite value that is not negative.
+
+    Spark takes both zeros as equal but Parquet's filters do not, so the bound must be the lower one.
+    """
+    return f"({value} >= double('-0.0') AND {value} < {INFINITY})"
 
 
 def signed_log(value: str) -> str:

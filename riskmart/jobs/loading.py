@@ -10,7 +10,7 @@ from riskmart.operators.facts import build_facts
 from riskmart.operators.joins import stacked
 from riskmart.sources.schemas import SCHEMAS, columns_of
 from riskmart.sources.warehouse import Load
-from riskmart.sources.workspace import materialize, small_table
+from riskmart.sources.workspace import materialize, scratch_scope, small_table
 
 
 def add_missing_types(load: Load) -> dict[str, int]:
@@ -68,9 +68,10 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
     else:
         type_keys, _ = dimensions.standard_type_keys(load.warehouse.table("dim_transaction_type"))
     add_missing_steps(load, scored.agg(F.max("step_number")).first()[0] or 0)
-    accounts = upsert_accounts(load, scored)
-    facts = build_facts(scored, accounts, type_keys, load.largest_id("fact_transactions"), load.started_at)
-    return load.append("fact_transactions", facts)
+    with scratch_scope(load.warehouse.spark):
+        accounts = upsert_accounts(load, scored)
+        facts = build_facts(scored, accounts, type_keys, load.largest_id("fact_transactions"), load.started_at)
+        return load.append("fact_transactions", facts)
 
 
 def append_drift_events(load: Load, events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from riskmart.jobs.loading import add_missing_types, upsert_time
 from riskmart.operators.quality import row_counts
-from riskmart.sources.schemas import ID_COLUMNS, WAREHOUSE_TABLES
+from riskmart.sources.schemas import STREAM_TABLES, WAREHOUSE_TABLES
 from riskmart.sources.warehouse import Load, Warehouse
 
 
@@ -37,14 +37,12 @@ def start_up(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def compact(warehouse: Warehouse, name: str) -> None:
-    """Rewrite a table that many small loads have fragmented, in id order if it has ids.
+def compact(warehouse: Warehouse, small_bytes: int = 256 * 2**20) -> dict[str, int]:
+    """Merge the files that many small loads have left, and count the merged parts of each table.
 
-    The old files stay for readers of the earlier state.
+    Large parts are left alone, and the old files stay for readers of the earlier state. Pause streams first:
+    a load that touches the same tables meanwhile makes this one fail.
     """
     with warehouse.load() as load:
-        rows = warehouse.spark.read.parquet(*warehouse.paths(name), mergeSchema=True)
-        if name in ID_COLUMNS:
-            load.replace(name, rows.orderBy(ID_COLUMNS[name]))
-        else:
-            load.replace(name, rows.hint("rebalance"))
+        merged = {name: load.merge_small_parts(name, small_bytes) for name in WAREHOUSE_TABLES | STREAM_TABLES}
+    return {name: parts for name, parts in merged.items() if parts}

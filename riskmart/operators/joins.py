@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.expressions import is_among
+
 # Tables this small are broadcast even where the session's own threshold is lower or switched off:
 # shuffling facts on five type keys is never the better plan.
 _ALWAYS_BROADCAST_BYTES = 256 * 1024
@@ -22,10 +24,13 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key: inner, left, left_semi or left_anti.
 
-    A small table is broadcast. A large one is joined by shuffle, with hot keys spread by ``row_id``.
+    A small table is broadcast. A large one is joined by shuffle, and unless the rows are a stream, whose
+    keys cannot be counted ahead, hot keys are spread by ``row_id``.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    if rows.isStreaming:
+        return rows.join(table, key, how)
     return salted_join(rows, table, key, how, row_id=row_id)
 
 
@@ -38,7 +43,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id
     # Salts are hashed to partitions, so an even spread takes many of them for each partition.
     salts = max(8 * _shuffle_partitions(rows), 256)
     hot_hashes = rows.selectExpr(f"hash({key}) AS hashed").stat.freqItems(["hashed"], _HOT_SHARE).first()[0]
-    is_hot = F.expr(f"hash({key}) IN ({', '.join(map(str, hot_hashes))})" if hot_hashes else "false")
+    is_hot = F.expr(is_among(f"hash({key})", hot_hashes))
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.functions.expressions import is_among
 from riskmart.operators.joins import lookup
 from riskmart.operators.ordering import by_id, by_value, top_ranked
 from riskmart.operators.star import with_names, with_time, with_type
@@ -25,13 +26,12 @@ def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> Dat
 
 
 def describe(listed: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Make a short list of facts readable, with stand-ins wherever a dimension row is missing.
+    """Make lists from ``newest`` readable, with stand-ins wherever a dimension row is missing.
 
-    The list's keys filter the account dimension where it lies, so that table is never shuffled.
+    The list's keys are pushed into the scan of the account dimension, which therefore reads very little.
     """
-    listed = materialize(listed)
-    used_keys = listed.selectExpr("explode(array(orig_acc_key, dest_acc_key)) AS acc_key")
-    used_accounts = lookup(accounts, used_keys, "acc_key", "left_semi", row_id="acc_key")
+    used_keys = {key for keys in listed.select("orig_acc_key", "dest_acc_key").collect() for key in keys} - {None}
+    used_accounts = materialize(accounts.where(is_among("acc_key", used_keys)))
 
     def name(role: str, prefix: str) -> str:
         found = f"coalesce(name_{role}, concat('{prefix}', {role}_acc_key))"

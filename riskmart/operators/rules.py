@@ -8,7 +8,6 @@ several consequents, and mines any number of windows side by side, which MLlib's
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from riskmart.domain import require_between
 from riskmart.functions.categories import amount_band, balance_direction, label_name, time_band
 from riskmart.functions.expressions import named
 from riskmart.functions.ratios import Ratio, gap_key, order_key, product
+from riskmart.operators.joins import spread
 from riskmart.operators.ordering import top_ranked
 
 CATEGORIES = {
@@ -35,7 +35,7 @@ ITEM_PREFIXES = {
     "tx_type": "type=",
 }
 MAX_ITEMS = 3
-_FRAUD = "isFraud=FRAUD"
+_NEEDS_LABEL = "contains(',' || antecedents, ',isFraud=')"
 
 # A rule present on both sides of a drift has shifted if its confidence or its lift moved by more than this.
 CONFIDENCE_SHIFT = Fraction(1, 10)
@@ -86,6 +86,20 @@ def merge_counts(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     return counts.groupBy(*within, *CATEGORIES).agg(*named(row_count="sum(row_count)"))
 
 
+def _itemsets(counts: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ``row_count`` of every set of up to three items, the empty one too. Categories outside it are null."""
+    subsets = [bits for bits in range(1 << len(ITEM_PREFIXES)) if bits.bit_count() <= MAX_ITEMS]
+    takes = {column: f"getbit(subset, {place}) = 1" for place, column in enumerate(ITEM_PREFIXES)}
+    chosen = {column: f"IF({is_taken}, {column}, NULL)" for column, is_taken in takes.items()}
+    return (
+        counts.selectExpr("*", f"explode(array({', '.join(map(str, subsets))})) AS subset")
+        .where(f"fraud_item IS NOT NULL OR NOT {takes['fraud_item']}")
+        .select(*within, "row_count", *named(item_count="bit_count(subset)", **chosen))
+        .groupBy(*within, "item_count", *chosen)
+        .agg(*named(row_count="sum(row_count)"))
+    )
+
+
 def _divisions(counts: DataFrame, within: Sequence[str], fraud_only: bool = False) -> DataFrame:
     """Every division of every itemset into ``antecedents`` and ``consequents``, with the four ``_COUNTS``.
 
@@ -93,8 +107,6 @@ def _divisions(counts: DataFrame, within: Sequence[str], fraud_only: bool = Fals
     side is empty has the largest count, and that is the side's own. With ``fraud_only``, all that is kept are
     the divisions that conclude fraud and those that count their antecedents.
     """
-    subsets = [[*within, *subset] for size in range(MAX_ITEMS + 1) for subset in combinations(ITEM_PREFIXES, size)]
-    items = ", ".join(f"'{prefix}' || {column}" for column, prefix in ITEM_PREFIXES.items())
 
     def side(bit: int) -> str:
         chosen = (f"IF(getbit(choice, {place}) = {bit}, get(items, {place}), NULL)" for place in range(MAX_ITEMS))
@@ -103,25 +115,26 @@ def _divisions(counts: DataFrame, within: Sequence[str], fraud_only: bool = Fals
     def sharing(column: str) -> str:
         return f"OVER (PARTITION BY {', '.join([*within, column])})"
 
-    fraud_place = f"int(array_position(items, '{_FRAUD}')) - 1"
-    is_wanted = f"""CASE
-        WHEN fraud_item = 'FRAUD' THEN getbit(choice, {fraud_place}) = 0
-        WHEN fraud_item IS NULL THEN item_count < {MAX_ITEMS} AND bit_count(choice) = item_count END"""
-    return (
-        counts.groupingSets(subsets, *within, *ITEM_PREFIXES)
-        .agg(*named(row_count="sum(row_count)", ignores_label="grouping(fraud_item) = 1"))
-        .where("ignores_label OR " + ("fraud_item = 'FRAUD'" if fraud_only else "fraud_item IS NOT NULL"))
-        .selectExpr(*within, "row_count", "fraud_item", f"array_compact(array({items})) AS items")
-        .selectExpr("*", "array_size(items) AS item_count")
+    items = ", ".join(f"'{prefix}' || {column}" for column, prefix in ITEM_PREFIXES.items())
+    divisions = (
+        _itemsets(counts, within)
+        .selectExpr("*", f"array_compact(array({items})) AS items")
         .selectExpr("*", "explode(sequence(0, shiftleft(1, item_count) - 1)) AS choice")
-        .where(is_wanted if fraud_only else "true")
-        .selectExpr(*within, "row_count", "item_count", f"{side(1)} AS antecedents", f"{side(0)} AS consequents")
-        .selectExpr("*", f"max(row_count) {sharing('antecedents')} AS antecedent_rows")
-        .selectExpr(
-            "*",
-            f"max(row_count) {sharing('consequents')} AS consequent_rows",
-            f"max(antecedent_rows) {sharing('consequents')} AS all_rows",
-        )
+        .selectExpr("*", f"{side(1)} AS antecedents", f"{side(0)} AS consequents")
+    )
+    if fraud_only:
+        counts_antecedent = f"consequents = '' AND item_count < {MAX_ITEMS}"
+        divisions = divisions.where("fraud_item IS DISTINCT FROM 'LEGIT'")
+        divisions = divisions.where(f"IF(fraud_item IS NULL, {counts_antecedent}, NOT {_NEEDS_LABEL})")
+    return divisions.selectExpr("*", f"max(row_count) {sharing('antecedents')} AS antecedent_rows").selectExpr(
+        *within,
+        "antecedents",
+        "consequents",
+        "item_count",
+        "row_count",
+        "antecedent_rows",
+        f"max(row_count) {sharing('consequents')} AS consequent_rows",
+        f"max(antecedent_rows) {sharing('consequents')} AS all_rows",
     )
 
 
@@ -152,7 +165,7 @@ def confident_rules(
 def strongest_rules(counts: DataFrame, settings: RuleSettings, limit: int = 30) -> DataFrame:
     """The rules of highest lift that do not need the label to be known, and how many such rules there are."""
     kept = confident_rules(counts, settings).where(
-        f"{MEASURES['lift'].at_least(settings.min_lift)} AND NOT contains(',' || antecedents, ',isFraud=')"
+        f"{MEASURES['lift'].at_least(settings.min_lift)} AND NOT {_NEEDS_LABEL}"
     )
     order = [F.desc("exact_lift"), F.desc("row_count"), "rule_id"]
     return top_ranked(kept.withColumn("exact_lift", gap_key(MEASURES["lift"])), order, limit).select(
@@ -167,10 +180,10 @@ def strongest_rules(counts: DataFrame, settings: RuleSettings, limit: int = 30)
 def changed_rules(counts: DataFrame, key: str, settings: RuleSettings = DRIFT_SETTINGS, limit: int = 10) -> DataFrame:
     """The leading fraud rules that emerged, died out or shifted between the two windows of each ``key``.
 
-    ``counts`` holds basket counts per ``key`` and ``is_after``. Rules rank by how far their lift moved,
-    which for a rule on one side only is its lift.
+    ``counts`` holds basket counts per ``key`` and ``is_after``; it is partitioned by ``key`` once for all
+    later steps. Rules rank by how far their lift moved, which for a rule on one side only is its lift.
     """
-    fraud_rules = confident_rules(counts, settings, [key, "is_after"], fraud_only=True)
+    fraud_rules = confident_rules(spread(counts, key), settings, [key, "is_after"], fraud_only=True)
     fraud_rules = fraud_rules.where(MEASURES["lift"].at_least(settings.min_lift))
     sides = {"pre_": "NOT is_after", "post_": "is_after"}
     side_counts = {side + name: f"max({name}) FILTER (WHERE {sides[side]})" for side in sides for name in _COUNTS}

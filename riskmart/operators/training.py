@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from riskmart.domain import require_between, require_one_of
@@ -22,6 +24,11 @@ from riskmart.operators.trees import Leaf, Split, Tree
 
 # MLlib tries this many quantiles of each money feature as thresholds.
 _CANDIDATE_THRESHOLDS = 512
+# MLlib's classifier merges sibling leaves that predict alike, which blurs their scores. The variance of a 0/1
+# label is half its Gini impurity, so the regressor finds the same splits and keeps every leaf.
+_LEARNERS = {"gini": DecisionTreeRegressor, "entropy": partial(DecisionTreeClassifier, impurity="entropy")}
+# Anything less is floating-point error in a pure node.
+_LEAST_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -110,12 +117,12 @@ def fit_tree(split: TimeSplit, settings: TreeSettings, version: str = "unsaved")
         "is_fraud_actual",
         "class_weight",
     )
-    model = DecisionTreeClassifier(
+    model = _LEARNERS[settings.criterion](
         labelCol="is_fraud_actual",
         weightCol="class_weight",
-        impurity=settings.criterion,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_samples_leaf,
+        minInfoGain=_LEAST_GAIN,
         maxBins=_CANDIDATE_THRESHOLDS,
         seed=settings.seed,
     ).fit(examples)

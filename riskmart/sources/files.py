@@ -36,10 +36,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def last_name(self, pattern: str) -> str | None:
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def last_name(self, pattern: str) -> str:
         """The name that sorts last among this folder's entries that match a glob."""
         matches = self._system.globStatus((self / pattern)._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return matches[len(matches) - 1].getPath().getName()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -46,11 +46,12 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Take up the loads that other jobs have published."""
+        if not self._manifest(self._number + 1).exists():
+            return
         newest = (self.folder / "_manifests").last_name("*.json")
-        number = int(newest.removesuffix(".json")) if newest else 0
-        if number > self._number:
-            manifest = json.loads(self._manifest(number).read_text())
-            self._number, self._tables, self._notes = number, manifest["tables"], manifest["notes"]
+        number = int(newest.removesuffix(".json"))
+        manifest = json.loads(self._manifest(number).read_text())
+        self._number, self._tables, self._notes = number, manifest["tables"], manifest["notes"]
 
     def has_table(self, name: str) -> bool:
         return bool(self._parts(name))
@@ -73,7 +74,7 @@ class Warehouse:
     def added(self, name: str) -> DataFrame:
         """The facts or drift events that loads wrote to this folder, each with its source row's ``seq_no``."""
         schema = f"{SCHEMAS[name]}, {SOURCE_COLUMN}"
-        own = [str(self.folder / part) for part in self._parts(name) if part.startswith(f"{name}/")]
+        own = [str(self.folder / part) for part in self._own_parts(name)]
         rows = self.spark.read.schema(schema).parquet(*own) if own else small_table(self.spark, [], schema)
         return rows.where("seq_no IS NOT NULL")
 
@@ -124,6 +125,9 @@ class Warehouse:
             return self._tables[name]
         return [f"{name}.parquet"] if (self.folder / f"{name}.parquet").exists() else []
 
+    def _own_parts(self, name: str) -> list[str]:
+        return [part for part in self._parts(name) if part.startswith(f"{name}/")]
+
     def _manifest(self, number: int) -> Location:
         return self.folder / "_manifests" / f"{number:012d}.json"
 
@@ -169,6 +173,17 @@ class Load:
         self.tables[name] = [part]
         return written
 
+    def merge_small_parts(self, name: str, small_bytes: int) -> int:
+        """Rewrite the small parts that loads added to a table as one, in id order. Returns their number."""
+        parts, folder = self.warehouse._parts(name), self.warehouse.folder
+        small = [part for part in self.warehouse._own_parts(name) if (folder / part).size() < small_bytes]
+        if len(small) < 2:
+            return 0
+        rows = self.warehouse.spark.read.parquet(*(str(folder / part) for part in small), mergeSchema=True)
+        merged, _ = self._write(name, rows.orderBy(ID_COLUMNS[name]) if name in ID_COLUMNS else rows.hint("rebalance"))
+        self.tables[name] = [*(part for part in parts if part not in small), merged]
+        return len(small)
+
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         part = f"{name}/{uuid4().hex}"
         return part, save(rows, self.warehouse.folder / part, self.warehouse.spark)

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from riskmart.functions.changes import rows_to_remember
+from riskmart.functions.expressions import is_among
 from riskmart.operators.adaptive_window import DriftDetector
 from riskmart.operators.joins import lookup
 from riskmart.operators.ordering import by_id
@@ -83,7 +84,7 @@ class Outcomes:
         if totals.total_processed is not None:
             after = replace(after, **totals.asDict())
         if after.row_no > self._before.row_no:
-            edges = ", ".join(map(str, [0, *rows_to_remember(after.window_start, after.row_no)]))
-            memory = self._ledger.where(f"row_no > {after.row_no - ROLLING_ROWS - 1} OR row_no IN ({edges})")
-            self._load.replace(self._memory, memory)
+            is_edge = is_among("row_no", rows_to_remember(after.window_start, after.row_no))
+            memory = self._ledger.where(f"row_no >= {after.row_no - ROLLING_ROWS} OR {is_edge}")
+            self._load.replace(self._memory, memory.hint("rebalance"))
         self._load.notes[self._note] = asdict(after)

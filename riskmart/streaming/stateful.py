@@ -10,6 +10,7 @@ from riskmart.functions.calendar import period_number
 from riskmart.functions.expressions import named
 from riskmart.operators.alerts import feed_items, raise_alerts
 from riskmart.operators.olap import MEASURES
+from riskmart.operators.star import with_type
 from riskmart.operators.validation import accept, with_feed_names
 from riskmart.sources.schemas import columns_of
 from riskmart.sources.warehouse import Load, Warehouse
@@ -54,8 +55,8 @@ def deduplicate(warehouse: Warehouse, inbox: Inbox, name: str = "deduplicate") -
 
 def alerts(warehouse: Warehouse, facts: Inbox, drift_events: Inbox, name: str = "alerts") -> WarehouseStream:
     """Append to ``alerts`` as facts and drift events arrive. A row that is delivered again raises nothing."""
-    types = warehouse.table("dim_transaction_type").select("type_key", "type_name")
-    raised = raise_alerts(feed_items(facts.stream().join(types, "type_key"), drift_events.stream()))
+    typed_facts = with_type(facts.stream(), warehouse.table("dim_transaction_type"))
+    raised = raise_alerts(feed_items(typed_facts, drift_events.stream()))
 
     def publish(rows: DataFrame, load: Load) -> None:
         load.append("alerts", rows)

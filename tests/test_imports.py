@@ -8,6 +8,7 @@ from riskmart.jobs import imports
 from riskmart.operators import uploads
 from riskmart.operators.quality import orphans
 from riskmart.operators.star import with_names
+from riskmart.operators.validation import accept
 from riskmart.plans.inputs import feed
 from riskmart.sources.exports import export_csv, export_each
 from riskmart.sources.extracts import read_extract, read_lines, write_extract
@@ -15,7 +16,7 @@ from riskmart.sources.schemas import WAREHOUSE_TABLES, columns_of
 from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.sources.workspace import small_table
 from tests.support import brute_force
-from tests.support.tables import active_tree_of, assert_same_table, expected_rows, rows_of
+from tests.support.tables import active_tree_of, assert_same_table, expected_rows, rows_of, transaction, write_tables
 
 
 def sizes(warehouse: Warehouse) -> Counter:
@@ -27,6 +28,12 @@ def assert_new_facts_have_their_dimensions(warehouse: Warehouse) -> None:
     assert orphans(warehouse.added("fact_transactions"), *dimensions).collect() == []
 
 
+def test_a_file_whose_only_balance_is_negative_zero_is_not_skipped(spark, tmp_path):
+    folder = write_tables(tmp_path, tx_feed=[transaction(1, new_balance_orig=-0.0)])
+
+    assert accept(feed(spark, folder)).count() == 1
+
+
 def test_upload_lines_are_typed_or_rejected_with_all_reasons(spark, awkward_dir):
     lines = read_input(spark, awkward_dir, "upload_lines")
     parsed = uploads.parse_lines(lines, uploads.read_headers(lines))

@@ -93,12 +93,13 @@ def test_start_up_keeps_stored_keys_and_a_second_start_changes_nothing(spark, aw
 
 
 def test_compaction_keeps_every_row_and_its_source(spark, warehouse, tiny_dir):
-    appended = sorted(append_batch(warehouse, feed(spark, tiny_dir), "first").collect())
+    appended = sorted(row for name in "ab" for row in append_batch(warehouse, feed(spark, tiny_dir), name).collect())
     before = sorted(warehouse.table("fact_transactions").select("tx_id", "step_number").collect())
 
-    compact(warehouse, "fact_transactions")
+    assert compact(warehouse, small_bytes=1) == {}
+    assert compact(warehouse) == {"fact_transactions": 2}
 
-    assert len(warehouse.paths("fact_transactions")) == 1
+    assert len(warehouse.paths("fact_transactions")) == 2
     assert sorted(warehouse.table("fact_transactions").select("tx_id", "step_number").collect()) == before
     assert sorted(warehouse.added("fact_transactions").collect()) == appended
 
