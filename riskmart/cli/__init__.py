@@ -4,7 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from riskmart.cli import load_commands, model_commands, report_commands, stream_commands
+from riskmart.cli import lead_commands, load_commands, model_commands, report_commands, stream_commands
 from riskmart.domain import NotEnoughData
 from riskmart.session import build_session
 from riskmart.sources.warehouse import ConflictingLoad
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for group in (load_commands, model_commands, report_commands, stream_commands):
+    for group in (load_commands, model_commands, report_commands, lead_commands, stream_commands):
         group.register(commands)
     return parser
 

@@ -3,9 +3,11 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from dataclasses import fields
+from dataclasses import asdict, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from riskmart.sources.exports import export_csv
 
 SHOWN_ROWS = 200
 
@@ -19,11 +21,11 @@ def add_command(commands, name: str, run: Callable[[SparkSession, Namespace], No
     return parser
 
 
-def add_settings(parser: ArgumentParser, settings: type) -> None:
-    """One option per field of a settings class."""
-    for field in fields(settings):
-        flag = "--" + field.name.replace("_", "-")
-        parser.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
+def add_settings(parser: ArgumentParser, defaults) -> None:
+    """One option per field of a settings dataclass."""
+    for name, default in asdict(defaults).items():
+        flag = "--" + name.replace("_", "-")
+        parser.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 
 
 def read_settings(options: Namespace, settings: type):
@@ -34,5 +36,18 @@ def show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 
 
+def add_export(parser: ArgumentParser) -> None:
+    parser.add_argument("--export", metavar="FOLDER", help="write all rows as CSV to this new folder")
+
+
+def present(rows: DataFrame, options: Namespace, *order: Column | str) -> None:
+    """Print or export a result, by default in the order of its first two columns."""
+    order = order or rows.columns[:2]
+    if options.export:
+        export_csv(rows, options.export, order)
+    else:
+        show(rows.orderBy(*order))
+
+
 def print_json(value: object) -> None:
     print(json.dumps(value, indent=2))

@@ -13,12 +13,12 @@ from riskmart.sources.warehouse import Warehouse
 
 def register(commands) -> None:
     train = add_command(commands, "train", _train, "warehouse")
-    add_settings(train, TreeSettings)
+    add_settings(train, TreeSettings())
     for parser in (train, add_command(commands, "restore", _restore, "warehouse")):
         parser.add_argument("--model-folder", help="by default a folder inside the warehouse")
     add_command(commands, "activate", _activate, "warehouse").add_argument("run_id", nargs="?")
     add_command(commands, "cluster", _cluster, "warehouse").add_argument("-k", type=int, default=3)
-    add_settings(add_command(commands, "rules", _rules, "warehouse"), RuleSettings)
+    add_settings(add_command(commands, "rules", _rules, "warehouse"), RuleSettings())
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:

@@ -1,17 +1,16 @@
-"""Commands that read a warehouse."""
+"""Commands that run OLAP reports and named queries."""
 
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmart.cli.common import add_command, print_json, show
+from riskmart.cli.common import add_command, add_export, present
 from riskmart.domain import TYPE_NAMES, require_one_of
-from riskmart.operators import alerts, drift, olap, reports
+from riskmart.operators import olap, reports
 from riskmart.operators.star import with_origin
 from riskmart.plans.catalog import named_queries
-from riskmart.sources.exports import export_csv
 from riskmart.sources.warehouse import Warehouse
-from riskmart.views import alert_feed, star, typed_facts
+from riskmart.views import star
 
 
 def register(commands) -> None:
@@ -41,19 +40,11 @@ def register(commands) -> None:
     period.add_argument("unit", choices=olap.PERIODS)
     period.add_argument("--by", choices=olap.PERIODS, help="by default the unit")
 
-    compare = add_command(commands, "compare-drift", _compare_drift, "warehouse")
-    compare.add_argument("drift_id", type=int)
-    compare.add_argument("--window", type=int, default=drift.COMPARISON_WINDOW, help="steps on each side")
-
     filtered = (rollup, dice, slicing, drilldown, pivot, period)
     for parser in filtered:
         _add_filters(parser)
-    for parser in (query, compare, *filtered):
-        parser.add_argument("--export", metavar="FOLDER", help="write all rows as CSV to this new folder")
-
-    add_command(commands, "alerts", _alerts, "warehouse").add_argument(
-        "--after", nargs=2, type=int, metavar=("TX_ID", "DRIFT_ID"), help="the cursors of the previous page"
-    )
+    for parser in (query, *filtered):
+        add_export(parser)
 
 
 def _add_filters(parser: ArgumentParser) -> None:
@@ -73,14 +64,6 @@ def _star(spark: SparkSession, options: Namespace) -> DataFrame:
     return star(Warehouse(spark, options.warehouse))
 
 
-def _present(rows: DataFrame, options: Namespace) -> None:
-    order = rows.columns[:2]
-    if options.export:
-        export_csv(rows, options.export, order)
-    else:
-        show(rows.orderBy(order))
-
-
 def _queries(spark: SparkSession, options: Namespace) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
@@ -91,17 +74,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on a folder of tables, which it leaves unchanged."""
     queries = named_queries()
     require_one_of("name", options.name, queries)
-    _present(queries[options.name](spark, options.folder), options)
+    present(queries[options.name](spark, options.folder), options)
 
 
 def _rollup(spark: SparkSession, options: Namespace) -> None:
     """Total the facts by hour of day, day, week or month."""
-    _present(olap.rollup(_star(spark, options), options.by, _filters(options)), options)
+    present(olap.rollup(_star(spark, options), options.by, _filters(options)), options)
 
 
 def _drilldown(spark: SparkSession, options: Namespace) -> None:
     """Open one month or week into days, or one day into hours."""
-    _present(olap.drilldown(_star(spark, options), options.level, options.parent, _filters(options)), options)
+    present(olap.drilldown(_star(spark, options), options.level, options.parent, _filters(options)), options)
 
 
 def _slice(spark: SparkSession, options: Namespace) -> None:
@@ -110,18 +93,18 @@ def _slice(spark: SparkSession, options: Namespace) -> None:
     rows = star(warehouse)
     if options.dimension != "type_name":
         rows = with_origin(rows, warehouse.table("dim_account"))
-    _present(olap.slice_by(rows, options.dimension, options.value, options.by, _filters(options)), options)
+    present(olap.slice_by(rows, options.dimension, options.value, options.by, _filters(options)), options)
 
 
 def _dice(spark: SparkSession, options: Namespace) -> None:
     """Total chosen types by period and type."""
-    _present(olap.dice(_star(spark, options), options.by, _filters(options)), options)
+    present(olap.dice(_star(spark, options), options.by, _filters(options)), options)
 
 
 def _pivot(spark: SparkSession, options: Namespace) -> None:
     """Cross-tabulate one measure."""
     table = olap.pivot(_star(spark, options), options.rows, options.columns, options.measure, _filters(options))
-    _present(table, options)
+    present(table, options)
 
 
 def _period(spark: SparkSession, options: Namespace) -> None:
@@ -129,20 +112,4 @@ def _period(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     report = reports.PeriodReport(options.direction, options.count, options.unit, options.by, _filters(options))
     coverage = reports.coverage_of(warehouse.table("fact_transactions"))
-    _present(reports.periods(star(warehouse), coverage, {"report": report}).drop("report_name"), options)
-
-
-def _compare_drift(spark: SparkSession, options: Namespace) -> None:
-    """Compare volume, fraud and flags by type before and after one drift event."""
-    warehouse = Warehouse(spark, options.warehouse)
-    event = warehouse.table("fact_drift_events").where(f"drift_id = {options.drift_id:d}")
-    if event.isEmpty():
-        raise ValueError(f"There is no drift event {options.drift_id}")
-    _present(drift.compare_sides(event, typed_facts(warehouse), options.window), options)
-
-
-def _alerts(spark: SparkSession, options: Namespace) -> None:
-    """Print the next page of the alert feed; without cursors, only where to begin."""
-    items, largest = alert_feed(Warehouse(spark, options.warehouse))
-    page, cursors = alerts.next_page(items, options.after and alerts.Cursors(*options.after), largest)
-    print_json({"items": [item.asDict() for item in page], "cursors": cursors._asdict()})
+    present(reports.periods(star(warehouse), coverage, {"report": report}).drop("report_name"), options)

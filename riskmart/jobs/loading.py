@@ -50,8 +50,7 @@ def upsert_accounts(load: Load, transactions: DataFrame) -> DataFrame:
     they are few, as in a micro-batch, Spark sends them to the dimension instead of shuffling that.
     """
     mentions = materialize(dimensions.first_mentions(transactions))
-    known = load.warehouse.table_or_empty("dim_account").join(mentions, "account_id", "left_semi")
-    known = materialize(known)
+    known = materialize(dimensions.known_accounts(load.warehouse.table_or_empty("dim_account"), mentions))
     unknown = mentions.join(known, "account_id", "left_anti")
     created = load.append("dim_account", dimensions.new_accounts(unknown, load.largest_id("dim_account")))
     return stacked(known.selectExpr("*", "false AS is_new"), created.selectExpr("*", "true AS is_new"))

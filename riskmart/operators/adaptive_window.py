@@ -24,16 +24,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from riskmart.functions.changes import CHECK_EVERY, ErrorTotals, find_changes, rows_to_remember
 from riskmart.functions.expressions import group_key, named
-from riskmart.operators.joins import spread
+from riskmart.operators.joins import spread, stacked
 from riskmart.operators.rolling import BASELINE_ROWS, RECENT_ROWS
 from riskmart.sources.workspace import materialize
 
 # A segment is named by its sequence and the last row before it.
 _SEGMENT = ["sequence", "begin"]
+_FINDINGS = "window_rows bigint, window_error_rate double, error_rate_before double, error_rate_after double"
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,10 @@ class DriftDetector:
     ) -> DataFrame:
         """The ledger rows at which the error rate of their group changed.
 
-        Each has the columns ``within`` and ``keep``, ``row_no``, ``is_event`` and both error rates. To go on
-        from an earlier call, pass the last row that it saw and its last change; of the rows up to there, the
-        ledger then needs only the last 256 and ``rows_to_remember``.
+        Each has the columns ``within`` and ``keep``, ``row_no``, ``is_event``, the width and mean error of
+        the window that it emptied, and both error rates. To go on from an earlier call, pass the last row that
+        it saw and its last change; of the rows up to there, the ledger then needs only the last 256 and
+        ``rows_to_remember``.
         """
         words = materialize(_pack(ledger, within, keep))
         begin = after_row - after_row % CHECK_EVERY
@@ -80,6 +81,8 @@ class DriftDetector:
             *keep,
             "row_no",
             f"row_no > {self.burn_in:d} AS is_event",
+            "window_rows",
+            "bround(window_error_rate, 4) AS window_error_rate",
             "bround(error_rate_before, 4) AS error_rate_before",
             "bround(error_rate_after, 4) AS error_rate_after",
         )
@@ -93,8 +96,8 @@ class DriftDetector:
         found = None
         while not (stale := starts.where("is_stale").drop("is_stale")).isEmpty():
             rescanned = self._scan(own_words.join(stale, _SEGMENT).unionByName(_history(words, stale)))
-            kept = found.join(stale, _SEGMENT, "left_anti") if found else rescanned.limit(0)
-            found = materialize(rescanned.unionByName(kept))
+            kept = [] if found is None else [found.join(stale, _SEGMENT, "left_anti")]
+            found = materialize(stacked(rescanned, *kept))
             starts = materialize(_corrected_starts(starts, found, first_start))
         return found
 
@@ -107,14 +110,17 @@ class DriftDetector:
             totals = ErrorTotals(segment)
             begin, window_start = (segment[name][0].as_py() for name in ("begin", "window_start"))
             changes = find_changes(totals, begin, window_start, delta)
-            return (
-                segment.take(np.searchsorted(totals.last_rows, changes))
-                .append_column("error_rate_before", pa.array(totals.rate(changes - RECENT_ROWS, BASELINE_ROWS)))
-                .append_column("error_rate_after", pa.array(totals.rate(changes, RECENT_ROWS)))
-            )
-
-        schema = StructType(list(words.schema.toNullable()))
-        schema.add("error_rate_before", DoubleType()).add("error_rate_after", DoubleType())
+            widths = np.diff(changes, prepend=window_start)
+            findings = {
+                "window_rows": widths,
+                "window_error_rate": totals.rate(changes, widths),
+                "error_rate_before": totals.rate(changes - RECENT_ROWS, BASELINE_ROWS),
+                "error_rate_after": totals.rate(changes, RECENT_ROWS),
+            }
+            changed = segment.take(np.searchsorted(totals.last_rows, changes))
+            return pa.table(dict(zip(changed.column_names, changed.columns)) | findings)
+
+        schema = f"{words.schema.toNullable().toDDL()}, {_FINDINGS}"
         return spread(words, *_SEGMENT).groupBy(_SEGMENT).applyInArrow(scan_segment, schema)
 
 

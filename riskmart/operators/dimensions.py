@@ -70,6 +70,13 @@ def first_mentions(transactions: DataFrame) -> DataFrame:
     )
 
 
+def known_accounts(accounts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The stored account of each mentioned name. Should a name be stored twice, its lowest key counts."""
+    found = accounts.join(mentions, "account_id", "left_semi")
+    place = "row_number() OVER (PARTITION BY account_id ORDER BY acc_key)"
+    return found.selectExpr("*", f"{place} AS place").where("place = 1").select(accounts.columns)
+
+
 def new_accounts(unknown_mentions: DataFrame, largest_key: int) -> DataFrame:
     """Account rows for first mentions, numbered in order of appearance with origin before destination."""
     prefix = "IF(account_id = '', 'U', left(account_id, 1))"

@@ -8,7 +8,7 @@ from riskmart.functions.expressions import double, named, timestamp, total
 from riskmart.functions.ratios import Ratio, gap_key
 from riskmart.operators.ordering import by_id
 from riskmart.operators.rolling import judged
-from riskmart.operators.rules import changed_rules, count_baskets, merge_counts
+from riskmart.operators.rules import DRIFT_SETTINGS, RuleSettings, changed_rules, count_baskets, merge_counts
 from riskmart.operators.step_windows import SLOT, in_slots, slots_around
 
 # Steps on each side of an event: for its record and its rules, and for comparing volumes.
@@ -146,12 +146,14 @@ def strongest_cuts(typed_facts: DataFrame, delta: float = 0.002, burn_in: int =
     )
 
 
-def explain_by_rules(events: DataFrame, facts: DataFrame, window: int = EVENT_WINDOW) -> DataFrame:
+def explain_by_rules(
+    events: DataFrame, facts: DataFrame, window: int = EVENT_WINDOW, settings: RuleSettings = DRIFT_SETTINGS
+) -> DataFrame:
     """Per event, the leading fraud rules that emerged, died out or shifted around it.
 
     ``facts`` carry ``type_name``, null where it is unknown. They are scanned once for all events.
     """
     counts = merge_counts(in_slots(count_baskets(facts, ["step_number"])), SLOT)
     windows = counts.join(slots_around(_event_steps(events), window), SLOT)
-    changed = changed_rules(merge_counts(windows, ["detected_at_step", "is_after"]), "detected_at_step")
+    changed = changed_rules(merge_counts(windows, ["detected_at_step", "is_after"]), "detected_at_step", settings)
     return events.select("drift_id", "detected_at_step").join(changed, "detected_at_step").drop("detected_at_step")

@@ -12,7 +12,8 @@ from riskmart.operators.star import with_names, with_time, with_type
 from riskmart.sources.workspace import materialize
 
 MAX_LIST_LENGTH = 100
-RULE_TOTALS = ("total_emerged", "total_extinct", "total_shifted")
+_SHOWN_AS_STORED = ("is_fraud_pred", "fraud_probability", "is_fraud_actual", "ingested_at", "model_version")
+_RULE_TOTALS = ("total_emerged", "total_extinct", "total_shifted")
 
 
 def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> DataFrame:
@@ -25,7 +26,9 @@ def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> Dat
     return candidates.where(f"tx_id >= {ids[-1].tx_id}L" if ids else "false")
 
 
-def describe(listed: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
+def describe(
+    listed: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Make lists from ``newest`` readable, with stand-ins wherever a dimension row is missing.
 
     The list's keys are pushed into the scan of the account dimension, which therefore reads very little.
@@ -49,6 +52,7 @@ def describe(listed: DataFrame, times: DataFrame, types: DataFrame, accounts: Da
         with_names(with_type(with_time(listed, times, "left"), types, "left"), used_accounts)
         .withColumns({column: F.expr(value) for column, value in filled.items()})
         .selectExpr("*", f"IF({is_short}, 'C→M', left(name_orig, 4) || '→' || left(name_dest, 4)) AS flow")
+        .select(*keep, "tx_id", *filled, "flow", *_SHOWN_AS_STORED)
     )
 
 
@@ -61,7 +65,7 @@ def search(facts: DataFrame, types: DataFrame, terms: Sequence[str]) -> DataFram
         typed.selectExpr("*", "tx_id || spellings AS search_text")
         .withColumn("search_term", F.explode(F.array(*found)))
         .where("search_term IS NOT NULL")
-        .drop("spellings", "search_text")
+        .select("search_term", "tx_id", "type_name", "step_number", "amount", "is_fraud_pred")
     )
 
 
@@ -114,6 +118,6 @@ def drift_log(drift_events: DataFrame) -> DataFrame:
             "coalesce(error_rate_before, 0) AS error_rate_before",
             "coalesce(error_rate_after, 0) AS error_rate_after",
             "is_injected IS TRUE AS is_injected",
-            *map(integer, RULE_TOTALS),
+            *map(integer, _RULE_TOTALS),
         )
     )

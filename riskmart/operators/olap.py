@@ -151,6 +151,8 @@ def pivot(star: DataFrame, rows: str, columns: str, measure: str, filters: Filte
     require_one_of("rows", rows, PIVOT_ROWS)
     require_one_of("columns", columns, PIVOT_COLUMNS)
     require_one_of("measure", measure, PIVOT_MEASURES)
+    if filters.step_start == 0:
+        raise ValueError("A pivot's step_start must be at least 1")
     cells = {
         value.lower(): f"{PIVOT_MEASURES[measure]} FILTER (WHERE {columns} = '{value}')"
         for value in PIVOT_COLUMNS[columns]

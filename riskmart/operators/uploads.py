@@ -50,7 +50,7 @@ def _fields(line: str) -> str:
 def _unquoted(field: str) -> str:
     """A field's text; null if it is empty."""
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
+    return f"""nullif(IF(startswith({field}, '"'), {inner}, {field}), '')"""
 
 
 def _number(text: str) -> str:

@@ -6,7 +6,7 @@ from riskmart.jobs.runs import newest_run
 from riskmart.operators import alerts, dashboard, listings
 from riskmart.operators.joins import stacked
 from riskmart.sources.warehouse import Warehouse
-from riskmart.views import alert_feed, star
+from riskmart.views import alert_feed, dimensions_of, star
 
 
 def overview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,28 +46,13 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         listings.newest(facts).selectExpr("*", "'all' AS list_name"),
         listings.newest(facts, flagged_only=True).selectExpr("*", "'flagged' AS list_name"),
     )
-    return listings.describe(lists, *map(warehouse.table, ("dim_time", "dim_transaction_type", "dim_account"))).select(
-        "list_name",
-        "tx_id",
-        "step",
-        "type_name",
-        "amount",
-        "name_orig",
-        "name_dest",
-        "flow",
-        "is_fraud_pred",
-        "fraud_probability",
-        "is_fraud_actual",
-        "ingested_at",
-        "model_version",
-    )
+    return listings.describe(lists, *dimensions_of(warehouse), keep=["list_name"])
 
 
 def transaction_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts whose id or type contains '777' or 'Cash In'."""
     facts, types = map(Warehouse(spark, data_dir).table, ("fact_transactions", "dim_transaction_type"))
-    hits = listings.search(facts, types, ["777", "Cash In"])
-    return hits.select("search_term", "tx_id", "type_name", "step_number", "amount", "is_fraud_pred")
+    return listings.search(facts, types, ["777", "Cash In"])
 
 
 def alert_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ from riskmart.plans.inputs import feed
 from riskmart.sources.schemas import WAREHOUSE_TABLES
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import new_folder, save
-from riskmart.views import typed_facts
+from riskmart.views import dimensions_of, typed_facts
 
-_STAR_TABLES = ("fact_transactions", "dim_time", "dim_transaction_type", "dim_account")
 _PREVIEW_ROWS = 8
 
 
@@ -22,12 +21,14 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts whose time, type or account keys point to nothing."""
-    return quality.orphans(*map(Warehouse(spark, data_dir).table, _STAR_TABLES))
+    warehouse = Warehouse(spark, data_dir)
+    return quality.orphans(warehouse.table("fact_transactions"), *dimensions_of(warehouse))
 
 
 def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why dashboard, roll-up and slice totals differ: the facts that each loses to unmatched keys."""
-    return quality.reconcile(*map(Warehouse(spark, data_dir).table, _STAR_TABLES))
+    warehouse = Warehouse(spark, data_dir)
+    return quality.reconcile(warehouse.table("fact_transactions"), *dimensions_of(warehouse))
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

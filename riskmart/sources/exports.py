@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Inner quotes are doubled, and text keeps its white space and line breaks.
@@ -15,9 +15,9 @@ CSV_DIALECT = {
 }
 
 
-def export_csv(report: DataFrame, folder: str, order: Sequence[str] = ()) -> None:
+def export_csv(report: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
     """Write a report to a new folder. Its files, taken by name, hold the rows in ``order``."""
-    (report.orderBy(*order) if order else report).write.csv(folder, quoteAll=True, **CSV_DIALECT)
+    report.orderBy(*order).write.csv(folder, quoteAll=True, **CSV_DIALECT)
 
 
 def export_each(reports: DataFrame, folder: str, name_column: str, order: Sequence[str]) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from riskmart.functions.expressions import named, total
 from riskmart.operators.drift import EVENT_WINDOW
-from riskmart.operators.joins import stacked
+from riskmart.operators.joins import spread, stacked
 from riskmart.operators.ordering import by_id
 from riskmart.operators.rules import CATEGORIES, changed_rules, count_baskets, merge_counts
 from riskmart.operators.star import with_type
@@ -57,7 +57,7 @@ def _known_around(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     cell = [*SLOT, *CATEGORIES]
     additions = merge_counts(in_slots(arrivals), [*SLOT, "moment"])
     slots = slots_around(events.selectExpr("drift_id", "detected_at_step", "drift_id AS moment"), EVENT_WINDOW)
-    readings = additions.select(cell).distinct().join(slots, SLOT)
+    readings = spread(additions.select(cell), *cell).distinct().join(slots, SLOT)
     so_far = f"sum(row_count) OVER (PARTITION BY {', '.join(cell)} ORDER BY moment)"
     known = stacked(additions, readings).selectExpr("drift_id", "is_after", *CATEGORIES, f"{so_far} AS row_count")
     return merge_counts(known.where("drift_id IS NOT NULL AND row_count > 0"), ["drift_id", "is_after"])

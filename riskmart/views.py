@@ -8,6 +8,11 @@ from riskmart.operators.star import star_join, with_type
 from riskmart.sources.warehouse import Warehouse
 
 
+def dimensions_of(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The time, type and account dimensions."""
+    return warehouse.table("dim_time"), warehouse.table("dim_transaction_type"), warehouse.table("dim_account")
+
+
 def typed_facts(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     """The facts of a known type, with its name; with ``how="left"``, the others too."""
     return with_type(warehouse.table("fact_transactions"), warehouse.table("dim_transaction_type"), how)

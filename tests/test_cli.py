@@ -63,6 +63,9 @@ def test_bulk_load_takes_files_with_upload_headers(run, tmp_path):
         ("pivot {} --columns period_of_day --measure fraud_count", "afternoon"),
         ("period {} last 2 WEEK", "is_partial"),
         ("compare-drift {} 1 --window 50", "before_confirmed"),
+        ("explain-drift {} 1 --min-confidence 0.2", "post_lift"),
+        ("recent {} --limit 3 --flagged-only", "→"),
+        ("search {} debit", "DEBIT"),
         ("query quality_checks {}", "duplicate_tx_id"),
         ("queries", "stream_ingest"),
     ],

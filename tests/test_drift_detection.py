@@ -1,7 +1,7 @@
 """The parallel detector finds exactly the events of the row-by-row rule."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -52,7 +52,10 @@ def test_events_do_not_depend_on_how_sequences_are_cut(spark, segment_rows):
 
     assert len(events) > 10
     for name, errors in SEQUENCES.items():
-        assert sorted(event[1:] for event in events if event.name == name) == brute_force.drift_events(errors), name
+        own = sorted(event[1:] for event in events if event.name == name)
+        assert [(row_no, *rates) for row_no, _, _, *rates in own] == brute_force.drift_events(errors), name
+        for (start, *_), (end, width, mean_error, *_) in pairwise(own):
+            assert (width, mean_error) == pytest.approx((end - start, brute_force.mean(errors[start:end])), abs=1e-4)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])

@@ -16,7 +16,15 @@ from riskmart.sources.schemas import WAREHOUSE_TABLES, columns_of
 from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.sources.workspace import small_table
 from tests.support import brute_force
-from tests.support.tables import active_tree_of, assert_same_table, expected_rows, rows_of, transaction, write_tables
+from tests.support.tables import (
+    TYPES,
+    active_tree_of,
+    assert_same_table,
+    expected_rows,
+    rows_of,
+    transaction,
+    write_tables,
+)
 
 
 def sizes(warehouse: Warehouse) -> Counter:
@@ -121,6 +129,15 @@ def test_a_batch_id_is_appended_once_and_known_names_keep_their_accounts(spark,
     assert sizes(warehouse) - after_first == {"fact_transactions": len(first)}
 
 
+def test_a_name_stored_twice_does_not_double_its_facts(spark, tmp_path):
+    accounts = [{"acc_key": key, "account_id": "C1"} for key in (9, 4)]
+    folder = write_tables(tmp_path, dim_account=accounts, dim_transaction_type=TYPES, tx_feed=[transaction(1)])
+
+    facts = imports.append_batch(Warehouse(spark, folder), feed(spark, folder), "batch").collect()
+
+    assert [(row.tx_id, row.orig_acc_key, row.dest_acc_key) for row in facts] == [(1, 4, 10)]
+
+
 def test_bulk_load_numbers_facts_and_names_by_first_appearance(spark, awkward_dir, tmp_path):
     warehouse, extract = Warehouse(spark, tmp_path), feed(spark, awkward_dir)
     valid = expected_rows(awkward_dir, "stream_ingest")

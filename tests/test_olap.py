@@ -47,6 +47,7 @@ def test_pivot_cells_add_up_to_the_dice(rows):
         lambda rows: olap.drilldown(rows, "HOUR", 1),
         lambda rows: olap.slice_by(rows, "colour", "red", "DAY"),
         lambda rows: olap.pivot(rows, "day_number", "week_number", "tx_count"),
+        lambda rows: olap.pivot(rows, "day_number", "type_name", "tx_count", Filters(step_start=0)),
         lambda rows: PeriodReport("last", 0, "DAY"),
         lambda rows: PeriodReport("first", 31, "DAY"),
     ],
