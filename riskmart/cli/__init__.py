@@ -1,6 +1,7 @@
 """The command line: ``python -m riskmart COMMAND``."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0, or 1 if the job refused its settings or its data."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="riskmart: %(message)s")
+    logging.getLogger("riskmart").setLevel(logging.INFO)
     try:
         settings = dict(setting.split("=", 1) for setting in options.conf)
         options.run(build_session(options.master, settings), options)

@@ -35,6 +35,7 @@ def register(commands) -> None:
     for parser in (bulk, merge, append):
         explained = "; ".join(f"{name}: {meaning}" for name, meaning in _LAYOUTS.items())
         parser.add_argument("--layout", choices=_LAYOUTS, default="csv", help=explained)
+    add_command(commands, "summarise", _summarise, "warehouse")
     add_command(commands, "compact", _compact, "warehouse")
 
 
@@ -81,6 +82,11 @@ def _append(spark: SparkSession, options: Namespace) -> None:
     print_json({"loaded_rows": facts.count()})
 
 
+def _summarise(spark: SparkSession, options: Namespace) -> None:
+    """Sum up the facts once, so that OLAP reports no longer scan them."""
+    startup.build_summary(Warehouse(spark, options.warehouse))
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the files that many small loads have left."""
     print_json(startup.compact(Warehouse(spark, options.warehouse)))

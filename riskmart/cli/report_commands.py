@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskmart.cli.common import add_command, add_export, present
 from riskmart.domain import TYPE_NAMES, require_one_of
 from riskmart.operators import olap, reports
-from riskmart.operators.star import with_origin
 from riskmart.plans.catalog import named_queries
 from riskmart.sources.warehouse import Warehouse
-from riskmart.views import star
+from riskmart.views import star, star_with_origin
 
 
 def register(commands) -> None:
@@ -90,9 +89,7 @@ def _drilldown(spark: SparkSession, options: Namespace) -> None:
 def _slice(spark: SparkSession, options: Namespace) -> None:
     """Roll up one transaction type, origin account type or origin risk tier."""
     warehouse = Warehouse(spark, options.warehouse)
-    rows = star(warehouse)
-    if options.dimension != "type_name":
-        rows = with_origin(rows, warehouse.table("dim_account"))
+    rows = star(warehouse) if options.dimension == "type_name" else star_with_origin(warehouse)
     present(olap.slice_by(rows, options.dimension, options.value, options.by, _filters(options)), options)
 
 

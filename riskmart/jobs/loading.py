@@ -8,9 +8,11 @@ from riskmart.operators import dimensions
 from riskmart.operators.drift import event_records
 from riskmart.operators.facts import build_facts
 from riskmart.operators.joins import stacked
+from riskmart.operators.measures import measured, summarise
 from riskmart.sources.schemas import SCHEMAS, columns_of
 from riskmart.sources.warehouse import Load
 from riskmart.sources.workspace import materialize, scratch_scope, small_table
+from riskmart.views import SUMMARY_NOTE, current_summary
 
 
 def add_missing_types(load: Load) -> dict[str, int]:
@@ -70,7 +72,16 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
     with scratch_scope(load.warehouse.spark):
         accounts = upsert_accounts(load, scored)
         facts = build_facts(scored, accounts, type_keys, load.largest_id("fact_transactions"), load.started_at)
-        return load.append("fact_transactions", facts)
+        facts = load.append("fact_transactions", facts)
+    if (summary := current_summary(load.warehouse)) is not None and SUMMARY_NOTE not in load.notes:
+        replace_summary(load, stacked(summary, measured(facts)))
+    return facts
+
+
+def replace_summary(load: Load, measured_rows: DataFrame) -> None:
+    """Store the summary of rows that together stand for all facts so far."""
+    load.replace("fact_summary", summarise(measured_rows))
+    load.notes[SUMMARY_NOTE] = load.largest_id("fact_transactions")
 
 
 def append_drift_events(load: Load, events: DataFrame) -> DataFrame:

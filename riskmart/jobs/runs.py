@@ -1,6 +1,7 @@
 """The log of training and mining runs, and the choice of the tree that scores new transactions."""
 
 import json
+from collections.abc import Iterator
 from datetime import timedelta
 from typing import NamedTuple
 from uuid import uuid4
@@ -58,10 +59,10 @@ def oldest_run(warehouse: Warehouse, kind: str = CLASSIFICATION) -> Row | None:
     return _runs(warehouse, kind).orderBy("created_at", "run_id").first()
 
 
-def saved_trees(warehouse: Warehouse) -> list[Tree]:
-    """The readable tree of every classification run. A tree has at most 511 nodes, whatever the data."""
+def saved_trees(warehouse: Warehouse) -> Iterator[Tree]:
+    """The readable tree of every classification run, fetched a partition of the log at a time."""
     reports = _runs(warehouse, CLASSIFICATION).select("run_id", "report_json").toLocalIterator()
-    return [tree for report in reports if (tree := Tree.from_report(*report))]
+    return (tree for report in reports if (tree := Tree.from_report(*report)))
 
 
 def active_model(warehouse: Warehouse) -> ActiveModel:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from riskmart.jobs.loading import add_missing_types, upsert_time
+from riskmart.jobs.loading import add_missing_types, replace_summary, upsert_time
+from riskmart.operators.measures import measured
 from riskmart.operators.quality import row_counts
 from riskmart.sources.schemas import STREAM_TABLES, WAREHOUSE_TABLES
 from riskmart.sources.warehouse import Load, Warehouse
@@ -37,6 +38,12 @@ def start_up(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def build_summary(warehouse: Warehouse) -> None:
+    """Sum up the facts once, so that OLAP reports no longer scan them. Later loads keep the summary current."""
+    with warehouse.load() as load:
+        replace_summary(load, measured(warehouse.table("fact_transactions")))
+
+
 def compact(warehouse: Warehouse, small_bytes: int = 256 * 2**20) -> dict[str, int]:
     """Merge the files that many small loads have left, and count the merged parts of each table.
 

@@ -7,6 +7,7 @@ from riskmart.domain import TYPE_NAMES
 from riskmart.functions.calendar import PERIODS_OF_DAY
 from riskmart.functions.expressions import named, share, total
 from riskmart.operators.joins import side_by_side
+from riskmart.operators.measures import totals_by
 from riskmart.operators.rolling import MIN_JUDGED_ROWS, ROLLING_ROWS, judged
 from riskmart.operators.star import with_time, with_type
 
@@ -82,15 +83,14 @@ def volume_by_type(typed_facts: DataFrame) -> DataFrame:
 
 def heatmap(star: DataFrame) -> DataFrame:
     """The full grid of type by time of day, with each count and its ratio to the largest."""
-    grid = ", ".join(
-        f"struct('{kind}' AS type_name, '{period}' AS period_of_day, "
-        f"coalesce(sum(count) FILTER (WHERE type_name = '{kind}' AND period_of_day = '{period}'), 0) AS transactions)"
-        for kind in TYPE_NAMES
-        for period in PERIODS_OF_DAY
-    )
+
+    def cell(kind: str, period: str) -> str:
+        count = total(f"IF(type_name = '{kind}' AND period_of_day = '{period}', tx_count, 0)")
+        return f"struct('{kind}' AS type_name, '{period}' AS period_of_day, {count} AS transactions)"
+
+    grid = ", ".join(cell(kind, period) for kind in TYPE_NAMES for period in PERIODS_OF_DAY)
     return (
-        star.groupBy("type_name", "period_of_day")
-        .count()
+        totals_by(star, "type_name", "period_of_day")
         .selectExpr(f"array({grid}) AS grid")
         .selectExpr("inline(grid)", "array_max(grid.transactions) AS peak")
         .selectExpr("* EXCEPT (peak)", f"{share('transactions', 'peak')} AS intensity")

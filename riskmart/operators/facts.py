@@ -26,7 +26,7 @@ def build_facts(
     rows = typed = typed.where("type_key IS NOT NULL")
     for role in ("orig", "dest"):
         keys = accounts.selectExpr(f"account_id AS name_{role}", f"acc_key AS {role}_acc_key")
-        rows = lookup(rows, keys, f"name_{role}", row_id="seq_no")
+        rows = lookup(rows, keys, f"name_{role}", row_id="seq_no", like=typed)
     derived = named(
         time_key="bigint(step_number)",
         prediction_error="abs(is_fraud_actual - fraud_probability)",

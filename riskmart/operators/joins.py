@@ -21,28 +21,34 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= max(threshold, _ALWAYS_BROADCAST_BYTES)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str, like: DataFrame | None = None
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key: inner, left, left_semi or left_anti.
 
-    A small table is broadcast. A large one is joined by shuffle, and unless the rows are a stream, whose
-    keys cannot be counted ahead, hot keys are spread by ``row_id``.
+    A small table is broadcast. A large one is joined by shuffle, with hot keys spread by ``row_id`` unless the
+    rows are a stream. Finding those keys takes a pass over the rows, or over ``like`` if that has the same keys
+    and is cheaper to read, as before an earlier join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
         return rows.join(table, key, how)
-    return salted_join(rows, table, key, how, row_id=row_id)
+    return salted_join(rows, table, key, how, row_id=row_id, like=like)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id: str) -> DataFrame:
-    """A shuffle join that deals the rows of hot and null keys out over all partitions.
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id: str, like: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that deals the rows of hot keys, null included, out over all partitions.
 
     One pass over the key column finds at most ``1 / _HOT_SHARE`` hot keys, and only their table rows are
     copied. The salt is a hash of ``row_id``, so a retried task sends each row where it went before.
     """
     # Salts are hashed to partitions, so an even spread takes many of them for each partition.
     salts = max(8 * _shuffle_partitions(rows), 256)
-    hot_hashes = rows.selectExpr(f"hash({key}) AS hashed").stat.freqItems(["hashed"], _HOT_SHARE).first()[0]
+    hashes = (like or rows).selectExpr(f"hash({key}) AS hashed")
+    hot_hashes = hashes.stat.freqItems(["hashed"], _HOT_SHARE).first()[0]
     is_hot = F.expr(is_among(f"hash({key})", hot_hashes))
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

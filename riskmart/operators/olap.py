@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from riskmart.domain import TYPE_NAMES, require_one_of
 from riskmart.functions.calendar import PERIODS_OF_DAY, WEEKDAYS, period_number
 from riskmart.functions.categories import amount_band
-from riskmart.functions.expressions import named, total
+from riskmart.functions.expressions import named
+from riskmart.operators.measures import MEAN_AMOUNT, MEASURES, SUMS, measured, totals_by
 
 # The column that each granularity groups by. HOUR is the hour of the day, across all days.
 PERIODS = {"HOUR": "hour_of_day", "DAY": "day_number", "WEEK": "week_number", "MONTH": "month_number"}
@@ -25,22 +26,9 @@ SLICE_DIMENSIONS = ("type_name", "account_type", "risk_tier")
 DEFAULT_SLICE_TYPE = "CASH_OUT"
 DEFAULT_DICE_TYPES = ("TRANSFER", "CASH_OUT")
 
-MEASURES = {
-    "tx_count": "count(*)",
-    "total_amount": "sum(amount)",
-    "fraud_count": total("is_fraud_actual"),
-    "labelled_count": "count(is_fraud_actual)",
-}
-# The measures all add up, so coarser groups can be summed from finer ones.
-SUMMED_MEASURES = {name: f"sum({name})" for name in MEASURES}
-
 PIVOT_COLUMNS = {"type_name": TYPE_NAMES, "period_of_day": PERIODS_OF_DAY, "day_of_week": WEEKDAYS}
 PIVOT_ROWS = (*PERIODS.values(), *PIVOT_COLUMNS)
-PIVOT_MEASURES = {
-    "tx_count": "count(*)",
-    "total_amount": "sum(amount)",
-    "fraud_count": "sum(coalesce(is_fraud_actual, 0))",
-}
+PIVOT_MEASURES = ("tx_count", "total_amount", "fraud_count")
 
 
 @dataclass(frozen=True)
@@ -93,25 +81,20 @@ def period_column(granularity: str) -> str:
     return PERIODS[granularity]
 
 
-def totals_by(facts: DataFrame, *keys: str | Column) -> DataFrame:
-    """The four measures per group; null is a group of its own."""
-    return facts.groupBy(*keys).agg(*named(**MEASURES))
-
-
 def rollup(star: DataFrame, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The measures and the mean amount per period."""
     grouped = star.where(filters.condition()).groupBy(period_column(granularity))
-    return grouped.agg(*named(**MEASURES, avg_amount="avg(amount)"))
+    return grouped.agg(*named(**MEASURES, avg_amount=MEAN_AMOUNT))
 
 
 def rollup_all_levels(star: DataFrame) -> DataFrame:
     """The roll-ups of all four granularities from one scan."""
-    hours = star.groupBy(*PERIODS.values()).agg(*named(**MEASURES, amounts="count(amount)"))
+    hours = star.groupBy(*PERIODS.values()).agg(*named(**SUMS))
     levels = ", ".join(f"'{granularity}', {column}" for granularity, column in PERIODS.items())
     return (
         hours.selectExpr("*", f"stack({len(PERIODS)}, {levels}) AS (granularity, period_no)")
         .groupBy("granularity", "period_no")
-        .agg(*named(**SUMMED_MEASURES, avg_amount="try_divide(sum(total_amount), sum(amounts))"))
+        .agg(*named(**MEASURES, avg_amount=MEAN_AMOUNT))
     )
 
 
@@ -153,8 +136,9 @@ def pivot(star: DataFrame, rows: str, columns: str, measure: str, filters: Filte
     require_one_of("measure", measure, PIVOT_MEASURES)
     if filters.step_start == 0:
         raise ValueError("A pivot's step_start must be at least 1")
+    empty = "0" if measure == "tx_count" else "NULL"
     cells = {
-        value.lower(): f"{PIVOT_MEASURES[measure]} FILTER (WHERE {columns} = '{value}')"
+        value.lower(): f"coalesce(sum({measure}) FILTER (WHERE {columns} = '{value}'), {empty})"
         for value in PIVOT_COLUMNS[columns]
     }
     return star.where(filters.condition()).groupBy(rows).agg(*named(**cells))
@@ -178,7 +162,7 @@ def run_views(star: DataFrame, views: Mapping[str, View], name_column: str) -> D
         cells.select(F.stack(F.lit(len(views)), *entries).alias(name_column, "period_no", "holds"), *MEASURES)
         .where("holds")
         .groupBy(name_column, "period_no")
-        .agg(*named(**SUMMED_MEASURES))
+        .agg(*named(**MEASURES))
     )
 
 
@@ -192,7 +176,7 @@ def subtotals(star: DataFrame, levels: Mapping[str, tuple[str, ...]]) -> DataFra
     return (
         totals_by(star, *columns)
         .groupingSets([list(level) for level in levels.values()], *columns)
-        .agg(level_name.alias("level_name"), *named(**SUMMED_MEASURES))
+        .agg(level_name.alias("level_name"), *named(**MEASURES))
         .select("level_name", *columns, *MEASURES)
     )
 
@@ -202,10 +186,10 @@ def amount_cube(typed_facts: DataFrame) -> DataFrame:
     units = ("WEEK", "FORTNIGHT", "MONTH")
     periods = {unit: period_number("step_number", unit) for unit in units}
     levels = ", ".join(f"'{unit}', `{unit}`" for unit in units)
-    dated = typed_facts.where("step_number >= 1")
+    dated = measured(typed_facts.where("step_number >= 1"))
     return (
         totals_by(dated, "type_name", *named(amount_bin=amount_band("amount"), **periods))
         .selectExpr("*", f"stack({len(units)}, {levels}) AS (time_level, period_no)")
         .groupBy("time_level", "period_no", "type_name", "amount_bin")
-        .agg(*named(**SUMMED_MEASURES))
+        .agg(*named(**MEASURES))
     )

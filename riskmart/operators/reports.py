@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from riskmart.domain import require_between, require_one_of
 from riskmart.functions.calendar import STEPS_PER
 from riskmart.functions.expressions import named
-from riskmart.operators.olap import EVERYTHING, MEASURES, PERIODS, SUMMED_MEASURES, Filters, View, run_views
+from riskmart.operators.measures import MEASURES
+from riskmart.operators.olap import EVERYTHING, PERIODS, Filters, View, run_views
 from riskmart.sources.workspace import small_table
 
 # The standard reports: their granularity and filters.
@@ -28,7 +29,7 @@ def presets(star: DataFrame) -> DataFrame:
     return (
         run_views(star, views, "report_name")
         .groupingSets([["report_name", "period_no"], ["report_name"]], "report_name", "period_no")
-        .agg(*named(is_total="grouping(period_no) = 1", **SUMMED_MEASURES))
+        .agg(*named(is_total="grouping(period_no) = 1", **MEASURES))
         .selectExpr(
             "report_name",
             "is_total",

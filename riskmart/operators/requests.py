@@ -5,14 +5,8 @@ from pyspark.sql import DataFrame
 from riskmart.domain import TYPE_NAMES
 from riskmart.functions.expressions import constants, named
 from riskmart.operators.joins import lookup
-from riskmart.operators.olap import (
-    DEFAULT_DICE_TYPES,
-    DEFAULT_SLICE_TYPE,
-    DRILL_PATH,
-    PERIODS,
-    SUMMED_MEASURES,
-    totals_by,
-)
+from riskmart.operators.measures import MEASURES, totals_by
+from riskmart.operators.olap import DEFAULT_DICE_TYPES, DEFAULT_SLICE_TYPE, DRILL_PATH, PERIODS
 
 OPERATIONS = ("ROLLUP", "DRILLDOWN", "SLICE", "DICE")
 
@@ -57,7 +51,7 @@ def answer(requests: DataFrame, star: DataFrame) -> DataFrame:
         .where("last_step IS NULL OR step_number <= last_step")
         .where(f"parent IS NULL OR {_period_at('granularity')} = parent")
         .groupBy("request_id", *named(period_no=_period_at("grouped_by"), type_name="IF(by_type, type_name, NULL)"))
-        .agg(*named(**SUMMED_MEASURES))
+        .agg(*named(**MEASURES))
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskmart.functions.calendar import period_number
 from riskmart.functions.categories import drain_band
 from riskmart.functions.expressions import double, named
-from riskmart.operators.olap import totals_by
+from riskmart.operators.measures import measured, totals_by
 from riskmart.operators.trees import Tree
 
 SHIFT_FROM_STEP = 350
@@ -55,4 +55,4 @@ def shift_impact(transactions: DataFrame, tree: Tree | None, from_step: int = SH
 def drain_profile(transactions: DataFrame) -> DataFrame:
     """Volume and fraud by type and by how far the origin account was emptied."""
     drain = drain_band("old_balance_orig", "new_balance_orig")
-    return totals_by(transactions, "type_name", *named(drain_type=drain))
+    return totals_by(measured(transactions), "type_name", *named(drain_type=drain))

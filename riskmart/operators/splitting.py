@@ -4,10 +4,13 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.domain import NotEnoughData
 from riskmart.functions.expressions import double, named
 from riskmart.operators.mining_rows import IS_LABELLED
+from riskmart.operators.ordering import by_id
+from riskmart.sources.workspace import materialize
 
 MIN_LABELLED_ROWS = 40
 MIN_STEPS = 4
@@ -81,19 +84,21 @@ class TimeSplit:
 
 
 def split_by_time(mining_rows: DataFrame, test_fraction: float = 0.25) -> TimeSplit:
-    """Hold out the last ``test_fraction`` of the labelled steps. No step lies on both sides.
-
-    Only the label counts of each step are fetched: one row per hour of business time.
-    """
+    """Hold out the last ``test_fraction`` of the labelled steps. No step lies on both sides."""
     labelled = mining_rows.where(IS_LABELLED)
-    steps = sorted(labelled.groupBy("step_number").agg(*named(**CLASS_COUNTS)).collect())
-    if len(steps) < 2:
+    steps = materialize(labelled.groupBy("step_number").agg(*named(**CLASS_COUNTS)))
+    step_count = steps.count()
+    if step_count < 2:
         nothing = Side(ClassCounts(), 0, None, None)
         return TimeSplit(labelled.limit(0), nothing, nothing)
 
-    def side(own: list) -> Side:
-        numbers, honest, fraud = zip(*own)
-        return Side(ClassCounts(sum(honest), sum(fraud)), len(own), numbers[0], numbers[-1])
-
-    train_steps = min(max(int(len(steps) * (1 - test_fraction)), 1), len(steps) - 1)
-    return TimeSplit(labelled, side(steps[:train_steps]), side(steps[train_steps:]))
+    train_steps = min(max(int(step_count * (1 - test_fraction)), 1), step_count - 1)
+    sides = (
+        by_id(steps, "step_number")
+        .row_numbers("place")
+        .groupBy(*named(is_test=f"place > {train_steps}"))
+        .agg(F.sum("honest"), F.sum("fraud"), F.count("*"), F.min("step_number"), F.max("step_number"))
+        .collect()
+    )
+    train, test = (Side(ClassCounts(honest, fraud), *span) for _, honest, fraud, *span in sorted(sides))
+    return TimeSplit(labelled, train, test)

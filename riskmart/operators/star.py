@@ -25,12 +25,13 @@ def with_origin(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def with_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``name_orig`` and ``name_dest``, null where the account is unknown."""
+    named_facts = facts
     for role in ("orig", "dest"):
         names = accounts.selectExpr(f"acc_key AS {role}_acc_key", f"account_id AS name_{role}")
-        facts = lookup(facts, names, f"{role}_acc_key", "left", row_id="tx_id")
-    return facts
+        named_facts = lookup(named_facts, names, f"{role}_acc_key", "left", row_id="tx_id", like=facts)
+    return named_facts
 
 
-def star_join(facts: DataFrame, times: DataFrame, types: DataFrame) -> DataFrame:
-    """The rows that OLAP reports run on: facts whose time and type are both known."""
-    return with_type(with_time(facts, times), types)
+def star_join(measured_rows: DataFrame, times: DataFrame, types: DataFrame) -> DataFrame:
+    """The rows that OLAP reports run on: measured facts, or their summary, whose time and type are known."""
+    return with_type(with_time(measured_rows, times), types)

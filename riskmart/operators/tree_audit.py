@@ -2,8 +2,9 @@
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from riskmart.functions.calendar import period_number
 from riskmart.functions.expressions import named, total
 from riskmart.functions.features import FEATURES
 from riskmart.operators.evaluation import SCORES, confusion_counts
+from riskmart.operators.joins import stacked
 from riskmart.operators.splitting import CLASS_COUNTS, ClassCounts
 from riskmart.operators.trees import Leaf, Split, Tree
-from riskmart.sources.workspace import small_table
+from riskmart.sources.workspace import materialize, small_table
+
+_TREES_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -71,6 +75,18 @@ def feature_importance(labelled: DataFrame, tree: Tree | None) -> DataFrame:
     return small_table(labelled.sparkSession, rows, "feature string, splits int, gain double, importance double")
 
 
+def audit_all(
+    audit: Callable[[DataFrame, Sequence[Tree]], DataFrame], labelled: DataFrame, trees: Iterable[Tree]
+) -> DataFrame:
+    """Apply ``node_table`` or ``backtest`` to any number of trees, as many per scan as one plan can hold."""
+    groups = batched(trees, _TREES_PER_SCAN)
+    first, second = next(groups, ()), next(groups, None)
+    if second is None:
+        return audit(labelled, first)
+    labelled = materialize(labelled)
+    return stacked(*(materialize(audit(labelled, group)) for group in chain([first, second], groups)))
+
+
 def _through_each(labelled: DataFrame, outcomes: Iterable[str], name: str) -> DataFrame:
     """Repeat each row per tree, inside the task that reads it, with ``tree_no`` and that tree's outcome."""
     per_tree = f"CAST(array({', '.join(outcomes)}) AS ARRAY<INT>)"

@@ -155,7 +155,7 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of every saved tree, with the labelled mining rows that reach it today."""
     warehouse = Warehouse(spark, data_dir)
-    return tree_audit.node_table(_labelled(warehouse), saved_trees(warehouse))
+    return tree_audit.audit_all(tree_audit.node_table, _labelled(warehouse), saved_trees(warehouse))
 
 
 def saved_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def saved_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_tree_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved tree replayed over the whole labelled history, week by week."""
     warehouse = Warehouse(spark, data_dir)
-    return tree_audit.backtest(_labelled(warehouse), saved_trees(warehouse))
+    return tree_audit.audit_all(tree_audit.backtest, _labelled(warehouse), saved_trees(warehouse))
 
 
 def evaluation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import mapped
 from riskmart.operators import olap, reports, requests
-from riskmart.operators.olap import MEASURES, Filters
+from riskmart.operators.measures import MEASURES, totals_by
+from riskmart.operators.olap import Filters
 from riskmart.operators.reports import PeriodReport
-from riskmart.operators.star import with_origin
 from riskmart.sources.exports import export_csv, export_each, read_export
 from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.sources.workspace import materialize, new_folder
-from riskmart.views import star, typed_facts
+from riskmart.views import star, star_with_origin, typed_facts
 
 
 def rollup_time_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +49,9 @@ def slice_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_by_origin_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity of customer origins, and of high-risk origins."""
-    warehouse = Warehouse(spark, data_dir)
     slices = {"account_type": "CUSTOMER", "risk_tier": "HIGH"}
     views = {name: olap.slice_view(name, value, "WEEK") for name, value in slices.items()}
-    rows = with_origin(star(warehouse), warehouse.table("dim_account"))
-    return olap.run_views(rows, views, "slice_name").select(
+    return olap.run_views(star_with_origin(Warehouse(spark, data_dir)), views, "slice_name").select(
         "slice_name",
         F.col("period_no").alias("week_number"),
         mapped("slice_name", slices).alias("slice_value"),
@@ -127,7 +125,7 @@ def period_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def olap_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by day and type, exported as quoted CSV and read back from it."""
     keys = ["day_number", "type_name"]
-    report = olap.totals_by(star(Warehouse(spark, data_dir)), *keys)
+    report = totals_by(star(Warehouse(spark, data_dir)), *keys)
     folder = new_folder(spark, "export")
     export_csv(report, folder, keys)
     # A type's name is never null, so an empty value in that column is the empty name.

@@ -40,7 +40,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_id``, ``file_name`` and ``line_text``, with ids that rise through each file.
 
     A large file is read in many splits. Lines are numbered inside their split, and only the splits' sizes
-    are added up, so no line is shuffled.
+    are added up, so no file has to pass through one task.
     """
     lines = materialize(
         spark.read.text(path).selectExpr(

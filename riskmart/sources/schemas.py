@@ -82,7 +82,12 @@ STREAM_TABLES = {
     "alerts": _ALERT,
 }
 
-SCHEMAS = WAREHOUSE_TABLES | INPUT_TABLES | STREAM_TABLES
+_FACT_SUMMARY = (
+    "time_key bigint, type_key bigint, step_number int, is_fraud_actual int, tx_id bigint, tx_count bigint, "
+    "total_amount double, fraud_count bigint, labelled_count bigint, amount_count bigint"
+)
+
+SCHEMAS = WAREHOUSE_TABLES | INPUT_TABLES | STREAM_TABLES | {"fact_summary": _FACT_SUMMARY}
 
 # Tables whose new rows are numbered on from the largest stored id.
 ID_COLUMNS = {"fact_transactions": "tx_id", "dim_account": "acc_key", "fact_drift_events": "drift_id"}

@@ -4,6 +4,7 @@ Intermediate results are written there as Parquet instead of being cached, so th
 later steps read only the columns that they need, and the optimizer knows their true size.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -34,8 +35,10 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder for the output of one job. It is kept afterwards."""
-    return str(shared_folder(spark) / f"{purpose}-{uuid4().hex}")
+    """An unused path in the shared folder for the output of one job. It is logged, and kept afterwards."""
+    folder = str(shared_folder(spark) / f"{purpose}-{uuid4().hex}")
+    logging.getLogger(__name__).info("Writing %s to %s", purpose, folder)
+    return folder
 
 
 def save(rows: DataFrame, folder: object, reader: SparkSession | None = None) -> DataFrame:

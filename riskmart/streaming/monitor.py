@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskmart.domain import SIGNATURE
 from riskmart.jobs.loading import append_drift_events, append_transactions
 from riskmart.jobs.runs import active_model
 from riskmart.operators.adaptive_window import DriftDetector
@@ -168,6 +169,7 @@ def monitor(
     transactions = accept(inbox.stream())
     if drill_from is not None:
         transactions = shift_fraud(transactions, drill_from)
+    transactions = transactions.select("seq_no", "name_orig", "name_dest", *SIGNATURE)
 
     def handle(rows: DataFrame, load: Load) -> None:
         batch = ScoredBatch(load, name, rows, detector or DriftDetector(), drill_from)

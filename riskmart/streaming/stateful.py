@@ -9,7 +9,7 @@ from riskmart.domain import SIGNATURE
 from riskmart.functions.calendar import period_number
 from riskmart.functions.expressions import named
 from riskmart.operators.alerts import feed_items, raise_alerts
-from riskmart.operators.olap import MEASURES
+from riskmart.operators.measures import MEAN_AMOUNT, MEASURES, measured
 from riskmart.operators.star import with_type
 from riskmart.operators.validation import accept, with_feed_names
 from riskmart.sources.schemas import columns_of
@@ -21,9 +21,9 @@ from riskmart.streaming.runner import WarehouseStream
 def daily_rollup(warehouse: Warehouse, inbox: Inbox, name: str = "daily_rollup") -> WarehouseStream:
     """Keep ``daily_totals`` current. Valid steps end at 100,000, so the state stays under 21,000 rows."""
     totals = (
-        accept(inbox.stream())
+        measured(accept(inbox.stream()))
         .groupBy(*named(day_number=period_number("step_number", "DAY"), tx_type="type_name"))
-        .agg(*named(**MEASURES, avg_amount="avg(amount)"))
+        .agg(*named(**MEASURES, avg_amount=MEAN_AMOUNT))
         .select(columns_of("daily_totals"))
     )
 

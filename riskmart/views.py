@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 
 from riskmart.operators.alerts import Cursors, feed_items
+from riskmart.operators.measures import measured
 from riskmart.operators.mining_rows import mining_rows
-from riskmart.operators.star import star_join, with_type
+from riskmart.operators.star import star_join, with_origin, with_type
 from riskmart.sources.warehouse import Warehouse
 
+# The largest tx_id that the fact summary covers.
+SUMMARY_NOTE = "fact_summary/through"
+
 
 def dimensions_of(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The time, type and account dimensions."""
@@ -18,9 +22,26 @@ def typed_facts(warehouse: Warehouse, how: str = "inner") -> DataFrame:
     return with_type(warehouse.table("fact_transactions"), warehouse.table("dim_transaction_type"), how)
 
 
+def current_summary(warehouse: Warehouse) -> DataFrame | None:
+    """The fact summary, if there is one and it covers every fact."""
+    through = warehouse.note(SUMMARY_NOTE)
+    is_current = through is not None and through == warehouse.largest_id("fact_transactions")
+    return warehouse.table("fact_summary") if is_current else None
+
+
 def star(warehouse: Warehouse) -> DataFrame:
-    """The facts of a known time and type, with the attributes of both."""
-    return star_join(*map(warehouse.table, ("fact_transactions", "dim_time", "dim_transaction_type")))
+    """What OLAP reports on time and type read: the summary where it is current, else the facts themselves."""
+    return _star(warehouse, current_summary(warehouse) or measured(warehouse.table("fact_transactions")))
+
+
+def star_with_origin(warehouse: Warehouse) -> DataFrame:
+    """What slices by origin account read. The summary knows no accounts, so this is always the facts."""
+    rows = _star(warehouse, measured(warehouse.table("fact_transactions")))
+    return with_origin(rows, warehouse.table("dim_account"))
+
+
+def _star(warehouse: Warehouse, measured_rows: DataFrame) -> DataFrame:
+    return star_join(measured_rows, warehouse.table("dim_time"), warehouse.table("dim_transaction_type"))
 
 
 def mining_rows_of(warehouse: Warehouse) -> DataFrame:

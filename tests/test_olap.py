@@ -1,12 +1,18 @@
 """OLAP operations reconcile with each other, refuse unsound requests and read only what they need."""
 
+from functools import partial
+
 import pytest
 
-from riskmart.operators import alerts, olap
+from riskmart.jobs.imports import append_batch
+from riskmart.jobs.startup import build_summary
+from riskmart.operators import alerts, olap, requests
 from riskmart.operators.olap import Filters
 from riskmart.operators.reports import Coverage, PeriodReport
-from riskmart.sources.warehouse import Warehouse
+from riskmart.plans.inputs import feed
+from riskmart.sources.warehouse import Warehouse, read_input
 from riskmart.views import alert_feed, star
+from tests.support.tables import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +41,24 @@ def test_pivot_cells_add_up_to_the_dice(rows):
     assert sum(sum(row[1:]) for row in table) == total(olap.dice(rows, "WEEK", filters)) > 0
 
 
+def test_the_summary_answers_as_the_facts_do_and_only_while_it_is_current(spark, awkward_dir, tmp_path):
+    plain, summarised = (Warehouse(spark, awkward_dir).branch(tmp_path / name) for name in ("plain", "summarised"))
+    build_summary(summarised)
+    for warehouse in (plain, summarised):
+        append_batch(warehouse, feed(spark, awkward_dir), "batch")
+
+    def reads_facts() -> bool:
+        return any("fact_transactions" in file for file in star(Warehouse(spark, summarised.folder)).inputFiles())
+
+    assert not reads_facts()
+    for report in (olap.rollup_all_levels, partial(requests.answer, read_input(spark, awkward_dir, "olap_requests"))):
+        assert_same_table(report(star(summarised)).toArrow(), report(star(plain)).toArrow())
+
+    with summarised.load() as load:
+        load.append("fact_transactions", spark.range(2**63 - 2, 2**63 - 1).toDF("tx_id"))
+    assert reads_facts()
+
+
 @pytest.mark.parametrize(
     "request_",
     [

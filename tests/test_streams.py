@@ -105,6 +105,20 @@ def test_the_whole_monitor_survives_odd_batches_and_stops(spark, small_dir, tmp_
     }
 
 
+def test_a_replayed_feed_raises_and_explains_the_events_of_the_rule(spark, tiny_dir):
+    scored = brute_force.scored(valid_feed_of(tiny_dir), active_tree_of(tiny_dir))
+    events, stored = brute_force.rows_with_drift(scored), run_sql(tiny_dir, STORED_FACTS).to_pylist()
+
+    logged = rows_of(streams.stream_drift_events(spark, tiny_dir))
+    summaries = rows_of(streams.stream_monitor_rules(spark, tiny_dir))
+
+    assert event_figures(logged) == [(event["seq_no"], event["step"], *event["rates"]) for event in events] != []
+    for row, summary, event in zip(logged, summaries, events, strict=True):
+        step, known = event["step"], stored + [arrived for arrived in scored if arrived["seq_no"] <= event["seq_no"]]
+        assert list(row.values())[3:7] == [max(step - 200, 0), step, step, step + 200]
+        assert summary == {"seq_no": event["seq_no"], "detected_at_step": step} | brute_force.rule_changes(known, step)
+
+
 def test_a_drill_raises_the_events_of_the_shifted_feed(spark, small_dir):
     rewrites = expected_rows(small_dir, "fraud_shift_scenario")
     shifted = [row | rewrite for row, rewrite in zip(valid_feed_of(small_dir), rewrites, strict=True)]

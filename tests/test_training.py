@@ -195,6 +195,23 @@ def test_retraining_compares_both_trees_on_the_grown_warehouse(spark, warehouse,
     assert warehouse.table("fact_transactions").where(f"model_version = '{new_run.run_id}'").isEmpty()
 
 
+def test_many_trees_and_a_full_one_of_the_greatest_depth_are_all_audited(spark, tmp_path):
+    def halving(low: int, high: int):
+        middle = (low + high) // 2
+        return float(low % 2) if low == high else ("amount", middle, halving(low, middle), halving(middle + 1, high))
+
+    stumps = [tree_run(f"above {limit}", ("amount", limit, 0.0, 1.0)) for limit in range(20)]
+    facts = [fact(n, amount=float(n), is_fraud_actual=n % 2) for n in range(256)]
+    logged = [tree_run("full", halving(0, 255)), *stumps]
+    folder = write_tables(tmp_path, fact_transactions=facts, dim_transaction_type=TYPES, mining_runs=logged)
+
+    flags = {row.run_id: (row.tp, row.fp) for row in models.saved_tree_backtest(spark, folder).collect()}
+
+    assert flags.pop("full") == (128, 0)
+    assert {name: sum(pair) for name, pair in flags.items()} == {f"above {n}": 255 - n for n in range(20)}
+
+
+# Made-up reports, each broken in another way.
 @pytest.mark.parametrize(
     "report",
     [
