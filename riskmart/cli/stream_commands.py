@@ -1,7 +1,8 @@
 """Commands that run streams. Interrupting one pauses it, and the same command resumes it."""
 
 from argparse import Namespace
-from contextlib import suppress
+from signal import SIGINT, SIGTERM, signal
+from threading import Event
 
 from pyspark.sql import SparkSession
 
@@ -27,14 +28,17 @@ def register(commands) -> None:
 
 
 def _run(stream: WarehouseStream, options: Namespace) -> None:
+    # PySpark's own handler would cancel the running batch and make the stream fail instead of pause.
+    interrupted = Event()
+    handlers = {number: signal(number, lambda *_: interrupted.set()) for number in (SIGINT, SIGTERM)}
     try:
-        with suppress(KeyboardInterrupt):
-            if options.drain:
-                stream.drain()
-            else:
-                stream.start(options.interval).awaitTermination()
+        query = stream.start(None if options.drain else options.interval)
+        while not (query.awaitTermination(1) or interrupted.is_set()):
+            continue
     finally:
         stream.pause()
+        for number, handler in handlers.items():
+            signal(number, handler)
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:

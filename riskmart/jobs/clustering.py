@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from riskmart.domain import NotEnoughData, require_between
 from riskmart.jobs.runs import MiningInput, log_run, new_run_id
 from riskmart.operators import clusters, kmeans
-from riskmart.operators.projection import project
-from riskmart.operators.scaling import ScaledRows, scale
+from riskmart.operators.projection import plotted_ids, project
+from riskmart.operators.scaling import ScaledRows, damp, scale
 from riskmart.sources.schemas import columns_of
 from riskmart.sources.warehouse import Warehouse
 
 MIN_ROWS = 20
 MIN_ROWS_PER_CLUSTER = 5
-RUN_STARTS = 10
-# The starts for each number of clusters on the elbow curve.
-ELBOW_STARTS = dict.fromkeys(range(2, 7), 5)
+# Saved groups must have come to rest; for the elbow curve, only their inertia must.
+RUN_EFFORT = kmeans.Effort(starts=10, tolerance=1e-6)
+ELBOW_EFFORTS = dict.fromkeys(range(2, 7), kmeans.Effort(starts=5, tolerance=1e-3))
 
 
 class ClusteringRun(NamedTuple):
@@ -29,7 +29,7 @@ class ClusteringRun(NamedTuple):
 
 def elbow(scaled: ScaledRows) -> dict[int, float]:
     """The inertia for two to six clusters; empty if there are too few rows."""
-    groupings = kmeans.fit(scaled, ELBOW_STARTS) if scaled.count >= MIN_ROWS else {}
+    groupings = kmeans.fit(scaled, ELBOW_EFFORTS) if scaled.count >= MIN_ROWS else {}
     return {k: grouping.inertia for k, grouping in sorted(groupings.items())}
 
 
@@ -38,13 +38,13 @@ def cluster(warehouse: Warehouse, k: int = 3) -> ClusteringRun:
 
     Raises ``NotEnoughData``, having saved nothing, for too few rows or fewer than ``k`` distinct ones.
     """
-    require_between("k", k, min(ELBOW_STARTS), max(ELBOW_STARTS))
+    require_between("k", k, min(ELBOW_EFFORTS), max(ELBOW_EFFORTS))
     with warehouse.load() as load:
-        source = MiningInput.of(warehouse)
+        source = MiningInput.of(warehouse, damp)
         scaled = scale(source.rows)
         if scaled.count < (needed := max(MIN_ROWS, k * MIN_ROWS_PER_CLUSTER)):
             raise NotEnoughData(f"Forming {k} clusters needs {needed} mining rows")
-        groupings = kmeans.fit(scaled, ELBOW_STARTS | {k: RUN_STARTS})
+        groupings = kmeans.fit(scaled, ELBOW_EFFORTS | {k: RUN_EFFORT})
         if k not in groupings:
             raise NotEnoughData(f"The mining rows have fewer than {k} distinct feature vectors")
 
@@ -58,13 +58,14 @@ def cluster(warehouse: Warehouse, k: int = 3) -> ClusteringRun:
             "elbow": [{"k": size, "inertia": grouping.inertia} for size, grouping in sorted(groupings.items())],
         }
         report = log_run(load, run_id, "clustering", findings | _describe(members))
-    return ClusteringRun(members.select("tx_id", "cluster_no", "distance"), report)
+    return ClusteringRun(kmeans.with_distance(members).select("tx_id", "cluster_no", "distance"), report)
 
 
 def _describe(members: DataFrame) -> dict:
     """Profiles, silhouette and the points of the cluster map: a few rows and at most 800 points."""
     shown = ("tx_id", "pc1", "pc2", "cluster_no", "amount", "type_name")
-    points = sorted(project(members).where("is_plotted").select(*shown, "explained_variance").collect())
+    plotted = project(members).join(plotted_ids(members), "tx_id", "left_semi")
+    points = sorted(plotted.select(*shown, "explained_variance").collect())
     return {
         "silhouette": clusters.silhouettes(members).first().silhouette,
         "profiles": [row.asDict() for row in sorted(clusters.profiles(members).drop("run_id").collect())],

@@ -1,9 +1,9 @@
 """The log of training and mining runs, and the choice of the tree that scores new transactions."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row
@@ -35,9 +35,10 @@ class MiningInput(NamedTuple):
     rows: DataFrame
 
     @classmethod
-    def of(cls, warehouse: Warehouse) -> "MiningInput":
+    def of(cls, warehouse: Warehouse, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Self:
         typed = typed_facts(warehouse)
-        return cls(typed, materialize(mining_rows(typed).drop("copies")))
+        rows = mining_rows(typed).drop("copies")
+        return cls(typed, materialize(prepare(rows) if prepare else rows))
 
     def quality(self) -> dict:
         return mining_quality(self.typed_facts, self.rows).first().asDict()

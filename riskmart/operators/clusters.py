@@ -9,7 +9,7 @@ from riskmart.functions.expressions import double, group_key, named
 from riskmart.operators.joins import lookup, spread
 from riskmart.operators.medians import exact_medians
 from riskmart.operators.mining_rows import HAS_FEATURES, IS_LABELLED
-from riskmart.operators.scaling import DAMPED, DAMPED_MONEY, damp, grid_cell
+from riskmart.operators.scaling import DAMPED, DAMPED_MONEY, grid_cell
 from riskmart.sources.workspace import materialize
 
 _CLUSTER = ["run_id", "cluster_no"]
@@ -56,7 +56,7 @@ def amount_sketches(member_rows: DataFrame, rank_error: float = 0.002) -> DataFr
     )
 
 
-def silhouettes(member_rows: DataFrame) -> DataFrame:
+def silhouettes(damped_members: DataFrame) -> DataFrame:
     """Per run, an estimate of its members' mean Euclidean silhouette; null for a single cluster.
 
     The exact value needs the distance between every two members. Instead, each cluster is stratified by a
@@ -64,7 +64,7 @@ def silhouettes(member_rows: DataFrame) -> DataFrame:
     2,000 per cluster, and at least one per cell, so that outliers keep their true weight. Clusters up to that
     size are exact. A task sees the stand-ins of one run, which do not grow with the data.
     """
-    damped = damp(member_rows).selectExpr("*", f"{group_key(_CLUSTER)} AS cluster", "xxhash64(tx_id) AS ticket")
+    damped = damped_members.selectExpr("*", f"{group_key(_CLUSTER)} AS cluster", "xxhash64(tx_id) AS ticket")
     extremes = {f"{end}_{column}": f"{end}({column})" for column in DAMPED_MONEY for end in ("min", "max")}
     ranges = materialize(damped.groupBy("cluster").agg(*named(size="count(*)", **extremes)))
     keys = named(

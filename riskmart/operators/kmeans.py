@@ -13,18 +13,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmart.functions.expressions import double, named, weighted_sum
-from riskmart.operators.joins import lookup
 from riskmart.operators.scaling import Z_COLUMNS, ScaledRows
-from riskmart.sources.workspace import materialize
 
 _SEEDINGS_PER_START = 3
 _MAX_STEPS = 60
-# A start has settled when one more step would lower its inertia by less than this share.
-_TOLERANCE = 1e-6
 # On the summary, a start whose inertia exceeds the least by more than this share is out of the race.
 _CONTENDER_MARGIN = 0.01
 
 
+class Effort(NamedTuple):
+    """How many starts to try. One has settled when a step lowers its inertia by less than the share ``tolerance``."""
+
+    starts: int
+    tolerance: float
+
+
 class Grouping(NamedTuple):
     """Rows belong to their nearest centre; ``inertia`` sums their squared distances to their cluster's mean."""
 
@@ -38,43 +41,49 @@ class _Step(NamedTuple):
     grouping: Grouping
     means: np.ndarray
     is_complete: bool
-    has_settled: bool
+    relative_gain: float
 
 
-def fit(scaled: ScaledRows, starts: Mapping[int, int], seed: int = 42) -> dict[int, Grouping]:
-    """For each k, the grouping into k non-empty clusters with the least inertia of ``starts[k]`` starts.
+def fit(scaled: ScaledRows, efforts: Mapping[int, Effort], seed: int = 42) -> dict[int, Grouping]:
+    """For each k in ``efforts``, the grouping into k non-empty clusters with the least inertia of its starts.
 
     A k above the number of distinct vectors is left out.
     """
-    distinct = scaled.distinct_vectors(max(starts))
-    starts = {k: tries for k, tries in starts.items() if k <= len(distinct)}
-    if not starts:
+    distinct = scaled.distinct_vectors(max(efforts))
+    efforts = {k: effort for k, effort in efforts.items() if k <= len(distinct)}
+    if not efforts:
         return {}
     cells, weights = scaled.summary()
     random = np.random.default_rng(seed)
-    contenders = [
-        centres
-        for k, tries in starts.items()
-        if k <= len(cells)
-        for centres in _contenders([_settle(cells, weights, k, random) for _ in range(tries * _SEEDINGS_PER_START)])
-    ]
-    best = _refine(scaled.rows, contenders)
+    contenders = []
+    for k, effort in efforts.items():
+        if k <= len(cells):
+            seedings = range(effort.starts * _SEEDINGS_PER_START)
+            contenders += _contenders([_settle(cells, weights, k, random) for _ in seedings])
+    best = _refine(scaled.rows, contenders, efforts)
     # Distinct rows as centres leave no cluster empty, which serves any k that the summary was too coarse for.
-    return best | _refine(scaled.rows, [distinct[:k] for k in starts if k not in best])
+    return best | _refine(scaled.rows, [distinct[:k] for k in efforts if k not in best], efforts)
 
 
-def assign(rows: DataFrame, grouping: Grouping) -> DataFrame:
-    """Add each scaled row's ``cluster_no`` and its ``distance`` to the mean of that cluster's rows."""
+def assign(scaled_rows: DataFrame, grouping: Grouping) -> DataFrame:
+    """Add each row's ``cluster_no``: that of the nearest centre."""
     # The squared distance less the row's own squared length, which is the same for every centre.
     reaches = (f"{double(centre @ centre)} + {weighted_sum(Z_COLUMNS, -2 * centre)}" for centre in grouping.centres)
-    assigned = rows.selectExpr("*", f"array({', '.join(reaches)}) AS reach").selectExpr(
-        *rows.columns, "int(array_position(reach, array_min(reach))) - 1 AS cluster_no"
-    )
-    assigned = materialize(assigned)
-    means = materialize(assigned.groupBy("cluster_no").agg(*named(**{f"mean_{z}": f"avg({z})" for z in Z_COLUMNS})))
-    squares = " + ".join(f"({z} - mean_{z}) * ({z} - mean_{z})" for z in Z_COLUMNS)
-    beside_means = lookup(assigned, means, "cluster_no", row_id="tx_id")
-    return beside_means.selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
+    # The generator keeps later filters from being pushed down with a copy of all this arithmetic in them.
+    nearest = "explode(array(int(array_position(reach, array_min(reach))) - 1)) AS cluster_no"
+    with_reach = scaled_rows.selectExpr("*", f"array({', '.join(reaches)}) AS reach")
+    return with_reach.selectExpr(*scaled_rows.columns, nearest)
+
+
+def with_distance(assigned: DataFrame) -> DataFrame:
+    """Add each row's ``distance`` to the mean of its cluster's rows."""
+    means = [mean for _, *mean in sorted(assigned.groupBy("cluster_no").avg(*Z_COLUMNS).collect())]
+    offsets = {
+        f"off_{column}": f"{column} - get(array({', '.join(map(double, per_cluster))}), cluster_no)"
+        for column, per_cluster in zip(Z_COLUMNS, zip(*means))
+    }
+    squares = " + ".join(f"{offset} * {offset}" for offset in offsets)
+    return assigned.select("*", *named(**offsets)).selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
 
 
 def _moments(points: np.ndarray) -> np.ndarray:
@@ -92,7 +101,7 @@ def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
     means = np.divide(coordinates, sizes, out=centres.copy(), where=sizes > 0)
     inertia = max(float(squares.sum() - (sizes * means**2).sum()), 0.0)
     improvement = (sizes * (means - centres) ** 2).sum()
-    return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement <= _TOLERANCE * max(inertia, 1))
+    return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement / max(inertia, 1))
 
 
 def _settle(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> _Step:
@@ -106,7 +115,7 @@ def _settle(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Ge
     centres, moments = np.array(seeds), _moments(cells) * weights[:, None]
     for _ in range(_MAX_STEPS):
         step = _step(centres, _cluster_sums(cells, moments, centres))
-        if step.has_settled:
+        if not step.relative_gain:
             break
         centres = step.means
     return step
@@ -119,7 +128,7 @@ def _contenders(settled: list[_Step]) -> list[np.ndarray]:
     return list({tuple(centres.round(2).flat): centres for centres in close}.values())
 
 
-def _refine(rows: DataFrame, starts: list[np.ndarray]) -> dict[int, Grouping]:
+def _refine(rows: DataFrame, starts: list[np.ndarray], efforts: Mapping[int, Effort]) -> dict[int, Grouping]:
     """Take Lloyd steps over all rows until the starts settle; keep the best complete grouping per k."""
     best: dict[int, Grouping] = {}
     for _ in range(_MAX_STEPS):
@@ -130,7 +139,7 @@ def _refine(rows: DataFrame, starts: list[np.ndarray]) -> dict[int, Grouping]:
             k = len(step.means)
             if step.is_complete and (k not in best or step.grouping.inertia <= best[k].inertia):
                 best[k] = step.grouping
-        starts = [step.means for step in steps if not step.has_settled]
+        starts = [step.means for step in steps if step.relative_gain > efforts[len(step.means)].tolerance]
     return best
 
 

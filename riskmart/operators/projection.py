@@ -4,8 +4,9 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import double, weighted_sum
+from riskmart.functions.expressions import double, is_among, named, weighted_sum
 from riskmart.operators.ordering import by_id
 from riskmart.operators.scaling import Z_COLUMNS
 
@@ -28,15 +29,22 @@ def principal_components(scaled_rows: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def project(scaled_rows: DataFrame) -> DataFrame:
-    """Add ``pc1``, ``pc2``, ``explained_variance``, and ``is_plotted`` for 800 rows evenly spread by ``tx_id``."""
+    """Add each row's coordinates ``pc1`` and ``pc2``, and the ``explained_variance`` of both."""
     components, explained = principal_components(scaled_rows)
     pc1, pc2 = (weighted_sum(Z_COLUMNS, component) for component in components)
-    # Point i lies at place floor(i * last / gaps), so a place is plotted if the first point not before it is on it.
-    last, gaps = max(scaled_rows.count() - 1, 1), PLOTTED_POINTS - 1
-    is_plotted = f"((place * {gaps} + {last - 1}) div {last}) * {last} div {gaps} = place"
-    projected = scaled_rows.selectExpr("*", f"{pc1} AS pc1", f"{pc2} AS pc2")
-    return (
-        by_id(projected, "tx_id")
-        .row_numbers("place", after=-1)
-        .selectExpr(*projected.columns, f"{double(explained)} AS explained_variance", f"{is_plotted} AS is_plotted")
-    )
+    return scaled_rows.select("*", *named(pc1=pc1, pc2=pc2, explained_variance=double(explained)))
+
+
+def plotted_ids(rows: DataFrame) -> DataFrame:
+    """The ``tx_id`` of at most 800 rows, evenly spread from the first to the last."""
+    ids = rows.select("tx_id")
+    last, gaps = max(ids.count() - 1, 1), PLOTTED_POINTS - 1
+    places = {point * last // gaps for point in range(PLOTTED_POINTS)}
+    chosen = by_id(ids, "tx_id").row_numbers("place", after=-1).where(is_among("place", places))
+    return F.broadcast(chosen.select("tx_id"))
+
+
+def mark_plotted(rows: DataFrame) -> DataFrame:
+    """Add ``is_plotted``. Only the ids are shuffled to find those rows."""
+    marks = plotted_ids(rows).withColumn("is_plotted", F.lit(True))
+    return rows.join(marks, "tx_id", "left").fillna({"is_plotted": False})

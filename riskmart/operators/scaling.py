@@ -33,7 +33,7 @@ _PROBED_ROWS = 256
 
 
 def damp(rows: DataFrame) -> DataFrame:
-    """Add the ``DAMPED`` features."""
+    """Add the ``DAMPED`` features. Logarithms are dear, so write the result down before scanning it often."""
     return rows.select("*", *named(**DAMPED))
 
 
@@ -52,7 +52,7 @@ def grid_cell(bounds: Sequence[tuple[str, str]]) -> str:
 
 @dataclass(frozen=True)
 class ScaledRows:
-    """Rows with the ``Z_COLUMNS`` added, and the statistics of the damped features that gave them."""
+    """Damped rows with the ``Z_COLUMNS`` added, and the statistics of the damped features that gave them."""
 
     rows: DataFrame
     count: int
@@ -73,13 +73,12 @@ class ScaledRows:
         """The scaled mean and the weight of every grid cell, in a repeatable order."""
         bounds = [(double(low), double(high)) for low, high, _ in zip(self.lows, self.highs, DAMPED_MONEY)]
         figures = named(weight="count(*)", **{column: f"avg({column})" for column in DAMPED})
-        cells = np.array(sorted(damp(self.rows).groupBy(*named(cell=grid_cell(bounds))).agg(*figures).collect()))
+        cells = np.array(sorted(self.rows.groupBy(*named(cell=grid_cell(bounds))).agg(*figures).collect()))
         return (cells[:, 2:] - self.means) * self.factors, cells[:, 1]
 
 
-def scale(rows: DataFrame) -> ScaledRows:
-    """Give each feature mean 0 and population variance 1; a constant feature becomes 0."""
-    damped = damp(rows)
+def scale(damped: DataFrame) -> ScaledRows:
+    """Give each damped feature mean 0 and population variance 1; a constant feature becomes 0."""
     per_feature = (
         f"array({', '.join(f'coalesce({function}({column}), 0)' for column in DAMPED)})"
         for function in ("avg", "stddev_pop", "min", "max")
@@ -91,4 +90,4 @@ def scale(rows: DataFrame) -> ScaledRows:
         name: f"({column} - {double(mean)}) * {double(factor)}" if factor else "0D"
         for name, column, mean, factor in zip(Z_COLUMNS, DAMPED, means, factors)
     }
-    return ScaledRows(damped.select(*rows.columns, *named(**scaled)), count, means, factors, lows, highs)
+    return ScaledRows(damped.select("*", *named(**scaled)), count, means, factors, lows, highs)

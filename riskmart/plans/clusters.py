@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.domain import NotEnoughData
 from riskmart.jobs import clustering
-from riskmart.jobs.runs import MiningInput
 from riskmart.operators import clusters
-from riskmart.operators.projection import project
-from riskmart.operators.scaling import Z_COLUMNS, ScaledRows, scale
+from riskmart.operators.projection import mark_plotted, project
+from riskmart.operators.scaling import DAMPED, Z_COLUMNS, ScaledRows, damp, scale
 from riskmart.plans.inputs import working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, small_table
-from riskmart.views import typed_facts
+from riskmart.views import mining_rows_of, typed_facts
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> ScaledRows:
-    return scale(MiningInput.of(Warehouse(spark, data_dir)).rows)
+    return scale(materialize(damp(mining_rows_of(Warehouse(spark, data_dir))).select("tx_id", *DAMPED)))
 
 
 def _members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +46,19 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mining row on the plane of its two main directions; none without three distinct vectors."""
     scaled = _scaled(spark, data_dir)
     spans_a_plane = len(scaled.distinct_vectors(3)) == 3
-    points = project(scaled.rows if spans_a_plane else scaled.rows.limit(0))
+    points = mark_plotted(project(scaled.rows if spans_a_plane else scaled.rows.limit(0)))
     return points.select("tx_id", "pc1", "pc2", "explained_variance", "is_plotted")
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the groups of each saved run are."""
-    return clusters.silhouettes(materialize(_members(spark, data_dir)))
+    damped = damp(_members(spark, data_dir)).select("run_id", "cluster_no", "tx_id", *DAMPED)
+    return clusters.silhouettes(materialize(damped))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved cluster's size, exact median amount, mix of types and confirmed fraud."""
-    return clusters.profiles(materialize(_members(spark, data_dir)))
+    return clusters.profiles(materialize(_members(spark, data_dir).drop("dest_balance_delta")))
 
 
 def cluster_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:

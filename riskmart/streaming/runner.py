@@ -1,8 +1,10 @@
 """Start, pause and resume a stream that writes to a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskmart.sources.warehouse import Load, Warehouse
@@ -37,53 +39,65 @@ class WarehouseStream:
         self._rows, self._handle = rows, handle
         self._output_mode, self._large_state = output_mode, large_state
         self._query: StreamingQuery | None = None
+        self._batch_lock, self._is_pausing = Lock(), False
 
     @property
     def is_running(self) -> bool:
         return self._query is not None and self._query.isActive
 
-    def start(self, interval: str = "10 seconds") -> StreamingQuery:
-        """Start or resume in the background, looking for new files at every ``interval``."""
-        return self._launch(processingTime=interval)
+    def start(self, interval: str | None = "10 seconds") -> StreamingQuery:
+        """Start or resume in the background, looking for new files at every ``interval``.
 
-    def pause(self) -> None:
-        """Stop. A batch that is cut short has published nothing and runs again on the next start."""
-        if self._query is not None:
-            self._query.stop()
-        self._owner.refresh()
-
-    def drain(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self._launch(availableNow=True).awaitTermination()
-        self._owner.refresh()
-
-    def _launch(self, **trigger: object) -> StreamingQuery:
+        Without an interval, the stream processes what has arrived and then ends.
+        """
         if self.is_running:
             raise RuntimeError(f"Stream {self.name} is already running")
         writer = (
             self._rows.writeStream.foreachBatch(self._load_batch)
             .outputMode(self._output_mode)
             .option("checkpointLocation", str(self._warehouse.folder / "_streams" / self.name))
-            .trigger(**trigger)
         )
-        # State that grows with the stream belongs on disk. A query copies the settings as it starts.
-        settings = self._warehouse.spark.conf
-        choose_store = self._large_state and settings.get(_STATE_STORE, None) is None
-        if choose_store:
-            settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        self._is_pausing = False
+        with _state_on_disk(self._warehouse.spark) if self._large_state else nullcontext():
             self._query = writer.start()
-        finally:
-            if choose_store:
-                settings.unset(_STATE_STORE)
         return self._query
 
+    def pause(self) -> None:
+        """Let a running batch finish, then stop."""
+        with self._batch_lock:
+            self._is_pausing = True
+        if self._query is not None:
+            self._query.stop()
+        self._owner.refresh()
+
+    def drain(self) -> None:
+        """Process everything that has arrived, then stop."""
+        self.start(None).awaitTermination()
+        self._owner.refresh()
+
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         position = f"stream/{self.name}/batches"
-        with scratch_scope(self._warehouse.spark), self._warehouse.load() as load:
+        with self._batch_lock, scratch_scope(self._warehouse.spark), self._warehouse.load() as load:
+            if self._is_pausing:
+                # Failing keeps Spark from counting the batch as done, so it runs on the next start.
+                raise InterruptedError(f"Stream {self.name} is pausing")
             if batch_id >= (self._warehouse.note(position) or 0):
                 self._handle(batch, load)
                 load.notes[position] = batch_id + 1
             else:
                 # Spark's own state for a repeated batch is only rebuilt if the batch is computed.
                 batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have queries that start in the block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -11,6 +11,7 @@ from riskmart.domain import NotEnoughData
 from riskmart.jobs.clustering import cluster
 from riskmart.jobs.runs import newest_run
 from riskmart.operators.clusters import members, silhouettes
+from riskmart.operators.scaling import damp
 from riskmart.plans import clusters
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import small_table
@@ -131,7 +132,7 @@ def test_silhouettes_of_lone_identical_and_stretched_clusters(spark):
         "orig_balance_delta double, dest_balance_delta double",
     )
 
-    for result in silhouettes(frame).collect():
+    for result in silhouettes(damp(frame)).collect():
         own = [row for row in rows_of(frame) if row["run_id"] == result.run_id]
         exact = brute_force.silhouette(brute_force.standardised(own), column(own, "cluster_no"))
         assert result.silhouette == pytest.approx(exact, abs=0.03), result.run_id

@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -218,6 +219,21 @@ def test_a_paused_stream_waits_and_resumes_where_it_was(spark, tmp_path):
     assert sorted(warehouse.table("live_verdicts").collect()) == [(n, None, None, 0, None, False) for n in (2, 3)]
 
 
+def test_pausing_waits_for_the_running_batch(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox")
+    under_way = Event()
+    stream = monitor.monitor(warehouse, inbox, [lambda batch: under_way.set(), monitor.record_verdicts])
+    deliver(inbox, 1, [transaction(1)])
+
+    stream.start()
+    assert under_way.wait(60)
+    stream.pause()
+
+    assert warehouse.table("live_verdicts").count() == 1
+    stream.drain()
+    assert warehouse.table("live_verdicts").count() == 1
+
+
 def test_a_restarted_replay_delivers_the_rest_in_order(spark, tiny_dir, tmp_path):
     inbox, ordered = Inbox(spark, tmp_path), [row["seq_no"] for row in arrivals(tiny_dir)]
 
