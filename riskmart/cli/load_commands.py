@@ -24,9 +24,7 @@ def register(commands) -> None:
     add_command(commands, "start", _start, "warehouse").add_argument(
         "--from", dest="stored", help="begin from this folder's tables, without copying or changing them"
     )
-    add_command(commands, "import-csv", _import_csv, "source", "warehouse").add_argument(
-        "--quarantine", help="a new folder for the rejected lines"
-    )
+    add_command(commands, "import-csv", _import_csv, "source", "warehouse")
     bulk = add_command(commands, "bulk-load", _bulk_load, "source", "warehouse")
     merge = add_command(commands, "merge", _merge, "source", "warehouse")
     merge.add_argument("--retrain", action="store_true", help="then train, and compare the old and new tree")
@@ -59,7 +57,7 @@ def _start(spark: SparkSession, options: Namespace) -> None:
 def _import_csv(spark: SparkSession, options: Namespace) -> None:
     """Check, score, load and log uploaded CSV files, each once."""
     lines = read_lines(spark, options.source)
-    summary = imports.import_uploads(Warehouse(spark, options.warehouse), lines, quarantine=options.quarantine)
+    summary = imports.import_uploads(Warehouse(spark, options.warehouse), lines)
     show(summary.orderBy("file_name"))
 
 

@@ -8,6 +8,7 @@ from riskmart.cli.common import add_command, add_export, present
 from riskmart.domain import TYPE_NAMES, require_one_of
 from riskmart.operators import olap, reports
 from riskmart.plans.catalog import named_queries
+from riskmart.sources.schemas import SCHEMAS
 from riskmart.sources.warehouse import Warehouse
 from riskmart.views import star, star_with_origin
 
@@ -15,6 +16,8 @@ from riskmart.views import star, star_with_origin
 def register(commands) -> None:
     add_command(commands, "queries", _queries)
     query = add_command(commands, "query", _query, "name", "folder")
+    table = add_command(commands, "table", _table, "warehouse")
+    table.add_argument("name", choices=SCHEMAS)
 
     rollup = add_command(commands, "rollup", _rollup, "warehouse")
     dice = add_command(commands, "dice", _dice, "warehouse")
@@ -42,7 +45,7 @@ def register(commands) -> None:
     filtered = (rollup, dice, slicing, drilldown, pivot, period)
     for parser in filtered:
         _add_filters(parser)
-    for parser in (query, *filtered):
+    for parser in (query, table, *filtered):
         add_export(parser)
 
 
@@ -76,6 +79,11 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     present(queries[options.name](spark, options.folder), options)
 
 
+def _table(spark: SparkSession, options: Namespace) -> None:
+    """Show or export a stored table, such as rejected_lines or live_ticker."""
+    present(Warehouse(spark, options.warehouse).table(options.name), options)
+
+
 def _rollup(spark: SparkSession, options: Namespace) -> None:
     """Total the facts by hour of day, day, week or month."""
     present(olap.rollup(_star(spark, options), options.by, _filters(options)), options)

@@ -1,9 +1,10 @@
 """Batch imports: plain appends, merges by signature, bulk loads and CSV uploads."""
 
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import named
@@ -55,21 +56,25 @@ def merge_extract(warehouse: Warehouse, feed: DataFrame, source_name: str) -> tu
     """
     transactions = validation.accept(feed)
     with warehouse.load() as load:
-        stored = with_type(*map(warehouse.table_or_empty, ("fact_transactions", "dim_transaction_type")))
+        stored = with_type(load.table("fact_transactions"), load.table("dim_transaction_type"))
         fresh = materialize(transactions.join(new_signatures(transactions, stored), "seq_no", "left_semi"))
         total_rows, valid_rows = feed.selectExpr("count(*)", f"count_if({validation.IS_VALID})").first()
         totals = LoadTotals(fresh.count(), total_rows - valid_rows)
         if totals.loaded_rows:
             append_transactions(load, score(fresh, active_tree(warehouse)))
-            entry = (uuid4().hex, source_name, sum(totals), *totals)
-            schema = "batch_id string, source_name string, total_rows bigint, valid_rows bigint, rejected_rows bigint"
-            log_imports(load, small_table(warehouse.spark, [entry], schema))
+            log_imports(load, _log_entry(warehouse.spark, source_name, totals))
 
     marked = validation.check(feed).join(fresh.selectExpr("seq_no", "true AS is_new"), "seq_no", "left")
     outcome = "CASE WHEN is_new THEN 'loaded' WHEN is_valid THEN 'already_present' ELSE 'rejected' END"
     return marked.selectExpr("seq_no", f"{outcome} AS outcome"), totals
 
 
+def _log_entry(spark: SparkSession, source_name: str, totals: LoadTotals) -> DataFrame:
+    loaded, rejected = totals
+    schema = "batch_id string, source_name string, total_rows bigint, valid_rows bigint, rejected_rows bigint"
+    return small_table(spark, [(uuid4().hex, source_name, loaded + rejected, loaded, rejected)], schema)
+
+
 def bulk_load(warehouse: Warehouse, feed: DataFrame) -> LoadTotals:
     """Build the star schema from nothing. There is no model yet, so the facts stay unscored.
 
@@ -86,18 +91,15 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> LoadTotals:
     return LoadTotals(**warehouse.note("bulk_load"))
 
 
-def import_uploads(warehouse: Warehouse, lines: DataFrame, *, quarantine: str | None = None) -> DataFrame:
+def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Check, score, watch for drift, load and log uploaded CSV files. Returns one summary row per file.
 
     A file that lacks a required column is refused whole. A file whose name and content are in the ingestion
-    log already is summarised but not loaded again. Rejected lines are written to the new folder
-    ``quarantine``, if one is given.
+    log already is summarised but not loaded again. Bad lines are kept, with their reasons, in ``rejected_lines``.
     """
     headers = materialize(uploads.read_headers(lines))
     only_if_rejected = F.expr("IF(reasons = '', NULL, line_text)")
     parsed = materialize(uploads.parse_lines(lines, headers).withColumn("line_text", only_if_rejected))
-    if quarantine:
-        save(uploads.rejected_rows(parsed), quarantine)
     with warehouse.load() as load:
         tree = active_tree(warehouse)
         scored = score(validation.accept(uploads.typed_rows(parsed).withColumnRenamed("line_id", "seq_no")), tree)
@@ -105,16 +107,17 @@ def import_uploads(warehouse: Warehouse, lines: DataFrame, *, quarantine: str |
             ledger(scored, "seq_no", ["file_name"]), ["file_name"], keep=["seq_no", "step_number"]
         )
         events = materialize(events.withColumn("model_version", F.lit(tree and tree.version).cast("string")))
-        summary = materialize(_summarise_uploads(headers, parsed, scored, events))
+        logged = load.table("ingestion_runs").selectExpr("batch_id", "true AS is_logged")
+        summary = materialize(_summarise_uploads(headers, parsed, scored, events).join(logged, "batch_id", "left"))
 
-        logged = warehouse.table_or_empty("ingestion_runs")
-        pending = summary.where("status = 'loaded'").join(logged, "batch_id", "left_anti")
+        pending = summary.where("status = 'loaded' AND is_logged IS NULL")
         if not pending.isEmpty():
-            files = pending.select("file_name")
-            append_transactions(load, lookup(scored, files, "file_name", "left_semi", row_id="seq_no"))
-            append_drift_events(load, lookup(events, files, "file_name", "left_semi", row_id="seq_no"))
+            of_pending = partial(lookup, table=pending.select("file_name"), key="file_name", how="left_semi")
+            append_transactions(load, of_pending(scored, row_id="seq_no"))
+            append_drift_events(load, of_pending(events, row_id="seq_no"))
+            load.append("rejected_lines", of_pending(uploads.rejected_rows(parsed), row_id="line_id"))
             log_imports(load, pending.withColumnRenamed("file_name", "source_name"))
-    return summary.drop("batch_id")
+    return summary.drop("batch_id", "is_logged")
 
 
 def _summarise_uploads(headers: DataFrame, parsed: DataFrame, scored: DataFrame, events: DataFrame) -> DataFrame:

@@ -17,10 +17,10 @@ from riskmart.views import SUMMARY_NOTE, current_summary
 
 def add_missing_types(load: Load) -> dict[str, int]:
     """Complete the type dimension and return the keys of the five types."""
-    keys, missing = dimensions.standard_type_keys(load.warehouse.table_or_empty("dim_transaction_type"))
+    keys, missing = dimensions.standard_type_keys(load.table("dim_transaction_type"))
     if missing:
         rows = small_table(load.warehouse.spark, missing, SCHEMAS["dim_transaction_type"])
-        load.append("dim_transaction_type", rows.coalesce(1))
+        load.append("dim_transaction_type", rows)
     return keys | {kind.type_name: kind.type_key for kind in missing}
 
 
@@ -28,7 +28,7 @@ def add_missing_steps(load: Load, last_step: int) -> None:
     """Extend the time dimension to ``last_step``, leaving stored rows as they are."""
     if last_step <= (load.warehouse.note("dim_time/complete_to") or -1):
         return
-    missing = dimensions.missing_steps(load.warehouse.table_or_empty("dim_time"), last_step)
+    missing = dimensions.missing_steps(load.table("dim_time"), last_step)
     if not missing.isEmpty():
         load.append("dim_time", missing)
     load.notes["dim_time/complete_to"] = max(last_step, dimensions.MIN_TIME_STEPS)
@@ -36,7 +36,7 @@ def add_missing_steps(load: Load, last_step: int) -> None:
 
 def upsert_time(load: Load, last_step: int = 0) -> DataFrame:
     """Extend the time dimension and repair its calendar. Returns the changed rows with ``change_kind``."""
-    stored = load.warehouse.table_or_empty("dim_time")
+    stored = load.table("dim_time")
     inserted = dimensions.missing_steps(stored, last_step).withColumn("change_kind", F.lit("inserted"))
     rows = stacked(dimensions.repair_calendar(stored), inserted)
     changes = rows.where("change_kind IS NOT NULL")
@@ -52,7 +52,7 @@ def upsert_accounts(load: Load, transactions: DataFrame) -> DataFrame:
     they are few, as in a micro-batch, Spark sends them to the dimension instead of shuffling that.
     """
     mentions = materialize(dimensions.first_mentions(transactions))
-    known = materialize(dimensions.known_accounts(load.warehouse.table_or_empty("dim_account"), mentions))
+    known = materialize(dimensions.known_accounts(load.table("dim_account"), mentions))
     unknown = mentions.join(known, "account_id", "left_anti")
     created = load.append("dim_account", dimensions.new_accounts(unknown, load.largest_id("dim_account")))
     return stacked(known.selectExpr("*", "false AS is_new"), created.selectExpr("*", "true AS is_new"))
@@ -67,7 +67,7 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
     if add_types:
         type_keys = add_missing_types(load)
     else:
-        type_keys, _ = dimensions.standard_type_keys(load.warehouse.table("dim_transaction_type"))
+        type_keys, _ = dimensions.standard_type_keys(load.table("dim_transaction_type"))
     add_missing_steps(load, scored.agg(F.max("step_number")).first()[0] or 0)
     with scratch_scope(load.warehouse.spark):
         accounts = upsert_accounts(load, scored)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from riskmart.jobs.loading import add_missing_types, replace_summary, upsert_time
 from riskmart.operators.measures import measured
 from riskmart.operators.quality import row_counts
-from riskmart.sources.schemas import STREAM_TABLES, WAREHOUSE_TABLES
+from riskmart.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
 from riskmart.sources.warehouse import Load, Warehouse
 
 
@@ -13,7 +13,7 @@ def create_missing_tables(load: Load) -> None:
     """Write each of the nine tables that does not exist yet, empty and with its declared schema."""
     for name in WAREHOUSE_TABLES:
         if name not in load.tables and not load.warehouse.has_table(name):
-            load.replace(name, load.warehouse.table_or_empty(name))
+            load.replace(name, load.table(name))
 
 
 def start_up(warehouse: Warehouse) -> DataFrame:
@@ -51,5 +51,5 @@ def compact(warehouse: Warehouse, small_bytes: int = 256 * 2**20) -> dict[str, i
     a load that touches the same tables meanwhile makes this one fail.
     """
     with warehouse.load() as load:
-        merged = {name: load.merge_small_parts(name, small_bytes) for name in WAREHOUSE_TABLES | STREAM_TABLES}
+        merged = {name: load.merge_small_parts(name, small_bytes) for name in SCHEMAS}
     return {name: parts for name, parts in merged.items() if parts}

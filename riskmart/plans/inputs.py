@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators.validation import accept
-from riskmart.sources.warehouse import Warehouse, read_input
+from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import new_folder
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "tx_feed")
+    return Warehouse(spark, data_dir).table("tx_feed")
 
 
 def valid_feed(spark: SparkSession, data_dir: str) -> DataFrame:

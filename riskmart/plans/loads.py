@@ -9,7 +9,7 @@ from riskmart.jobs import imports, loading
 from riskmart.jobs.startup import start_up
 from riskmart.operators import uploads
 from riskmart.plans.inputs import feed, valid_feed, working_copy
-from riskmart.sources.warehouse import read_input
+from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, new_folder, save
 
 _log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_input(spark, data_dir, "upload_lines")
+    lines = Warehouse(spark, data_dir).table("upload_lines")
     return uploads.parse_lines(lines, materialize(uploads.read_headers(lines).drop("batch_id")))
 
 
@@ -43,7 +43,8 @@ def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the uploads from header check to ingestion log, and summarise each file."""
-    return imports.import_uploads(working_copy(spark, data_dir), read_input(spark, data_dir, "upload_lines"))
+    warehouse = working_copy(spark, data_dir)
+    return imports.import_uploads(warehouse, warehouse.table("upload_lines"))
 
 
 def time_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from riskmart.operators.measures import MEASURES, totals_by
 from riskmart.operators.olap import Filters
 from riskmart.operators.reports import PeriodReport
 from riskmart.sources.exports import export_csv, export_each, read_export
-from riskmart.sources.warehouse import Warehouse, read_input
+from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, new_folder
 from riskmart.views import star, star_with_origin, typed_facts
 
@@ -134,10 +134,11 @@ def olap_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def olap_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each report request may run, and if not, why."""
-    checked = requests.check(read_input(spark, data_dir, "olap_requests"))
+    checked = requests.check(Warehouse(spark, data_dir).table("olap_requests"))
     return checked.select("request_id", "is_accepted", "reason")
 
 
 def olap_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all accepted roll-up, drill-down, slice and dice requests."""
-    return requests.answer(read_input(spark, data_dir, "olap_requests"), star(Warehouse(spark, data_dir)))
+    warehouse = Warehouse(spark, data_dir)
+    return requests.answer(warehouse.table("olap_requests"), star(warehouse))

@@ -82,12 +82,16 @@ STREAM_TABLES = {
     "alerts": _ALERT,
 }
 
-_FACT_SUMMARY = (
-    "time_key bigint, type_key bigint, step_number int, is_fraud_actual int, tx_id bigint, tx_count bigint, "
-    "total_amount double, fraud_count bigint, labelled_count bigint, amount_count bigint"
-)
+# What batch jobs keep beside the nine tables.
+SIDE_TABLES = {
+    "fact_summary": (
+        "time_key bigint, type_key bigint, step_number int, is_fraud_actual int, tx_id bigint, tx_count bigint, "
+        "total_amount double, fraud_count bigint, labelled_count bigint, amount_count bigint"
+    ),
+    "rejected_lines": "line_id bigint, file_name string, line_text string, reasons string",
+}
 
-SCHEMAS = WAREHOUSE_TABLES | INPUT_TABLES | STREAM_TABLES | {"fact_summary": _FACT_SUMMARY}
+SCHEMAS = WAREHOUSE_TABLES | INPUT_TABLES | STREAM_TABLES | SIDE_TABLES
 
 # Tables whose new rows are numbered on from the largest stored id.
 ID_COLUMNS = {"fact_transactions": "tx_id", "dim_account": "acc_key", "fact_drift_events": "drift_id"}

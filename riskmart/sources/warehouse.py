@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskmart.sources.files import Location
-from riskmart.sources.schemas import ID_COLUMNS, SCHEMAS, SOURCE_COLUMN, WAREHOUSE_TABLES
+from riskmart.sources.schemas import ID_COLUMNS, INPUT_TABLES, SCHEMAS, SOURCE_COLUMN, WAREHOUSE_TABLES
 from riskmart.sources.workspace import save, small_table
 
 
@@ -28,11 +28,6 @@ class ConflictingLoad(RuntimeError):
     """Another job changed the same tables first. Nothing was published; run the job again."""
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``tx_feed``, ``upload_lines`` or ``olap_requests`` from a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
 class Warehouse:
     """One state of a warehouse folder. It moves on only through ``refresh`` and ``load``."""
 
@@ -58,25 +53,21 @@ class Warehouse:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet files or folders that make up a table."""
-        parts = self._parts(name)
-        if not parts:
-            raise FileNotFoundError(f"{self.folder} has no table {name}")
-        return [part if ":/" in part else str(self.folder / part) for part in parts]
+        if parts := self._parts(name):
+            return self._resolve(parts)
+        raise FileNotFoundError(f"{self.folder} has no table {name}")
 
-    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table with its declared schema. A job's private table needs ``schema``."""
         return self.spark.read.schema(schema or SCHEMAS[name]).parquet(*self.paths(name))
 
     def table_or_empty(self, name: str) -> DataFrame:
-        """For jobs that create a table by their first write to it."""
-        return self.table(name) if self.has_table(name) else small_table(self.spark, [], SCHEMAS[name])
+        """For tables that come into being with the first write to them."""
+        return self._read(self._parts(name), SCHEMAS[name])
 
     def added(self, name: str) -> DataFrame:
         """The facts or drift events that loads wrote to this folder, each with its source row's ``seq_no``."""
-        schema = f"{SCHEMAS[name]}, {SOURCE_COLUMN}"
-        own = [str(self.folder / part) for part in self._own_parts(name)]
-        rows = self.spark.read.schema(schema).parquet(*own) if own else small_table(self.spark, [], schema)
-        return rows.where("seq_no IS NOT NULL")
+        return self._read(self._own_parts(name), f"{SCHEMAS[name]}, {SOURCE_COLUMN}")
 
     def note(self, key: str) -> Any:
         """What the latest load to set ``key`` noted under it, or None."""
@@ -96,7 +87,7 @@ class Warehouse:
         """
         branch = Warehouse(self.spark, folder)
         if not branch._number:
-            stored = filter(self.has_table, WAREHOUSE_TABLES)
+            stored = filter(self.has_table, WAREHOUSE_TABLES | INPUT_TABLES)
             tables = {name: [Location(self.spark, path).uri() for path in self.paths(name)] for name in stored}
             branch._publish(tables, {})
         return branch
@@ -128,6 +119,15 @@ class Warehouse:
     def _own_parts(self, name: str) -> list[str]:
         return [part for part in self._parts(name) if part.startswith(f"{name}/")]
 
+    def _resolve(self, parts: list[str]) -> list[str]:
+        """Own parts are listed relative to the folder, so that it can be moved; a branch's source by its URI."""
+        return [part if ":/" in part else str(self.folder / part) for part in parts]
+
+    def _read(self, parts: list[str], schema: str) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*self._resolve(parts))
+
     def _manifest(self, number: int) -> Location:
         return self.folder / "_manifests" / f"{number:012d}.json"
 
@@ -150,13 +150,17 @@ class Load:
         self.tables: dict[str, list[str]] = {}
         self.largest_ids: dict[str, int] = {}
 
+    def table(self, name: str) -> DataFrame:
+        """A table as it will be once this load is published; empty if it does not exist yet."""
+        return self.warehouse._read(self._parts(name), SCHEMAS[name])
+
     def largest_id(self, name: str) -> int:
         """The largest id in a numbered table, counting the rows of this load."""
         return self.largest_ids[name] if name in self.largest_ids else self.warehouse.largest_id(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as written."""
-        earlier = self.tables.get(name) or self.warehouse._parts(name)
+        earlier = self._parts(name)
         part, written = self._write(name, rows)
         if name in ID_COLUMNS:
             largest = written.agg(F.max(ID_COLUMNS[name])).first()[0]
@@ -175,15 +179,18 @@ class Load:
 
     def merge_small_parts(self, name: str, small_bytes: int) -> int:
         """Rewrite the small parts that loads added to a table as one, in id order. Returns their number."""
-        parts, folder = self.warehouse._parts(name), self.warehouse.folder
-        small = [part for part in self.warehouse._own_parts(name) if (folder / part).size() < small_bytes]
+        warehouse = self.warehouse
+        small = [part for part in warehouse._own_parts(name) if (warehouse.folder / part).size() < small_bytes]
         if len(small) < 2:
             return 0
-        rows = self.warehouse.spark.read.parquet(*(str(folder / part) for part in small), mergeSchema=True)
+        rows = warehouse.spark.read.parquet(*warehouse._resolve(small), mergeSchema=True)
         merged, _ = self._write(name, rows.orderBy(ID_COLUMNS[name]) if name in ID_COLUMNS else rows.hint("rebalance"))
-        self.tables[name] = [*(part for part in parts if part not in small), merged]
+        self.tables[name] = [*(part for part in self._parts(name) if part not in small), merged]
         return len(small)
 
+    def _parts(self, name: str) -> list[str]:
+        return self.tables.get(name) or self.warehouse._parts(name)
+
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         part = f"{name}/{uuid4().hex}"
         return part, save(rows, self.warehouse.folder / part, self.warehouse.spark)

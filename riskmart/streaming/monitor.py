@@ -137,7 +137,7 @@ def keep_ticker(batch: ScoredBatch) -> None:
 def send_alerts(batch: ScoredBatch) -> None:
     """Load facts and log drift, and append the alerts that they raise to ``live_alerts``."""
     typed_facts = batch.facts.join(batch.rows.select("seq_no", "type_name"), "seq_no")
-    events = batch.drift_events or batch.load.warehouse.table_or_empty("fact_drift_events").limit(0)
+    events = batch.drift_events or batch.load.table("fact_drift_events").limit(0)
     batch.load.append("live_alerts", raise_alerts(feed_items(typed_facts, events)))
 
 

@@ -32,14 +32,14 @@ def test_a_warehouse_is_built_trained_and_fed(spark, run, tiny_dir, tmp_path):
     assert json.loads(run("merge", tmp_path / "extract", folder))["loaded_rows"] == 0
     run_id = json.loads(run("train", folder, "--max-depth", 3, "--criterion", "entropy"))["run_id"]
     assert json.loads(run("restore", folder)) == {"action": "restored", "model_version": run_id}
-    assert "loaded" in run("import-csv", tmp_path / "upload.csv", folder, "--quarantine", tmp_path / "bad")
+    assert "loaded" in run("import-csv", tmp_path / "upload.csv", folder)
     cursors = json.loads(run("alerts", folder))["cursors"]
     run("monitor", tmp_path / "inbox", folder, "--steps", "facts", "--drain")
 
     (item,) = json.loads(run("alerts", folder, "--after", *cursors.values()))["items"]
     assert (item["item_id"], item["is_fraud_actual"]) == (valid_rows + 4, 1)
     assert Warehouse(spark, folder).table("fact_transactions").where(f"model_version = '{run_id}'").count() == 4
-    assert spark.read.parquet(str(tmp_path / "bad")).count() == 11
+    assert run("table", folder, "rejected_lines").count("malformed") == 4
 
 
 def test_bulk_load_takes_files_with_upload_headers(run, tmp_path):

@@ -13,7 +13,7 @@ from riskmart.plans.inputs import feed
 from riskmart.sources.exports import export_csv, export_each
 from riskmart.sources.extracts import read_extract, read_lines, write_extract
 from riskmart.sources.schemas import WAREHOUSE_TABLES, columns_of
-from riskmart.sources.warehouse import Warehouse, read_input
+from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import small_table
 from tests.support import brute_force
 from tests.support.tables import (
@@ -43,7 +43,7 @@ def test_a_file_whose_only_balance_is_negative_zero_is_not_skipped(spark, tmp_pa
 
 
 def test_upload_lines_are_typed_or_rejected_with_all_reasons(spark, awkward_dir):
-    lines = read_input(spark, awkward_dir, "upload_lines")
+    lines = Warehouse(spark, awkward_dir).table("upload_lines")
     parsed = uploads.parse_lines(lines, uploads.read_headers(lines))
 
     assert [tuple(row.values())[2:] for row in rows_of(uploads.typed_rows(parsed))] == [
@@ -67,7 +67,7 @@ def test_upload_lines_are_typed_or_rejected_with_all_reasons(spark, awkward_dir)
 def test_files_without_required_columns_are_refused_whole(spark, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, awkward_dir).branch(tmp_path)
 
-    summary = imports.import_uploads(warehouse, read_input(spark, awkward_dir, "upload_lines"))
+    summary = imports.import_uploads(warehouse, Warehouse(spark, awkward_dir).table("upload_lines"))
 
     balances = "oldbalanceOrg,newbalanceOrig,oldbalanceDest,newbalanceDest"
     assert sorted(map(tuple, summary.collect())) == [
@@ -83,7 +83,7 @@ def test_files_without_required_columns_are_refused_whole(spark, awkward_dir, tm
 
 
 def test_uploads_are_scored_watched_and_loaded_once_despite_a_stop(spark, small_dir, tmp_path, monkeypatch):
-    warehouse, lines = Warehouse(spark, small_dir).branch(tmp_path), read_input(spark, small_dir, "upload_lines")
+    warehouse, lines = Warehouse(spark, small_dir).branch(tmp_path), Warehouse(spark, small_dir).table("upload_lines")
     before = sizes(warehouse)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(imports, "log_imports", lambda *_: 1 / 0)
@@ -100,6 +100,7 @@ def test_uploads_are_scored_watched_and_loaded_once_despite_a_stop(spark, small_
         assert (file["valid_rows"], file["rejected_rows"]) == (len(own), rejected[file["file_name"]])
         assert file["fraud_flagged"] == sum(row["is_fraud_pred"] for row in own)
         assert file["drift_triggered"] == len(brute_force.rows_with_drift(own))
+    assert warehouse.table("rejected_lines").count() == rejected.total()
     growth = sizes(warehouse) - before
     assert (growth["fact_transactions"], growth["ingestion_runs"]) == (len(valid), len(loaded))
     assert growth["fact_drift_events"] == sum(file["drift_triggered"] for file in loaded) > 0

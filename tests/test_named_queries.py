@@ -1,5 +1,7 @@
 """Every named query that SQL can state gives the same table as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskmart.plans.catalog import expected_sql, named_queries
@@ -9,11 +11,17 @@ QUERIES = named_queries()
 SQL = expected_sql()
 
 
-@pytest.mark.parametrize("folder", ["tiny_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name]))
+def test_query_matches_its_sql(spark, tiny_dir, awkward_dir, empty_dir, name):
+    folders = (tiny_dir, awkward_dir, empty_dir)
+
+    # Small queries mostly wait for Spark's scheduler, so the three folders are worked on at once.
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: QUERIES[name](spark, folder).toArrow(), folders)
+        expected = [run_sql(folder, SQL[name]) for folder in folders]
+
+    for result, table in zip(results, expected, strict=True):
+        assert_same_table(result, table)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL))

@@ -10,7 +10,7 @@ from riskmart.operators import alerts, olap, requests
 from riskmart.operators.olap import Filters
 from riskmart.operators.reports import Coverage, PeriodReport
 from riskmart.plans.inputs import feed
-from riskmart.sources.warehouse import Warehouse, read_input
+from riskmart.sources.warehouse import Warehouse
 from riskmart.views import alert_feed, star
 from tests.support.tables import assert_same_table
 
@@ -51,7 +51,7 @@ def test_the_summary_answers_as_the_facts_do_and_only_while_it_is_current(spark,
         return any("fact_transactions" in file for file in star(Warehouse(spark, summarised.folder)).inputFiles())
 
     assert not reads_facts()
-    for report in (olap.rollup_all_levels, partial(requests.answer, read_input(spark, awkward_dir, "olap_requests"))):
+    for report in (olap.rollup_all_levels, partial(requests.answer, plain.table("olap_requests"))):
         assert_same_table(report(star(summarised)).toArrow(), report(star(plain)).toArrow())
 
     with summarised.load() as load:
