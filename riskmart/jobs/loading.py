@@ -45,13 +45,12 @@ def upsert_time(load: Load, last_step: int = 0) -> DataFrame:
     return changes
 
 
-def upsert_accounts(load: Load, transactions: DataFrame) -> DataFrame:
+def upsert_accounts(load: Load, mentions: DataFrame) -> DataFrame:
     """Create the accounts that are missing. Returns the account of every name, with ``is_new``.
 
-    Both sides have each name once, so these joins cannot be skewed. The names are written down first: if
-    they are few, as in a micro-batch, Spark sends them to the dimension instead of shuffling that.
+    ``mentions`` are materialized ``first_mentions``. Both sides have each name once, so these joins cannot be
+    skewed, and if the names are few, as in a micro-batch, the dimension is not shuffled at all.
     """
-    mentions = materialize(dimensions.first_mentions(transactions))
     known = materialize(dimensions.known_accounts(load.table("dim_account"), mentions))
     unknown = mentions.join(known, "account_id", "left_anti")
     created = load.append("dim_account", dimensions.new_accounts(unknown, load.largest_id("dim_account")))
@@ -62,17 +61,25 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
     """Append scored transactions as facts, with the dimension rows that they need, and return the facts.
 
     Without ``add_types``, transactions of a type that the warehouse lacks are left out. ``scored`` is read
-    several times.
+    three times: for its names, for the sizes of its blocks of ids, and for the facts.
     """
     if add_types:
         type_keys = add_missing_types(load)
     else:
         type_keys, _ = dimensions.standard_type_keys(load.table("dim_transaction_type"))
-    add_missing_steps(load, scored.agg(F.max("step_number")).first()[0] or 0)
     with scratch_scope(load.warehouse.spark):
-        accounts = upsert_accounts(load, scored)
-        facts = build_facts(scored, accounts, type_keys, load.largest_id("fact_transactions"), load.started_at)
-        facts = load.append("fact_transactions", facts)
+        mentions = materialize(dimensions.first_mentions(scored))
+        add_missing_steps(load, mentions.agg(F.max("last_step")).first()[0] or 0)
+        facts = build_facts(
+            scored,
+            accounts=upsert_accounts(load, mentions),
+            busiest=dimensions.busiest_names(mentions),
+            type_keys=type_keys,
+            largest_id=load.largest_id("fact_transactions"),
+            loaded_at=load.started_at,
+        )
+        # In step order, a report on a range of steps skips most pages of every file.
+        facts = load.append("fact_transactions", facts.sortWithinPartitions("step_number", "tx_id"))
     if (summary := current_summary(load.warehouse)) is not None and SUMMARY_NOTE not in load.notes:
         replace_summary(load, stacked(summary, measured(facts)))
     return facts

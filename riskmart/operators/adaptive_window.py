@@ -8,10 +8,11 @@ Stated like that it is sequential. Two observations make it parallel:
 
 * The bucket edges depend only on the window's width. Given running error totals, the detector's whole state
   is therefore one number: the row after which its window starts.
-* A long sequence can then be cut into segments that are scanned at once, each from a guessed window start.
-  Segments whose guess differs from the last change found before them are scanned again, until none does.
-  The first segment starts right, so by induction all end right. Two scans that agree on one change agree on
-  all later ones, so a few sweeps usually suffice.
+* A long sequence can then be cut into segments that are scanned at once, each starting from the last change
+  found before it so far. A segment whose start turns out wrong is scanned again, until none is. The first
+  segment starts right, so by induction all end right. Two scans that agree on one change agree on all later
+  ones, so with no changes or with many, a segment is scanned once or twice. Rare, faint changes take more
+  sweeps, but every sweep settles at least one segment.
 
 Outcomes are packed into *words* of 32 before they reach Python, and a task sees one segment of them.
 """
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.changes import CHECK_EVERY, ErrorTotals, find_changes, rows_to_remember
 from riskmart.functions.expressions import group_key, named
-from riskmart.operators.joins import spread, stacked
+from riskmart.operators.joins import shuffle_partitions, spread, stacked
 from riskmart.operators.rolling import BASELINE_ROWS, RECENT_ROWS
 from riskmart.sources.workspace import materialize
 
@@ -38,17 +39,24 @@ _FINDINGS = "window_rows bigint, window_error_rate double, error_rate_before dou
 
 @dataclass(frozen=True)
 class DriftDetector:
-    """``delta`` is the accepted risk of a false change. Changes within ``burn_in`` rows are no events."""
+    """``delta`` is the accepted risk of a false change. Changes within ``burn_in`` rows are no events.
+
+    The other two settings affect only speed. ``look_ahead`` is how many segments of a sequence one sweep scans,
+    by default enough to fill the cluster; guesses further ahead would mostly be overturned.
+    """
 
     delta: float = 0.002
     burn_in: int = 100
     segment_rows: int = 1 << 21
+    look_ahead: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.delta < 1:
             raise ValueError("delta must lie strictly between 0 and 1")
         if self.segment_rows < 1 or self.segment_rows % CHECK_EVERY:
             raise ValueError(f"segment_rows must be a positive multiple of {CHECK_EVERY}")
+        if self.look_ahead is not None and self.look_ahead < 1:
+            raise ValueError("look_ahead must be at least 1")
 
     def events(self, ledger: DataFrame, within: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
         """The ``changes`` past the burn-in of each whole sequence."""
@@ -88,18 +96,21 @@ class DriftDetector:
         )
 
     def _sweep(self, words: DataFrame, first_begin: int, first_start: int) -> DataFrame:
-        """Scan all segments, then rescan those that started wrong."""
+        """Scan segments until each has been scanned from the right start."""
         offset = f"(row_no - {first_begin} - 1) div {self.segment_rows} * {self.segment_rows}"
         own_words = words.where(f"row_no > {first_begin}").selectExpr("*", f"{first_begin} + {offset} AS begin")
-        guess = f"IF(begin = {first_begin}, {first_start}L, begin) AS window_start"
-        starts = materialize(own_words.select(_SEGMENT).distinct().selectExpr("*", guess, "true AS is_stale"))
+        unscanned = named(window_start=f"{first_start}L", scanned_from="bigint(NULL)")
+        segments = own_words.select(_SEGMENT).distinct().select("*", *unscanned)
         found = None
-        while not (stale := starts.where("is_stale").drop("is_stale")).isEmpty():
-            rescanned = self._scan(own_words.join(stale, _SEGMENT).unionByName(_history(words, stale)))
-            kept = [] if found is None else [found.join(stale, _SEGMENT, "left_anti")]
-            found = materialize(stacked(rescanned, *kept))
-            starts = materialize(_corrected_starts(starts, found, first_start))
-        return found
+        while True:
+            segments = materialize(_mark_due(segments, self.look_ahead or 2 * shuffle_partitions(words)))
+            due = segments.where("is_due").select(*_SEGMENT, "window_start")
+            if due.isEmpty():
+                return found
+            scanned = self._scan(own_words.join(due, _SEGMENT).unionByName(_history(words, due)))
+            kept = [] if found is None else [found.join(due, _SEGMENT, "left_anti")]
+            found = materialize(stacked(scanned, *kept))
+            segments = _with_corrected_starts(segments, found, first_start)
 
     def _scan(self, words: DataFrame) -> DataFrame:
         """The words at which each segment finds a change, given its ``window_start``."""
@@ -152,12 +163,19 @@ def _history(words: DataFrame, segments: DataFrame) -> DataFrame:
     return words.join(wanted, ["sequence", "row_no"])
 
 
-def _corrected_starts(starts: DataFrame, found: DataFrame, first_start: int) -> DataFrame:
-    """Start every segment at the last change found before it; ``is_stale`` if it was scanned from elsewhere."""
+def _mark_due(segments: DataFrame, look_ahead: int) -> DataFrame:
+    """Add ``is_due`` for the earliest segments of each sequence that were not scanned from their start."""
+    is_stale = "scanned_from IS DISTINCT FROM window_start"
+    place = f"count_if({is_stale}) OVER (PARTITION BY sequence ORDER BY begin)"
+    return segments.selectExpr("*", f"{is_stale} AND {place} <= {look_ahead:d} AS is_due")
+
+
+def _with_corrected_starts(segments: DataFrame, found: DataFrame, first_start: int) -> DataFrame:
+    """After a sweep, note where segments were scanned from, and start each at the last change before it."""
     last_changes = found.groupBy(_SEGMENT).agg(F.max("row_no").alias("last_change"))
     earlier = "OVER (PARTITION BY sequence ORDER BY begin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        starts.join(last_changes, _SEGMENT, "left")
-        .selectExpr("*", f"coalesce(max(last_change) {earlier}, {first_start}L) AS corrected")
-        .selectExpr("sequence", "begin", "corrected AS window_start", "corrected != window_start AS is_stale")
+    return segments.join(last_changes, _SEGMENT, "left").selectExpr(
+        *_SEGMENT,
+        "IF(is_due, window_start, scanned_from) AS scanned_from",
+        f"coalesce(max(last_change) {earlier}, {first_start}L) AS window_start",
     )

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from riskmart.domain import STANDARD_TYPES, TYPE_NAMES, TransactionType
 from riskmart.functions.calendar import calendar_columns
 from riskmart.functions.expressions import named
+from riskmart.operators.joins import HOT_KEYS
 from riskmart.operators.ordering import by_id
 
 # The time dimension always covers at least 31 days.
 MIN_TIME_STEPS = 744
+# Fewer rows than this under one name are no burden for one task.
+_BUSY_MENTIONS = 10_000
 
 
 def missing_steps(times: DataFrame, last_step: int = 0) -> DataFrame:
@@ -54,7 +57,9 @@ def standard_type_keys(types: DataFrame) -> tuple[dict[str, int], list[Transacti
 
 def first_mentions(transactions: DataFrame) -> DataFrame:
     """One row per account name: the ``seq_no`` and step of its first mention, and whether that is only as a
-    destination. Mentions are merged before the shuffle, so a busy merchant is no hot key.
+    destination; also its number of ``mentions`` and their ``last_step``.
+
+    Mentions are merged before the shuffle, so a busy merchant is no hot key.
     """
     roles = "stack(2, name_orig, true, name_dest, false) AS (account_id, is_origin)"
     return (
@@ -65,16 +70,24 @@ def first_mentions(transactions: DataFrame) -> DataFrame:
                 seq_no="min(seq_no)",
                 as_destination="NOT (min(seq_no) FILTER (WHERE is_origin) <=> min(seq_no))",
                 step_number="min_by(step_number, seq_no)",
+                mentions="count(*)",
+                last_step="max(step_number)",
             )
         )
     )
 
 
+def busiest_names(mentions: DataFrame) -> DataFrame:
+    """The names that a join must spread over many tasks."""
+    often = mentions.where(f"mentions >= {_BUSY_MENTIONS}")
+    return often.orderBy("mentions", ascending=False).limit(HOT_KEYS).select("account_id")
+
+
 def known_accounts(accounts: DataFrame, mentions: DataFrame) -> DataFrame:
     """The stored account of each mentioned name. Should a name be stored twice, its lowest key counts."""
     found = accounts.join(mentions, "account_id", "left_semi")
-    place = "row_number() OVER (PARTITION BY account_id ORDER BY acc_key)"
-    return found.selectExpr("*", f"{place} AS place").where("place = 1").select(accounts.columns)
+    lowest = {column: f"min_by({column}, acc_key)" for column in accounts.columns if column != "account_id"}
+    return found.groupBy("account_id").agg(*named(**lowest)).select(accounts.columns)
 
 
 def new_accounts(unknown_mentions: DataFrame, largest_key: int) -> DataFrame:

@@ -14,19 +14,24 @@ from riskmart.sources.schemas import columns_of
 
 
 def build_facts(
-    scored: DataFrame, accounts: DataFrame, type_keys: Mapping[str, int], largest_id: int, loaded_at: datetime
+    scored: DataFrame,
+    *,
+    accounts: DataFrame,
+    busiest: DataFrame,
+    type_keys: Mapping[str, int],
+    largest_id: int,
+    loaded_at: datetime,
 ) -> DataFrame:
     """Fact rows numbered on from ``largest_id`` in ``seq_no`` order, which they keep as a last column.
 
-    ``accounts`` must hold every name. Transactions whose type is not in ``type_keys`` are left out.
-    Numbering comes last, so that each written file holds runs of neighbouring ids and steps and later range
-    filters can skip most of it.
+    ``accounts`` must hold every name, and ``busiest`` the few that many rows share. Transactions whose type is
+    not in ``type_keys`` are left out.
     """
     typed = scored.withColumn("type_key", mapped("type_name", type_keys).cast("bigint"))
     rows = typed = typed.where("type_key IS NOT NULL")
     for role in ("orig", "dest"):
         keys = accounts.selectExpr(f"account_id AS name_{role}", f"acc_key AS {role}_acc_key")
-        rows = lookup(rows, keys, f"name_{role}", row_id="seq_no", like=typed)
+        rows = lookup(rows, keys, f"name_{role}", row_id="seq_no", hot=busiest)
     derived = named(
         time_key="bigint(step_number)",
         prediction_error="abs(is_fraud_actual - fraud_probability)",

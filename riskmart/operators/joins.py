@@ -10,57 +10,62 @@ from riskmart.functions.expressions import is_among
 # Tables this small are broadcast even where the session's own threshold is lower or switched off:
 # shuffling facts on five type keys is never the better plan.
 _ALWAYS_BROADCAST_BYTES = 256 * 1024
-# Keys above this share of the rows are spread by hand; adaptive execution evens out milder skew.
-_HOT_SHARE = 0.005
+# The optimizer's sizes are those of compressed Parquet files.
+_DECODED_GROWTH = 4
+# So many of the most frequent keys are spread by hand; adaptive execution evens out milder skew.
+HOT_KEYS = 200
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size for a table is within the session's broadcast threshold."""
+    """Whether a table, once decoded, is within the session's broadcast threshold."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(threshold, _ALWAYS_BROADCAST_BYTES)
+    return size <= max(threshold // _DECODED_GROWTH, _ALWAYS_BROADCAST_BYTES)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str, like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str, hot: DataFrame | None = None
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key: inner, left, left_semi or left_anti.
 
-    A small table is broadcast. A large one is joined by shuffle, with hot keys spread by ``row_id`` unless the
-    rows are a stream. Finding those keys takes a pass over the rows, or over ``like`` if that has the same keys
-    and is cheaper to read, as before an earlier join.
+    A small table is broadcast. A large one is joined by shuffle, with the ``hot`` keys spread by ``row_id``.
+    Unless the caller has a cheaper source for those, they take one more pass over the rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if rows.isStreaming:
         return rows.join(table, key, how)
-    return salted_join(rows, table, key, how, row_id=row_id, like=like)
+    return salted_join(rows, table, key, how, row_id=row_id, hot=hot)
+
+
+def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most ``HOT_KEYS`` values of a column, among them all that more than one row in ``HOT_KEYS`` has."""
+    return rows.stat.freqItems([key], 1 / HOT_KEYS).toDF("found").selectExpr(f"explode(found) AS {key}")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id: str, like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, how: str, *, row_id: str, hot: DataFrame | None = None
 ) -> DataFrame:
-    """A shuffle join that deals the rows of hot keys, null included, out over all partitions.
+    """A shuffle join that deals the rows of null and of the few ``hot`` keys out over all partitions.
 
-    One pass over the key column finds at most ``1 / _HOT_SHARE`` hot keys, and only their table rows are
-    copied. The salt is a hash of ``row_id``, so a retried task sends each row where it went before.
+    Only the table rows of those keys are copied. The salt is a hash of ``row_id``, so a retried task sends
+    each row where it went before.
     """
+    hot_hashes = [hashed for (hashed,) in (hot or frequent_keys(rows, key)).selectExpr("hash(*)").collect()]
+    is_hot = F.expr(f"{key} IS NULL OR {is_among(f'hash({key})', hot_hashes)}")
     # Salts are hashed to partitions, so an even spread takes many of them for each partition.
-    salts = max(8 * _shuffle_partitions(rows), 256)
-    hashes = (like or rows).selectExpr(f"hash({key}) AS hashed")
-    hot_hashes = hashes.stat.freqItems(["hashed"], _HOT_SHARE).first()[0]
-    is_hot = F.expr(is_among(f"hash({key})", hot_hashes))
+    salts = max(8 * shuffle_partitions(rows), 256)
     dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition few rows that cause much work, which adaptive execution would merge by their small size."""
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -17,6 +17,7 @@ from riskmart.operators.scaling import Z_COLUMNS, ScaledRows
 
 _SEEDINGS_PER_START = 3
 _MAX_STEPS = 60
+_CANCELLATION_ERROR = 1e-13
 # On the summary, a start whose inertia exceeds the least by more than this share is out of the race.
 _CONTENDER_MARGIN = 0.01
 
@@ -99,7 +100,9 @@ def _cluster_sums(points: np.ndarray, moments: np.ndarray, centres: np.ndarray)
 def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
     sizes, squares, coordinates = sums[:, :1], sums[:, 1], sums[:, 2:]
     means = np.divide(coordinates, sizes, out=centres.copy(), where=sizes > 0)
-    inertia = max(float(squares.sum() - (sizes * means**2).sum()), 0.0)
+    inertia = float(squares.sum() - (sizes * means**2).sum())
+    if inertia < _CANCELLATION_ERROR * squares.sum():
+        inertia = 0.0
     improvement = (sizes * (means - centres) ** 2).sum()
     return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement / max(inertia, 1))
 

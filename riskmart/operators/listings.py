@@ -19,7 +19,7 @@ _RULE_TOTALS = ("total_emerged", "total_extinct", "total_shifted")
 def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> DataFrame:
     """The facts with the highest ids, or the highest that were flagged. ``limit`` is clamped to 1..100.
 
-    Only the ids are ranked. The other columns are then read from the few row groups that hold those ids.
+    Only the ids are ranked. The other columns are then read with a filter that skips older data.
     """
     candidates = facts.where("is_fraud_pred = 1") if flagged_only else facts
     ids = candidates.select("tx_id").orderBy(F.desc("tx_id")).take(min(max(limit, 1), MAX_LIST_LENGTH))

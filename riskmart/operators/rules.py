@@ -211,5 +211,6 @@ def changed_rules(counts: DataFrame, key: str, settings: RuleSettings = DRIFT_SE
             f"count(status) OVER ({group}) AS status_total",
             *(f"{ratio.value()} AS {side}{name}" for side in sides for name, ratio in _measures(side).items()),
         )
+        # Rules that did not move have no status, hence a total of 0, and drop out here.
         .where(f"rank_no <= least(status_total, {limit:d})")
     )

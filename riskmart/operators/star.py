@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from riskmart.functions.calendar import period_number
-from riskmart.operators.joins import lookup
+from riskmart.operators.joins import frequent_keys, lookup
 
 
 def with_type(facts: DataFrame, types: DataFrame, how: str = "inner") -> DataFrame:
@@ -27,8 +27,9 @@ def with_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``name_orig`` and ``name_dest``, null where the account is unknown."""
     named_facts = facts
     for role in ("orig", "dest"):
-        names = accounts.selectExpr(f"acc_key AS {role}_acc_key", f"account_id AS name_{role}")
-        named_facts = lookup(named_facts, names, f"{role}_acc_key", "left", row_id="tx_id", like=facts)
+        key = f"{role}_acc_key"
+        names = accounts.selectExpr(f"acc_key AS {key}", f"account_id AS name_{role}")
+        named_facts = lookup(named_facts, names, key, "left", row_id="tx_id", hot=frequent_keys(facts, key))
     return named_facts
 
 

@@ -37,7 +37,7 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-_COUNTS = "trim(line_text) != ''"
+_IS_NOT_BLANK = "trim(line_text) != ''"
 
 
 def _fields(line: str) -> str:
@@ -58,14 +58,21 @@ def _number(text: str) -> str:
     return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN double({text}) WHEN {text} IS NOT NULL THEN double('NaN') END"
 
 
+def _field_of(column: str) -> str:
+    """The field that a line holds for a column, or that column's default if the header lacks it."""
+    place = f"places[{list(HEADER_NAMES).index(column)}]"
+    field = f"get(fields, {place} - 1)"
+    return f"IF({place} = 0, {_DEFAULTS[column]}, {field})" if column in _DEFAULTS else field
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header's ``header_id``, ``width``, the ``places`` of the known columns (from 1,
     0 if absent), the ``missing_columns``, and a ``batch_id`` that stands for the file's name and content.
     """
     files = lines.groupBy("file_name").agg(
         *named(
-            header_id=f"min(line_id) FILTER (WHERE {_COUNTS})",
-            header=f"min_by(line_text, line_id) FILTER (WHERE {_COUNTS})",
+            header_id=f"min(line_id) FILTER (WHERE {_IS_NOT_BLANK})",
+            header=f"min_by(line_text, line_id) FILTER (WHERE {_IS_NOT_BLANK})",
             checksum="sum(CAST(xxhash64(line_text) AS DECIMAL(38, 0)))",
         )
     )
@@ -86,12 +93,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``reasons`` is empty for a valid line, 'malformed', or the header names of the fields that break a rule.
     """
     layouts = headers.where("missing_columns = ''").select("file_name", "header_id", "width", "places")
-    data = lookup(lines.where(_COUNTS), layouts, "file_name", row_id="line_id").where("line_id > header_id")
+    data = lookup(lines.where(_IS_NOT_BLANK), layouts, "file_name", row_id="line_id").where("line_id > header_id")
 
-    picked = {column: f"get(fields, places[{place}] - 1)" for place, column in enumerate(HEADER_NAMES)}
-    for place, column in enumerate(HEADER_NAMES):
-        if column in _DEFAULTS:
-            picked[column] = f"IF(places[{place}] = 0, {_DEFAULTS[column]}, {picked[column]})"
+    picked = {column: _field_of(column) for column in HEADER_NAMES}
     values = (f"{column if column in _TEXT_COLUMNS else _number(column)} AS {column}" for column in HEADER_NAMES)
     rules = RULES | {"step": f"{RULES['step']} AND step = rint(step)"}
     reasons = broken_rules({HEADER_NAMES[column]: rule for column, rule in rules.items()})

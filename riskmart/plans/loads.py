@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskmart.jobs import imports, loading
 from riskmart.jobs.startup import start_up
 from riskmart.operators import uploads
+from riskmart.operators.dimensions import first_mentions
 from riskmart.plans.inputs import feed, valid_feed, working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, new_folder, save
@@ -56,8 +57,9 @@ def time_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find or create the account behind every name in the feed's valid transactions."""
+    mentions = materialize(first_mentions(valid_feed(spark, data_dir)))
     with working_copy(spark, data_dir).load() as load:
-        accounts = loading.upsert_accounts(load, valid_feed(spark, data_dir))
+        accounts = loading.upsert_accounts(load, mentions)
     return accounts.selectExpr("account_id", "is_new", "* EXCEPT (account_id, is_new)")
 
 

@@ -43,12 +43,12 @@ def test_memory_stays_small_for_a_trillion_rows():
     assert len(rows_to_remember(64, 10**12)) < 200
 
 
-@pytest.mark.parametrize("segment_rows", [1 << 21, 1024])
-def test_events_do_not_depend_on_how_sequences_are_cut(spark, segment_rows):
+@pytest.mark.parametrize("detector", [DriftDetector(), DriftDetector(segment_rows=1024, look_ahead=4)])
+def test_events_do_not_depend_on_how_sequences_are_cut(spark, detector):
     rows = [(name, 7 * place, error, 0) for name, errors in SEQUENCES.items() for place, error in enumerate(errors)]
     frame = small_table(spark, rows, "name string, id bigint, is_fraud_actual int, is_fraud_pred int")
 
-    events = DriftDetector(segment_rows=segment_rows).events(ledger(frame, "id", ["name"]), ["name"]).collect()
+    events = detector.events(ledger(frame, "id", ["name"]), ["name"]).collect()
 
     assert len(events) > 10
     for name, errors in SEQUENCES.items():
@@ -58,6 +58,20 @@ def test_events_do_not_depend_on_how_sequences_are_cut(spark, segment_rows):
             assert (width, mean_error) == pytest.approx((end - start, brute_force.mean(errors[start:end])), abs=1e-4)
 
 
+def test_detection_goes_on_in_segments_from_a_few_remembered_rows(spark):
+    errors, seen = SEQUENCES["abrupt"], 6007
+    events = brute_force.drift_events(errors)
+    last_change = max(row_no for row_no, *_ in events if row_no <= seen)
+    rows = [(place, error, 0) for place, error in enumerate(errors)]
+    entries = ledger(small_table(spark, rows, "id bigint, is_fraud_actual int, is_fraud_pred int"), "id")
+    kept = entries.where((entries.row_no > seen - 256) | entries.row_no.isin(rows_to_remember(last_change, seen)))
+
+    changes = DriftDetector(segment_rows=512).changes(kept, after_row=seen, window_start=last_change)
+
+    found = sorted(changes.select("row_no", "error_rate_before", "error_rate_after").collect())
+    assert found == [event for event in events if event[0] > seen] != []
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_stored_facts_raise_the_events_of_the_rule(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -71,7 +85,7 @@ def test_stored_facts_raise_the_events_of_the_rule(spark, request, folder):
     assert sorted(map(tuple, drift_detection(spark, data_dir).collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("settings", [{"delta": 0}, {"delta": 1}, {"segment_rows": 100}])
+@pytest.mark.parametrize("settings", [{"delta": 0}, {"delta": 1}, {"segment_rows": 100}, {"look_ahead": 0}])
 def test_unsound_detector_settings_are_refused(settings):
     with pytest.raises(ValueError):
         DriftDetector(**settings)

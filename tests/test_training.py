@@ -14,7 +14,7 @@ from riskmart.jobs.retraining import merge_and_retrain
 from riskmart.operators.evaluation import precision_recall, run_metrics
 from riskmart.operators.mining_rows import mark_sample
 from riskmart.operators.training import TreeSettings
-from riskmart.operators.trees import Tree
+from riskmart.operators.trees import Leaf, Tree
 from riskmart.plans import models
 from riskmart.plans.inputs import feed
 from riskmart.sources.warehouse import Warehouse
@@ -53,11 +53,13 @@ def test_a_run_saves_a_good_tree_with_its_evidence_and_activates_it(spark, small
     assert [row["tx_id"] for row in tested] == [row["tx_id"] for row in split.test.rows]
     assert report["split"]["train"]["last_step"] < report["split"]["test"]["first_step"]
 
-    weights, frauds = Counter(), Counter()
+    sizes, weights, frauds = Counter(), Counter(), Counter()
     for row in split.train.rows:
         leaf = brute_force.leaf_of(report["tree"], row)["id"]
+        sizes[leaf] += 1
         weights[leaf] += row["class_weight"]
         frauds[leaf] += row["class_weight"] * row["is_fraud_actual"]
+    assert len(sizes) <= 16 and min(sizes.values()) >= 5
     leaves = [brute_force.leaf_of(report["tree"], row)["id"] for row in split.test.rows]
     assert [row["score"] for row in tested] == pytest.approx([frauds[leaf] / weights[leaf] for leaf in leaves])
     assert all(row["predicted"] == (row["score"] > 0.5) for row in tested)
@@ -121,6 +123,13 @@ def test_test_labels_never_shape_the_tree(spark, tmp_path):
     assert (honest["warnings"], honest["average_precision"]) == (["few_frauds", "no_frauds"], None)
 
 
+def test_rows_that_no_feature_tells_apart_give_a_single_leaf(spark, tmp_path):
+    facts = [fact(n, n + 1, is_fraud_actual=int(n % 5 == 0)) for n in range(60)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, fact_transactions=facts, dim_transaction_type=TYPES))
+
+    assert training.train(warehouse).fitted.tree.root == Leaf(id=0, prediction=0, score=0.5)
+
+
 @pytest.mark.parametrize(("rows", "steps", "first_fraud"), [(39, 10, 0), (60, 3, 0), (60, 10, 55)])
 def test_training_refuses_thin_data_and_saves_nothing(spark, tmp_path, rows, steps, first_fraud):
     facts = [
