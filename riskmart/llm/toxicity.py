@@ -69,7 +69,7 @@ def train_chain(
 
     At most ``sample_per_class`` documents are drawn for each combination of labels, and each model weighs its two
     classes equally. A null label teaches only its own category nothing; of conflicting labels for one id, 1 wins.
-    Repeated texts count once, and equal texts share a fold.
+    Texts without a word teach nothing, repeated texts count once, and equal texts share a fold.
     """
     if not categories or folds < 2:
         raise ValueError("A chain needs a category and at least two folds")
@@ -107,7 +107,8 @@ def _lessons(docs: DataFrame, labels: DataFrame, categories: Sequence[str], per_
     marks = [F.when(verdict, "1").when(~verdict, "0").otherwise("?") for verdict in verdicts]
     labelled = labels.groupBy("doc_id").agg(F.concat(*marks).alias("label")).where(F.col("label").rlike("[01]"))
     drawn = draw_sample(store(labelled.join(docs.select("doc_id"), "doc_id", "left_semi")), "doc_id", per_class)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text").distinct()
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
+    texts = texts.where(F.col("text").rlike(r"\p{L}")).distinct()
     vector = map_texts(_summed_word_features, F.col("text"), SPARSE_VECTOR)
     return texts.select("label", F.xxhash64("text").alias("text_hash"), vector.alias("vector"))
 
