@@ -10,6 +10,7 @@ from riskmart.jobs.runs import MiningInput, log_run, new_run_id
 from riskmart.operators import clusters, kmeans
 from riskmart.operators.projection import plotted_ids, project
 from riskmart.operators.scaling import ScaledRows, damp, scale
+from riskmart.operators.silhouette import silhouettes
 from riskmart.sources.schemas import columns_of
 from riskmart.sources.warehouse import Warehouse
 
@@ -67,7 +68,7 @@ def _describe(members: DataFrame) -> dict:
     plotted = project(members).join(plotted_ids(members), "tx_id", "left_semi")
     points = sorted(plotted.select(*shown, "explained_variance").collect())
     return {
-        "silhouette": clusters.silhouettes(members).first().silhouette,
+        "silhouette": silhouettes(members).first().silhouette,
         "profiles": [row.asDict() for row in sorted(clusters.profiles(members).drop("run_id").collect())],
         "explained_variance": points[0].explained_variance,
         "points": [dict(zip(shown, point)) for point in points],

@@ -1,22 +1,15 @@
-"""Describe the groups of clustering runs, and how well they are separated."""
+"""Describe the groups of clustering runs."""
+
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from riskmart.domain import TYPE_NAMES
-from riskmart.functions.expressions import double, group_key, named
-from riskmart.operators.joins import lookup, spread
+from riskmart.functions.expressions import named
 from riskmart.operators.medians import exact_medians
 from riskmart.operators.mining_rows import HAS_FEATURES, IS_LABELLED
-from riskmart.operators.scaling import DAMPED, DAMPED_MONEY, grid_cell
-from riskmart.sources.workspace import materialize
 
 _CLUSTER = ["run_id", "cluster_no"]
-_STAND_INS = 2_000
-_POINTS_AT_ONCE = 16
-# Between equal points, floating-point error alone can leave a distance up to this.
-_NO_DISTANCE = 1e-6
 
 
 def members(assignments: DataFrame, typed_facts: DataFrame) -> DataFrame:
@@ -51,62 +44,6 @@ def amount_sketches(member_rows: DataFrame, rank_error: float = 0.002) -> DataFr
             member_rows="count(*)",
             min_amount="min(amount)",
             max_amount="max(amount)",
-            median_amount=f"percentile_approx(amount, 0.5D, {int(np.ceil(1 / rank_error))})",
+            median_amount=f"percentile_approx(amount, 0.5D, {math.ceil(1 / rank_error)})",
         )
     )
-
-
-def silhouettes(damped_members: DataFrame) -> DataFrame:
-    """Per run, an estimate of its members' mean Euclidean silhouette; null for a single cluster.
-
-    The exact value needs the distance between every two members. Instead, each cluster is stratified by a
-    grid over its own range, and the members of every cell are stood in for by random ones among them: about
-    2,000 per cluster, and at least one per cell, so that outliers keep their true weight. Clusters up to that
-    size are exact. A task sees the stand-ins of one run, which do not grow with the data.
-    """
-    damped = damped_members.selectExpr("*", f"{group_key(_CLUSTER)} AS cluster", "xxhash64(tx_id) AS ticket")
-    extremes = {f"{end}_{column}": f"{end}({column})" for column in DAMPED_MONEY for end in ("min", "max")}
-    ranges = materialize(damped.groupBy("cluster").agg(*named(size="count(*)", **extremes)))
-    keys = named(
-        cell=grid_cell([(f"min_{column}", f"max_{column}") for column in DAMPED_MONEY]),
-        drawn=f"IF(ticket / {double(2**64)} + 0.5D <= {_STAND_INS} / size, tx_id, NULL)",
-    )
-    stand_ins = (
-        lookup(damped, ranges, "cluster", row_id="tx_id")
-        .groupBy(*_CLUSTER, *keys)
-        .agg(*named(members="count(*)", **{column: f"min_by({column}, ticket)" for column in DAMPED}))
-    )
-    schema = "run_id string, member_rows bigint, clusters int, silhouette double"
-    return spread(stand_ins, "run_id").groupBy("run_id").applyInPandas(_measure_run, schema)
-
-
-def _measure_run(stand_ins: pd.DataFrame) -> pd.DataFrame:
-    weights = stand_ins.groupby(["cluster_no", "cell"])["members"].transform("mean").to_numpy()
-    cluster_of, numbers = pd.factorize(stand_ins["cluster_no"])
-    silhouette = None
-    if len(numbers) > 1:
-        points = stand_ins[list(DAMPED)].to_numpy()
-        points = points[:, np.ptp(points, axis=0) > 0]
-        points = points - weights @ points / weights.sum()
-        silhouette = _mean_silhouette(points / np.sqrt(weights @ points**2 / weights.sum()), weights, cluster_of)
-    return pd.DataFrame([(stand_ins["run_id"].iloc[0], stand_ins["members"].sum(), len(numbers), silhouette)])
-
-
-def _mean_silhouette(points: np.ndarray, weights: np.ndarray, cluster_of: np.ndarray) -> float:
-    """The mean silhouette when each point counts as ``weights`` rows."""
-    is_own = cluster_of[:, None] == np.arange(cluster_of.max() + 1)
-    membership = is_own * weights[:, None]
-    # The product of these two matrices holds the squared distances.
-    squares, ones = (points**2).sum(axis=1), np.ones(len(points))
-    left, right = np.column_stack([squares, ones, -2 * points]), np.vstack([ones, squares, points.T])
-    blocks = np.array_split(left, len(points) // _POINTS_AT_ONCE + 1)
-    sums = np.vstack([np.sqrt(np.abs(block @ right)) @ membership for block in blocks])
-
-    sizes = membership.sum(axis=0)
-    others = np.rint(sizes[cluster_of]) - 1
-    inside = sums[is_own] / np.maximum(others, 1)
-    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
-    larger = np.maximum(inside, outside)
-    is_defined = (larger > _NO_DISTANCE) & (others > 0)
-    values = np.divide(outside - inside, larger, out=np.zeros_like(larger), where=is_defined)
-    return float(np.average(values, weights=weights))

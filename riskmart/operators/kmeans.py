@@ -1,25 +1,25 @@
 """K-means with many starts, for several values of k, in shared passes over all rows.
 
-MLlib fits one start at a time, so choosing among the 30 starts of a clustering run would scan the data
-hundreds of times. Here every start is first settled on the small grid summary of the rows. The contenders
-among them then take their Lloyd steps together, one scan per step, and need only a few.
+MLlib fits one start at a time, so the 30 starts of a clustering run would scan the data hundreds of times. Here
+one scan serves every start: first to draw each further centre by greedy k-means++, then for each Lloyd step.
+Tasks send back only their best draws and their sums per cluster.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import double, named, weighted_sum
 from riskmart.operators.scaling import Z_COLUMNS, ScaledRows
 
-_SEEDINGS_PER_START = 3
-_MAX_STEPS = 60
+# So many rows are drawn for each further centre, and the one that lowers the inertia most is taken.
+_TRIALS = 8
+_MAX_STEPS = 1000
 _CANCELLATION_ERROR = 1e-13
-# On the summary, a start whose inertia exceeds the least by more than this share is out of the race.
-_CONTENDER_MARGIN = 0.01
 
 
 class Effort(NamedTuple):
@@ -50,20 +50,24 @@ def fit(scaled: ScaledRows, efforts: Mapping[int, Effort], seed: int = 42) -> di
 
     A k above the number of distinct vectors is left out.
     """
-    distinct = scaled.distinct_vectors(max(efforts))
-    efforts = {k: effort for k, effort in efforts.items() if k <= len(distinct)}
-    if not efforts:
-        return {}
-    cells, weights = scaled.summary()
-    random = np.random.default_rng(seed)
-    contenders = []
-    for k, effort in efforts.items():
-        if k <= len(cells):
-            seedings = range(effort.starts * _SEEDINGS_PER_START)
-            contenders += _contenders([_settle(cells, weights, k, random) for _ in seedings])
-    best = _refine(scaled.rows, contenders, efforts)
-    # Distinct rows as centres leave no cluster empty, which serves any k that the summary was too coarse for.
-    return best | _refine(scaled.rows, [distinct[:k] for k in efforts if k not in best], efforts)
+    worst_first = sorted(settle(scaled, efforts, seed), key=lambda grouping: -grouping.inertia)
+    return {len(grouping.centres): grouping for grouping in worst_first}
+
+
+def settle(scaled: ScaledRows, efforts: Mapping[int, Effort], seed: int = 42) -> list[Grouping]:
+    """Where every start comes to rest on all rows. A start that loses one of its clusters is given up."""
+    sizes = [k for k, effort in efforts.items() for _ in range(effort.starts)]
+    moving, settled = _seed(scaled.rows, sizes, np.random.default_rng(seed)), []
+    for _ in range(_MAX_STEPS):
+        if not moving:
+            return settled
+        steps, moving = _scan(scaled.rows, moving), []
+        for step in (step for step in steps if step.is_complete):
+            if step.relative_gain > efforts[len(step.means)].tolerance:
+                moving.append(step.means)
+            else:
+                settled.append(step.grouping)
+    raise RuntimeError(f"K-means did not settle in {_MAX_STEPS} steps")
 
 
 def assign(scaled_rows: DataFrame, grouping: Grouping) -> DataFrame:
@@ -87,79 +91,86 @@ def with_distance(assigned: DataFrame) -> DataFrame:
     return assigned.select("*", *named(**offsets)).selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
 
 
-def _moments(points: np.ndarray) -> np.ndarray:
-    """Per point, what a cluster sums up: 1, its squared length and its coordinates."""
-    return np.column_stack([np.ones(len(points)), (points**2).sum(axis=1), points])
-
-
-def _cluster_sums(points: np.ndarray, moments: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = ((centres**2).sum(axis=1)[:, None] - 2 * centres @ points.T).argmin(axis=0)
-    return (nearest == np.arange(len(centres))[:, None]) @ moments
-
-
-def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
-    sizes, squares, coordinates = sums[:, :1], sums[:, 1], sums[:, 2:]
-    means = np.divide(coordinates, sizes, out=centres.copy(), where=sizes > 0)
-    inertia = float(squares.sum() - (sizes * means**2).sum())
-    if inertia < _CANCELLATION_ERROR * squares.sum():
-        inertia = 0.0
-    improvement = (sizes * (means - centres) ** 2).sum()
-    return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement / max(inertia, 1))
-
-
-def _settle(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> _Step:
-    """Seed k centres on the weighted summary by k-means++, and move them until they rest."""
-    seeds, odds, gaps = [], weights, np.inf
-    for _ in range(k):
-        seeds.append(cells[random.choice(len(cells), p=odds / odds.sum())])
-        gaps = np.minimum(gaps, ((cells - seeds[-1]) ** 2).sum(axis=1))
-        odds = weights * gaps + np.finfo(float).tiny
-
-    centres, moments = np.array(seeds), _moments(cells) * weights[:, None]
-    for _ in range(_MAX_STEPS):
-        step = _step(centres, _cluster_sums(cells, moments, centres))
-        if not step.relative_gain:
-            break
-        centres = step.means
-    return step
+def _seed(rows: DataFrame, sizes: Sequence[int], random: np.random.Generator) -> list[np.ndarray]:
+    """One set of distinct rows for each size, unless the rows have too few distinct vectors for it."""
+    firsts = _draw(rows, [np.empty((0, len(Z_COLUMNS)))], len(sizes), random)[0]
+    starts = {number: first[None] for number, first in enumerate(firsts)}
+    while short := [number for number, centres in starts.items() if len(centres) < sizes[number]]:
+        growing = [starts.pop(number) for number in short]
+        trials = [
+            (number, np.vstack([centres, row]))
+            for number, centres, drawn in zip(short, growing, _draw(rows, growing, _TRIALS, random), strict=True)
+            for row in drawn
+        ]
+        inertias = [step.grouping.inertia for step in _scan(rows, [centres for _, centres in trials])]
+        starts |= dict(trials[place] for place in np.argsort(inertias)[::-1])
+    return list(starts.values())
 
 
-def _contenders(settled: list[_Step]) -> list[np.ndarray]:
-    """The different sets of centres that come close to the best."""
-    limit = min(step.grouping.inertia for step in settled) * (1 + _CONTENDER_MARGIN)
-    close = (step.means[np.lexsort(step.means.round(6).T)] for step in settled if step.grouping.inertia <= limit)
-    return list({tuple(centres.round(2).flat): centres for centres in close}.values())
+def _draw(rows: DataFrame, starts: list[np.ndarray], count: int, random: np.random.Generator) -> list[list[np.ndarray]]:
+    """For each start, ``count`` rows drawn with odds by their squared distance to its nearest centre.
 
+    A draw is a race: each row gets an exponential waiting time from a hash of its id, divided by its odds, and the
+    shortest wins. The outcome depends neither on partitions nor on retries.
+    """
+    salts = random.integers(2**63, size=(len(starts), count, 1), dtype=np.uint64) * 2 + 1
 
-def _refine(rows: DataFrame, starts: list[np.ndarray], efforts: Mapping[int, Effort]) -> dict[int, Grouping]:
-    """Take Lloyd steps over all rows until the starts settle; keep the best complete grouping per k."""
-    best: dict[int, Grouping] = {}
-    for _ in range(_MAX_STEPS):
-        if not starts:
-            break
-        steps = list(map(_step, starts, _scan(rows, starts)))
-        for step in steps:
-            k = len(step.means)
-            if step.is_complete and (k not in best or step.grouping.inertia <= best[k].inertia):
-                best[k] = step.grouping
-        starts = [step.means for step in steps if step.relative_gain > efforts[len(step.means)].tolerance]
-    return best
-
-
-def _scan(rows: DataFrame, starts: list[np.ndarray]) -> list[np.ndarray]:
-    """One pass over the rows that gives the cluster sums of every start. Tasks emit only their sums."""
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, tickets = _points(batch), batch["ticket"].to_numpy().view(np.uint64)
+            speeds, winners = [], []
+            for centres, own_salts in zip(starts, salts, strict=True):
+                gaps = [((points - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
+                speed = np.min(gaps or [1], axis=0) / -np.log(((tickets * own_salts >> 12) + 0.5) / 2**52)
+                speeds.append(speed.max(axis=1))
+                winners.append(speed.argmax(axis=1))
+            fastest = points.T[np.concatenate(winners)].tolist()
+            yield pa.record_batch({"draw": np.arange(salts.size), "speed": np.concatenate(speeds), "point": fastest})
+
+    racing = rows.select(*Z_COLUMNS, F.xxhash64("tx_id").alias("ticket"))
+    leaders = racing.mapInArrow(race, "draw bigint, speed double, point array<double>").where("speed > 0")
+    drawn = [[] for _ in starts]
+    for draw, point in sorted(leaders.groupBy("draw").agg(F.max_by("point", "speed")).collect()):
+        drawn[draw // count].append(np.array(point))
+    return drawn
+
+
+def _scan(rows: DataFrame, starts: list[np.ndarray]) -> list[_Step]:
+    """One Lloyd step of every start, from one pass over the rows."""
+    if not starts:
+        return []
     shape = (sum(map(len, starts)), len(Z_COLUMNS) + 2)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for batch in batches:
-            points = np.column_stack([column.to_numpy() for column in batch.columns])
-            moments = _moments(points)
-            sums += np.vstack([_cluster_sums(points, moments, centres) for centres in starts])
+        for points in map(_points, batches):
+            # Per point, what a cluster sums up: 1, its squared length and its coordinates.
+            moments = np.vstack([np.ones(points.shape[1]), (points**2).sum(axis=0), points]).T
+            sums += np.vstack([_membership(points, centres) @ moments for centres in starts])
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
     partial = rows.select(*Z_COLUMNS).mapInArrow(sum_partition, "slot bigint, value double")
     totals = np.zeros(shape)
     for slot, value in partial.groupBy("slot").agg(*named(value="sum(value)")).collect():
         totals.flat[slot] = value
-    return np.split(totals, np.cumsum([len(centres) for centres in starts[:-1]], dtype=int))
+    return list(map(_step, starts, np.split(totals, np.cumsum([len(centres) for centres in starts]))))
+
+
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    """One column per row of the batch."""
+    return np.vstack([batch[column].to_numpy() for column in Z_COLUMNS])
+
+
+def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = ((centres**2).sum(axis=1)[:, None] - 2 * centres @ points).argmin(axis=0)
+    return (nearest == np.arange(len(centres))[:, None]).astype(float)
+
+
+def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
+    sizes, squares, coordinates = sums[:, :1], sums[:, 1], sums[:, 2:]
+    means = np.divide(coordinates, sizes, out=centres.copy(), where=sizes > 0)
+    inertia = float(squares.sum() - (sizes * means**2).sum())
+    if inertia < _CANCELLATION_ERROR * squares.sum():
+        inertia = 0.0
+    improvement = (sizes * (means - centres) ** 2).sum()
+    return _Step(Grouping(centres, inertia), means, bool(sizes.all()), improvement / max(inertia, 1))

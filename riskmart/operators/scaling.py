@@ -1,15 +1,11 @@
 """The space that transactions are clustered in: the eight features, damped and standardised."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskmart.domain import TYPE_NAMES
-from riskmart.functions.expressions import double, named, share, signed_log, weighted_sum
+from riskmart.functions.expressions import double, named, signed_log
 from riskmart.functions.features import FEATURES, MONEY_FEATURES
 
 Z_COLUMNS = (
@@ -28,53 +24,21 @@ DAMPED = {
 }
 DAMPED_MONEY = tuple(DAMPED)[: len(MONEY_FEATURES)]
 
-_GRID_LEVELS = 16
-_PROBED_ROWS = 256
-
 
 def damp(rows: DataFrame) -> DataFrame:
     """Add the ``DAMPED`` features. Logarithms are dear, so write the result down before scanning it often."""
     return rows.select("*", *named(**DAMPED))
 
 
-def grid_cell(bounds: Sequence[tuple[str, str]]) -> str:
-    """The number of a damped row's cell on a coarse grid.
-
-    ``bounds`` gives the range of each money feature, which is cut into 16 levels. With the type, that makes at
-    most 6 * 16**3 cells however many rows there are, and rare types and outliers get cells of their own.
-    """
-    cell = weighted_sum(list(DAMPED)[len(DAMPED_MONEY) :], range(1, len(TYPE_NAMES) + 1))
-    for column, (low, high) in zip(DAMPED_MONEY, bounds, strict=True):
-        level = f"least(floor({share(f'{column} - {low}', f'{high} - {low}')} * {_GRID_LEVELS}), {_GRID_LEVELS - 1})"
-        cell = f"({cell}) * {_GRID_LEVELS} + {level}"
-    return f"int({cell})"
-
-
 @dataclass(frozen=True)
 class ScaledRows:
-    """Damped rows with the ``Z_COLUMNS`` added, and the statistics of the damped features that gave them."""
+    """Damped rows with the ``Z_COLUMNS`` added, and their number."""
 
     rows: DataFrame
     count: int
-    means: np.ndarray
-    factors: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-    def distinct_vectors(self, limit: int) -> np.ndarray:
-        """``limit`` different vectors, or all if there are fewer. The first few rows nearly always have them."""
-        vectors = self.rows.select(*Z_COLUMNS)
-        found = set(map(tuple, vectors.take(_PROBED_ROWS)))
-        if len(found) < limit:
-            found = set(map(tuple, vectors.distinct().take(limit)))
-        return np.array(sorted(found)[:limit])
 
-    def summary(self) -> tuple[np.ndarray, np.ndarray]:
-        """The scaled mean and the weight of every grid cell, in a repeatable order."""
-        bounds = [(double(low), double(high)) for low, high, _ in zip(self.lows, self.highs, DAMPED_MONEY)]
-        figures = named(weight="count(*)", **{column: f"avg({column})" for column in DAMPED})
-        cells = np.array(sorted(self.rows.groupBy(*named(cell=grid_cell(bounds))).agg(*figures).collect()))
-        return (cells[:, 2:] - self.means) * self.factors, cells[:, 1]
+    def has_distinct_vectors(self, count: int) -> bool:
+        return len(self.rows.select(*Z_COLUMNS).distinct().take(count)) == count
 
 
 def scale(damped: DataFrame) -> ScaledRows:
@@ -90,4 +54,4 @@ def scale(damped: DataFrame) -> ScaledRows:
         name: f"({column} - {double(mean)}) * {double(factor)}" if factor else "0D"
         for name, column, mean, factor in zip(Z_COLUMNS, DAMPED, means, factors)
     }
-    return ScaledRows(damped.select("*", *named(**scaled)), count, means, factors, lows, highs)
+    return ScaledRows(damped.select("*", *named(**scaled)), count)

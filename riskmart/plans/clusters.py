@@ -7,6 +7,7 @@ from riskmart.jobs import clustering
 from riskmart.operators import clusters
 from riskmart.operators.projection import mark_plotted, project
 from riskmart.operators.scaling import DAMPED, Z_COLUMNS, ScaledRows, damp, scale
+from riskmart.operators.silhouette import silhouettes
 from riskmart.plans.inputs import working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, small_table
@@ -45,7 +46,7 @@ def cluster_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mining row on the plane of its two main directions; none without three distinct vectors."""
     scaled = _scaled(spark, data_dir)
-    spans_a_plane = len(scaled.distinct_vectors(3)) == 3
+    spans_a_plane = scaled.has_distinct_vectors(3)
     points = mark_plotted(project(scaled.rows if spans_a_plane else scaled.rows.limit(0)))
     return points.select("tx_id", "pc1", "pc2", "explained_variance", "is_plotted")
 
@@ -53,7 +54,7 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well separated the groups of each saved run are."""
     damped = damp(_members(spark, data_dir)).select("run_id", "cluster_no", "tx_id", *DAMPED)
-    return clusters.silhouettes(materialize(damped))
+    return silhouettes(materialize(damped))
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 
 from riskmart.domain import NotEnoughData
-from riskmart.jobs.clustering import cluster
+from riskmart.jobs.clustering import ELBOW_EFFORTS, RUN_EFFORT, cluster
 from riskmart.jobs.runs import newest_run
-from riskmart.operators.clusters import members, silhouettes
-from riskmart.operators.scaling import damp
+from riskmart.operators import kmeans
+from riskmart.operators.clusters import members
+from riskmart.operators.scaling import damp, scale
+from riskmart.operators.silhouette import silhouettes
 from riskmart.plans import clusters
 from riskmart.sources.warehouse import Warehouse
-from riskmart.sources.workspace import small_table
-from riskmart.views import typed_facts
+from riskmart.sources.workspace import materialize, small_table
+from riskmart.views import mining_rows_of, typed_facts
 from tests.support import brute_force
 from tests.support.tables import TYPES, expected_rows, fact, rows_of, write_tables
 
@@ -69,12 +71,32 @@ def test_the_elbow_is_close_to_the_best_of_many_starts(spark, data_dir):
     assert column(elbow, "inertia") == pytest.approx([brute_force.least_inertia(points, k) for k in range(2, 7)], 0.05)
 
 
+def test_every_start_comes_to_rest_on_all_rows(spark, tiny_dir):
+    points, efforts = scaled_points(tiny_dir), {3: RUN_EFFORT, 5: ELBOW_EFFORTS[5]}
+
+    groupings = kmeans.settle(scale(materialize(damp(mining_rows_of(Warehouse(spark, tiny_dir))))), efforts)
+
+    assert sorted(len(grouping.centres) for grouping in groupings) == [3] * 10 + [5] * 5
+    for centres, inertia in groupings:
+        squares = ((points[:, None] - centres) ** 2).sum(axis=2)
+        groups = [points[squares.argmin(axis=1) == number] for number in range(len(centres))]
+        assert inertia == pytest.approx(sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups))
+        assert squares.min(axis=1).sum() <= inertia * (1 + efforts[len(centres)].tolerance)
+
+
+def test_a_start_that_does_not_settle_is_an_error(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MAX_STEPS", 1)
+
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.fit(scale(damp(mining_rows_of(Warehouse(spark, tiny_dir)))), {2: RUN_EFFORT})
+
+
 def warehouse_of_amounts(spark, folder, amounts: list[float]) -> Warehouse:
     facts = [fact(n, n + 1, amount=amount) for n, amount in enumerate(amounts)]
     return Warehouse(spark, write_tables(folder, fact_transactions=facts, dim_transaction_type=TYPES))
 
 
-def test_vectors_too_close_for_the_summary_still_fill_every_cluster(spark, tmp_path):
+def test_nearly_equal_vectors_still_fill_every_cluster(spark, tmp_path):
     warehouse = warehouse_of_amounts(spark, tmp_path, [100.0, 100.01, 1e9] * 10)
 
     numbers = column(rows_of(cluster(warehouse).members), "cluster_no").tolist()
@@ -110,7 +132,8 @@ def test_saved_runs_get_their_silhouette_within_a_hundredth(spark, data_dir):
             assert estimate == pytest.approx(brute_force.silhouette(brute_force.standardised(rows), numbers), abs=0.01)
 
 
-def test_silhouettes_of_lone_identical_and_stretched_clusters(spark):
+def test_silhouettes_of_lone_identical_and_stretched_clusters(spark, monkeypatch):
+    monkeypatch.setattr("riskmart.operators.silhouette._BLOCK_ROWS", 1000)
     random = np.random.default_rng(1)
     runs = {
         "lone member": [[5.0], [100.0, 101.0, 300.0]],
