@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.functions.changes import CHECK_EVERY, ErrorTotals, find_changes, rows_to_remember
-from riskmart.functions.expressions import group_key, named
+from riskmart.functions.expressions import group_key, is_among, named
 from riskmart.operators.joins import shuffle_partitions, spread, stacked
 from riskmart.operators.rolling import BASELINE_ROWS, RECENT_ROWS
 from riskmart.sources.workspace import materialize
 
 # A segment is named by its sequence and the last row before it.
 _SEGMENT = ["sequence", "begin"]
+# Where the latest scan of a segment started and, if it found changes, its sweep and the last of them.
+_LAST_SCAN = ("scanned_from", "sweep", "last_change")
 _FINDINGS = "window_rows bigint, window_error_rate double, error_rate_before double, error_rate_after double"
 
 
@@ -96,21 +98,25 @@ class DriftDetector:
         )
 
     def _sweep(self, words: DataFrame, first_begin: int, first_start: int) -> DataFrame:
-        """Scan segments until each has been scanned from the right start."""
-        offset = f"(row_no - {first_begin} - 1) div {self.segment_rows} * {self.segment_rows}"
-        own_words = words.where(f"row_no > {first_begin}").selectExpr("*", f"{first_begin} + {offset} AS begin")
-        unscanned = named(window_start=f"{first_start}L", scanned_from="bigint(NULL)")
-        segments = own_words.select(_SEGMENT).distinct().select("*", *unscanned)
-        found = None
+        """Scan segments until each has been scanned from the right start.
+
+        The words are stored in a folder per ``home``, the row before their segment. A sweep opens only the folders of
+        its due segments and of the rows that those remember, and writes only its own findings.
+        """
+        home = F.expr(f"row_no - 1 - pmod(row_no - 1 - {first_begin}L, {self.segment_rows})")
+        words = materialize(spread(words.withColumn("home", home), "sequence", "home"), by="home")
+        unscanned = named(window_start=f"{first_start}L", **dict.fromkeys(_LAST_SCAN, "bigint(NULL)"))
+        segments = words.where(f"home >= {first_begin}").selectExpr("sequence", "home AS begin").distinct()
+        segments, findings = segments.select("*", *unscanned), []
         while True:
             segments = materialize(_mark_due(segments, self.look_ahead or 2 * shuffle_partitions(words)))
             due = segments.where("is_due").select(*_SEGMENT, "window_start")
             if due.isEmpty():
-                return found
-            scanned = self._scan(own_words.join(due, _SEGMENT).unionByName(_history(words, due)))
-            kept = [] if found is None else [found.join(due, _SEGMENT, "left_anti")]
-            found = materialize(stacked(scanned, *kept))
-            segments = _with_corrected_starts(segments, found, first_start)
+                return stacked(*findings).join(segments, [*_SEGMENT, "sweep"], "left_semi")
+            own = _words_for(words, due.withColumn("home", F.col("begin")))
+            earlier = _words_for(words, materialize(_remembered_rows(due).withColumn("home", home)), "row_no")
+            findings.append(materialize(self._scan(own.unionByName(earlier)).withColumn("sweep", F.lit(len(findings)))))
+            segments = _with_corrected_starts(segments, findings[-1], first_start)
 
     def _scan(self, words: DataFrame) -> DataFrame:
         """The words at which each segment finds a change, given its ``window_start``."""
@@ -152,15 +158,20 @@ def _pack(ledger: DataFrame, within: Sequence[str], keep: Sequence[str]) -> Data
     )
 
 
-def _history(words: DataFrame, segments: DataFrame) -> DataFrame:
-    """For each segment, copies of the earlier words that its checks look back on."""
+def _words_for(words: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Join the words to rows that say where they are at ``home``, reading only those folders."""
+    homes = [home for (home,) in wanted.select("home").distinct().collect()]
+    return words.where(is_among("home", homes)).join(wanted, ["sequence", "home", *keys]).drop("home")
+
+
+def _remembered_rows(segments: DataFrame) -> DataFrame:
+    """Each segment once per ``row_no`` of an earlier word that its checks look back on."""
 
     @F.pandas_udf("array<bigint>")
     def remembered(window_starts: pd.Series, begins: pd.Series) -> pd.Series:
         return pd.Series(list(map(rows_to_remember, window_starts, begins)), dtype=object)
 
-    wanted = segments.withColumn("row_no", F.explode(remembered("window_start", "begin")))
-    return words.join(wanted, ["sequence", "row_no"])
+    return segments.withColumn("row_no", F.explode(remembered("window_start", "begin")))
 
 
 def _mark_due(segments: DataFrame, look_ahead: int) -> DataFrame:
@@ -171,11 +182,12 @@ def _mark_due(segments: DataFrame, look_ahead: int) -> DataFrame:
 
 
 def _with_corrected_starts(segments: DataFrame, found: DataFrame, first_start: int) -> DataFrame:
-    """After a sweep, note where segments were scanned from, and start each at the last change before it."""
-    last_changes = found.groupBy(_SEGMENT).agg(F.max("row_no").alias("last_change"))
+    """After a sweep, note what the due segments ``found``, and start each segment at the last change before it."""
+    results = found.groupBy(_SEGMENT).agg(*named(new_sweep="max(sweep)", new_last_change="max(row_no)"))
     earlier = "OVER (PARTITION BY sequence ORDER BY begin ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return segments.join(last_changes, _SEGMENT, "left").selectExpr(
-        *_SEGMENT,
-        "IF(is_due, window_start, scanned_from) AS scanned_from",
-        f"coalesce(max(last_change) {earlier}, {first_start}L) AS window_start",
+    return (
+        segments.join(results, _SEGMENT, "left")
+        .withColumnRenamed("window_start", "new_scanned_from")
+        .selectExpr(*_SEGMENT, *(f"IF(is_due, new_{column}, {column}) AS {column}" for column in _LAST_SCAN))
+        .selectExpr("*", f"coalesce(max(last_change) {earlier}, {first_start}L) AS window_start")
     )

@@ -41,18 +41,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def save(rows: DataFrame, folder: object, reader: SparkSession | None = None) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(str(folder))
+def save(rows: DataFrame, folder: object, reader: SparkSession | None = None, by: str | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder, partitioned ``by`` a column or not, and return them as read from there."""
+    rows.write.parquet(str(folder), partitionBy=by)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(str(folder))
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     The result lasts until the enclosing ``scratch_scope`` ends or, outside one, until the application does.
     """
-    return save(rows, _scratch(rows.sparkSession) / uuid4().hex, reader)
+    return save(rows, _scratch(rows.sparkSession) / uuid4().hex, reader, by)
 
 
 @contextmanager

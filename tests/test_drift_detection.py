@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from riskmart.functions.changes import bucket_edges, rows_to_remember
+from riskmart.operators import adaptive_window
 from riskmart.operators.adaptive_window import DriftDetector
 from riskmart.operators.rolling import ledger
 from riskmart.plans.drift import drift_detection
@@ -72,6 +73,18 @@ def test_detection_goes_on_in_segments_from_a_few_remembered_rows(spark):
     assert found == [event for event in events if event[0] > seen] != []
 
 
+def test_a_sweep_opens_only_its_due_segments_and_the_few_that_they_remember(spark, monkeypatch):
+    opened, is_among = [], adaptive_window.is_among
+    monkeypatch.setattr(adaptive_window, "is_among", lambda name, homes: opened.append(homes) or is_among(name, homes))
+    flawless = spark.range(96 * 256).selectExpr("id", "0 AS is_fraud_actual", "0 AS is_fraud_pred")
+
+    assert DriftDetector(segment_rows=256, look_ahead=24).events(ledger(flawless, "id")).collect() == []
+
+    due, remembered = opened[::2], opened[1::2]
+    assert sorted(sum(due, [])) == list(range(0, 96 * 256, 256)) and len(due) == 4
+    assert max(map(len, remembered)) < 48
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_stored_facts_raise_the_events_of_the_rule(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
