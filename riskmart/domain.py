@@ -14,11 +14,11 @@ class TransactionType(NamedTuple):
 
 # The five kinds of transaction, as a new warehouse stores them.
 STANDARD_TYPES = (
-    TransactionType(1, "PAYMENT", "PAY", 0.1, False, "Payment for goods or services"),
-    TransactionType(2, "TRANSFER", "TRF", 0.8, False, "Transfer to another account"),
-    TransactionType(3, "CASH_OUT", "CSH_OUT", 0.9, True, "Cash withdrawal"),
-    TransactionType(4, "DEBIT", "DBT", 0.2, False, "Debit from account"),
-    TransactionType(5, "CASH_IN", "CSH_IN", 0.1, False, "Cash deposit"),
+    TransactionType(1, "PAYMENT", "PM", 0.125, False, "A customer settles a merchant's bill"),
+    TransactionType(2, "TRANSFER", "TF", 0.75, False, "Money moves between two wallets"),
+    TransactionType(3, "CASH_OUT", "CO", 0.875, True, "An agent exchanges wallet money for notes"),
+    TransactionType(4, "DEBIT", "DB", 0.25, False, "Wallet money is sent on to a bank"),
+    TransactionType(5, "CASH_IN", "CI", 0.0625, False, "An agent exchanges notes for wallet money"),
 )
 TYPE_NAMES = tuple(kind.type_name for kind in STANDARD_TYPES)
 

@@ -46,13 +46,20 @@ def _event_steps(events: DataFrame) -> DataFrame:
     return events.select("detected_at_step").dropna().distinct()
 
 
+def _within_reach(facts: DataFrame, events: DataFrame, window: int) -> DataFrame:
+    """Bound the scan of the facts by the steps that the events' windows span."""
+    first, last = events.selectExpr("min(detected_at_step)", "max(detected_at_step)").first()
+    return facts.where("false" if first is None else f"step_number BETWEEN {first - window} AND {last + window - 1}")
+
+
 def _compare_steps(events: DataFrame, typed_facts: DataFrame, window: int) -> DataFrame:
     figures = {"transactions": "count(*)", "confirmed": "sum(is_fraud_actual)", "flagged": "sum(is_fraud_pred)"}
     sides = {
         f"{side}_{name}": total(f"IF({holds}, {name}, NULL)") for name in figures for side, holds in _SIDES.items()
     }
+    nearby = _within_reach(typed_facts, events, window)
     return (
-        in_slots(typed_facts.groupBy("step_number", "type_name").agg(*named(**figures)))
+        in_slots(nearby.groupBy("step_number", "type_name").agg(*named(**figures)))
         .join(slots_around(_event_steps(events), window), SLOT)
         .groupBy("detected_at_step", "type_name")
         .agg(*named(**sides))
@@ -153,7 +160,7 @@ def explain_by_rules(
 
     ``facts`` carry ``type_name``, null where it is unknown. They are scanned once for all events.
     """
-    counts = merge_counts(in_slots(count_baskets(facts, ["step_number"])), SLOT)
+    counts = merge_counts(in_slots(count_baskets(_within_reach(facts, events, window), ["step_number"])), SLOT)
     windows = counts.join(slots_around(_event_steps(events), window), SLOT)
     changed = changed_rules(merge_counts(windows, ["detected_at_step", "is_after"]), "detected_at_step", settings)
     return events.select("drift_id", "detected_at_step").join(changed, "detected_at_step").drop("detected_at_step")

@@ -2,28 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import is_among
 from riskmart.operators.joins import lookup
 from riskmart.operators.ordering import by_id, by_value, top_ranked
 from riskmart.operators.star import with_names, with_time, with_type
 from riskmart.sources.workspace import materialize
 
-MAX_LIST_LENGTH = 100
 _SHOWN_AS_STORED = ("is_fraud_pred", "fraud_probability", "is_fraud_actual", "ingested_at", "model_version")
 _RULE_TOTALS = ("total_emerged", "total_extinct", "total_shifted")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def newest(facts: DataFrame, limit: int = 20, flagged_only: bool = False) -> DataFrame:
-    """The facts with the highest ids, or the highest that were flagged. ``limit`` is clamped to 1..100.
+    """The ``limit`` facts with the highest ids, or the highest that were flagged.
 
     Only the ids are ranked. The other columns are then read with a filter that skips older data.
     """
+    if limit < 1:
+        raise ValueError(f"limit must be at least 1, not {limit}")
     candidates = facts.where("is_fraud_pred = 1") if flagged_only else facts
-    ids = candidates.select("tx_id").orderBy(F.desc("tx_id")).take(min(max(limit, 1), MAX_LIST_LENGTH))
-    return candidates.where(f"tx_id >= {ids[-1].tx_id}L" if ids else "false")
+    oldest = candidates.select("tx_id").orderBy(F.desc("tx_id")).limit(limit).agg(F.min("tx_id")).first()[0]
+    return candidates.where(F.col("tx_id") >= oldest)
 
 
 def describe(
@@ -31,10 +32,10 @@ def describe(
 ) -> DataFrame:
     """Make lists from ``newest`` readable, with stand-ins wherever a dimension row is missing.
 
-    The list's keys are pushed into the scan of the account dimension, which therefore reads very little.
+    The account dimension is scanned once for both roles, and for a short list it is not shuffled.
     """
-    used_keys = {key for keys in listed.select("orig_acc_key", "dest_acc_key").collect() for key in keys} - {None}
-    used_accounts = materialize(accounts.where(is_among("acc_key", used_keys)))
+    used_keys = materialize(listed.selectExpr("explode(array(orig_acc_key, dest_acc_key)) AS acc_key").distinct())
+    used_accounts = materialize(accounts.select("acc_key", "account_id").join(used_keys, "acc_key", "left_semi"))
 
     def name(role: str, prefix: str) -> str:
         found = f"coalesce(name_{role}, concat('{prefix}', {role}_acc_key))"
@@ -100,15 +101,15 @@ def drift_log(drift_events: DataFrame) -> DataFrame:
     """Drift events ranked newest first, with the rule totals of their JSON; unreadable totals are null."""
 
     def integer(name: str) -> str:
-        value = f"try_variant_get(document, '$[0].summary.{name}')"
+        value = f"document.summary.{name}"
         return f"IF(schema_of_variant({value}) = 'BIGINT', bigint({value}), NULL) AS {name}"
 
+    totals = ", ".join(f"{name}: variant" for name in _RULE_TOTALS)
     events = drift_events.selectExpr("*", "~drift_id AS age")
     return (
         by_id(events, "age")
         .row_numbers("rank_no")
-        # The JSON reader stops after one value. Inside brackets, whatever trails that value is an error too.
-        .selectExpr("*", "try_parse_json('[' || rules_json || ']') AS document")
+        .withColumn("document", _whole_object(F.col("rules_json"), f"summary struct<{totals}>"))
         .selectExpr(
             "drift_id",
             "int(rank_no) AS rank_no",
@@ -121,3 +122,14 @@ def drift_log(drift_events: DataFrame) -> DataFrame:
             *map(integer, _RULE_TOTALS),
         )
     )
+
+
+def _whole_object(text: Column, schema: str) -> Column:
+    """Read a text that is exactly one JSON object; anything else gives null.
+
+    The reader stops after the first value. So the text is also read as the first of two list elements, of which
+    the second is its own digest: something that it cannot supply itself.
+    """
+    digest = F.md5(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return F.when(F.get(pair, 1) == digest, F.from_json(text, schema, _STRICT_JSON))

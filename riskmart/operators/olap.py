@@ -1,22 +1,21 @@
-"""Roll-up, drill-down, slice, dice, pivot and subtotals over the rows of ``star_join``.
+"""Roll-up, drill-down, slice, dice, pivot and subtotals over a ``Star``.
 
 Every operation is one scan whose tasks aggregate before they shuffle, so a busy day or type costs nothing.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.domain import TYPE_NAMES, require_one_of
-from riskmart.functions.calendar import PERIODS_OF_DAY, WEEKDAYS, period_number
+from riskmart.functions.calendar import PERIODS_OF_DAY, STEPS_PER, WEEKDAYS, period_number
 from riskmart.functions.categories import amount_band
 from riskmart.functions.expressions import named
 from riskmart.operators.measures import MEAN_AMOUNT, MEASURES, SUMS, measured, totals_by
+from riskmart.operators.star import Selection, Star
 
 # The column that each granularity groups by. HOUR is the hour of the day, across all days.
 PERIODS = {"HOUR": "hour_of_day", "DAY": "day_number", "WEEK": "week_number", "MONTH": "month_number"}
@@ -51,10 +50,9 @@ class Filters:
         if self.step_end is not None and self.step_end < max(1, self.step_start or 0):
             raise ValueError("step_end must be at least 1 and not before step_start")
 
-    def condition(self) -> Column:
+    def selection(self) -> Selection:
+        on_type = () if self.types is None else (F.col("type_name").isin(*self.types),)
         conditions = []
-        if self.types is not None:
-            conditions.append(F.col("type_name").isin(*self.types))
         if self.fraud_only:
             conditions.append(F.col("is_fraud_actual") == 1)
         if self.is_night is not None:
@@ -63,7 +61,7 @@ class Filters:
             conditions.append(F.col("step_number") >= self.step_start)
         if self.step_end is not None:
             conditions.append(F.col("step_number") <= self.step_end)
-        return reduce(and_, conditions) if conditions else F.lit(True)
+        return Selection(on_type=on_type, on_rows=tuple(conditions))
 
 
 EVERYTHING = Filters()
@@ -72,7 +70,7 @@ EVERYTHING = Filters()
 class View(NamedTuple):
     """Which facts a report counts, and by which granularity it groups them."""
 
-    condition: Column
+    selection: Selection
     granularity: str
 
 
@@ -81,15 +79,19 @@ def period_column(granularity: str) -> str:
     return PERIODS[granularity]
 
 
-def rollup(star: DataFrame, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
+def rollup(star: Star, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The measures and the mean amount per period."""
-    grouped = star.where(filters.condition()).groupBy(period_column(granularity))
+    return _roll_up(star, View(filters.selection(), granularity))
+
+
+def _roll_up(star: Star, view: View) -> DataFrame:
+    grouped = star.rows(view.selection).groupBy(period_column(view.granularity))
     return grouped.agg(*named(**MEASURES, avg_amount=MEAN_AMOUNT))
 
 
-def rollup_all_levels(star: DataFrame) -> DataFrame:
+def rollup_all_levels(star: Star) -> DataFrame:
     """The roll-ups of all four granularities from one scan."""
-    hours = star.groupBy(*PERIODS.values()).agg(*named(**SUMS))
+    hours = star.rows().groupBy(*PERIODS.values()).agg(*named(**SUMS))
     levels = ", ".join(f"'{granularity}', {column}" for granularity, column in PERIODS.items())
     return (
         hours.selectExpr("*", f"stack({len(PERIODS)}, {levels}) AS (granularity, period_no)")
@@ -101,35 +103,40 @@ def rollup_all_levels(star: DataFrame) -> DataFrame:
 def drill_view(level: str, parent: int, filters: Filters = EVERYTHING) -> View:
     """One month, week or day, opened into its days or hours."""
     require_one_of("level", level, DRILL_PATH)
-    return View((F.col(PERIODS[level]) == parent) & filters.condition(), DRILL_PATH[level])
+    if level == "MONTH":
+        steps = STEPS_PER[level]
+        period = Selection(on_rows=(F.col("step_number").between((parent - 1) * steps + 1, parent * steps),))
+    else:
+        period = Selection(on_period=(F.col(PERIODS[level]) == parent,))
+    return View(period & filters.selection(), DRILL_PATH[level])
 
 
-def drilldown(star: DataFrame, level: str, parent: int, filters: Filters = EVERYTHING) -> DataFrame:
+def drilldown(star: Star, level: str, parent: int, filters: Filters = EVERYTHING) -> DataFrame:
     """The measures per child of one period, within the filters of the report that it came from."""
     view = drill_view(level, parent, filters)
-    return totals_by(star.where(view.condition), PERIODS[view.granularity])
+    return totals_by(star.rows(view.selection), PERIODS[view.granularity])
 
 
 def slice_view(dimension: str, value: str, granularity: str) -> View:
-    """One value of the type or, on rows that went through ``with_origin``, of an origin attribute."""
+    """One value of the type or, in a star with accounts, of an origin attribute."""
     require_one_of("dimension", dimension, SLICE_DIMENSIONS)
-    return View(F.col(dimension) == value, granularity)
+    holds = (F.col(dimension) == value,)
+    return View(Selection(on_type=holds) if dimension == "type_name" else Selection(on_rows=holds), granularity)
 
 
-def slice_by(
-    star: DataFrame, dimension: str, value: str, granularity: str, filters: Filters = EVERYTHING
-) -> DataFrame:
+def slice_by(star: Star, dimension: str, value: str, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The roll-up of one slice."""
-    return rollup(star.where(slice_view(dimension, value, granularity).condition), granularity, filters)
+    selection = slice_view(dimension, value, granularity).selection & filters.selection()
+    return _roll_up(star, View(selection, granularity))
 
 
-def dice(star: DataFrame, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
+def dice(star: Star, granularity: str, filters: Filters = EVERYTHING) -> DataFrame:
     """The measures per period and type; for transfers and cash withdrawals unless types are given."""
     filters = replace(filters, types=filters.types or DEFAULT_DICE_TYPES)
-    return totals_by(star.where(filters.condition()), period_column(granularity), "type_name")
+    return totals_by(star.rows(filters.selection()), period_column(granularity), "type_name")
 
 
-def pivot(star: DataFrame, rows: str, columns: str, measure: str, filters: Filters = EVERYTHING) -> DataFrame:
+def pivot(star: Star, rows: str, columns: str, measure: str, filters: Filters = EVERYTHING) -> DataFrame:
     """A cross table with a fixed, lower-case column per value. Empty cells are null, or 0 for counts."""
     require_one_of("rows", rows, PIVOT_ROWS)
     require_one_of("columns", columns, PIVOT_COLUMNS)
@@ -141,18 +148,18 @@ def pivot(star: DataFrame, rows: str, columns: str, measure: str, filters: Filte
         value.lower(): f"coalesce(sum({measure}) FILTER (WHERE {columns} = '{value}'), {empty})"
         for value in PIVOT_COLUMNS[columns]
     }
-    return star.where(filters.condition()).groupBy(rows).agg(*named(**cells))
+    return star.rows(filters.selection()).groupBy(rows).agg(*named(**cells))
 
 
-def run_views(star: DataFrame, views: Mapping[str, View], name_column: str) -> DataFrame:
+def run_views(star: Star, views: Mapping[str, View], name_column: str) -> DataFrame:
     """Several reports from one scan: the measures per view name and ``period_no``.
 
     Facts are first summed by their periods and by the views that hold them; only those sums are copied to
     each view.
     """
-    flags = {f"in_view_{place}": view.condition for place, view in enumerate(views.values())}
+    flags = {f"in_view_{place}": view.selection.condition() for place, view in enumerate(views.values())}
     periods = dict.fromkeys(period_column(view.granularity) for view in views.values())
-    cells = totals_by(star.where(reduce(or_, flags.values())).withColumns(flags), *flags, *periods)
+    cells = totals_by(star.rows(*(view.selection for view in views.values())).withColumns(flags), *flags, *periods)
     entries = [
         field
         for flag, (name, view) in zip(flags, views.items())
@@ -166,7 +173,7 @@ def run_views(star: DataFrame, views: Mapping[str, View], name_column: str) -> D
     )
 
 
-def subtotals(star: DataFrame, levels: Mapping[str, tuple[str, ...]]) -> DataFrame:
+def subtotals(star: Star, levels: Mapping[str, tuple[str, ...]]) -> DataFrame:
     """The measures at several named groupings. ``level_name`` tells a subtotal from a stored null."""
     columns = list(dict.fromkeys(column for level in levels.values() for column in level))
     level_name = F.lit(None)
@@ -174,7 +181,7 @@ def subtotals(star: DataFrame, levels: Mapping[str, tuple[str, ...]]) -> DataFra
         rolled_up = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in level)
         level_name = F.when(F.grouping_id() == rolled_up, name).otherwise(level_name)
     return (
-        totals_by(star, *columns)
+        totals_by(star.rows(), *columns)
         .groupingSets([list(level) for level in levels.values()], *columns)
         .agg(level_name.alias("level_name"), *named(**MEASURES))
         .select("level_name", *columns, *MEASURES)

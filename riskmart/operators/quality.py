@@ -1,6 +1,6 @@
 """Checks of the warehouse. Parquet enforces no keys, so these take the place of constraints."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +19,21 @@ SEVERITIES = {
     "balance_anomaly": "WARNING",
 }
 
-# The facts that each kind of report keeps.
+# The facts by which of their time and type are known, and the parts that each kind of report keeps.
+_PARTS = {
+    "both": "has_time_key AND has_type_key",
+    "only_time": "has_time_key AND has_type_key IS NULL",
+    "only_type": "has_time_key IS NULL AND has_type_key",
+    "neither": "has_time_key IS NULL AND has_type_key IS NULL",
+}
 _VIEWS = {
-    "facts": "true",
-    "typed": "has_type_key",
-    "timed": "has_time_key",
-    "star": "has_type_key AND has_time_key",
-    "star_with_origin": "has_type_key AND has_time_key AND has_orig_acc_key",
+    "facts": tuple(_PARTS),
+    "typed": ("both", "only_type"),
+    "timed": ("both", "only_time"),
+    "star": ("both",),
+    "star_with_origin": ("origin_too",),
 }
+_FIGURES = {"tx_count": "1L", "total_amount": "amount", "fraud_count": "is_fraud_actual"}
 
 
 def _mark_known(facts: DataFrame, key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
@@ -68,22 +75,31 @@ def orphans(facts: DataFrame, times: DataFrame, types: DataFrame, accounts: Data
 
 
 def reconcile(facts: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The totals that each kind of report sees, and how many facts it loses to unmatched keys."""
-    marked = _mark_known(facts, "time_key", times, "time_key")
-    marked = _mark_known(marked, "type_key", types, "type_key")
-    marked = _mark_known(marked, "orig_acc_key", accounts, "acc_key")
-    cells = marked.groupBy("has_time_key", "has_type_key", "has_orig_acc_key").agg(
-        *named(facts="count(*)", amount="sum(amount)", frauds="sum(is_fraud_actual)")
+    """The totals that each kind of report sees, and how many facts it loses to unmatched keys.
+
+    The facts are summed per origin first. The join with the accounts then has one row per key, already in place.
+    """
+    marked = _mark_known(_mark_known(facts, "time_key", times, "time_key"), "type_key", types, "type_key")
+    sums = {
+        f"{part}_{figure}": f"sum({value}) FILTER (WHERE {holds})"
+        for part, holds in _PARTS.items()
+        for figure, value in _FIGURES.items()
+    }
+    origins = marked.groupBy(*named(acc_key=f"IF({_PARTS['both']}, orig_acc_key, NULL)")).agg(*named(**sums))
+    origins = origins.join(accounts.selectExpr("acc_key", "true AS is_known"), "acc_key", "left").select(
+        "*", *named(**{f"origin_too_{figure}": f"IF(is_known, both_{figure}, NULL)" for figure in _FIGURES})
     )
+
+    def summed(figure: str, parts: Iterable[str]) -> str:
+        return f"({' + '.join(total(f'{part}_{figure}') for part in parts)})"
+
     views = ", ".join(
         f"""struct('{name}' AS view_name,
-            {total(f"IF({keeps}, facts, NULL)")} AS tx_count,
-            {total(f"IF({keeps}, amount, NULL)")} AS total_amount,
-            {total(f"IF({keeps}, frauds, NULL)")} AS fraud_count,
-            {total(f"IF({keeps}, NULL, facts)")} AS lost_rows)"""
-        for name, keeps in _VIEWS.items()
+            {", ".join(f"{summed(figure, parts)} AS {figure}" for figure in _FIGURES)},
+            {summed("tx_count", _PARTS)} - {summed("tx_count", parts)} AS lost_rows)"""
+        for name, parts in _VIEWS.items()
     )
-    rows = cells.selectExpr(f"array({views}) AS views").selectExpr("inline(views)")
+    rows = origins.selectExpr(f"array({views}) AS views").selectExpr("inline(views)")
     return rows.selectExpr("*", "lost_rows = 0 AS reconciles")
 
 

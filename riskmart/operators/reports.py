@@ -12,6 +12,7 @@ from riskmart.functions.calendar import STEPS_PER
 from riskmart.functions.expressions import named
 from riskmart.operators.measures import MEASURES
 from riskmart.operators.olap import EVERYTHING, PERIODS, Filters, View, run_views
+from riskmart.operators.star import Selection, Star
 from riskmart.sources.workspace import small_table
 
 # The standard reports: their granularity and filters.
@@ -23,9 +24,9 @@ PRESETS = {
 }
 
 
-def presets(star: DataFrame) -> DataFrame:
+def presets(star: Star) -> DataFrame:
     """Each standard report by period and in total, with fraud as a share of all and of labelled facts."""
-    views = {name: View(filters.condition(), granularity) for name, (granularity, filters) in PRESETS.items()}
+    views = {name: View(filters.selection(), granularity) for name, (granularity, filters) in PRESETS.items()}
     return (
         run_views(star, views, "report_name")
         .groupingSets([["report_name", "period_no"], ["report_name"]], "report_name", "period_no")
@@ -82,12 +83,12 @@ class PeriodReport:
         return StepRange(max(1, start), end, not (coverage.first_step <= start and end <= coverage.last_step))
 
 
-def periods(star: DataFrame, coverage: Coverage, reports: Mapping[str, PeriodReport]) -> DataFrame:
+def periods(star: Star, coverage: Coverage, reports: Mapping[str, PeriodReport]) -> DataFrame:
     """The measures per report and period, beside the report's step range."""
     ranges = {name: report.step_range(coverage) for name, report in reports.items()}
     views = {
         name: View(
-            F.col("step_number").between(*ranges[name][:2]) & report.filters.condition(),
+            Selection(on_rows=(F.col("step_number").between(*ranges[name][:2]),)) & report.filters.selection(),
             report.granularity or report.unit,
         )
         for name, report in reports.items()

@@ -1,9 +1,16 @@
 """The facts seen through their dimensions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from operator import add, and_, or_
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskmart.functions.calendar import period_number
-from riskmart.operators.joins import frequent_keys, lookup
+from riskmart.operators.joins import fits_broadcast, frequent_keys, lookup
 
 
 def with_type(facts: DataFrame, types: DataFrame, how: str = "inner") -> DataFrame:
@@ -18,9 +25,13 @@ def with_time(facts: DataFrame, times: DataFrame, how: str = "inner") -> DataFra
 
 
 def with_origin(facts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the origin's ``account_type`` and ``risk_tier``. Facts of an unknown origin drop out."""
+    """Add the origin's ``account_type`` and ``risk_tier``. Facts of an unknown origin drop out.
+
+    Nothing after this join needs an origin's rows together, so adaptive execution is free to split a busy one. That
+    spares the salt, and the pass over the facts that would look for busy keys.
+    """
     origins = accounts.selectExpr("acc_key AS orig_acc_key", "account_type", "risk_tier")
-    return lookup(facts, origins, "orig_acc_key", row_id="tx_id")
+    return facts.join(F.broadcast(origins) if fits_broadcast(origins) else origins.hint("merge"), "orig_acc_key")
 
 
 def with_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -33,6 +44,50 @@ def with_names(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     return named_facts
 
 
-def star_join(measured_rows: DataFrame, times: DataFrame, types: DataFrame) -> DataFrame:
-    """The rows that OLAP reports run on: measured facts, or their summary, whose time and type are known."""
-    return with_type(with_time(measured_rows, times), types)
+class Selection(NamedTuple):
+    """Conditions that all must hold: on stored periods, on the type dimension, and on any column of the star."""
+
+    on_period: tuple[Column, ...] = ()
+    on_type: tuple[Column, ...] = ()
+    on_rows: tuple[Column, ...] = ()
+
+    def __and__(self, other: "Selection") -> "Selection":
+        return Selection(*map(add, self, other))
+
+    def condition(self) -> Column:
+        return _all_of(*self.on_period, *self.on_type, *self.on_rows)
+
+
+@dataclass(frozen=True)
+class Star:
+    """What OLAP reports run on: measured facts, or their summary, and the dimensions to see them through."""
+
+    measured_rows: DataFrame
+    times: DataFrame
+    types: DataFrame
+    accounts: DataFrame | None = None
+
+    def rows(self, *selections: Selection) -> DataFrame:
+        """The rows whose dimensions are known and that any of the selections holds; without one, all of them.
+
+        Spark does not carry a filter on a dimension over to unpartitioned facts. So the dimensions are asked for their
+        matching keys first, and those go into the scan, where Parquet's statistics skip the rest.
+        """
+        rows = with_type(with_time(self.measured_rows, self.times), self.types)
+        if self.accounts is not None:
+            rows = with_origin(rows, self.accounts)
+        conditions = [_all_of(*self._key_conditions(selection), selection.condition()) for selection in selections]
+        return rows.where(reduce(or_, conditions)) if conditions else rows
+
+    def _key_conditions(self, selection: Selection) -> Iterator[Column]:
+        """A period has at most a month of steps, and a type name has one key."""
+        if selection.on_period:
+            keys = [key for (key,) in self.times.where(_all_of(*selection.on_period)).select("time_key").collect()]
+            yield F.col("time_key").between(min(keys), max(keys)) if keys else F.lit(False)
+        if selection.on_type:
+            keys = [key for (key,) in self.types.where(_all_of(*selection.on_type)).select("type_key").collect()]
+            yield F.col("type_key").isin(keys)
+
+
+def _all_of(*conditions: Column) -> Column:
+    return reduce(and_, conditions) if conditions else F.lit(True)

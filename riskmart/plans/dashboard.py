@@ -22,7 +22,7 @@ def overview_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity by transaction type and time of day."""
-    return dashboard.heatmap(star(Warehouse(spark, data_dir)))
+    return dashboard.heatmap(star(Warehouse(spark, data_dir)).rows())
 
 
 def kpi_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def period_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def olap_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by day and type, exported as quoted CSV and read back from it."""
     keys = ["day_number", "type_name"]
-    report = totals_by(star(Warehouse(spark, data_dir)), *keys)
+    report = totals_by(star(Warehouse(spark, data_dir)).rows(), *keys)
     folder = new_folder(spark, "export")
     export_csv(report, folder, keys)
     # A type's name is never null, so an empty value in that column is the empty name.
@@ -141,4 +141,4 @@ def olap_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def olap_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all accepted roll-up, drill-down, slice and dice requests."""
     warehouse = Warehouse(spark, data_dir)
-    return requests.answer(warehouse.table("olap_requests"), star(warehouse))
+    return requests.answer(warehouse.table("olap_requests"), star(warehouse).rows())

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from riskmart.operators.alerts import Cursors, feed_items
 from riskmart.operators.measures import measured
 from riskmart.operators.mining_rows import mining_rows
-from riskmart.operators.star import star_join, with_origin, with_type
+from riskmart.operators.star import Star, with_type
 from riskmart.sources.warehouse import Warehouse
 
 # The largest tx_id that the fact summary covers.
@@ -29,19 +29,15 @@ def current_summary(warehouse: Warehouse) -> DataFrame | None:
     return warehouse.table("fact_summary") if is_current else None
 
 
-def star(warehouse: Warehouse) -> DataFrame:
+def star(warehouse: Warehouse) -> Star:
     """What OLAP reports on time and type read: the summary where it is current, else the facts themselves."""
-    return _star(warehouse, current_summary(warehouse) or measured(warehouse.table("fact_transactions")))
+    rows = current_summary(warehouse) or measured(warehouse.table("fact_transactions"))
+    return Star(rows, warehouse.table("dim_time"), warehouse.table("dim_transaction_type"))
 
 
-def star_with_origin(warehouse: Warehouse) -> DataFrame:
+def star_with_origin(warehouse: Warehouse) -> Star:
     """What slices by origin account read. The summary knows no accounts, so this is always the facts."""
-    rows = _star(warehouse, measured(warehouse.table("fact_transactions")))
-    return with_origin(rows, warehouse.table("dim_account"))
-
-
-def _star(warehouse: Warehouse, measured_rows: DataFrame) -> DataFrame:
-    return star_join(measured_rows, warehouse.table("dim_time"), warehouse.table("dim_transaction_type"))
+    return Star(measured(warehouse.table("fact_transactions")), *dimensions_of(warehouse))
 
 
 def mining_rows_of(warehouse: Warehouse) -> DataFrame:
@@ -49,7 +45,12 @@ def mining_rows_of(warehouse: Warehouse) -> DataFrame:
     return mining_rows(typed_facts(warehouse))
 
 
-def alert_feed(warehouse: Warehouse) -> tuple[DataFrame, Cursors]:
+def alert_feed(warehouse: Warehouse, missing_ok: bool = False) -> tuple[DataFrame, Cursors]:
     """The items of both alert feeds, and the largest ids of the tables behind them."""
-    items = feed_items(typed_facts(warehouse), warehouse.table("fact_drift_events"))
-    return items, Cursors(*map(warehouse.largest_id, ("fact_transactions", "fact_drift_events")))
+    read = warehouse.table_or_empty if missing_ok else warehouse.table
+    typed = with_type(read("fact_transactions"), read("dim_transaction_type"))
+    return feed_items(typed, read("fact_drift_events")), largest_ids(warehouse)
+
+
+def largest_ids(warehouse: Warehouse) -> Cursors:
+    return Cursors(*map(warehouse.largest_id, ("fact_transactions", "fact_drift_events")))

@@ -9,6 +9,12 @@ from tests.support import awkward
 from tests.support.tables import write_tables
 
 
+def stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -23,12 +29,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,5 @@
 """OLAP operations reconcile with each other, refuse unsound requests and read only what they need."""
 
-from functools import partial
-
 import pytest
 
 from riskmart.jobs.imports import append_batch
@@ -48,10 +46,10 @@ def test_the_summary_answers_as_the_facts_do_and_only_while_it_is_current(spark,
         append_batch(warehouse, feed(spark, awkward_dir), "batch")
 
     def reads_facts() -> bool:
-        return any("fact_transactions" in file for file in star(Warehouse(spark, summarised.folder)).inputFiles())
+        return "fact_transactions" in str(star(Warehouse(spark, summarised.folder)).rows().inputFiles())
 
     assert not reads_facts()
-    for report in (olap.rollup_all_levels, partial(requests.answer, plain.table("olap_requests"))):
+    for report in (olap.rollup_all_levels, lambda source: requests.answer(plain.table("olap_requests"), source.rows())):
         assert_same_table(report(star(summarised)).toArrow(), report(star(plain)).toArrow())
 
     with summarised.load() as load:

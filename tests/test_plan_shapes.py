@@ -53,3 +53,34 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
 
 def test_rolling_metrics_neither_gather_nor_broadcast_a_large_table(plan_of, as_if_large):
     assert not re.search("SinglePartition|Broadcast", plan_of("rolling_accuracy_f1"))
+
+
+@pytest.mark.parametrize(
+    ("name", "predicates"),
+    [
+        ("drilldown_to_days", ["LessThanOrEqual(step_number,720)", "LessThanOrEqual(time_key,504)"]),
+        ("drilldown_to_hours", ["GreaterThanOrEqual(time_key,337)", "LessThanOrEqual(time_key,360)"]),
+        ("slice_by_type", ["EqualTo(type_key,3)"]),
+        ("pivot_fraud_week_weekday", ["EqualTo(type_key,3)"]),
+        ("dice_night_fraud", ["In(type_key, [2,3])"]),
+        ("drift_comparison", ["GreaterThanOrEqual(step_number,", "LessThanOrEqual(step_number,"]),
+        ("strongest_type_change", ["GreaterThanOrEqual(step_number,", "LessThanOrEqual(step_number,"]),
+        ("drift_rule_diff", ["GreaterThanOrEqual(step_number,", "LessThanOrEqual(step_number,"]),
+    ],
+)
+def test_filters_on_dimensions_and_events_prune_the_facts(plan_of, name, predicates):
+    (scan,) = fact_scans(plan_of(name))
+
+    assert [predicate for predicate in predicates if predicate not in scan] == []
+
+
+@pytest.mark.parametrize("name", ["slice_by_origin_account", "totals_reconciliation"])
+def test_a_large_account_table_costs_one_scan_and_one_shuffle_of_each_side(plan_of, as_if_large, monkeypatch, name):
+    for module in ("joins", "star"):
+        monkeypatch.setattr(f"riskmart.operators.{module}.fits_broadcast", lambda rows: "acc" not in rows.columns[0])
+    monkeypatch.delattr("riskmart.operators.joins.frequent_keys")
+
+    plan = plan_of(name)
+
+    assert len(fact_scans(plan)) == 1 and "SortMergeJoin" in plan
+    assert len(re.findall(r"hashpartitioning\((\w*acc_key|_groupingexpression)", plan)) == 2
