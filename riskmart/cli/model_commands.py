@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from riskmart.cli.common import add_command, add_settings, print_json, read_settings
 from riskmart.jobs import association, clustering, runs, training
+from riskmart.jobs.model_card import model_card
 from riskmart.operators.rules import RuleSettings
 from riskmart.operators.training import TreeSettings
 from riskmart.sources.warehouse import Warehouse
@@ -17,6 +18,7 @@ def register(commands) -> None:
     for parser in (train, add_command(commands, "restore", _restore, "warehouse")):
         parser.add_argument("--model-folder", help="by default a folder inside the warehouse")
     add_command(commands, "activate", _activate, "warehouse").add_argument("run_id", nargs="?")
+    add_command(commands, "model-card", _model_card, "warehouse")
     add_command(commands, "cluster", _cluster, "warehouse").add_argument("-k", type=int, default=3)
     add_settings(add_command(commands, "rules", _rules, "warehouse"), RuleSettings())
 
@@ -38,6 +40,11 @@ def _activate(spark: SparkSession, options: Namespace) -> None:
     runs.activate(Warehouse(spark, options.warehouse), options.run_id)
 
 
+def _model_card(spark: SparkSession, options: Namespace) -> None:
+    """Show the active tree's version, held-out metrics and split, without training or scoring."""
+    print_json(model_card(Warehouse(spark, options.warehouse)).first().asDict())
+
+
 def _cluster(spark: SparkSession, options: Namespace) -> None:
     """Group the transactions by behaviour and save the groups."""
     print_json(clustering.cluster(Warehouse(spark, options.warehouse), options.k).report)

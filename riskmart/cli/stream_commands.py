@@ -9,20 +9,26 @@ from pyspark.sql import SparkSession
 from riskmart.cli.common import add_command
 from riskmart.sources.warehouse import Warehouse
 from riskmart.streaming import monitor, stateful
+from riskmart.streaming.alerting import follow_alerts
 from riskmart.streaming.inbox import Inbox
-from riskmart.streaming.runner import WarehouseStream
+from riskmart.streaming.runner import MAX_LOAD_ROWS, WarehouseStream
 
 
 def register(commands) -> None:
     watching = add_command(commands, "monitor", _monitor, "inbox", "warehouse")
     watching.add_argument("--steps", nargs="+", choices=monitor.STEPS, default=list(monitor.STEPS))
     watching.add_argument("--drill-from", type=int, metavar="STEP", help="shift the feed's fraud from this step on")
-    for parser in (
+    alerting = add_command(commands, "raise-alerts", _raise_alerts, "warehouse")
+    fed = (
         watching,
         add_command(commands, "daily-totals", _daily_totals, "inbox", "warehouse"),
         add_command(commands, "dedupe", _dedupe, "inbox", "warehouse"),
-        add_command(commands, "raise-alerts", _raise_alerts, "fact_inbox", "drift_inbox", "warehouse"),
-    ):
+    )
+    for parser in fed:
+        parser.add_argument("--max-bytes", type=int, help="per micro-batch; only if files are written in feed order")
+    for parser in (watching, alerting):
+        parser.add_argument("--max-rows", type=int, default=MAX_LOAD_ROWS, help="per load; default: %(default)s")
+    for parser in (*fed, alerting):
         parser.add_argument("--drain", action="store_true", help="stop when all that has arrived is processed")
         parser.add_argument("--interval", default="10 seconds", help="how often to look for new files")
 
@@ -41,25 +47,27 @@ def _run(stream: WarehouseStream, options: Namespace) -> None:
             signal(number, handler)
 
 
+def _ends(spark: SparkSession, options: Namespace) -> tuple[Warehouse, Inbox]:
+    return Warehouse(spark, options.warehouse), Inbox(spark, options.inbox, options.max_bytes)
+
+
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     """Score a live feed, load it, and watch the model."""
     steps = [monitor.STEPS[name] for name in dict.fromkeys(options.steps)]
-    warehouse, inbox = Warehouse(spark, options.warehouse), Inbox(spark, options.inbox)
-    _run(monitor.monitor(warehouse, inbox, steps, drill_from=options.drill_from), options)
+    stream = monitor.monitor(*_ends(spark, options), steps, drill_from=options.drill_from, max_rows=options.max_rows)
+    _run(stream, options)
 
 
 def _daily_totals(spark: SparkSession, options: Namespace) -> None:
     """Keep daily totals by type current from a live feed."""
-    _run(stateful.daily_rollup(Warehouse(spark, options.warehouse), Inbox(spark, options.inbox)), options)
+    _run(stateful.daily_rollup(*_ends(spark, options)), options)
 
 
 def _dedupe(spark: SparkSession, options: Namespace) -> None:
     """Pass on the first transaction of each signature in a live feed."""
-    _run(stateful.deduplicate(Warehouse(spark, options.warehouse), Inbox(spark, options.inbox)), options)
+    _run(stateful.deduplicate(*_ends(spark, options)), options)
 
 
 def _raise_alerts(spark: SparkSession, options: Namespace) -> None:
-    """Raise each alert once from streams of facts and drift events."""
-    facts = Inbox(spark, options.fact_inbox, "fact_transactions")
-    events = Inbox(spark, options.drift_inbox, "fact_drift_events")
-    _run(stateful.alerts(Warehouse(spark, options.warehouse), facts, events), options)
+    """Raise each alert once, as any job or stream commits facts and drift events."""
+    _run(follow_alerts(Warehouse(spark, options.warehouse), max_rows=options.max_rows), options)

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import named
-from riskmart.jobs.loading import append_drift_events, append_transactions, log_imports
+from riskmart.jobs.loading import append_drift_events, append_transactions, log_imports, replace_summary
 from riskmart.jobs.runs import active_tree
 from riskmart.jobs.startup import create_missing_tables
 from riskmart.operators import uploads, validation
 from riskmart.operators.adaptive_window import DriftDetector
 from riskmart.operators.facts import new_signatures
 from riskmart.operators.joins import lookup
+from riskmart.operators.measures import measured
 from riskmart.operators.rolling import ledger
 from riskmart.operators.star import with_type
-from riskmart.operators.trees import score
+from riskmart.operators.trees import Tree, score
+from riskmart.sources.turns import takes_turn
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import materialize, save, small_table
 
@@ -29,12 +31,29 @@ class LoadTotals(NamedTuple):
     rejected_rows: int
 
 
+class MergeReceipt(NamedTuple):
+    """Every source row is loaded, rejected or already present. Flags and drift events are those of the loaded ones.
+
+    ``logged_total`` is what the ingestion log got, if anything was loaded.
+    """
+
+    source_rows: int
+    loaded_rows: int
+    rejected_rows: int
+    already_present: int
+    fraud_flagged: int
+    drift_triggered: int
+    logged_total: int | None
+    warehouse_rows: int
+
+
 def split_feed(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write valid and rejected rows, with their verdicts, to ``folder/valid`` and ``folder/rejected``."""
     checked = validation.check(feed)
     return save(checked.where("is_valid"), f"{folder}/valid"), save(checked.where("NOT is_valid"), f"{folder}/rejected")
 
 
+@takes_turn
 def append_batch(warehouse: Warehouse, feed: DataFrame, batch_id: str) -> DataFrame:
     """Score and append the valid rows whose type the warehouse knows, replays included; return those facts.
 
@@ -49,24 +68,30 @@ def append_batch(warehouse: Warehouse, feed: DataFrame, batch_id: str) -> DataFr
     return warehouse.added("fact_transactions").where(F.col("tx_id").between(*warehouse.note(note)))
 
 
-def merge_extract(warehouse: Warehouse, feed: DataFrame, source_name: str) -> tuple[DataFrame, LoadTotals]:
-    """Score and load the valid rows whose signature neither the warehouse nor an earlier row has.
+@takes_turn
+def merge_extract(warehouse: Warehouse, feed: DataFrame, source_name: str) -> tuple[DataFrame, MergeReceipt]:
+    """Score, watch for drift and load the valid rows whose signature neither the warehouse nor an earlier row has.
 
     Returns each row's ``outcome`` ('loaded', 'already_present' or 'rejected') and the totals.
     """
     transactions = validation.accept(feed)
     with warehouse.load() as load:
         stored = with_type(load.table("fact_transactions"), load.table("dim_transaction_type"))
-        fresh = materialize(transactions.join(new_signatures(transactions, stored), "seq_no", "left_semi"))
-        total_rows, valid_rows = feed.selectExpr("count(*)", f"count_if({validation.IS_VALID})").first()
-        totals = LoadTotals(fresh.count(), total_rows - valid_rows)
-        if totals.loaded_rows:
-            append_transactions(load, score(fresh, active_tree(warehouse)))
-            log_imports(load, _log_entry(warehouse.spark, source_name, totals))
+        tree = active_tree(warehouse)
+        fresh = materialize(score(transactions.join(new_signatures(transactions, stored), "seq_no", "left_semi"), tree))
+        total, valid = feed.selectExpr("count(*)", f"count_if({validation.IS_VALID})").first()
+        loaded, flagged = fresh.selectExpr("count(*)", "count_if(is_fraud_pred = 1)").first()
+        rejected, events, logged = total - valid, 0, None
+        if loaded:
+            append_transactions(load, fresh)
+            events, logged = append_drift_events(load, _drift_events(fresh, tree)).count(), loaded + rejected
+            log_imports(load, _log_entry(warehouse.spark, source_name, LoadTotals(loaded, rejected)))
+        all_facts = load.table("fact_transactions").count()
+    receipt = MergeReceipt(total, loaded, rejected, valid - loaded, flagged, events, logged, all_facts)
 
     marked = validation.check(feed).join(fresh.selectExpr("seq_no", "true AS is_new"), "seq_no", "left")
     outcome = "CASE WHEN is_new THEN 'loaded' WHEN is_valid THEN 'already_present' ELSE 'rejected' END"
-    return marked.selectExpr("seq_no", f"{outcome} AS outcome"), totals
+    return marked.selectExpr("seq_no", f"{outcome} AS outcome"), receipt
 
 
 def _log_entry(spark: SparkSession, source_name: str, totals: LoadTotals) -> DataFrame:
@@ -76,7 +101,7 @@ def _log_entry(spark: SparkSession, source_name: str, totals: LoadTotals) -> Dat
 
 
 def bulk_load(warehouse: Warehouse, feed: DataFrame) -> LoadTotals:
-    """Build the star schema from nothing. There is no model yet, so the facts stay unscored.
+    """Build the star schema and its summary from nothing. There is no model yet, so the facts stay unscored.
 
     Running it again on the finished warehouse only repeats the totals.
     """
@@ -84,18 +109,19 @@ def bulk_load(warehouse: Warehouse, feed: DataFrame) -> LoadTotals:
         if warehouse.note("bulk_load") is None:
             if not warehouse.table_or_empty("fact_transactions").isEmpty():
                 raise ValueError(f"{warehouse.folder} already holds facts; merge or append instead")
-            append_transactions(load, score(validation.accept(feed), None))
+            replace_summary(load, measured(append_transactions(load, score(validation.accept(feed), None))))
             create_missing_tables(load)
             loaded_rows = load.largest_id("fact_transactions")
             load.notes["bulk_load"] = LoadTotals(loaded_rows, feed.count() - loaded_rows)._asdict()
     return LoadTotals(**warehouse.note("bulk_load"))
 
 
+@takes_turn
 def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Check, score, watch for drift, load and log uploaded CSV files. Returns one summary row per file.
 
     A file that lacks a required column is refused whole. A file whose name and content are in the ingestion
-    log already is summarised but not loaded again. Bad lines are kept, with their reasons, in ``rejected_lines``.
+    log already is summarised but ``skipped_as_repeat``. Bad lines are kept, with their reasons, in ``rejected_lines``.
     """
     headers = materialize(uploads.read_headers(lines))
     only_if_rejected = F.expr("IF(reasons = '', NULL, line_text)")
@@ -103,10 +129,7 @@ def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with warehouse.load() as load:
         tree = active_tree(warehouse)
         scored = score(validation.accept(uploads.typed_rows(parsed).withColumnRenamed("line_id", "seq_no")), tree)
-        events = DriftDetector().events(
-            ledger(scored, "seq_no", ["file_name"]), ["file_name"], keep=["seq_no", "step_number"]
-        )
-        events = materialize(events.withColumn("model_version", F.lit(tree and tree.version).cast("string")))
+        events = _drift_events(scored, tree, "file_name")
         logged = load.table("ingestion_runs").selectExpr("batch_id", "true AS is_logged")
         summary = materialize(_summarise_uploads(headers, parsed, scored, events).join(logged, "batch_id", "left"))
 
@@ -117,7 +140,13 @@ def import_uploads(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             append_drift_events(load, of_pending(events, row_id="seq_no"))
             load.append("rejected_lines", of_pending(uploads.rejected_rows(parsed), row_id="line_id"))
             log_imports(load, pending.withColumnRenamed("file_name", "source_name"))
-    return summary.drop("batch_id", "is_logged")
+    return summary.selectExpr("* EXCEPT (batch_id, is_logged)", "is_logged IS TRUE AS skipped_as_repeat")
+
+
+def _drift_events(scored: DataFrame, tree: Tree | None, *within: str) -> DataFrame:
+    """The events that an import's own errors raise, starting afresh in each group."""
+    events = DriftDetector().events(ledger(scored, "seq_no", within), within, keep=["seq_no", "step_number"])
+    return materialize(events.withColumn("model_version", F.lit(tree and tree.version).cast("string")))
 
 
 def _summarise_uploads(headers: DataFrame, parsed: DataFrame, scored: DataFrame, events: DataFrame) -> DataFrame:

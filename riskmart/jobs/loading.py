@@ -7,7 +7,7 @@ from riskmart.functions.expressions import timestamp
 from riskmart.operators import dimensions
 from riskmart.operators.drift import event_records
 from riskmart.operators.facts import build_facts
-from riskmart.operators.joins import stacked
+from riskmart.operators.joins import fits_broadcast, stacked
 from riskmart.operators.measures import measured, summarise
 from riskmart.sources.schemas import SCHEMAS, columns_of
 from riskmart.sources.warehouse import Load
@@ -78,8 +78,9 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
             largest_id=load.largest_id("fact_transactions"),
             loaded_at=load.started_at,
         )
-        # In step order, a report on a range of steps skips most pages of every file.
-        facts = load.append("fact_transactions", facts.sortWithinPartitions("step_number", "tx_id"))
+        # Each file of a large load gets its own range of steps, so that reports on a period skip the others.
+        arrange = facts.sortWithinPartitions if fits_broadcast(scored) else facts.orderBy
+        facts = load.append("fact_transactions", arrange("step_number", "tx_id"))
     if (summary := current_summary(load.warehouse)) is not None and SUMMARY_NOTE not in load.notes:
         replace_summary(load, stacked(summary, measured(facts)))
     return facts

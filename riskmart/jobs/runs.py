@@ -66,16 +66,19 @@ def saved_trees(warehouse: Warehouse) -> Iterator[Tree]:
     return (tree for report in reports if (tree := Tree.from_report(*report)))
 
 
+def active_run(warehouse: Warehouse) -> Row | None:
+    """The newest classification run, unless ``activate`` has chosen another since."""
+    run_id = (warehouse.note(_ACTIVATION) or {}).get("run_id")
+    if run_id is None:
+        return newest_run(warehouse)
+    return _runs(warehouse, CLASSIFICATION).where(F.col("run_id") == run_id).first()
+
+
 def active_model(warehouse: Warehouse) -> ActiveModel:
-    """The tree of the newest classification run, unless ``activate`` has chosen another since."""
-    activation = warehouse.note(_ACTIVATION) or {"run_id": None, "token": ""}
-    if activation["run_id"] is None:
-        run = newest_run(warehouse)
-    else:
-        run = _runs(warehouse, CLASSIFICATION).where(F.col("run_id") == activation["run_id"]).first()
+    token, run = (warehouse.note(_ACTIVATION) or {}).get("token", ""), active_run(warehouse)
     if run is None:
-        return ActiveModel(None, activation["token"])
-    return ActiveModel(Tree.from_report(run.run_id, run.report_json), activation["token"] + run.run_id)
+        return ActiveModel(None, token)
+    return ActiveModel(Tree.from_report(run.run_id, run.report_json), token + run.run_id)
 
 
 def active_tree(warehouse: Warehouse) -> Tree | None:

@@ -6,6 +6,7 @@ from riskmart.jobs.loading import add_missing_types, replace_summary, upsert_tim
 from riskmart.operators.measures import measured
 from riskmart.operators.quality import row_counts
 from riskmart.sources.schemas import SCHEMAS, WAREHOUSE_TABLES
+from riskmart.sources.turns import takes_turn
 from riskmart.sources.warehouse import Load, Warehouse
 
 
@@ -16,6 +17,7 @@ def create_missing_tables(load: Load) -> None:
             load.replace(name, load.table(name))
 
 
+@takes_turn
 def start_up(warehouse: Warehouse) -> DataFrame:
     """Create missing tables, supply the five types, and fill and repair the time dimension.
 
@@ -38,17 +40,18 @@ def start_up(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@takes_turn
 def build_summary(warehouse: Warehouse) -> None:
     """Sum up the facts once, so that OLAP reports no longer scan them. Later loads keep the summary current."""
     with warehouse.load() as load:
         replace_summary(load, measured(warehouse.table("fact_transactions")))
 
 
+@takes_turn
 def compact(warehouse: Warehouse, small_bytes: int = 256 * 2**20) -> dict[str, int]:
     """Merge the files that many small loads have left, and count the merged parts of each table.
 
-    Large parts are left alone, and the old files stay for readers of the earlier state. Pause streams first:
-    a load that touches the same tables meanwhile makes this one fail.
+    Large parts are left alone, and the old files stay for readers of the earlier state.
     """
     with warehouse.load() as load:
         merged = {name: load.merge_small_parts(name, small_bytes) for name in SCHEMAS}

@@ -105,19 +105,15 @@ def _read_model(file: Location, version: str) -> Tree | None:
 
 
 def _describe(fitted: FittedTree, split: TimeSplit, criterion: str) -> dict:
-    def side(own: Side) -> dict:
-        return {
-            "rows": own.counts.rows,
-            "fraud": own.counts.fraud,
-            "first_step": own.first_step,
-            "last_step": own.last_step,
-        }
+    def side(name: str, own: Side) -> dict:
+        figures = {"rows": own.counts.rows, "fraud": own.counts.fraud, "start": own.first_step, "end": own.last_step}
+        return {f"{name}_{figure}": value for figure, value in figures.items()}
 
     def node_details(node_id: int) -> dict:
         return {"samples": fitted.train.counts[node_id].rows, "impurity": fitted.train.impurity(node_id, criterion)}
 
     return {
-        "split": {"cutoff_step": split.cutoff_step, "train": side(split.train), "test": side(split.test)},
+        "split": {"cutoff_step": split.cutoff_step} | side("train", split.train) | side("test", split.test),
         "tree": fitted.tree.saved_form(node_details),
         "tree_text": fitted.tree.outline(),
         "importances": {feature: share for feature, _, _, share in fitted.train.importances(criterion)},

@@ -46,6 +46,18 @@ def raise_alerts(items: DataFrame) -> DataFrame:
     )
 
 
+def with_alert_kinds(rows: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Add ``alerts``: the kinds that an alert table holds for each row's ``tx_id`` and ``drift_id``, with commas."""
+    raisers = rows.selectExpr("drift_id AS source_id", "tx_id")
+    by_fact = stacked(
+        alerts.where("kind != 'drift'").selectExpr("source_id AS tx_id", "kind"),
+        alerts.where("kind = 'drift'").join(raisers, "source_id").select("tx_id", "kind"),
+    )
+    kinds = "array_join(array_intersect(array('review', 'confirmed', 'drift'), collect_set(kind)), ',') AS alerts"
+    listed = by_fact.groupBy("tx_id").agg(F.expr(kinds))
+    return rows.join(listed, "tx_id", "left").selectExpr(*rows.columns, "coalesce(alerts, '') AS alerts")
+
+
 def _per_feed(values: dict[str, int]) -> str:
     cases = " ".join(f"WHEN '{name}' THEN {value:d}L" for name, value in values.items())
     return f"CASE feed_name {cases} END"

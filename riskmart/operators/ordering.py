@@ -6,7 +6,7 @@ follow its order. Every block is summed on its own, and the totals of the blocks
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,6 +123,25 @@ def look_back(numbered: DataFrame, within: Sequence[str], **lags: tuple[str, int
     )
 
 
+def slices(rows: DataFrame, id_column: str, max_rows: int) -> Iterator[tuple[DataFrame, int | None]]:
+    """Stored rows in rising ranges of an id, each of up to about ``max_rows`` rows, with the id that ends the range.
+
+    The last range is open, and is there even without rows.
+    """
+    if max_rows < 1:
+        raise ValueError("A slice needs at least one row")
+    count = -(-rows.count() // max_rows)
+    ends = []
+    if count > 1:
+        shares = [number / count for number in range(1, count)]
+        ends = sorted(set(rows.agg(F.percentile_approx(id_column, shares, 100 * count)).first()[0]))
+    rest = rows
+    for end in ends:
+        yield rest.where(F.col(id_column) <= end), end
+        rest = rows.where(F.col(id_column) > end)
+    yield rest, None
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows with their ``rank_no``. Each task keeps only its own first ``count``."""
     return rows.orderBy(*order).limit(count).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))

@@ -1,34 +1,17 @@
-"""Fit the fraud tree with MLlib and measure it on held-out steps."""
-
-from __future__ import annotations
+"""Fit the fraud tree and measure it on held-out steps."""
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import count
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import functions as F
-
 from riskmart.domain import require_between, require_one_of
 from riskmart.functions.expressions import named
-from riskmart.functions.features import FEATURES
 from riskmart.functions.impurity import IMPURITIES
+from riskmart.operators.growing import grow
 from riskmart.operators.splitting import CLASS_COUNTS, ClassCounts, TimeSplit
 from riskmart.operators.tree_audit import NodeTraffic
 from riskmart.operators.trees import Leaf, Split, Tree
-
-# MLlib tries this many quantiles of each money feature as thresholds.
-_CANDIDATE_THRESHOLDS = 512
-# MLlib's classifier merges sibling leaves that predict alike, which blurs their scores. The variance of a 0/1
-# label is half its Gini impurity, so the regressor finds the same splits and keeps every leaf.
-_LEARNERS = {"gini": DecisionTreeRegressor, "entropy": partial(DecisionTreeClassifier, impurity="entropy")}
-# Anything less is floating-point error in a pure node.
-_LEAST_GAIN = 1e-12
+from riskmart.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -61,20 +44,6 @@ class FittedTree:
     train: NodeTraffic
     test: NodeTraffic
 
-    def cut_at(self, max_depth: int) -> FittedTree:
-        """The tree down to a depth, each leaf scored by the weighted fraud share of its training rows.
-
-        Trees grow greedily from the root, so this is also the tree that a fit to that depth would find.
-        """
-
-        def cut(node: Leaf | Split, depth: int) -> Leaf | Split:
-            if isinstance(node, Split) and depth < max_depth:
-                return replace(node, left=cut(node.left, depth + 1), right=cut(node.right, depth + 1))
-            share = self.train.fraud_share(node.id)
-            return Leaf(node.id, int(share > 0.5), share)
-
-        return replace(self, tree=Tree(self.tree.version, cut(self.tree.root, 0)))
-
     def confusion(self, side: NodeTraffic) -> Confusion:
         """The confusion matrix of ``self.train`` or ``self.test``."""
         by_prediction = [ClassCounts(), ClassCounts()]
@@ -112,33 +81,20 @@ class FittedTree:
 def fit_tree(split: TimeSplit, settings: TreeSettings, version: str = "unsaved") -> FittedTree:
     """Fit a class-balanced CART tree to the training side. One further scan counts both sides per leaf."""
     split.require_trainable()
-    examples = split.train_rows().select(
-        array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features"),
-        "is_fraud_actual",
-        "class_weight",
-    )
-    model = _LEARNERS[settings.criterion](
-        labelCol="is_fraud_actual",
-        weightCol="class_weight",
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_samples_leaf,
-        minInfoGain=_LEAST_GAIN,
-        maxBins=_CANDIDATE_THRESHOLDS,
-        seed=settings.seed,
-    ).fit(examples)
-    shape = Tree(version, _shape_of(model._java_obj.rootNode(), count()))
+    with scratch_scope(split.labelled.sparkSession):
+        root = grow(split, settings.criterion, settings.max_depth, settings.min_samples_leaf, settings.seed)
+    shape = Tree(version, root)
 
     leaves = split.rows().groupBy("side", *named(leaf_id=shape.leaf_id())).agg(*named(**CLASS_COUNTS)).collect()
     train, test = (
         NodeTraffic.from_leaves(shape, (leaf[1:] for leaf in leaves if leaf.side == side)) for side in ("train", "test")
     )
-    return FittedTree(shape, train, test).cut_at(settings.max_depth)
+    return FittedTree(Tree(version, _scored(root, train)), train, test)
 
 
-def _shape_of(node, ids: Iterator[int]) -> Leaf | Split:
-    """Copy the splits of an MLlib node, which the Python API does not expose. Leaves are scored later."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return Leaf(next(ids), 0, 0.0)
-    node_id, test = next(ids), node.split()
-    left, right = _shape_of(node.leftChild(), ids), _shape_of(node.rightChild(), ids)
-    return Split(node_id, list(FEATURES)[test.featureIndex()], test.threshold(), left, right)
+def _scored(node: Leaf | Split, train: NodeTraffic) -> Leaf | Split:
+    """Give each leaf the weighted fraud share of its training rows."""
+    if isinstance(node, Split):
+        return replace(node, left=_scored(node.left, train), right=_scored(node.right, train))
+    share = train.fraud_share(node.id)
+    return Leaf(node.id, int(share > 0.5), share)

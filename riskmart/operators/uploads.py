@@ -67,13 +67,16 @@ def _field_of(column: str) -> str:
 
 def read_headers(lines: DataFrame) -> DataFrame:
     """One row per file: its header's ``header_id``, ``width``, the ``places`` of the known columns (from 1,
-    0 if absent), the ``missing_columns``, and a ``batch_id`` that stands for the file's name and content.
+    0 if absent), the ``missing_columns``, and a ``batch_id`` that stands for the file's name and lines in order.
     """
+    line_hash = "CAST(hash(line_text) AS DECIMAL(10, 0))"
     files = lines.groupBy("file_name").agg(
         *named(
             header_id=f"min(line_id) FILTER (WHERE {_IS_NOT_BLANK})",
             header=f"min_by(line_text, line_id) FILTER (WHERE {_IS_NOT_BLANK})",
             checksum="sum(CAST(xxhash64(line_text) AS DECIMAL(38, 0)))",
+            # Each line's hash times its place in the file, which changes when lines change places.
+            order_checksum=f"sum({line_hash} * line_id) - sum({line_hash}) * min(line_id)",
         )
     )
     names = f"coalesce(transform({_fields('header')}, field -> {_unquoted('field')}), array())"
@@ -83,7 +86,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
         "array_size(names) AS width",
         f"transform(array({constants(HEADER_NAMES.values())}), name -> int(array_position(names, name))) AS places",
         f"array_join(array_except(array({constants(REQUIRED_NAMES)}), names), ',') AS missing_columns",
-        "md5(concat_ws('/', checksum, file_name)) AS batch_id",
+        "md5(concat_ws('/', checksum, order_checksum, file_name)) AS batch_id",
     )
 
 

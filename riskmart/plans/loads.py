@@ -11,7 +11,7 @@ from riskmart.operators import uploads
 from riskmart.operators.dimensions import first_mentions
 from riskmart.plans.inputs import feed, valid_feed, working_copy
 from riskmart.sources.warehouse import Warehouse
-from riskmart.sources.workspace import materialize, new_folder, save
+from riskmart.sources.workspace import materialize, new_folder, save, small_table
 
 _log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def csv_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the uploads from header check to ingestion log, and summarise each file."""
     warehouse = working_copy(spark, data_dir)
-    return imports.import_uploads(warehouse, warehouse.table("upload_lines"))
+    return imports.import_uploads(warehouse, warehouse.table("upload_lines")).drop("skipped_as_repeat")
 
 
 def time_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,11 @@ def signature_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes, totals = imports.merge_extract(working_copy(spark, data_dir), feed(spark, data_dir), "tx_feed")
     _log.info("Merged the feed: %s", totals)
     return outcomes
+
+
+def merge_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed twice, and account each time for every row as loaded, rejected or already present."""
+    warehouse = working_copy(spark, data_dir)
+    receipts = [(number, *imports.merge_extract(warehouse, feed(spark, data_dir), "tx_feed")[1]) for number in (1, 2)]
+    counts = ", ".join(f"{name} bigint" for name in imports.MergeReceipt._fields)
+    return small_table(spark, receipts, f"merge_no int, {counts}")

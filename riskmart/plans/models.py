@@ -1,12 +1,14 @@
 """The fraud tree: its training data, its training, its scores and how well it does."""
 
 from contextlib import suppress
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.domain import NotEnoughData
 from riskmart.functions.impurity import IMPURITIES
 from riskmart.jobs import training
+from riskmart.jobs.model_card import model_card
 from riskmart.jobs.retraining import merge_and_retrain
 from riskmart.jobs.runs import MiningInput, active_tree, saved_trees
 from riskmart.operators import evaluation, scenario, tree_audit
@@ -85,20 +87,14 @@ def trained_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_settings_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both criteria at depths 2, 4 and 8, tested on the same held-out steps; none if training refuses.
-
-    Shallower trees are the tops of the deepest, so each criterion is fitted only once.
-    """
-    depths = (2, 4, 8)
+    """Both criteria at depths 2, 4 and 8, each fitted and tested on the same steps; none if training refuses."""
     split = _time_split(spark, data_dir)
     sizes = (split.train.counts.rows, split.test.counts.rows, split.test.counts.fraud)
     rows = []
     with suppress(NotEnoughData):
-        for criterion in IMPURITIES:
-            deepest = fit_tree(split, TreeSettings(max_depth=max(depths), criterion=criterion))
-            for depth in depths:
-                fitted = deepest.cut_at(depth)
-                rows.append((criterion, depth, *sizes, len(fitted.tree.leaves()), *fitted.confusion(fitted.test)))
+        for criterion, depth in product(IMPURITIES, (2, 4, 8)):
+            fitted = fit_tree(split, TreeSettings(max_depth=depth, criterion=criterion))
+            rows.append((criterion, depth, *sizes, len(fitted.tree.leaves()), *fitted.confusion(fitted.test)))
     return small_table(
         spark,
         rows,
@@ -140,6 +136,15 @@ def import_then_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def active_model_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active model's version, held-out metrics and split: as stored, and after a training run."""
+    warehouse = working_copy(spark, data_dir)
+    stored = model_card(warehouse).selectExpr("'stored' AS stage", "*")
+    with suppress(NotEnoughData):
+        training.train(warehouse)
+    return stored.union(model_card(warehouse).selectExpr("'retrained' AS stage", "*"))
+
+
 def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active tree's verdict on every valid feed transaction, without loading any."""
     return score(valid_feed(spark, data_dir), active_tree(Warehouse(spark, data_dir))).selectExpr(

@@ -1,19 +1,23 @@
-"""Streams, run to their end on a replay of the stored rows. Each is stopped and resumed after every batch."""
+"""Streams, run to their end on a replay of the stored rows. Most are stopped and resumed after every batch."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.jobs.imports import import_uploads
 from riskmart.jobs.runs import activate, oldest_run
 from riskmart.jobs.training import train_once
+from riskmart.operators.alerts import with_alert_kinds
 from riskmart.operators.scenario import SHIFT_FROM_STEP
 from riskmart.operators.star import with_names, with_type
 from riskmart.plans.inputs import feed, working_copy
 from riskmart.sources.warehouse import Warehouse
 from riskmart.streaming import monitor, stateful
+from riskmart.streaming.alerting import follow_alerts
 from riskmart.streaming.inbox import Inbox, halves
-from riskmart.streaming.runner import WarehouseStream
+from riskmart.streaming.runner import MAX_LOAD_ROWS, WarehouseStream
+from riskmart.views import alert_feed, largest_ids
 
 _EVENT_COLUMNS = (
     "seq_no",
@@ -29,8 +33,13 @@ _EVENT_COLUMNS = (
 )
 
 
-def _inbox(warehouse: Warehouse, table: str = "tx_feed") -> Inbox:
-    return Inbox(warehouse.spark, warehouse.folder / "inbox" / table, table)
+def _inbox(warehouse: Warehouse) -> Inbox:
+    return Inbox(warehouse.spark, warehouse.folder / "inbox")
+
+
+def _a_third_of(backlog: DataFrame) -> int:
+    """A limit on the rows of a load that gives even a small backlog several loads."""
+    return min(backlog.count() // 3 + 1, MAX_LOAD_ROWS)
 
 
 def _play(stream: WarehouseStream, deliveries: Iterable) -> None:
@@ -75,7 +84,7 @@ def stream_rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live list of the 50 newest transactions, with the model's verdict beside the known label."""
-    return _monitored(spark, data_dir, monitor.keep_ticker).table_or_empty("live_ticker")
+    return _monitored(spark, data_dir, monitor.keep_ticker).table_or_empty("live_ticker").drop("tx_id")
 
 
 def stream_drift_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +115,14 @@ def stream_model_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     _play(stream, inbox.replay(first, "first-half", deliveries=2))
     activate(warehouse, None)
     _play(stream, inbox.replay(second, "second-half", deliveries=2))
-    return warehouse.table_or_empty("live_verdicts")
+    return warehouse.table_or_empty("live_verdicts").selectExpr(
+        "seq_no",
+        "model_version",
+        "is_fraud_pred AS prediction",
+        "judged_rows",
+        "accuracy",
+        "drift_id IS NOT NULL AS drift_detected",
+    )
 
 
 def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +137,7 @@ def stream_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     _play(stream, inbox.replay(second, "second-half", deliveries=2))
 
     is_new_model = F.col("model_version").eqNullSafe(report["run_id"]) if report else F.lit(False)
-    train_rows = F.lit(report and report["split"]["train"]["rows"]).cast("bigint")
+    train_rows = F.lit(report and report["split"]["train_rows"]).cast("bigint")
     return warehouse.added("fact_transactions").select(
         "seq_no",
         "is_fraud_actual",
@@ -151,7 +167,65 @@ def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review, confirmed-fraud and drift alerts that the stored facts and events raise, each once."""
     warehouse = working_copy(spark, data_dir)
-    inboxes = {table: _inbox(warehouse, table) for table in ("fact_transactions", "fact_drift_events")}
-    replays = [inbox.replay(warehouse.table(table)) for table, inbox in inboxes.items()]
-    _play(stateful.alerts(warehouse, *inboxes.values()), zip(*replays, strict=True))
+    follow_alerts(warehouse, max_rows=_a_third_of(alert_feed(warehouse)[0])).drain()
     return warehouse.table_or_empty("alerts")
+
+
+def stream_live_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole monitor on a backlog: each transaction's fact id, verdict, metrics, drift event, rules and alerts."""
+    warehouse, rows = working_copy(spark, data_dir), feed(spark, data_dir)
+    inbox = _inbox(warehouse)
+    stream = monitor.monitor(warehouse, inbox, list(monitor.STEPS.values()), max_rows=_a_third_of(rows))
+    _play(stream, inbox.replay(rows, deliveries=1))
+
+    verdicts = monitor.without_early_metrics(warehouse.table_or_empty("live_verdicts")).drop("judged_rows")
+    totals = ("total_emerged", "total_extinct", "total_shifted")
+    changes = warehouse.table_or_empty("drift_rule_summaries").select("seq_no", *totals)
+    return with_alert_kinds(verdicts.join(changes, "seq_no", "left"), warehouse.table_or_empty("live_alerts"))
+
+
+def import_during_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the uploads halfway through a running monitor, and list both sources' facts with drift and alerts."""
+    warehouse = working_copy(spark, data_dir)
+    importer, inbox, at_start = Warehouse(spark, warehouse.folder), _inbox(warehouse), largest_ids(warehouse)
+    steps = [step for step in monitor.STEPS.values() if step is not monitor.send_alerts]
+    stream = monitor.monitor(warehouse, inbox, steps)
+    first, second = halves(feed(spark, data_dir))
+
+    running = stream.start("100 milliseconds")
+    try:
+        for _ in inbox.replay(first, "first-half", deliveries=1):
+            running.processAllAvailable()
+        importer.refresh()
+        before = largest_ids(importer)
+        import_uploads(importer, importer.table("upload_lines"))
+        after = largest_ids(importer)
+        for _ in inbox.replay(second, "second-half", deliveries=1):
+            running.processAllAvailable()
+    finally:
+        stream.pause()
+    follow_alerts(warehouse, after=at_start).drain()
+
+    def by_source(table: str, id_column: str, last_before: int, last_imported: int) -> DataFrame:
+        kind = f"IF({id_column} > {last_before}L AND {id_column} <= {last_imported}L, 'upload', 'stream')"
+        return warehouse.added(table).selectExpr(f"{kind} AS source_kind", "seq_no AS source_id", "* EXCEPT (seq_no)")
+
+    source, windows = ["source_kind", "source_id"], ("before_rows", "after_rows")
+    events = by_source("fact_drift_events", "drift_id", before.drift, after.drift).select(*source, "drift_id")
+    explanations = warehouse.table_or_empty("drift_rule_summaries").select("drift_id", *windows)
+    facts = by_source("fact_transactions", "tx_id", before.transaction, after.transaction)
+    facts = facts.join(events.join(explanations, "drift_id", "left"), source, "left")
+    alerted = with_alert_kinds(facts, warehouse.table_or_empty("alerts"))
+    return with_names(alerted, warehouse.table_or_empty("dim_account")).selectExpr(
+        *source,
+        "tx_id",
+        "step_number",
+        "name_orig",
+        "name_dest",
+        "amount",
+        "is_fraud_actual",
+        "is_fraud_pred",
+        "drift_id IS NOT NULL AS drift_detected",
+        "alerts",
+        *windows,
+    )

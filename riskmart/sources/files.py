@@ -45,6 +45,10 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName()
 
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the few paths below this folder that match a glob."""
+        return [match.getPath().getName() for match in self._system.globStatus((self / pattern)._path)]
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

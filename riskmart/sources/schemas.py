@@ -53,12 +53,13 @@ _ALERT = "alert_id string, kind string, source_id bigint, step int, type_name st
 STREAM_TABLES = {
     "live_metrics": "seq_no bigint, step int, total_processed bigint, judged_rows bigint, accuracy double, f1 double",
     "live_verdicts": (
-        "seq_no bigint, model_version string, prediction int, judged_rows bigint, accuracy double, "
-        "drift_detected boolean"
+        "seq_no bigint, tx_id bigint, step_number int, is_fraud_actual int, is_fraud_pred int, "
+        "fraud_probability double, model_version string, total_processed bigint, judged_rows bigint, "
+        "accuracy double, f1 double, drift_id bigint"
     ),
     "live_ticker": (
         "seq_no bigint, rank_no int, step int, tx_type string, amount double, name_orig string, "
-        "name_dest string, prediction int, fraud_probability double, is_fraud int"
+        "name_dest string, prediction int, fraud_probability double, is_fraud int, tx_id bigint"
     ),
     "live_alerts": _ALERT,
     "drift_rules": (

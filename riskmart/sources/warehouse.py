@@ -69,9 +69,17 @@ class Warehouse:
         """The facts or drift events that loads wrote to this folder, each with its source row's ``seq_no``."""
         return self._read(self._own_parts(name), f"{SCHEMAS[name]}, {SOURCE_COLUMN}")
 
-    def note(self, key: str) -> Any:
-        """What the latest load to set ``key`` noted under it, or None."""
-        return self._notes.get(key)
+    def commits(self) -> DataFrame:
+        """A stream with a row for the present state and for every load that is published later."""
+        if not self._number:
+            with self.load() as load:
+                load.notes["followed"] = True
+        manifests = self.spark.readStream.text(str(self.folder / "_manifests"), pathGlobFilter="*.json")
+        return manifests.select("_metadata.file_name")
+
+    def note(self, key: str, default: Any = None) -> Any:
+        """What the latest load to set ``key`` noted under it."""
+        return self._notes.get(key, default)
 
     def largest_id(self, name: str) -> int:
         """The largest id in a numbered table, 0 if it is empty. The table is scanned once, then tracked."""

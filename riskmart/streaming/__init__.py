@@ -1 +1 @@
-"""Structured Streaming jobs. Each micro-batch is one warehouse load, so every row takes effect exactly once."""
+"""Structured Streaming jobs. Their progress is published with their rows, so every row takes effect exactly once."""

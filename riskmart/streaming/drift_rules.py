@@ -18,16 +18,21 @@ _STATUSES = ("emerged", "extinct", "shifted")
 def explain_events(load: Load, stream: str, transactions: DataFrame, events: DataFrame | None) -> None:
     """Write the changed rules of one batch's stored ``events``, and remember the batch for later ones.
 
-    The past is kept as basket counts per step. The stored facts are counted once, when the stream first
-    runs, so an event costs the same however large the warehouse is.
+    The past is kept as basket counts per step, so an event costs the same however large the warehouse is. Each batch
+    adds the facts that others have stored since the last. If the stream loads the batch as facts too, it must have
+    done so already, so that they are passed over next time.
     """
-    warehouse, history_table = load.warehouse, f"{stream}_basket_counts"
-    arrived = count_baskets(transactions, ["step_number"])
-    if warehouse.has_table(history_table):
-        history = warehouse.table(history_table, arrived.schema)
-    else:
-        stored = with_type(*map(warehouse.table_or_empty, ("fact_transactions", "dim_transaction_type")), "left")
+    warehouse, history_table, note = load.warehouse, f"{stream}_basket_counts", f"stream/{stream}/counted_facts"
+    arrived, counted_through = count_baskets(transactions, ["step_number"]), warehouse.note(note)
+    stored = with_type(*map(warehouse.table_or_empty, ("fact_transactions", "dim_transaction_type")), "left")
+    if counted_through is None:
         history = materialize(count_baskets(stored, ["step_number"]))
+    else:
+        history = warehouse.table(history_table, arrived.schema)
+        if counted_through < warehouse.largest_id("fact_transactions"):
+            from_others = stored.where(f"tx_id > {counted_through}L")
+            history = stacked(history, materialize(count_baskets(from_others, ["step_number"])))
+    load.notes[note] = load.largest_id("fact_transactions")
 
     if events is not None:
         first_id = warehouse.largest_id("fact_drift_events") + 1

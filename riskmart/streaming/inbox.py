@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmart.operators.ordering import by_id
 from riskmart.sources.files import Location
-from riskmart.sources.schemas import SCHEMAS, columns_of
+from riskmart.sources.schemas import SCHEMAS
 
 
 class Inbox:
-    """A folder in which Parquet files with the declared schema of ``table`` arrive, in subfolders or not.
+    """A folder in which Parquet files with the feed's schema arrive, in subfolders or not.
 
-    The table's first column is the order of arrival. Jobs that depend on order sort each micro-batch by it
-    and take later batches as later, so producers should deliver rising ranges of it.
+    Jobs that depend on order sort all that has arrived by ``seq_no`` and take later arrivals as later, so producers
+    should deliver rising ranges of it. If even the single files are written in that order, ``max_bytes`` can limit
+    how many of them a stream takes in at once.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, table: str = "tx_feed"):
+    def __init__(self, spark: SparkSession, folder: object, max_bytes: int | None = None):
         self._spark = spark
-        self._table = table
+        self._limits = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
         self.folder = Location(spark, folder)
 
     def stream(self) -> DataFrame:
         self.folder.make_folder()
-        reader = self._spark.readStream.schema(SCHEMAS[self._table]).option("recursiveFileLookup", True)
+        reader = self._spark.readStream.schema(SCHEMAS["tx_feed"]).options(recursiveFileLookup=True, **self._limits)
         return reader.parquet(str(self.folder))
 
     def replay(self, rows: DataFrame, name: str = "replay", deliveries: int = 3) -> Iterator[int]:
@@ -47,10 +48,9 @@ class Inbox:
     def _stage(self, rows: DataFrame, deliveries: int) -> dict:
         if deliveries < 1:
             raise ValueError("A replay has at least one delivery")
-        order = columns_of(self._table)[0]
         shares = ", ".join(f"{number / deliveries}D" for number in range(1, deliveries + 1))
-        ends = rows.selectExpr(f"percentile_approx({order}, array({shares}), 1000)").first()[0] or []
-        delivery = " + ".join(["0", *(f"int({order} > {end}L)" for end in ends[:-1])])
+        ends = rows.selectExpr(f"percentile_approx(seq_no, array({shares}), 1000)").first()[0] or []
+        delivery = " + ".join(["0", *(f"int(seq_no > {end}L)" for end in ends[:-1])])
         folder = f"_staged-{uuid4().hex}"
         rows.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(str(self.folder / folder))
         return {"folder": folder, "deliveries": deliveries}

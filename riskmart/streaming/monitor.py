@@ -20,19 +20,22 @@ from riskmart.operators.rolling import MIN_JUDGED_ROWS
 from riskmart.operators.scenario import shift_fraud
 from riskmart.operators.trees import score
 from riskmart.operators.validation import accept, with_feed_names
+from riskmart.sources.schemas import columns_of
 from riskmart.sources.warehouse import Load, Warehouse
-from riskmart.sources.workspace import materialize
 from riskmart.streaming.drift_rules import explain_events
 from riskmart.streaming.inbox import Inbox
 from riskmart.streaming.outcomes import Outcomes
-from riskmart.streaming.runner import WarehouseStream
+from riskmart.streaming.runner import MAX_LOAD_ROWS, WarehouseStream, ordered_slices
 
 METRICS_EVERY = 5
 TICKER_LENGTH = 50
 
 
 class ScoredBatch:
-    """The valid transactions of one micro-batch, scored by the model that is active as it starts."""
+    """The valid transactions of one load, scored by the model that is active as it starts.
+
+    ``facts`` are those transactions as appended to the warehouse, or None in a stream that only watches.
+    """
 
     def __init__(
         self, load: Load, stream: str, transactions: DataFrame, detector: DriftDetector, drill_from: int | None
@@ -41,7 +44,8 @@ class ScoredBatch:
         self._detector, self._drill_from = detector, drill_from
         self._model = active_model(load.warehouse)
         self._outcomes: Outcomes | None = None
-        self.rows = materialize(score(transactions, self._model.tree), load.warehouse.spark)
+        self.rows = score(transactions, self._model.tree)
+        self.facts: DataFrame | None = None
 
     @property
     def outcomes(self) -> Outcomes:
@@ -49,10 +53,11 @@ class ScoredBatch:
             self._outcomes = Outcomes(self.load, self.stream, self.rows, self._model.token, self._detector)
         return self._outcomes
 
-    @cached_property
-    def facts(self) -> DataFrame:
-        """The batch as facts, which the first use appends."""
-        return append_transactions(self.load, self.rows)
+    def with_tx_id(self, rows: DataFrame) -> DataFrame:
+        """To some of the batch's rows, add the id of their fact, if they were loaded."""
+        if self.facts is None:
+            return rows.selectExpr("*", "bigint(NULL) AS tx_id")
+        return rows.join(self.facts.select("seq_no", "tx_id"), "seq_no")
 
     @cached_property
     def drift_events(self) -> DataFrame | None:
@@ -74,6 +79,8 @@ Step = Callable[[ScoredBatch], object]
 
 def load_facts(batch: ScoredBatch) -> DataFrame:
     """Append every transaction to ``fact_transactions``, however late or often repeated."""
+    if batch.facts is None:
+        batch.facts = append_transactions(batch.load, batch.rows)
     return batch.facts
 
 
@@ -95,29 +102,32 @@ def publish_metrics(batch: ScoredBatch) -> None:
         "step_number AS step",
         "total_processed",
         "row_no AS judged_rows",
-        *(f"IF(row_no > {MIN_JUDGED_ROWS}, {name}, NULL) AS {name}" for name in ("accuracy", "f1")),
+        "accuracy",
+        "f1",
     )
-    batch.load.append("live_metrics", metrics)
+    batch.load.append("live_metrics", without_early_metrics(metrics))
+
+
+def without_early_metrics(rows: DataFrame) -> DataFrame:
+    """Blank ``accuracy`` and ``f1`` while too few rows are judged for them to mean anything."""
+    is_telling = F.col("judged_rows") > MIN_JUDGED_ROWS
+    return rows.withColumns({name: F.when(is_telling, F.col(name)) for name in ("accuracy", "f1")})
 
 
 def record_verdicts(batch: ScoredBatch) -> None:
-    """Log drift, and append each row's model, prediction, recent accuracy and drift mark to ``live_verdicts``."""
-    rows = batch.outcomes.with_metrics(batch.outcomes.rows)
-    drifted = (batch.drift_events or rows.limit(0)).selectExpr("seq_no", "true AS drifted")
-    verdicts = rows.join(drifted, "seq_no", "left").selectExpr(
-        "seq_no",
-        "model_version",
-        "is_fraud_pred AS prediction",
-        "row_no AS judged_rows",
-        "accuracy",
-        "drifted IS TRUE AS drift_detected",
-    )
+    """Log drift, and append each row's verdict, recent accuracy and F1, and drift event to ``live_verdicts``."""
+    rows = batch.with_tx_id(batch.outcomes.with_metrics(batch.outcomes.rows))
+    if batch.drift_events is None:
+        rows = rows.selectExpr("*", "bigint(NULL) AS drift_id")
+    else:
+        rows = rows.join(batch.drift_events.select("seq_no", "drift_id"), "seq_no", "left")
+    verdicts = rows.withColumnRenamed("row_no", "judged_rows").select(columns_of("live_verdicts"))
     batch.load.append("live_verdicts", verdicts)
 
 
 def keep_ticker(batch: ScoredBatch) -> None:
     """Keep the 50 newest transactions in ``live_ticker``, each with its verdict beside its label."""
-    rows = with_feed_names(batch.rows).selectExpr(
+    rows = batch.with_tx_id(with_feed_names(batch.rows)).selectExpr(
         "seq_no",
         "step",
         "tx_type",
@@ -127,6 +137,7 @@ def keep_ticker(batch: ScoredBatch) -> None:
         "is_fraud_pred AS prediction",
         "fraud_probability",
         "is_fraud",
+        "tx_id",
     )
     if batch.load.warehouse.has_table("live_ticker"):
         rows = rows.unionByName(batch.load.warehouse.table("live_ticker", rows.schema))
@@ -136,7 +147,7 @@ def keep_ticker(batch: ScoredBatch) -> None:
 
 def send_alerts(batch: ScoredBatch) -> None:
     """Load facts and log drift, and append the alerts that they raise to ``live_alerts``."""
-    typed_facts = batch.facts.join(batch.rows.select("seq_no", "type_name"), "seq_no")
+    typed_facts = load_facts(batch).join(batch.rows.select("seq_no", "type_name"), "seq_no")
     events = batch.drift_events or batch.load.table("fact_drift_events").limit(0)
     batch.load.append("live_alerts", raise_alerts(feed_items(typed_facts, events)))
 
@@ -160,8 +171,9 @@ def monitor(
     name: str = "monitor",
     detector: DriftDetector | None = None,
     drill_from: int | None = None,
+    max_rows: int = MAX_LOAD_ROWS,
 ) -> WarehouseStream:
-    """A stream that runs ``steps`` on every batch of the feed. Invalid rows are skipped.
+    """A stream that runs ``steps`` on the feed in ``seq_no`` order, up to about ``max_rows`` valid rows at a time.
 
     With ``drill_from``, fraud is rewritten from that step on as ``shift_fraud`` does, to see whether the
     monitor notices, and drift events from there on are marked as injected.
@@ -173,8 +185,11 @@ def monitor(
 
     def handle(rows: DataFrame, load: Load) -> None:
         batch = ScoredBatch(load, name, rows, detector or DriftDetector(), drill_from)
+        if load_facts in steps or send_alerts in steps:
+            # This comes first, because other steps refer to the facts' ids.
+            load_facts(batch)
         for step in steps:
             step(batch)
         batch.finish()
 
-    return WarehouseStream(warehouse, name, transactions, handle)
+    return WarehouseStream(warehouse, name, transactions, ordered_slices(name, handle, "seq_no", max_rows))

@@ -21,6 +21,7 @@ from riskmart.sources.workspace import materialize
 
 _TOTALS = {"total_processed": "1"} | LEDGER_TOTALS
 _EVENT_COLUMNS = ("seq_no", "step_number")
+_VERDICT_COLUMNS = ("is_fraud_actual", "is_fraud_pred", "fraud_probability", "model_version")
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Outcomes:
             before = _Progress(model_token, before.total_processed)
         self._before, self._window_start = before, before.window_start
 
-        verdicts = scored.select(*_EVENT_COLUMNS, "is_fraud_actual", "is_fraud_pred", "model_version")
+        verdicts = scored.select(*_EVENT_COLUMNS, *_VERDICT_COLUMNS)
         self.rows = materialize(by_id(verdicts, "seq_no").running_totals(asdict(before), **_TOTALS))
         self._ledger = judged(self.rows).select(*_EVENT_COLUMNS, "is_error", *LEDGER_TOTALS)
         if before.row_no:

@@ -1,25 +1,39 @@
-"""Start, pause and resume a stream that writes to a warehouse."""
+"""Start, pause and resume a stream that writes to a warehouse, beside whatever batch jobs write to it too."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
-from threading import Lock
+from functools import partial
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskmart.sources.warehouse import Load, Warehouse
-from riskmart.sources.workspace import scratch_scope
+from riskmart.operators.ordering import slices
+from riskmart.sources.schemas import SCHEMAS
+from riskmart.sources.turns import job_is_running
+from riskmart.sources.warehouse import ConflictingLoad, Load, Warehouse
+from riskmart.sources.workspace import materialize, scratch_scope
 
+MAX_LOAD_ROWS = 20_000_000
+_LOADS_BETWEEN_MERGES = 64
+_SMALL_PART_BYTES = 64 * 2**20
+_POLL_SECONDS = 0.25
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# What one load writes; how a micro-batch and its number become loads; and how some rows are written to a load.
+Work = Callable[[Load], object]
+Plan = Callable[[Warehouse, DataFrame, int], Iterator[Work]]
+Handler = Callable[[DataFrame, Load], None]
+
 
 class WarehouseStream:
     """A named stream whose checkpoint lives in the warehouse folder.
 
-    ``handle`` writes one micro-batch to a load. The batch's number is published in the same load, so a batch
-    that Spark repeats after a stop is recognised and skipped. Building the stream again under the same name,
-    in any process, goes on where it stopped.
+    ``plan`` turns each micro-batch into loads, which publish their progress with their rows. Building the stream
+    again under the same name, in any process, therefore goes on where it stopped. The stream waits for running
+    batch jobs, redoes a load that another writer got ahead of, and now and then merges the small files of its loads.
     """
 
     def __init__(
@@ -27,7 +41,7 @@ class WarehouseStream:
         warehouse: Warehouse,
         name: str,
         rows: DataFrame,
-        handle: Callable[[DataFrame, Load], None],
+        plan: Plan,
         *,
         output_mode: str = "append",
         large_state: bool = False,
@@ -36,10 +50,11 @@ class WarehouseStream:
         self._owner = warehouse
         # Batches run on another thread, so they get a view of the folder of their own.
         self._warehouse = Warehouse(warehouse.spark, warehouse.folder)
-        self._rows, self._handle = rows, handle
+        self._rows, self._plan = rows, plan
         self._output_mode, self._large_state = output_mode, large_state
         self._query: StreamingQuery | None = None
-        self._batch_lock, self._is_pausing = Lock(), False
+        self._load_lock, self._pausing = Lock(), Event()
+        self._unmerged: list[set[str]] = []
 
     @property
     def is_running(self) -> bool:
@@ -58,17 +73,18 @@ class WarehouseStream:
             .option("checkpointLocation", str(self._warehouse.folder / "_streams" / self.name))
         )
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        self._is_pausing = False
+        self._pausing.clear()
         with _state_on_disk(self._warehouse.spark) if self._large_state else nullcontext():
             self._query = writer.start()
         return self._query
 
     def pause(self) -> None:
-        """Let a running batch finish, then stop."""
-        with self._batch_lock:
-            self._is_pausing = True
-        if self._query is not None:
-            self._query.stop()
+        """Let a running load finish, then stop."""
+        self._pausing.set()
+        with self._load_lock:
+            query = self._query
+        if query is not None:
+            query.stop()
         self._owner.refresh()
 
     def drain(self) -> None:
@@ -77,17 +93,73 @@ class WarehouseStream:
         self._owner.refresh()
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        position = f"stream/{self.name}/batches"
-        with self._batch_lock, scratch_scope(self._warehouse.spark), self._warehouse.load() as load:
-            if self._is_pausing:
-                # Failing keeps Spark from counting the batch as done, so it runs on the next start.
-                raise InterruptedError(f"Stream {self.name} is pausing")
-            if batch_id >= (self._warehouse.note(position) or 0):
-                self._handle(batch, load)
-                load.notes[position] = batch_id + 1
-            else:
-                # Spark's own state for a repeated batch is only rebuilt if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+        with scratch_scope(self._warehouse.spark):
+            self._warehouse.refresh()
+            for work in self._plan(self._warehouse, batch, batch_id):
+                self._unmerged.append(self._publish(work).tables.keys() & SCHEMAS.keys())
+                if len(self._unmerged) >= _LOADS_BETWEEN_MERGES:
+                    self._publish(self._merge_small_parts)
+                    self._unmerged.clear()
+
+    def _publish(self, work: Work) -> Load:
+        while True:
+            while job_is_running(self._warehouse) and not self._pausing.wait(_POLL_SECONDS):
+                continue
+            try:
+                with self._load_lock, scratch_scope(self._warehouse.spark), self._warehouse.load() as load:
+                    if self._pausing.is_set():
+                        # Failing keeps Spark from counting the batch as done, so it runs on the next start.
+                        raise InterruptedError(f"Stream {self.name} is pausing")
+                    work(load)
+                    if job_is_running(self._warehouse):
+                        raise ConflictingLoad("A batch job began meanwhile")
+                return load
+            except ConflictingLoad as conflict:
+                logging.getLogger(__name__).info("Stream %s redoes a load: %s", self.name, conflict)
+
+    def _merge_small_parts(self, load: Load) -> None:
+        for table in set().union(*self._unmerged):
+            load.merge_small_parts(table, _SMALL_PART_BYTES)
+
+
+def whole_batches(name: str, handle: Handler) -> Plan:
+    """One load per micro-batch. A batch that Spark repeats after a stop is recognised by its number and skipped."""
+
+    def plan(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Iterator[Work]:
+        if batch_id >= _progress(warehouse, name)[0]:
+            yield partial(_advance, name, handle, batch, batch_id + 1, None)
+        else:
+            # Spark's own state for a repeated batch is only rebuilt if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    return plan
+
+
+def ordered_slices(name: str, handle: Handler, order: str, max_rows: int = MAX_LOAD_ROWS) -> Plan:
+    """Loads of up to about ``max_rows`` rows, in the order of a column. A stop costs at most one of them.
+
+    Spark's own limits on a micro-batch pick files by modification time, which need not be the order of their
+    rows. So a backlog is taken in at once, and cut by the column itself.
+    """
+
+    def plan(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> Iterator[Work]:
+        batches_done, through = _progress(warehouse, name)
+        if batch_id >= batches_done:
+            rest = materialize(batch if through is None else batch.where(batch[order] > through), warehouse.spark)
+            for rows, end in slices(rest, order, max_rows):
+                yield partial(_advance, name, handle, rows, batch_id + (end is None), end)
+
+    return plan
+
+
+def _progress(warehouse: Warehouse, name: str) -> tuple[int, int | None]:
+    """How many micro-batches are done, and how far into the next one the loads have come."""
+    return warehouse.note(f"stream/{name}/batches") or 0, warehouse.note(f"stream/{name}/through")
+
+
+def _advance(name: str, handle: Handler, rows: DataFrame, batches: int, through: int | None, load: Load) -> None:
+    handle(rows, load)
+    load.notes |= {f"stream/{name}/batches": batches, f"stream/{name}/through": through}
 
 
 @contextmanager

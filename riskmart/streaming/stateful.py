@@ -1,6 +1,6 @@
-"""Streams whose state Spark keeps by key: daily totals, seen signatures and raised alerts.
+"""Streams whose state Spark keeps by key: daily totals and seen signatures.
 
-None of them has a watermark. A row may be late by any number of steps, or far ahead, and must still count.
+Neither has a watermark. A row may be late by any number of steps, or far ahead, and must still count.
 """
 
 from pyspark.sql import DataFrame
@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame
 from riskmart.domain import SIGNATURE
 from riskmart.functions.calendar import period_number
 from riskmart.functions.expressions import named
-from riskmart.operators.alerts import feed_items, raise_alerts
 from riskmart.operators.measures import MEAN_AMOUNT, MEASURES, measured
-from riskmart.operators.star import with_type
 from riskmart.operators.validation import accept, with_feed_names
 from riskmart.sources.schemas import columns_of
 from riskmart.sources.warehouse import Load, Warehouse
 from riskmart.streaming.inbox import Inbox
-from riskmart.streaming.runner import WarehouseStream
+from riskmart.streaming.runner import WarehouseStream, whole_batches
 
 
 def daily_rollup(warehouse: Warehouse, inbox: Inbox, name: str = "daily_rollup") -> WarehouseStream:
@@ -30,7 +28,7 @@ def daily_rollup(warehouse: Warehouse, inbox: Inbox, name: str = "daily_rollup")
     def publish(rows: DataFrame, load: Load) -> None:
         load.replace("daily_totals", rows)
 
-    return WarehouseStream(warehouse, name, totals, publish, output_mode="complete")
+    return WarehouseStream(warehouse, name, totals, whole_batches(name, publish), output_mode="complete")
 
 
 def deduplicate(warehouse: Warehouse, inbox: Inbox, name: str = "deduplicate") -> WarehouseStream:
@@ -50,15 +48,5 @@ def deduplicate(warehouse: Warehouse, inbox: Inbox, name: str = "deduplicate") -
         passed = with_feed_names(rows.where("is_new").select(*SIGNATURE, "first.*"))
         load.append("unique_transactions", passed.select(columns_of("unique_transactions")))
 
-    return WarehouseStream(warehouse, name, firsts, publish, output_mode="update", large_state=True)
-
-
-def alerts(warehouse: Warehouse, facts: Inbox, drift_events: Inbox, name: str = "alerts") -> WarehouseStream:
-    """Append to ``alerts`` as facts and drift events arrive. A row that is delivered again raises nothing."""
-    typed_facts = with_type(facts.stream(), warehouse.table("dim_transaction_type"))
-    raised = raise_alerts(feed_items(typed_facts, drift_events.stream()))
-
-    def publish(rows: DataFrame, load: Load) -> None:
-        load.append("alerts", rows)
-
-    return WarehouseStream(warehouse, name, raised.dropDuplicates(["alert_id"]), publish, large_state=True)
+    plan = whole_batches(name, publish)
+    return WarehouseStream(warehouse, name, firsts, plan, output_mode="update", large_state=True)

@@ -29,9 +29,11 @@ def test_a_warehouse_is_built_trained_and_fed(spark, run, tiny_dir, tmp_path):
     write_rows(tmp_path / "inbox" / "1.parquet", "tx_feed", [transaction(1, is_fraud=1)])
 
     assert json.loads(run("bulk-load", tmp_path / "extract", folder))["loaded_rows"] == valid_rows
-    assert json.loads(run("merge", tmp_path / "extract", folder))["loaded_rows"] == 0
+    merged = json.loads(run("merge", tmp_path / "extract", folder))
+    assert (merged["loaded_rows"], merged["already_present"]) == (0, valid_rows)
     run_id = json.loads(run("train", folder, "--max-depth", 3, "--criterion", "entropy"))["run_id"]
     assert json.loads(run("restore", folder)) == {"action": "restored", "model_version": run_id}
+    assert json.loads(run("model-card", folder))["model_version"] == run_id
     assert "loaded" in run("import-csv", tmp_path / "upload.csv", folder)
     cursors = json.loads(run("alerts", folder))["cursors"]
     run("monitor", tmp_path / "inbox", folder, "--steps", "facts", "--drain")
@@ -40,6 +42,15 @@ def test_a_warehouse_is_built_trained_and_fed(spark, run, tiny_dir, tmp_path):
     assert (item["item_id"], item["is_fraud_actual"]) == (valid_rows + 4, 1)
     assert Warehouse(spark, folder).table("fact_transactions").where(f"model_version = '{run_id}'").count() == 4
     assert run("table", folder, "rejected_lines").count("malformed") == 4
+    run("raise-alerts", folder, "--drain")
+    assert Warehouse(spark, folder).table("alerts").where(f"alert_id = 'confirmed-{valid_rows + 4}'").count() == 1
+
+
+def test_a_long_list_is_exported_whole(run, tiny_dir, tmp_path):
+    run("recent", tiny_dir, "--limit", 500, "--export", tmp_path / "list")
+
+    (file,) = (tmp_path / "list").glob("*.csv")
+    assert len(file.read_text().splitlines()) == 1 + 500
 
 
 def test_bulk_load_takes_files_with_upload_headers(run, tmp_path):

@@ -10,17 +10,20 @@ from riskmart.operators.quality import orphans
 from riskmart.operators.star import with_names
 from riskmart.operators.validation import accept
 from riskmart.plans.inputs import feed
+from riskmart.plans.loads import merge_receipt
 from riskmart.sources.exports import export_csv, export_each
 from riskmart.sources.extracts import read_extract, read_lines, write_extract
-from riskmart.sources.schemas import WAREHOUSE_TABLES, columns_of
+from riskmart.sources.schemas import SCHEMAS, WAREHOUSE_TABLES, columns_of
 from riskmart.sources.warehouse import Warehouse
 from riskmart.sources.workspace import small_table
+from riskmart.views import current_summary
 from tests.support import brute_force
 from tests.support.tables import (
     TYPES,
     active_tree_of,
     assert_same_table,
     expected_rows,
+    read_rows,
     rows_of,
     transaction,
     write_tables,
@@ -70,7 +73,7 @@ def test_files_without_required_columns_are_refused_whole(spark, awkward_dir, tm
     summary = imports.import_uploads(warehouse, Warehouse(spark, awkward_dir).table("upload_lines"))
 
     balances = "oldbalanceOrg,newbalanceOrig,oldbalanceDest,newbalanceDest"
-    assert sorted(map(tuple, summary.collect())) == [
+    assert sorted(map(tuple, summary.drop("skipped_as_repeat").collect())) == [
         ("bare.csv", "loaded", "", 1, 1, 0, 0, 0),
         ("blank.csv", "refused", f"step,type,amount,{balances}", *[None] * 5),
         ("header-only.csv", "loaded", "", 0, 0, 0, 0, 0),
@@ -90,7 +93,9 @@ def test_uploads_are_scored_watched_and_loaded_once_despite_a_stop(spark, small_
         imports.import_uploads(warehouse, lines)
 
     summary = rows_of(imports.import_uploads(warehouse, lines))
-    assert rows_of(imports.import_uploads(warehouse, lines)) == summary
+    repeated = rows_of(imports.import_uploads(warehouse, lines))
+    assert not any(file["skipped_as_repeat"] for file in summary)
+    assert repeated == [file | {"skipped_as_repeat": file["status"] == "loaded"} for file in summary]
 
     valid, tree = expected_rows(small_dir, "csv_typed_rows"), active_tree_of(small_dir)
     rejected = Counter(row["file_name"] for row in expected_rows(small_dir, "csv_rejected_rows"))
@@ -120,6 +125,33 @@ def test_merging_the_same_extract_again_loads_nothing(spark, awkward_dir, tmp_pa
     assert_new_facts_have_their_dimensions(warehouse)
 
 
+def test_receipts_account_for_every_merged_row(spark, small_dir):
+    outcomes = {row["seq_no"]: row["outcome"] for row in expected_rows(small_dir, "signature_merge_load")}
+    new_rows = [row for row in valid_feed_of(small_dir) if outcomes[row["seq_no"]] == "loaded"]
+    scored, counts = brute_force.scored(new_rows, active_tree_of(small_dir)), Counter(outcomes.values())
+    loaded, rejected, present = (counts[outcome] for outcome in ("loaded", "rejected", "already_present"))
+    flagged, events = sum(row["is_fraud_pred"] for row in scored), len(brute_force.rows_with_drift(scored))
+    facts = len(read_rows(small_dir, "fact_transactions")) + loaded
+
+    assert events > 0 and merge_receipt(spark, small_dir).collect() == [
+        (1, len(outcomes), loaded, rejected, present, flagged, events, loaded + rejected, facts),
+        (2, len(outcomes), 0, rejected, present + loaded, 0, 0, None, facts),
+    ]
+
+
+def test_a_file_with_the_same_lines_in_another_order_is_a_new_upload(spark, warehouse):
+    header = "step,type,amount,oldbalanceOrg,newbalanceOrig,oldbalanceDest,newbalanceDest"
+    lines = ["1,DEBIT,1,1,0,0,1", "2,DEBIT,2,2,0,0,2"]
+
+    def is_skipped(first_id: int, data: list[str]) -> bool:
+        rows = [(line_id, "day.csv", line) for line_id, line in enumerate([header, *data], first_id)]
+        upload = small_table(spark, rows, SCHEMAS["upload_lines"])
+        return imports.import_uploads(warehouse, upload).first().skipped_as_repeat
+
+    assert [is_skipped(1, lines), is_skipped(1, lines[::-1]), is_skipped(2**40, lines)] == [False, False, True]
+    assert warehouse.added("fact_transactions").count() == 4
+
+
 def test_a_batch_id_is_appended_once_and_known_names_keep_their_accounts(spark, warehouse, tiny_dir):
     first = rows_of(imports.append_batch(warehouse, feed(spark, tiny_dir), "monday"))
     after_first = sizes(warehouse)
@@ -154,6 +186,7 @@ def test_bulk_load_numbers_facts_and_names_by_first_appearance(spark, awkward_di
         (tx_id, row["name_orig"], row["name_dest"], None) for tx_id, row in enumerate(valid, start=1)
     ]
     assert sizes(warehouse)["dim_time"] == 2400
+    assert current_summary(warehouse).groupBy().sum("tx_count").first()[0] == len(valid)
 
 
 def test_bulk_load_refuses_a_warehouse_that_has_facts(spark, warehouse, tiny_dir):

@@ -24,11 +24,18 @@ def test_query_matches_its_sql(spark, tiny_dir, awkward_dir, empty_dir, name):
         assert_same_table(result, table)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL - {"active_model_card", "merge_receipt"}))
 def test_other_queries_give_no_rows_without_data(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
+def test_cards_and_receipts_are_blank_without_data(spark, empty_dir):
+    cards, receipts = (QUERIES[name](spark, empty_dir).collect() for name in ("active_model_card", "merge_receipt"))
+
+    assert cards == [(stage, *[None] * 19) for stage in ("stored", "retrained")]
+    assert receipts == [(merge_no, 0, 0, 0, 0, 0, 0, None, 0) for merge_no in (1, 2)]
+
+
 @pytest.mark.parametrize(
     "name",
     [

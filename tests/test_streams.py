@@ -1,6 +1,7 @@
 """Streams give the row-by-row result, wherever batches end and however they are stopped."""
 
 import json
+import os
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -9,12 +10,15 @@ from threading import Event
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskmart.jobs.imports import append_batch, import_uploads
 from riskmart.jobs.training import train_once
 from riskmart.plans import streams
 from riskmart.plans.catalog import expected_sql
 from riskmart.plans.inputs import feed
+from riskmart.sources.turns import job_is_running, lease
 from riskmart.sources.warehouse import Warehouse
-from riskmart.streaming import monitor, stateful
+from riskmart.streaming import monitor, runner, stateful
+from riskmart.streaming.alerting import follow_alerts
 from riskmart.streaming.inbox import Inbox
 from riskmart.streaming.runner import WarehouseStream
 from tests.support import brute_force
@@ -38,8 +42,8 @@ def arrivals(data_dir: str) -> list[dict]:
     return sorted(read_rows(data_dir, "tx_feed"), key=lambda row: row["seq_no"])
 
 
-def deliver(inbox: Inbox, name: object, rows: list[dict], table: str = "tx_feed") -> None:
-    write_rows(Path(str(inbox.folder), f"{name}.parquet"), table, rows)
+def deliver(inbox: Inbox, name: object, rows: list[dict]) -> None:
+    write_rows(Path(str(inbox.folder), f"{name}.parquet"), "tx_feed", rows)
 
 
 def stop_after_publishing(stream: WarehouseStream, monkeypatch) -> None:
@@ -86,7 +90,8 @@ def test_the_whole_monitor_survives_odd_batches_and_stops(spark, small_dir, tmp_
     assert [row["seq_no"] for row in facts] == [row["seq_no"] for row in scored]
     assert warehouse.table("dim_account").groupBy("account_id").count().where("count > 1").isEmpty()
     assert_matches_sql(warehouse.table("live_metrics"), small_dir, "stream_rolling_metrics")
-    assert_matches_sql(warehouse.table("live_ticker"), small_dir, "stream_latest_ticker")
+    assert_matches_sql(warehouse.table("live_ticker").drop("tx_id"), small_dir, "stream_latest_ticker")
+    assert [row["tx_id"] for row in rows_of(warehouse.table("live_ticker"))] == [row["tx_id"] for row in facts[-50:]]
 
     logged = rows_of(warehouse.added("fact_drift_events"))
     first_id = max(row["drift_id"] for row in read_rows(small_dir, "fact_drift_events")) + 1
@@ -149,7 +154,9 @@ def test_a_model_switch_forgets_earlier_outcomes(spark, small_dir):
     assert sorted(map(tuple, streams.stream_model_switch(spark, small_dir).collect())) == expected
 
 
-def test_a_tree_retrained_in_mid_stream_scores_exactly_the_second_half(spark, tiny_dir):
+def test_a_tree_retrained_in_mid_stream_scores_exactly_the_second_half(spark, tiny_dir, monkeypatch):
+    reports = []
+    monkeypatch.setattr(streams, "train_once", lambda *call: reports.append(train_once(*call)) or reports[0])
     raw, scored = arrivals(tiny_dir), brute_force.scored(valid_feed_of(tiny_dir), active_tree_of(tiny_dir))
     first_half = [row for row in scored if row["seq_no"] < raw[len(raw) // 2]["seq_no"]]
     columns = ("step_number", "type_name", "amount", "orig_balance_delta", "dest_balance_delta", "is_fraud_actual")
@@ -165,6 +172,8 @@ def test_a_tree_retrained_in_mid_stream_scores_exactly_the_second_half(spark, ti
     assert [row["fraud_probability"] for row in old] == [round(row["score"], 4) for row in first_half]
     assert {(row["is_new_model"], row["train_rows"]) for row in old} == {(False, None)}
     assert {(row["is_new_model"], row["train_rows"]) for row in new} == {(True, train_rows)}
+    rescored = brute_force.scored(scored[len(first_half) :], reports[0]["tree"])
+    assert [row["fraud_probability"] for row in new] == [round(row["score"], 4) for row in rescored]
 
 
 def test_an_occasion_is_trained_for_only_once(warehouse):
@@ -192,15 +201,144 @@ def test_keyed_state_survives_a_repeated_batch(spark, awkward_dir, tmp_path, mon
     assert_matches_sql(warehouse.table(table), awkward_dir, query)
 
 
-def test_rows_delivered_twice_raise_no_second_alert(spark, warehouse, tiny_dir, tmp_path):
-    inboxes = {table: Inbox(spark, tmp_path / table, table) for table in ("fact_transactions", "fact_drift_events")}
+def alert_kinds(row: dict, raises_event: bool) -> str:
+    raised = {"review": row["is_fraud_pred"] == 1, "confirmed": row["is_fraud_actual"] == 1, "drift": raises_event}
+    return ",".join(kind for kind, is_raised in raised.items() if is_raised)
 
-    for delivery, rows in enumerate([slice(40), slice(None)]):
-        for table, inbox in inboxes.items():
-            deliver(inbox, delivery, read_rows(tiny_dir, table)[rows] * 2, table)
-        stateful.alerts(warehouse, *inboxes.values()).drain()
+
+def test_alerts_follow_committed_loads_and_come_once(warehouse, tiny_dir, monkeypatch):
+    stop_after_publishing(follow_alerts(warehouse, max_rows=100), monkeypatch)
+    with warehouse.load() as load:
+        for table in ("fact_transactions", "fact_drift_events"):
+            load.append(table, warehouse.table(table))
+    with pytest.raises(InterruptedError), warehouse.load() as abandoned:
+        ahead = warehouse.table("fact_transactions").selectExpr(f"tx_id + {10**15} AS tx_id", "* EXCEPT (tx_id)")
+        abandoned.append("fact_transactions", ahead)
+        raise InterruptedError
+
+    follow_alerts(warehouse).drain()
 
     assert_matches_sql(warehouse.table("alerts"), tiny_dir, "stream_alerts")
+    earlier = warehouse.table("alerts")
+    import_uploads(warehouse, warehouse.table("upload_lines"))
+    follow_alerts(warehouse).drain()
+    imported = rows_of(warehouse.added("fact_transactions").where("seq_no IS NOT NULL"))
+    expected = [(kind, row["tx_id"]) for row in imported for kind in alert_kinds(row, False).split(",") if kind]
+    raised = warehouse.table("alerts").exceptAll(earlier).where("kind != 'drift'").collect()
+    assert sorted((row.kind, row.source_id) for row in raised) == sorted(expected) != []
+
+
+def test_each_live_row_shows_its_fact_metrics_drift_and_alerts(spark, tiny_dir):
+    scored = brute_force.scored(valid_feed_of(tiny_dir), active_tree_of(tiny_dir))
+    stored = run_sql(tiny_dir, STORED_FACTS).to_pylist()
+    first_drift_id = max(row["drift_id"] for row in read_rows(tiny_dir, "fact_drift_events")) + 1
+    drift_ids = {event["seq_no"]: n for n, event in enumerate(brute_force.rows_with_drift(scored), first_drift_id)}
+
+    rows = rows_of(streams.stream_live_monitor(spark, tiny_dir))
+
+    ids = [max(row["tx_id"] for row in stored), *(row["tx_id"] for row in rows)]
+    assert ids == sorted(set(ids)) and drift_ids
+    for done, (row, source) in enumerate(zip(rows, scored, strict=True), start=1):
+        recent = Counter((r["is_fraud_actual"], r["is_fraud_pred"]) for r in brute_force.judged(scored[:done])[-500:])
+        errors, hits, drift_id = recent[0, 1] + recent[1, 0], recent[1, 1], drift_ids.get(source["seq_no"])
+        changes = brute_force.rule_changes(stored + scored[:done], source["step"]) if drift_id else {}
+        expected = {name: source[name] for name in ("seq_no", "step_number", "is_fraud_actual", "is_fraud_pred")} | {
+            "fraud_probability": round(source["score"], 4),
+            "total_processed": done,
+            "accuracy": (recent.total() - errors) / recent.total() if recent.total() > 10 else None,
+            "f1": 2 * hits / max(2 * hits + errors, 1) if recent.total() > 10 else None,
+            "drift_id": drift_id,
+            **{name: changes.get(name) for name in ("total_emerged", "total_extinct", "total_shifted")},
+            "alerts": alert_kinds(source, drift_id is not None),
+        }
+        assert expected.items() <= row.items()
+
+
+def test_an_import_beside_the_running_stream_counts_for_later_events(spark, small_dir):
+    raw, tree, stored = arrivals(small_dir), active_tree_of(small_dir), run_sql(small_dir, STORED_FACTS).to_pylist()
+    streamed = brute_force.scored(valid_feed_of(small_dir), tree)
+    uploaded = brute_force.scored(expected_rows(small_dir, "csv_typed_rows"), tree)
+    sources = {("stream", row["seq_no"]): row for row in streamed} | {("upload", r["line_id"]): r for r in uploaded}
+    windows, middle = {}, raw[len(raw) // 2]["seq_no"]
+    for event in brute_force.rows_with_drift(streamed):
+        known = stored + uploaded * (event["seq_no"] >= middle) + [r for r in streamed if r["seq_no"] <= event["seq_no"]]
+        windows["stream", event["seq_no"]] = list(brute_force.rule_changes(known, event["step"]).values())[:2]
+    for file in {row["file_name"] for row in uploaded}:
+        for event in brute_force.rows_with_drift([row for row in uploaded if row["file_name"] == file]):
+            windows["upload", event["line_id"]] = [None, None]
+
+    rows = streams.import_during_stream(spark, small_dir).orderBy("tx_id").collect()
+
+    early = sum(row["seq_no"] < middle for row in streamed)
+    assert {row.source_kind for row in rows[early : early + len(uploaded)]} == {"upload"}
+    assert sorted(row[:2] for row in rows) == sorted(sources) and len({row.tx_id for row in rows}) == len(rows)
+    for row in rows:
+        source, drifted = sources[row[:2]], row[:2] in windows
+        assert list(row[3:9]) == [source[name] for name in row.__fields__[3:9]]
+        assert row[9:] == (drifted, alert_kinds(source, drifted), *windows.get(row[:2], [None, None]))
+
+
+def test_imports_during_a_batch_and_a_pause_commit_and_are_counted_once(spark, warehouse, tiny_dir, tmp_path):
+    raw, scored = arrivals(tiny_dir), brute_force.scored(valid_feed_of(tiny_dir), active_tree_of(tiny_dir))
+    inbox, rival, attempts = Inbox(spark, tmp_path / "inbox"), Warehouse(spark, warehouse.folder), []
+
+    def import_meanwhile(batch: monitor.ScoredBatch) -> None:
+        attempts.append(append_batch(rival, feed(spark, tiny_dir), "during a batch"))
+
+    deliver(inbox, 1, raw[:50])
+    monitor.monitor(warehouse, inbox, [monitor.load_facts, monitor.explain_drift, import_meanwhile]).drain()
+    append_batch(rival, feed(spark, tiny_dir), "during a pause")
+    deliver(inbox, 2, raw[50:])
+    monitor.monitor(warehouse, inbox, [monitor.explain_drift, monitor.load_facts]).drain()
+
+    ids = [row["tx_id"] for row in rows_of(warehouse.added("fact_transactions"))]
+    assert len(attempts) == 2 and len(set(ids)) == len(ids) == 3 * len(scored)
+    before = run_sql(tiny_dir, STORED_FACTS).to_pylist() + 2 * scored
+    events = brute_force.rows_with_drift(scored)
+    for summary, event in zip(rows_of(warehouse.table("drift_rule_summaries")), events, strict=True):
+        known = before + [row for row in scored if row["seq_no"] <= event["seq_no"]]
+        assert brute_force.rule_changes(known, event["step"]).items() <= summary.items()
+
+
+def test_a_stream_waits_for_a_running_job_but_not_for_a_dead_one(spark, tmp_path):
+    warehouse, inbox, began = Warehouse(spark, tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox"), Event()
+    (tmp_path / "warehouse" / "_turns" / "dead job" / "1000").mkdir(parents=True)
+    deliver(inbox, 1, [transaction(1)])
+
+    with lease(warehouse):
+        query = monitor.monitor(warehouse, inbox, [lambda batch: began.set()]).start(None)
+        assert job_is_running(warehouse) and not began.wait(4)
+
+    assert query.awaitTermination(60) and began.is_set()
+
+
+def test_a_backlog_is_worked_off_in_bounded_loads_in_feed_order(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "_LOADS_BETWEEN_MERGES", 3)
+    warehouse, inbox = Warehouse(spark, tiny_dir).branch(tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox")
+    raw, loads = arrivals(tiny_dir), []
+    for start in range(0, len(raw), 100):
+        deliver(inbox, start, raw[start : start + 100])
+        file = tmp_path / "inbox" / f"{start}.parquet"
+        os.utime(file, (file.stat().st_atime, file.stat().st_mtime - start))
+    steps = [monitor.publish_metrics, lambda batch: loads.append([row["seq_no"] for row in rows_of(batch.rows)])]
+
+    stop_after_publishing(monitor.monitor(warehouse, inbox, steps, max_rows=200), monkeypatch)
+    monitor.monitor(warehouse, inbox, steps, max_rows=200).drain()
+
+    assert len(loads) == 4 and max(map(len, loads)) <= 200
+    assert sum(loads, []) == [row["seq_no"] for row in valid_feed_of(tiny_dir)]
+    assert_matches_sql(warehouse.table("live_metrics"), tiny_dir, "stream_rolling_metrics")
+    assert len(warehouse.paths("live_metrics")) == 1
+
+
+def test_a_byte_limit_splits_a_backlog_into_micro_batches(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, tmp_path / "warehouse"), Inbox(spark, tmp_path / "inbox", max_bytes=1)
+    for seq_no in (1, 2):
+        deliver(inbox, seq_no, [transaction(seq_no)])
+
+    stateful.daily_rollup(warehouse, inbox).drain()
+
+    assert (warehouse.note("stream/daily_rollup/batches"), warehouse.table("daily_totals").first().tx_count) == (2, 2)
 
 
 def test_a_paused_stream_waits_and_resumes_where_it_was(spark, tmp_path):
@@ -216,7 +354,8 @@ def test_a_paused_stream_waits_and_resumes_where_it_was(spark, tmp_path):
 
     ticker = rows_of(warehouse.table("live_ticker"))
     assert [(row["seq_no"], row["rank_no"], row["prediction"]) for row in ticker] == [(2, 2, None), (3, 1, None)]
-    assert sorted(warehouse.table("live_verdicts").collect()) == [(n, None, None, 0, None, False) for n in (2, 3)]
+    verdicts = warehouse.table("live_verdicts").select("seq_no", "is_fraud_pred", "judged_rows", "accuracy", "drift_id")
+    assert sorted(verdicts.where("model_version IS NULL").collect()) == [(n, None, 0, None, None) for n in (2, 3)]
 
 
 def test_pausing_waits_for_the_running_batch(spark, tmp_path):

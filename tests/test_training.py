@@ -13,13 +13,24 @@ from riskmart.jobs import runs, training
 from riskmart.jobs.retraining import merge_and_retrain
 from riskmart.operators.evaluation import precision_recall, run_metrics
 from riskmart.operators.mining_rows import mark_sample
-from riskmart.operators.training import TreeSettings
+from riskmart.operators.splitting import split_by_time
+from riskmart.operators.training import TreeSettings, fit_tree
 from riskmart.operators.trees import Leaf, Tree
 from riskmart.plans import models
 from riskmart.plans.inputs import feed
 from riskmart.sources.warehouse import Warehouse
+from tests.conftest import stored_tables
 from tests.support import brute_force
-from tests.support.tables import TYPES, active_tree_of, expected_rows, fact, rows_of, tree_run, write_tables
+from tests.support.tables import (
+    TYPES,
+    active_tree_of,
+    classification_runs,
+    expected_rows,
+    fact,
+    rows_of,
+    tree_run,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +62,7 @@ def test_a_run_saves_a_good_tree_with_its_evidence_and_activates_it(spark, small
     saved = warehouse.table("fact_model_evaluations").where(f"run_id = '{report['run_id']}'")
     tested = rows_of(saved.drop("run_id"))
     assert [row["tx_id"] for row in tested] == [row["tx_id"] for row in split.test.rows]
-    assert report["split"]["train"]["last_step"] < report["split"]["test"]["first_step"]
+    assert report["split"]["train_end"] < report["split"]["test_start"]
 
     sizes, weights, frauds = Counter(), Counter(), Counter()
     for row in split.train.rows:
@@ -94,7 +105,7 @@ def test_the_node_table_is_one_tree_with_true_counts(spark, small_dir, split):
     exact = brute_force.exact_tree_scores(split.train.x, split.train.y, split.train.x, 6, "entropy")
     weights = [row["class_weight"] for row in split.train.rows]
     assert not nodes
-    assert impurity < np.average(brute_force.impurity(exact, "entropy"), weights=weights) + 0.06
+    assert impurity < np.average(brute_force.impurity(exact, "entropy"), weights=weights) + 0.02
 
 
 def test_every_swept_setting_comes_close_to_an_exhaustive_tree(spark, small_dir, split):
@@ -107,6 +118,42 @@ def test_every_swept_setting_comes_close_to_an_exhaustive_tree(spark, small_dir,
         reached = (row.tp / (row.tp + row.fn) + row.tn / (row.tn + row.fp)) / 2
         assert reached > best_balanced_accuracy(split, row.max_depth, row.criterion) - 0.05
 
+    mined = runs.MiningInput.of(Warehouse(spark, small_dir)).rows.repartition(5)
+    direct = fit_tree(split_by_time(mined), TreeSettings(max_depth=4, criterion="entropy"))
+    (swept,) = (row for row in results if row[:2] == ("entropy", 4))
+    assert swept[5:10] == (len(direct.tree.leaves()), *direct.confusion(direct.test))
+
+
+def test_sibling_leaves_that_predict_alike_keep_their_own_scores(spark, tmp_path):
+    frauds_in_ten = {1.0: 0, 2.0: 1, 3.0: 9}
+    rows = [(amount, step, int(step % 10 < frauds)) for amount, frauds in frauds_in_ten.items() for step in range(1, 41)]
+    facts = [fact(n, step, amount=amount, is_fraud_actual=label) for n, (amount, step, label) in enumerate(rows)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, fact_transactions=facts, dim_transaction_type=TYPES))
+
+    leaves = training.train(warehouse, TreeSettings(criterion="entropy")).fitted.tree.leaves()
+
+    assert [leaf.score for leaf in leaves] == pytest.approx([0, 2 / 11, 18 / 19])
+
+
+def test_the_card_shows_the_saved_run_before_and_after_training(spark, small_dir, split):
+    stored, retrained = (row.asDict() for row in models.active_model_card(spark, small_dir).collect())
+
+    version = classification_runs(small_dir)[-1]["run_id"]
+    metrics, curve = (
+        next(row for row in expected_rows(small_dir, query) if row["run_id"] == version)
+        for query in ("evaluation_metrics", "precision_recall_curve")
+    )
+    shown = ("tn", "fp", "fn", "tp", "accuracy", "precision_score", "recall", "f1")
+    assert (stored["stage"], stored["model_version"]) == ("stored", version)
+    assert [stored[name] for name in shown] == pytest.approx([metrics[name] for name in shown])
+    assert stored["average_precision"] == pytest.approx(curve["average_precision"])
+    for name, side in vars(split).items():
+        steps = [row["step_number"] for row in side.rows]
+        figures = [retrained[f"{name}_{figure}"] for figure in ("rows", "fraud", "start", "end")]
+        assert figures == [len(steps), side.y.sum(), min(steps), max(steps)]
+    assert sum(retrained[name] for name in shown[:4]) == retrained["test_rows"]
+    assert (retrained["tp"] + retrained["fn"], retrained["cutoff_step"]) == (split.test.y.sum(), retrained["test_start"])
+
 
 def test_test_labels_never_shape_the_tree(spark, tmp_path):
     def tree_with(test_label: int) -> dict:
@@ -238,8 +285,17 @@ def test_unsound_reports_hold_no_tree(report):
     assert Tree.from_report("x", report) is None
 
 
-def test_a_sample_is_exact_fair_and_independent_of_layout(spark, small_dir):
-    assert models.mining_sample(spark, small_dir).where("in_sample").count() == 20_000
+def test_the_sample_has_the_shares_of_all_mining_rows(spark):
+    rows = models.mining_sample(spark, stored_tables("sf0.1")).selectExpr("*", "(step_number - 1) div 168 AS week")
+    rows = rows.toArrow().to_pandas()
+
+    assert rows.in_sample.sum() == 20_000 < len(rows) / 5
+    for column in ("type_name", "is_fraud_actual", "week"):
+        sampled, overall = (part[column].value_counts(normalize=True) for part in (rows[rows.in_sample], rows))
+        assert sampled.sub(overall, fill_value=0).abs().max() < 0.02
+
+
+def test_a_sample_is_exact_fair_and_independent_of_layout(spark):
     rows = spark.range(50_000).toDF("tx_id")
 
     samples = [
