@@ -17,7 +17,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     Words are split at ASCII white space, with A-Z in lower case. Fewer words than ``width`` are one shingle.
     """
     words = split_words(pc.ascii_lower(texts))
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.distinct)), np.uint64)
+    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
     # Zeros after every text complete the shingle of a short one, and keep the next text out of it.
     padded = np.insert(word_hashes[words.codes], np.repeat(words.offsets[1:], width), 0)
     hashes = np.zeros(len(padded) - width + 1, np.uint64)

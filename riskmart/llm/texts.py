@@ -10,14 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 8 << 20
 _CHUNK_BYTES = 1 << 20
+_MEMO_BYTES = 32 << 20
 _CODE_POINTS = 0x110000
 
 
 class Words(NamedTuple):
     """The words of a batch: text ``i`` is ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
-    distinct: np.ndarray
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
@@ -29,6 +31,25 @@ class Letters(NamedTuple):
     offsets: np.ndarray
 
 
+class WordMemo:
+    """Gives the value that ``compute`` gives each of some distinct words, and remembers it within a bounded size."""
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType):
+        self._compute = compute
+        self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._values.nbytes > _MEMO_BYTES:
+            self._words, self._values = self._words[:0], self._values[:0]
+        places = pc.index_in(words, self._words)
+        is_new = places.is_null()
+        new_words = words.filter(is_new).cast(pa.string())
+        new_places = len(self._words) + np.arange(len(new_words), dtype=np.int32)
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values, self._compute(new_words)])
+        return self._values.take(pc.replace_with_mask(places, is_new, new_places))
+
+
 def map_texts(
     compute: Callable[[pa.Array], pa.Array],
     text: Column,
@@ -69,7 +90,7 @@ def split_words(texts: pa.Array) -> Words:
     filled = pc.not_equal(split.values, "")
     encoded = split.values.filter(filled).dictionary_encode()
     offsets = offsets_of(filled.to_numpy(zero_copy_only=False))[split.offsets.to_numpy()]
-    return Words(encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy(), offsets)
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def fold_letters(texts: pa.Array) -> Letters:

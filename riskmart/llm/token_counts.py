@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.texts import map_texts, offsets_of, split_words
+from riskmart.llm.texts import BATCH_BYTES, WordMemo, map_texts, offsets_of, split_words
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -27,7 +27,6 @@ _WORD_START, _WORD_INSIDE, _DEAD_END = 0, 1, -1
 # A word is a run of anything but white space and punctuation, or one punctuation mark. ASCII symbols count as such.
 _PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
 _WORD = regex.compile(rf"[^\s{_PUNCTUATION}]+|[{_PUNCTUATION}]")
-_CHUNK_BYTES = 16 << 20
 
 
 class WordPieceCounter:
@@ -74,7 +73,13 @@ class WordPieceCounter:
 
     def count(self, text: Column) -> Column:
         """The number of tokens of a whole text."""
-        return map_texts(self._count_texts, text, "long", _CHUNK_BYTES)
+        counts_of = WordMemo(self._count_stretches, pa.int32())
+
+        def count_texts(texts: pa.Array) -> pa.Array:
+            distinct, codes, offsets = split_words(texts)
+            return pa.array(np.diff(offsets_of(counts_of(distinct).to_numpy()[codes])[offsets]))
+
+        return map_texts(count_texts, text, "long", BATCH_BYTES)
 
     def count_word(self, word: bytes) -> int:
         edges, failure, popped = self._edges, self._failure, self._popped
@@ -98,15 +103,15 @@ class WordPieceCounter:
                 return child, count
         return _DEAD_END, 0
 
-    def _count_texts(self, texts: pa.Array) -> pa.Array:
-        def count_stretch(stretch: str) -> int:
+    def _count_stretches(self, stretches: pa.Array) -> pa.Array:
+        """Count what lies between ASCII white space, which is mostly a single word."""
+
+        def count(stretch: str) -> int:
             if stretch.isalnum():
                 return self.count_word(stretch.encode())
-            return sum(self.count_word(word.encode()) for word in _WORD.findall(stretch))
+            return sum(map(self.count_word, map(str.encode, _WORD.findall(stretch))))
 
-        stretches = split_words(texts)
-        counts = np.fromiter(map(count_stretch, stretches.distinct), np.int32)
-        return pa.array(np.diff(offsets_of(counts[stretches.codes])[stretches.offsets]))
+        return pa.array(np.fromiter(map(count, stretches.to_numpy(zero_copy_only=False)), np.int32))
 
 
 def count_tokens(docs: DataFrame, counter: WordPieceCounter) -> DataFrame:
