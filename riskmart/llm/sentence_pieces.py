@@ -9,6 +9,7 @@ their joined text gives back those two. Just one path obeys that rule throughout
 (Berglund and van der Merwe, 2023), so the ids are those that a language model was trained on.
 """
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache, partial
 from math import inf
@@ -20,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmart.llm.piece_model import PieceModel
-from riskmart.llm.texts import chunks, map_texts, offsets_of
+from riskmart.llm.texts import BATCH_BYTES, WordMemo, bound_batches, chunks, map_texts, offsets_of
 
-_CHUNK_BYTES = 16 << 20
 _CHUNK_PIECES = 1 << 20
 _CACHED_ANSWERS = 1 << 17
 # A character that is no piece scores this much less than the worst piece.
@@ -37,7 +37,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     good paths, that with the longer last piece wins. Repeated rows get the same ids. Other columns pass through,
     unless named ``piece_ids``. No rows give no rows.
     """
-    ids = map_texts(_Encoder(model).encode, F.col("text"), "array<int>", _CHUNK_BYTES)
+    ids = map_texts(_Encoder(model).encode, F.col("text"), "array<int>", BATCH_BYTES)
     return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids))
 
 
@@ -54,6 +54,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> Dat
         sizes = ids.value_lengths().fill_null(0).to_numpy()
         return pa.concat_arrays([_spell(ids[part], sizes[part], spellings) for part in chunks(sizes, _CHUNK_PIECES)])
 
+    bound_batches(rows.sparkSession)
     text = F.make_valid_utf8(spell("piece_ids").cast("string"))
     if model.marks_first_word:
         text = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
@@ -75,12 +76,18 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = _marked_words(texts, self._model.marks_first_word)
-        order = pc.sort_indices(words.dictionary).to_numpy()
-        in_trie_order = words.dictionary.take(order).to_numpy(zero_copy_only=False)
-        encoded = pa.array(self._best_paths(in_trie_order), pa.list_(pa.int32()), size=len(order))
-        per_word = encoded.take(np.argsort(order)).take(words.indices)
+        per_word = self._ids_of(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(word_offsets), per_word.values)
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        order = pc.sort_indices(words).to_numpy()
+        paths = self._best_paths(words.take(order).to_numpy(zero_copy_only=False))
+        ids, ends = array("i"), array("i", [0])
+        for path in paths:
+            ids.extend(path)
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(ends), np.array(ids)).take(np.argsort(order))
+
     def _best_paths(self, sorted_words: Iterable[str]) -> Iterator[list[int]]:
         ids, byte_ids, advance, may_follow = self._model.ids, self._model.byte_ids, self._advance, self._may_follow
         # Per prefix of the current word: its best score, the last piece of that path, and the ``_advance`` state.
@@ -114,6 +121,10 @@ class _Encoder:
                     path.extend(byte_ids[byte] for byte in reversed(piece.encode()))
             yield path[::-1]
 
+    @cached_property
+    def _ids_of(self) -> WordMemo:
+        return WordMemo(self._encode_words, pa.list_(pa.int32()))
+
     @cached_property
     def _scores(self) -> dict[str, float]:
         return {piece: self._model.scores[piece_id] for piece, piece_id in self._model.ids.items()}

@@ -7,10 +7,11 @@ from unicodedata import category
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 1 << 20
 _MEMO_BYTES = 32 << 20
 _CODE_POINTS = 0x110000
@@ -68,9 +69,19 @@ def map_texts(
         sizes = pc.binary_length(texts).to_numpy() + row_bytes
         return pa.concat_arrays([compute(texts[rows]) for rows in chunks(sizes, chunk_bytes)])
 
+    bound_batches(SparkSession.active())
     return over_texts(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, hand Python about ``BATCH_BYTES`` at a time.
+
+    With Spark's default of 64 MB, the buffers of one task that works on long texts add up to a gigabyte.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into even stretches, each of which exceeds ``limit`` by no more than its last row."""
     offsets = offsets_of(sizes)
