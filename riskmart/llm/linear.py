@@ -60,10 +60,10 @@ def draw_sample(labelled: DataFrame, column: str, per_class: int) -> DataFrame:
     The draw goes by a hash of the value, so it does not depend on partitions. The classes are counted first, so
     that hardly more than the sample is shuffled.
     """
-    counts = labelled.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct(column)).limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"The labels have more than {MAX_CLASSES} classes")
-    shares = [(label, 1.25 * per_class / count) for label, count in counts]
+    shares = [(label, 1.25 * per_class / max(count, 1)) for label, count in counts]
     lot = F.xxhash64(column)
     drawn = (
         labelled.join(F.broadcast(small_table(labelled.sparkSession, shares, "label string, share double")), "label")

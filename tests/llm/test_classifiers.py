@@ -58,11 +58,12 @@ def test_a_fit_ends_where_the_gradient_vanishes(loss):
 
 
 def test_a_sample_is_bounded_per_class_and_independent_of_layout(spark):
-    labelled = spark.range(3000).selectExpr("IF(id < 7, 'rare', 'common') AS label", "id")
+    labelled = spark.range(9000).selectExpr("IF(id < 3000, id, id % 7) AS id")
+    labelled = labelled.selectExpr("IF(id < 7, 'repeated', 'varied') AS label", "id")
 
     first, second = (bag(draw_sample(layout, "id", 100)) for layout in (labelled, labelled.repartition(3)))
 
-    assert first == second and [sum(row[0] == label for row in first) for label in ("rare", "common")] == [7, 100]
+    assert first == second and [sum(row[0] == label for row in first) for label in ("repeated", "varied")] == [7, 100]
 
 
 def test_languages_are_told_apart_by_family_and_then_in_pairs(multilingual, languages):

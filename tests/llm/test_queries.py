@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskmart.llm import queries
+from riskmart.llm.__main__ import main
 from riskmart.llm.reference_sql import EXACT_DUPLICATES_SQL, NEAR_DUPLICATES_SQL
 from riskmart.llm.storage import store
 from riskmart.llm.tables import read_table
@@ -45,6 +46,13 @@ def test_embeddings_find_their_neighbours(spark, small_dir):
     assert len(found) == len(truth) and len(truth & found.keys()) >= 0.9 * len(truth)
 
 
+def test_the_command_line_writes_a_result(spark, tiny_dir, tmp_path):
+    main(["sentence_pieces", tiny_dir, str(tmp_path / "pieces")])
+
+    restored = spark.read.parquet(str(tmp_path / "pieces")).where("round_trip")
+    assert restored.count() == read_table(spark, tiny_dir, "documents").count()
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, small_dir):
     # Made up for the test: an abusive text, and a near copy that has no whole line in common with its original.
     planted = [(20, "you stupid worthless idiot " * 3), (21, prose("near", 90)), (22, prose("near", 91))]

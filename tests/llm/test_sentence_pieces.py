@@ -19,8 +19,8 @@ def model():
 
 
 def best_score(word: str, scores: dict[str, float]) -> float:
-    rests = (score + best_score(word[len(piece) :], scores) for piece, score in scores.items() if word.startswith(piece))
-    return max(rests, default=0.0)
+    openings = filter(word.startswith, scores)
+    return max((scores[piece] + best_score(word[len(piece) :], scores) for piece in openings), default=0.0)
 
 
 def test_a_bpe_model_gives_the_ids_of_sentencepiece(spark, model):
