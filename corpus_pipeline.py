@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the da
 their input's columns, and no documents give no rows. The operators in ``riskmart.llm`` say how ties are settled.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from riskmart.llm.jaccard_join import drop_near_duplicates
 from riskmart.llm.language_id import keep_identified, train_language_model
 from riskmart.llm.line_dedup import remove_repeated_runs
 from riskmart.llm.packing import pack
-from riskmart.llm.storage import working_space
 from riskmart.llm.tables import read_table, train_on_labels
 from riskmart.llm.token_counts import WordPieceCounter, count_tokens
 from riskmart.llm.toxicity import drop_toxic
+from riskmart.session import build_session
+from riskmart.sources.workspace import new_folder, save, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The batches of a folder's ``documents``. Each stage is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with working_space(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The batches of a folder's ``documents``.
+
+    Each stage is written as Parquet under its name in ``output``, by default a new shared folder, and read again by
+    the next. The batches refer to the texts in ``jaccard_join``.
+    """
+    docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.folder, options.output)
+
+
+if __name__ == "__main__":
+    main()
