@@ -261,7 +261,8 @@ def test_an_import_beside_the_running_stream_counts_for_later_events(spark, smal
     sources = {("stream", row["seq_no"]): row for row in streamed} | {("upload", r["line_id"]): r for r in uploaded}
     windows, middle = {}, raw[len(raw) // 2]["seq_no"]
     for event in brute_force.rows_with_drift(streamed):
-        known = stored + uploaded * (event["seq_no"] >= middle) + [r for r in streamed if r["seq_no"] <= event["seq_no"]]
+        known = stored + [row for row in streamed if row["seq_no"] <= event["seq_no"]]
+        known += uploaded if event["seq_no"] >= middle else []
         windows["stream", event["seq_no"]] = list(brute_force.rule_changes(known, event["step"]).values())[:2]
     for file in {row["file_name"] for row in uploaded}:
         for event in brute_force.rows_with_drift([row for row in uploaded if row["file_name"] == file]):

@@ -126,7 +126,7 @@ def test_every_swept_setting_comes_close_to_an_exhaustive_tree(spark, small_dir,
 
 def test_sibling_leaves_that_predict_alike_keep_their_own_scores(spark, tmp_path):
     frauds_in_ten = {1.0: 0, 2.0: 1, 3.0: 9}
-    rows = [(amount, step, int(step % 10 < frauds)) for amount, frauds in frauds_in_ten.items() for step in range(1, 41)]
+    rows = [(amount, step, int(step % 10 < n)) for amount, n in frauds_in_ten.items() for step in range(1, 41)]
     facts = [fact(n, step, amount=amount, is_fraud_actual=label) for n, (amount, step, label) in enumerate(rows)]
     warehouse = Warehouse(spark, write_tables(tmp_path, fact_transactions=facts, dim_transaction_type=TYPES))
 
@@ -152,7 +152,8 @@ def test_the_card_shows_the_saved_run_before_and_after_training(spark, small_dir
         figures = [retrained[f"{name}_{figure}"] for figure in ("rows", "fraud", "start", "end")]
         assert figures == [len(steps), side.y.sum(), min(steps), max(steps)]
     assert sum(retrained[name] for name in shown[:4]) == retrained["test_rows"]
-    assert (retrained["tp"] + retrained["fn"], retrained["cutoff_step"]) == (split.test.y.sum(), retrained["test_start"])
+    assert retrained["tp"] + retrained["fn"] == retrained["test_fraud"]
+    assert retrained["cutoff_step"] == retrained["test_start"]
 
 
 def test_test_labels_never_shape_the_tree(spark, tmp_path):
