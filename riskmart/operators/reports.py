@@ -94,7 +94,7 @@ def periods(star: Star, coverage: Coverage, reports: Mapping[str, PeriodReport])
         for name, report in reports.items()
     }
     scopes = small_table(
-        star.sparkSession,
+        star.times.sparkSession,
         [(name, *steps) for name, steps in ranges.items()],
         "report_name string, range_start int, range_end int, is_partial boolean",
     )

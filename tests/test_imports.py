@@ -26,6 +26,7 @@ from tests.support.tables import (
     read_rows,
     rows_of,
     transaction,
+    valid_feed_of,
     write_tables,
 )
 
