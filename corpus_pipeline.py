@@ -26,7 +26,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the documents' languages. Repeated rows stay."""
+    """Drop texts that are null, have no letter, or are in no one language of the documents. Repeated rows stay."""
     return keep_identified(docs, train_language_model(docs))
 
 
