@@ -162,8 +162,13 @@ def _points(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    nearest = ((centres**2).sum(axis=1)[:, None] - 2 * centres @ points).argmin(axis=0)
-    return (nearest == np.arange(len(centres))[:, None]).astype(float)
+    """A 1 per point in the row of its nearest centre, or of the first among equally near ones."""
+    reaches = (-2 * centres) @ points
+    reaches += (centres**2).sum(axis=1)[:, None]
+    is_nearest = reaches == reaches.min(axis=0)
+    for number in range(1, len(centres)):
+        is_nearest[number:] &= ~is_nearest[number - 1]
+    return is_nearest.astype(float)
 
 
 def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:
