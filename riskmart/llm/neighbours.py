@@ -92,7 +92,8 @@ class VectorIndex:
         while True:
             probes = min(probes, self.tables.n_buckets)
             asked = store(waiting.withColumn("buckets", _probed_buckets(self.tables, probes)))
-            found = store(_best_per_query(self._score_buckets(asked, k), k))
+            per_table = [store(_best_per_query(scored, k)).drop("rank") for scored in self._score_tables(asked, k)]
+            found = store(_best_per_query(stacked(*per_table), k))
             satisfied = found.where(F.col("rank") == k).select("query_id")
             waiting = asked.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
             if probes == self.tables.n_buckets or waiting.isEmpty():
@@ -100,8 +101,11 @@ class VectorIndex:
             answers.append(found.join(satisfied, "query_id", "left_semi"))
             probes *= 4
 
-    def _score_buckets(self, queries: DataFrame, k: int) -> DataFrame:
-        """Per tile and query, its best ``k``. Each query and vector of a bucket meet in exactly one tile."""
+    def _score_tables(self, queries: DataFrame, k: int) -> Iterator[DataFrame]:
+        """Per tile and query, its best ``k``. Each query and vector of a bucket meet in exactly one tile.
+
+        The tables come one at a time, so that only one shuffled copy of the vectors is on disk at once.
+        """
         vectors, queries = (
             rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"), F.lit(asks).alias("is_query"))
             for rows, asks in ((self.vectors, False), (queries, True))
@@ -126,15 +130,16 @@ class VectorIndex:
             query, vector, scores = _top_pairs(ids[asks], points[asks], ids[~asks], points[~asks], k)
             return pa.table({"query_id": ids[asks][query], "vec_id": ids[~asks][vector], "score": scores})
 
-        return (
+        tiled = (
             join_counted(entries, store(loads), ["bucket"], size="n", spread_by="vec_id")
             .where("vector_shares > 0 AND query_shares > 0")
             .withColumn("vector_share", shares("vector_shares", ~is_query))
             .withColumn("query_share", shares("query_shares", is_query))
             .select(*_TILE, "vec_id", "embedding", "is_query")
-            .groupBy(_TILE)
-            .applyInArrow(score_tile, _SCORED)
         )
+        for table in range(self.tables.n_tables):
+            in_table = tiled.where(f"bucket div {self.tables.n_buckets} = {table}")
+            yield in_table.groupBy(_TILE).applyInArrow(score_tile, _SCORED)
 
     def _true_buckets(self, ids: np.ndarray, points: np.ndarray, k: int) -> pa.Table:
         """The ``buckets`` of the true neighbours of a few queries, from one pass over all vectors."""
