@@ -10,7 +10,7 @@ from riskmart.llm.line_dedup import remove_repeated_runs
 from riskmart.llm.neighbours import nearest_neighbours
 from riskmart.llm.packing import pack
 from riskmart.llm.piece_model import PieceModel
-from riskmart.llm.sentence_pieces import decode_pieces, encode_pieces
+from riskmart.llm.sentence_pieces import encode_pieces
 from riskmart.llm.tables import read_table, train_on_labels
 from riskmart.llm.token_counts import WordPieceCounter, count_tokens
 from riskmart.llm.toxicity import score_toxicity
@@ -62,11 +62,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
-    model = PieceModel.from_file()
-    decoded = decode_pieces(encode_pieces(_texts(spark, data_dir), model), model, into="decoded")
-    return decoded.selectExpr(
-        "doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS round_trip"
-    )
+    encoded = encode_pieces(_texts(spark, data_dir), PieceModel.from_file(), verify=True)
+    return encoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "round_trip")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

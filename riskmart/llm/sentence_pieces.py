@@ -29,16 +29,26 @@ _CACHED_ANSWERS = 1 << 17
 _FALLBACK_PENALTY = 10.0
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Every input row with the ``piece_ids`` of its ``text``, without a shuffle.
 
+    With ``verify``, the ids are decoded again in the same task, and ``round_trip`` says whether that gave the text.
+
     Texts and words of any length are encoded whole. A null text gives null and an empty one no pieces. Characters
     that are no piece fall back on bytes, and so does a literal word mark, which thereby survives decoding. Of equally
     good paths, that with the longer last piece wins. Repeated rows get the same ids. Other columns pass through,
-    unless named ``piece_ids``. No rows give no rows.
+    unless they have the name of an added one. No rows give no rows.
     """
-    ids = map_texts(_Encoder(model).encode, F.col("text"), "array<int>", BATCH_BYTES)
-    return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids))
+    codec = _Codec(model)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        restored = pc.equal(codec.decode(ids), texts.cast(pa.binary())) if verify else pa.nulls(len(ids), pa.bool_())
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
+
+    encoded = map_texts(encode, F.col("text"), "ids array<int>, round_trip boolean", BATCH_BYTES)
+    ids = {"piece_ids": F.when(F.col("text").isNotNull(), encoded["ids"])}
+    return docs.withColumns(ids | {"round_trip": encoded["round_trip"]} if verify else ids)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
@@ -47,33 +57,36 @@ def decode_pieces(rows: DataFrame, model: PieceModel, into: str = "text") -> Dat
     Null ids give null. Control pieces spell nothing, and neither do null or unknown ids. Bytes that are not UTF-8
     become replacement characters.
     """
+    codec = _Codec(model)
 
     @F.arrow_udf("binary")
-    def spell(ids: pa.Array) -> pa.Array:
-        spellings = pa.array([*model.spellings, b""], pa.binary())
-        sizes = ids.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([_spell(ids[part], sizes[part], spellings) for part in chunks(sizes, _CHUNK_PIECES)])
+    def decode(ids: pa.Array) -> pa.Array:
+        return codec.decode(ids)
 
     bound_batches(rows.sparkSession)
-    text = F.make_valid_utf8(spell("piece_ids").cast("string"))
-    if model.marks_first_word:
-        text = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
+    text = F.make_valid_utf8(decode("piece_ids").cast("string"))
     return rows.withColumn(into, F.when(F.col("piece_ids").isNotNull(), text))
 
 
-def _spell(ids: pa.ListArray, sizes: np.ndarray, spellings: pa.Array) -> pa.Array:
-    nothing = len(spellings) - 1
-    flat = ids.flatten().fill_null(nothing).to_numpy()
-    pieces = spellings.take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), pieces), b"")
-
-
-class _Encoder:
-    """The search and its caches, which are made in the task that first needs them."""
+class _Codec:
+    """The search, its inverse, and their tables and caches, which are made in the task that first needs them."""
 
     def __init__(self, model: PieceModel):
         self._model = model
 
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        sizes, nothing = ids.value_lengths().fill_null(0).to_numpy(), len(self._model.spellings)
+
+        def spell(rows: slice) -> pa.BinaryArray:
+            flat = ids[rows].flatten().fill_null(nothing).to_numpy()
+            pieces = self._spellings.take(np.where((flat >= 0) & (flat < nothing), flat, nothing))
+            return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes[rows]), pieces), b"")
+
+        marked = pa.concat_arrays([spell(rows) for rows in chunks(sizes, _CHUNK_PIECES)])
+        if not self._model.marks_first_word:
+            return marked
+        return pc.if_else(pc.starts_with(marked, " "), pc.binary_replace_slice(marked, 0, 1, ""), marked)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         words, word_offsets = _marked_words(texts, self._model.marks_first_word)
         per_word = self._ids_of(words.dictionary).take(words.indices)
@@ -121,6 +134,10 @@ class _Encoder:
                     path.extend(byte_ids[byte] for byte in reversed(piece.encode()))
             yield path[::-1]
 
+    @cached_property
+    def _spellings(self) -> pa.BinaryArray:
+        return pa.array([*self._model.spellings, b""], pa.binary())
+
     @cached_property
     def _ids_of(self) -> WordMemo:
         return WordMemo(self._encode_words, pa.list_(pa.int32()))

@@ -48,9 +48,10 @@ def test_a_unigram_model_gives_the_best_of_all_segmentations(spark):
 
 
 def test_odd_rows_survive_the_round_trip(odd_docs, model):
-    decoded = decode_pieces(encode_pieces(odd_docs, model), model, into="decoded").collect()
+    decoded = decode_pieces(encode_pieces(odd_docs, model, verify=True), model, into="decoded").collect()
 
     assert [row.decoded for row in decoded] == [text for _, text in ODD_ROWS]
+    assert all(row.round_trip for row in decoded)
     assert [row.piece_ids for row in decoded[:2]] == [None, []]
     assert decode_pieces(encode_pieces(odd_docs.limit(0), model), model).collect() == []
 
