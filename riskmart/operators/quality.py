@@ -36,10 +36,13 @@ _VIEWS = {
 _FIGURES = {"tx_count": "1L", "total_amount": "amount", "fraud_count": "is_fraud_actual"}
 
 
-def _mark_known(facts: DataFrame, key: str, dimension: DataFrame, dimension_key: str) -> DataFrame:
+def _mark_known(facts: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
     """Add ``has_<key>``: true if the dimension holds the key, else null."""
-    known = dimension.selectExpr(f"{dimension_key} AS {key}", f"true AS has_{key}")
-    return lookup(facts, known, key, "left", row_id="tx_id")
+    return lookup(facts, dimension.selectExpr(key, f"true AS has_{key}"), key, "left", row_id="tx_id")
+
+
+def _mark_time_and_type(facts: DataFrame, times: DataFrame, types: DataFrame) -> DataFrame:
+    return _mark_known(_mark_known(facts, "time_key", times), "type_key", types)
 
 
 def run_checks(facts: DataFrame, times: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def run_checks(facts: DataFrame, times: DataFrame) -> DataFrame:
         balance_anomaly="count_if(orig_balance_delta > amount)",
     )
     findings = side_by_side(
-        _mark_known(facts, "time_key", times, "time_key").agg(*row_checks),
+        _mark_known(facts, "time_key", times).agg(*row_checks),
         facts.groupBy("tx_id").count().selectExpr("count_if(count > 1) AS duplicate_tx_id"),
     )
     rows = ", ".join(f"'{name}', {name}, IF({name} = 0, 'PASS', '{status}')" for name, status in SEVERITIES.items())
@@ -59,19 +62,18 @@ def run_checks(facts: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def orphans(facts: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per fact and foreign key that is null or points to nothing."""
-
-    def unmatched(dimension: DataFrame, dimension_key: str, *keys: str) -> DataFrame:
-        pairs = ", ".join(f"'{key}', {key}" for key in keys)
-        used = facts.selectExpr("tx_id", f"stack({len(keys)}, {pairs}) AS (key_name, key_value)")
-        known = dimension.selectExpr(f"{dimension_key} AS key_value")
-        return lookup(used, known, "key_value", "left_anti", row_id="tx_id")
+    """One row per fact and foreign key that is null or points to nothing. All four keys share one scan.
 
-    return stacked(
-        unmatched(times, "time_key", "time_key"),
-        unmatched(types, "type_key", "type_key"),
-        unmatched(accounts, "acc_key", "orig_acc_key", "dest_acc_key"),
-    ).selectExpr("tx_id", "key_name", "key_value", "IF(key_value IS NULL, 'null', 'orphan') AS problem")
+    An unknown time or type has no account key, so it comes through the join with the accounts as unmatched.
+    """
+    keys = """stack(4,
+        'time_key', time_key, has_time_key, NULL,
+        'type_key', type_key, has_type_key, NULL,
+        'orig_acc_key', orig_acc_key, NULL, orig_acc_key,
+        'dest_acc_key', dest_acc_key, NULL, dest_acc_key) AS (key_name, key_value, is_found, acc_key)"""
+    in_doubt = _mark_time_and_type(facts, times, types).selectExpr("tx_id", keys).where("is_found IS NULL")
+    unmatched = lookup(in_doubt, accounts.select("acc_key"), "acc_key", "left_anti", row_id="tx_id")
+    return unmatched.selectExpr("tx_id", "key_name", "key_value", "IF(key_value IS NULL, 'null', 'orphan') AS problem")
 
 
 def reconcile(facts: DataFrame, times: DataFrame, types: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def reconcile(facts: DataFrame, times: DataFrame, types: DataFrame, accounts: Da
 
     The facts are summed per origin first. The join with the accounts then has one row per key, already in place.
     """
-    marked = _mark_known(_mark_known(facts, "time_key", times, "time_key"), "type_key", types, "type_key")
+    marked = _mark_time_and_type(facts, times, types)
     sums = {
         f"{part}_{figure}": f"sum({value}) FILTER (WHERE {holds})"
         for part, holds in _PARTS.items()
@@ -121,8 +123,11 @@ def catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
     return small_table(counts.sparkSession, columns, schema).join(counts, "table_name")
 
 
-def profile(feed: DataFrame, facts: DataFrame, typed_facts: DataFrame) -> DataFrame:
-    """One row: the size and span of source and warehouse, and how many facts are fit for mining."""
+def profile(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row: the size and span of source and warehouse, and how many facts are fit for mining.
+
+    ``facts`` have a ``type_name``, null if unknown. All their figures follow from the count of each signature.
+    """
     source = named(
         source_rows="count(*)",
         source_fraud="count_if(is_fraud = 1)",
@@ -130,14 +135,18 @@ def profile(feed: DataFrame, facts: DataFrame, typed_facts: DataFrame) -> DataFr
         source_last_step="max(step)",
     )
     stored = named(
-        warehouse_rows="count(*)",
-        confirmed=total("is_fraud_actual"),
-        pending_labels="count_if(is_fraud_actual IS NULL)",
+        warehouse_rows=total("copies"),
+        confirmed=total("copies * is_fraud_actual"),
+        pending_labels=total("IF(is_fraud_actual IS NULL, copies, 0)"),
         first_step="min(step_number)",
         last_step="max(step_number)",
+        typed_rows=total("IF(type_name IS NULL, 0, copies)"),
+        invalid_excluded=total("IF(type_name IS NULL OR is_usable, 0, copies)"),
+        duplicates_excluded=total("IF(is_usable, copies - 1, 0)"),
+        unique_rows="count_if(is_usable)",
     )
-    signatures = typed_facts.where(IS_MINABLE).select(*SIGNATURE).distinct()
-    return side_by_side(feed.agg(*source), facts.agg(*stored), mining_quality(typed_facts, signatures))
+    per_signature = named(copies="count(*)", is_usable=f"type_name IS NOT NULL AND {IS_MINABLE}")
+    return side_by_side(feed.agg(*source), facts.groupBy(*SIGNATURE).agg(*per_signature).agg(*stored))
 
 
 def mining_quality(typed_facts: DataFrame, mining_rows: DataFrame) -> DataFrame:

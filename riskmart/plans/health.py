@@ -44,7 +44,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, data_dir)
     save(latest_facts_preview(spark, data_dir), new_folder(spark, "dataset-preview"))
-    return quality.profile(feed(spark, data_dir), warehouse.table("fact_transactions"), typed_facts(warehouse))
+    return quality.profile(feed(spark, data_dir), typed_facts(warehouse, how="left"))
 
 
 def latest_facts_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ ONE_SCAN_REPORTS = [
     "overview_snapshot",
     "activity_heatmap",
     "totals_reconciliation",
+    "foreign_key_orphans",
+    "dataset_profile",
     "association_rules",
     "drift_comparison",
     "drift_rule_diff",
