@@ -1,5 +1,7 @@
 """Steps that batch jobs and streams share when they add transactions and drift events to a warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +47,16 @@ def upsert_time(load: Load, last_step: int = 0) -> DataFrame:
     return changes
 
 
-def upsert_accounts(load: Load, mentions: DataFrame) -> DataFrame:
-    """Create the accounts that are missing. Returns the account of every name, with ``is_new``.
+def upsert_accounts(load: Load, mentions: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Create the accounts that are missing. Returns these ``columns`` of every name's account, with ``is_new``.
 
     ``mentions`` are materialized ``first_mentions``. Both sides have each name once, so these joins cannot be
     skewed, and if the names are few, as in a micro-batch, the dimension is not shuffled at all.
     """
-    known = materialize(dimensions.known_accounts(load.table("dim_account"), mentions))
+    known = materialize(dimensions.known_accounts(load.table("dim_account").select(*columns), mentions))
     unknown = mentions.join(known, "account_id", "left_anti")
     created = load.append("dim_account", dimensions.new_accounts(unknown, load.largest_id("dim_account")))
-    return stacked(known.selectExpr("*", "false AS is_new"), created.selectExpr("*", "true AS is_new"))
+    return stacked(known.selectExpr("*", "false AS is_new"), created.selectExpr(*columns, "true AS is_new"))
 
 
 def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True) -> DataFrame:
@@ -72,7 +74,7 @@ def append_transactions(load: Load, scored: DataFrame, *, add_types: bool = True
         add_missing_steps(load, mentions.agg(F.max("last_step")).first()[0] or 0)
         facts = build_facts(
             scored,
-            accounts=upsert_accounts(load, mentions),
+            accounts=upsert_accounts(load, mentions, ["acc_key", "account_id"]),
             busiest=dimensions.busiest_names(mentions),
             type_keys=type_keys,
             largest_id=load.largest_id("fact_transactions"),
