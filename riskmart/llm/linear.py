@@ -113,6 +113,21 @@ def fit_linear(
     return _minimise(objective, np.zeros(n_features + dense.shape[1]))
 
 
+def best_cutoff(margins: np.ndarray, positive: np.ndarray, false_alarm_cost: float) -> float:
+    """The margin that minimises the share of positives below it plus ``false_alarm_cost`` times that of others above.
+
+    It is 0 or lies halfway between two margins. Of equally good ones, the nearest to 0 wins; 0 if a class is absent.
+    """
+    wanted, others = np.sort(margins[positive]), np.sort(margins[~positive])
+    if not len(wanted) or not len(others):
+        return 0.0
+    distinct = np.unique(margins)
+    cutoffs = np.append(0.0, (distinct[:-1] + distinct[1:]) / 2)
+    missed = np.searchsorted(wanted, cutoffs) / len(wanted)
+    false_alarms = 1 - np.searchsorted(others, cutoffs) / len(others)
+    return cutoffs[np.lexsort((np.abs(cutoffs), missed + false_alarm_cost * false_alarms))[0]]
+
+
 def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a strongly convex objective."""
     value, gradient = objective(point)

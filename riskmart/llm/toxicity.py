@@ -2,7 +2,8 @@
 
 Each model sees the words of a text and the probabilities of all earlier categories. In training, those
 probabilities are out-of-fold: they come from models that never saw the text, so a later model learns to trust them
-only as far as they hold on new texts.
+only as far as they hold on new texts. A model is also surer of its own lessons than of new texts, so the last one's
+out-of-fold predictions decide where its probability crosses one half.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.llm.linear import SPARSE_VECTOR, Sparse, balanced, draw_sample, fit_linear, logistic, sigmoid
+from riskmart.llm.linear import SPARSE_VECTOR, Sparse, balanced, best_cutoff, draw_sample, fit_linear, logistic, sigmoid
 from riskmart.llm.storage import store, working_space
 from riskmart.llm.texts import fold_letters, map_texts
 
@@ -28,6 +29,8 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 _DOUBT = 1.5
 _MAX_FEATURES = 20_000
 _COST = 10.0
+# Losing a share of the clean texts is as bad as missing so many times that share of the toxic ones.
+_FALSE_ALARM_COST = 20.0
 _LINKS = "links array<struct<features: array<int>, weights: array<double>>>"
 
 
@@ -37,9 +40,10 @@ class Link(NamedTuple):
     features: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, words: Sparse, earlier: Sequence[np.ndarray]) -> np.ndarray:
+    def margins(self, words: Sparse, earlier: Sequence[np.ndarray]) -> np.ndarray:
+        """The log odds of each text."""
         from_earlier = _with_constant(earlier, words.n_rows) @ self.weights[len(self.features) :]
-        return sigmoid(words.only(self.features).times(self.weights) + from_earlier)
+        return words.only(self.features).times(self.weights) + from_earlier
 
 
 @dataclass(frozen=True)
@@ -56,7 +60,7 @@ class ToxicityChain:
     def _predict(self, texts: pa.Array) -> pa.Array:
         words, found = _word_features(texts), []
         for link in self.links:
-            found.append(link.probabilities(words, found))
+            found.append(sigmoid(link.margins(words, found)))
         has_words = np.bincount(words.rows, minlength=len(texts)) > 0
         found = found or np.zeros((len(self.categories), len(texts)))
         return pa.StructArray.from_arrays([column * has_words for column in found], list(self.categories))
@@ -121,17 +125,16 @@ def _fit_chain(lessons: pa.Table, folds: int) -> list[Link]:
     fold = lessons["text_hash"].to_numpy() % folds
 
     links, out_of_fold = [], []
-    marks_by_category = np.array([list(label) for label in lessons["label"].to_pylist()]).T
-    for marks in marks_by_category:
+    for marks in np.array([list(label) for label in lessons["label"].to_pylist()]).T:
         known, positive = marks != "?", marks == "1"
         link = _fit_link(words, len(vocabulary), out_of_fold, positive, known)
         links.append(Link(vocabulary[link.features], link.weights))
-        if len(links) < len(marks_by_category):
-            unseen = np.zeros(len(lessons))
-            for held in (fold == number for number in range(folds)):
-                link = _fit_link(words, len(vocabulary), out_of_fold, positive, known & ~held)
-                unseen[held] = link.probabilities(words, out_of_fold)[held]
-            out_of_fold.append(unseen)
+        unseen = np.zeros(len(lessons))
+        for held in (fold == number for number in range(folds)):
+            link = _fit_link(words, len(vocabulary), out_of_fold, positive, known & ~held)
+            unseen[held] = link.margins(words, out_of_fold)[held]
+        out_of_fold.append(sigmoid(unseen))
+    links[-1].weights[-1] -= best_cutoff(unseen[known], positive[known], _FALSE_ALARM_COST)
     return links
 
 

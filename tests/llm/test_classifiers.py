@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskmart.llm.language_id import identify_languages, keep_identified, train_language_model
-from riskmart.llm.linear import Sparse, draw_sample, fit_linear, logistic, squared_hinge
+from riskmart.llm.linear import Sparse, best_cutoff, draw_sample, fit_linear, logistic, squared_hinge
 from riskmart.llm.toxicity import drop_toxic, score_toxicity, train_chain
 from riskmart.sources.workspace import small_table
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_clashing_columns
@@ -57,6 +57,23 @@ def test_a_fit_ends_where_the_gradient_vanishes(loss):
     assert (loss(signs * (points @ weights))[1] * signs) @ points + weights == pytest.approx(0, abs=0.1)
 
 
+@pytest.mark.parametrize("false_alarm_cost", [1, 20])
+def test_no_cutoff_costs_less_than_the_best(false_alarm_cost):
+    rng = np.random.default_rng(0)
+    positive = rng.random(500) < 0.2
+    margins = np.round(rng.normal(3 * positive - 4), 1)
+
+    def cost(cutoff: float) -> float:
+        return np.mean(margins[positive] < cutoff) + false_alarm_cost * np.mean(margins[~positive] >= cutoff)
+
+    assert cost(best_cutoff(margins, positive, false_alarm_cost)) == pytest.approx(min(map(cost, margins)))
+
+
+@pytest.mark.parametrize("positive", [[False, False, True], [False] * 3, [True] * 3])
+def test_the_cutoff_does_not_move_without_a_reason(positive):
+    assert best_cutoff(np.array([-9.0, -8.0, 1.0]), np.array(positive), 20) == 0
+
+
 def test_a_sample_is_bounded_per_class_and_independent_of_layout(spark):
     labelled = spark.range(9000).selectExpr("IF(id < 3000, id, id % 7) AS id")
     labelled = labelled.selectExpr("IF(id < 7, 'repeated', 'varied') AS label", "id")
