@@ -5,6 +5,7 @@ their input's columns, and no documents give no rows. The operators in ``riskmar
 """
 
 from argparse import ArgumentParser
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from riskmart.llm.tables import read_table, train_on_labels
 from riskmart.llm.token_counts import WordPieceCounter, count_tokens
 from riskmart.llm.toxicity import drop_toxic
 from riskmart.session import build_session
-from riskmart.sources.workspace import new_folder, save, scratch_scope
+from riskmart.sources.files import Location
+from riskmart.sources.workspace import new_folder, scratch_scope
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,16 +66,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """The batches of a folder's ``documents``.
 
-    Each stage is written as Parquet under its name in ``output``, by default a new shared folder, and read again by
-    the next. The batches refer to the texts in ``jaccard_join``.
+    Each stage is written as Parquet in ``output``, by default a new shared folder, and read again by the next. The
+    batches refer to the texts in ``jaccard_join``. A stage's folder gets its name only once it is complete, so a run
+    that was stopped can ``resume`` after its last finished stage. Without that, an earlier result is an error.
     """
-    docs, output = read_table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    docs, folder = read_table(spark, sf_dir, "documents"), Location(spark, output or new_folder(spark, "corpus"))
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            docs = save(stage(spark, docs, sf_dir), f"{output}/{name}")
+        finished = folder / name
+        if not finished.exists():
+            draft = folder / f"draft-{name}-{uuid4().hex}"
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(str(draft))
+            draft.move_to(finished)
+            # What an earlier run left of later stages does not follow from this new result.
+            resume = False
+        elif not resume:
+            raise FileExistsError(f"{finished} holds the result of an earlier run")
+        docs = spark.read.parquet(str(finished))
     return docs
 
 
@@ -81,8 +93,9 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished there")
     options = parser.parse_args()
-    run(build_session(), options.folder, options.output)
+    run(build_session(), options.folder, options.output, options.resume)
 
 
 if __name__ == "__main__":
