@@ -56,6 +56,30 @@ def pack(docs: DataFrame, max_length: int = 2048, n_buckets: int = 16, token_bud
     return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def padded_batches(docs: DataFrame, pad_id: int = 0, max_length: int = 2048, **settings: int) -> DataFrame:
+    """What a trainer reads: the batches that ``pack`` forms of documents (``doc_id``, ``piece_ids``), filled with ids.
+
+    Per batch: ``batch_id``, ``padded_length`` and its ``sequences`` in order, each with ``slot``, ``doc_id``,
+    ``token_start``, ``n_tokens`` and the padded ``piece_ids``. A row never exceeds the token budget. Null and empty
+    documents are in no batch; all else is as for ``pack``, which gets the other ``settings``.
+    """
+    starts = F.sequence(F.lit(0), F.size("piece_ids") - 1, F.lit(max_length))
+    sequences = store(
+        docs.where(F.size("piece_ids") > 0)
+        .select("doc_id", "piece_ids", F.explode(starts).alias("token_start"))
+        .withColumn("piece_ids", F.slice("piece_ids", F.col("token_start") + 1, max_length))
+        .withColumns({"n_tokens": F.size("piece_ids"), "sequence_id": F.monotonically_increasing_id()})
+    )
+    places = pack(sequences.selectExpr("sequence_id AS doc_id", "n_tokens"), max_length, **settings)
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    sequence = F.struct("slot", "doc_id", "token_start", "n_tokens", F.concat("piece_ids", padding).alias("piece_ids"))
+    return (
+        sequences.join(places.selectExpr("doc_id AS sequence_id", "batch_id", "slot", "padded_length"), "sequence_id")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """The at most ``n_buckets`` lengths to pad to that waste the fewest tokens. Ties go to lower boundaries."""
     lengths = sorted(histogram)

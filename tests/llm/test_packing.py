@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskmart.llm.packing import optimal_boundaries, pack
+from riskmart.llm.packing import optimal_boundaries, pack, padded_batches
 from riskmart.sources.workspace import small_table
 from tests.llm.corpus import bag, with_clashing_columns
 
@@ -63,3 +63,19 @@ def test_no_rows_give_no_rows(spark):
     assert pack(small_table(spark, [], COUNTS)).collect() == []
     with pytest.raises(ValueError):
         pack(small_table(spark, [], COUNTS), max_length=100, token_budget=99)
+
+
+def test_padded_batches_hold_every_id_once_and_in_order(spark):
+    rows = [(n, list(range(1, 3 * n))) for n in range(12)] + [(5, [7] * 9)] * 2 + [(None, [8, 9]), (99, None)]
+    docs = small_table(spark, rows, "doc_id long, piece_ids array<int>").selectExpr("*", "'extra' AS sequence_id")
+
+    batches = padded_batches(docs, pad_id=-1, max_length=8, n_buckets=2, token_budget=24).collect()
+
+    sequences = [(batch.padded_length, sequence) for batch in batches for sequence in batch.sequences]
+    found = [(s.doc_id, s.token_start, s.piece_ids[: s.n_tokens]) for _, s in sequences]
+    expected = [(doc_id, at, ids[at : at + 8]) for doc_id, ids in rows for at in range(0, len(ids or ()), 8)]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert all(s.piece_ids[s.n_tokens :] == [-1] * (length - s.n_tokens) for length, s in sequences)
+    assert all(batch.padded_length * len(batch.sequences) <= 24 for batch in batches)
+    assert all(s.slot == slot for batch in batches for slot, s in enumerate(batch.sequences))
+    assert padded_batches(docs.limit(0)).collect() == []
