@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in offered.items():
         command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"))
-        command.add_argument("folder", help="holds documents.parquet, labels.parquet or embeddings.parquet")
+        command.add_argument("folder", help="holds documents, labels, conversations or embeddings, as <name>.parquet")
         command.add_argument("output", help="a new folder for the result, as Parquet")
     options = parser.parse_args(argv)
     offered[options.query](build_session(), options.folder).write.parquet(options.output)

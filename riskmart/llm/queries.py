@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskmart.llm.chat_format import events_from_turns, format_chats
 from riskmart.llm.exact_dedup import find_copies
 from riskmart.llm.jaccard_join import near_duplicate_groups
 from riskmart.llm.language_id import identify_languages, train_language_model
 from riskmart.llm.line_dedup import remove_repeated_runs
 from riskmart.llm.neighbours import nearest_neighbours
-from riskmart.llm.packing import pack
+from riskmart.llm.packing import pack, padded_batches
 from riskmart.llm.piece_model import PieceModel
 from riskmart.llm.sentence_pieces import encode_pieces
 from riskmart.llm.tables import read_table, train_on_labels
@@ -21,6 +22,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_table(spark, data_dir, "documents"), keep="largest")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the spans of what the assistant says."""
+    return format_chats(events_from_turns(read_table(spark, data_dir, "conversations")))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that came earlier in the corpus, and which runs those were."""
     return remove_repeated_runs(_texts(spark, data_dir))
@@ -66,5 +72,10 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "round_trip")
 
 
+def encoded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as padded batches of SentencePiece ids."""
+    return padded_batches(encode_pieces(_texts(spark, data_dir), PieceModel.from_file()))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

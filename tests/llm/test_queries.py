@@ -53,6 +53,14 @@ def test_the_command_line_writes_a_result(spark, tiny_dir, tmp_path):
     assert restored.count() == read_table(spark, tiny_dir, "documents").count()
 
 
+def test_stored_chats_and_pieces_all_reach_the_training_data(spark, tiny_dir):
+    turns = queries.formatted_chats(spark, tiny_dir).agg(F.sum("n_turns")).first()[0]
+    batched = queries.encoded_batches(spark, tiny_dir).select(F.inline("sequences")).agg(F.sum("n_tokens")).first()[0]
+
+    assert turns == read_table(spark, tiny_dir, "conversations").count()
+    assert batched == queries.sentence_pieces(spark, tiny_dir).agg(F.sum("n_pieces")).first()[0]
+
+
 def test_each_stage_of_the_pipeline_takes_effect_on_odd_rows(spark, small_dir):
     # Made up for the test: an abusive text, and a near copy that has no whole line in common with its original.
     planted = [(20, "you stupid worthless idiot " * 3), (21, prose("near", 90)), (22, prose("near", 91))]
@@ -80,3 +88,24 @@ def test_an_empty_corpus_passes_through_the_whole_pipeline(spark, tiny_dir, tmp_
         pq.write_table(pq.read_table(f"{tiny_dir}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
 
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_after_its_last_finished_stage(spark, tiny_dir, tmp_path, monkeypatch):
+    def run(resume: bool, **ids_by_stage: str):
+        def stage(ids: str):
+            return lambda spark, docs, folder: docs.selectExpr(f"bigint({ids}) AS doc_id")
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(ids)) for name, ids in ids_by_stage.items()])
+        return corpus_pipeline.run(spark, tiny_dir, str(tmp_path), resume)
+
+    stop = "raise_error('stopped')"
+    with pytest.raises(Exception, match="stopped"):
+        run(resume=False, first="2 * doc_id", second=stop)
+    with pytest.raises(FileExistsError):
+        run(resume=False, first="2 * doc_id", second="doc_id + 1")
+
+    resumed = run(resume=True, first=stop, second="doc_id + 1")
+
+    assert bag(resumed) == bag(read_table(spark, tiny_dir, "documents").selectExpr("2 * doc_id + 1"))
+    with pytest.raises(FileExistsError):
+        run(resume=True, first=stop, inserted="doc_id", second="doc_id + 1")
