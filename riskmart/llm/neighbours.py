@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, from multiprobe cross-polytope tables.
 
 Every vector goes to one bucket per table, and every query to its most promising buckets. Within a bucket, all
-candidates are scored exactly. A crowded bucket is cut into tiles of bounded size, none of which is skipped.
+candidates are scored exactly. A crowded bucket is cut into tiles of bounded size, none of which is skipped. Equal
+vectors tie and ties go by id, so a large group of copies is settled by its ids instead of being scored pair by pair.
 
 How many buckets must be probed depends on the data, so it is measured: a bounded sample of the queries is
 answered by brute force, and the search takes the fewest probes that find enough of those answers.
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskmart.llm.cross_polytope import CrossPolytopeTables
-from riskmart.llm.joins import join_counted
+from riskmart.llm.joins import join_counted, join_spread
 from riskmart.llm.storage import store, working_space
 from riskmart.llm.texts import chunks
 from riskmart.operators.joins import stacked
@@ -47,7 +48,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its ``buckets``, one per table, in a stored table."""
+    """Every usable vector with its ``buckets``, one per table, and a 128-bit ``digest``, in a stored table."""
 
     vectors: DataFrame
     tables: CrossPolytopeTables
@@ -58,7 +59,9 @@ class VectorIndex:
         vectors = _usable(vectors)
         count, dimension = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         tables = CrossPolytopeTables.draw(dimension or 1, n_tables, count // _BUCKET_SIZE, seed)
-        return cls(store(_one_per_id(vectors).withColumn("buckets", _probed_buckets(tables, 1))), tables)
+        digest = F.struct(F.xxhash64("embedding").alias("high"), F.xxhash64(F.lit(1), "embedding").alias("low"))
+        indexed = _one_per_id(vectors).withColumns({"buckets": _probed_buckets(tables, 1), "digest": digest})
+        return cls(store(indexed), tables)
 
     def probes_for(self, queries: DataFrame, k: int, recall: float, sample_size: int = 256) -> int:
         """The fewest probes per table with which at most ``sample_size`` queries reach a recall against brute force."""
@@ -88,11 +91,12 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """See ``nearest_neighbours``. Queries that find fewer than ``k`` vectors are asked again with more probes."""
-        waiting, answers = _one_per_id(_usable(queries)), []
+        waiting, contenders, answers = _one_per_id(_usable(queries)), self.contenders(k), []
         while True:
             probes = min(probes, self.tables.n_buckets)
             asked = store(waiting.withColumn("buckets", _probed_buckets(self.tables, probes)))
-            per_table = [store(_best_per_query(scored, k)).drop("rank") for scored in self._score_tables(asked, k)]
+            scored_tables = self._score_tables(contenders, asked, k)
+            per_table = [store(_best_per_query(scored, k)).drop("rank") for scored in scored_tables]
             found = store(_best_per_query(stacked(*per_table), k))
             satisfied = found.where(F.col("rank") == k).select("query_id")
             waiting = asked.join(satisfied.toDF("vec_id"), "vec_id", "left_anti")
@@ -101,14 +105,26 @@ class VectorIndex:
             answers.append(found.join(satisfied, "query_id", "left_semi"))
             probes *= 4
 
-    def _score_tables(self, queries: DataFrame, k: int) -> Iterator[DataFrame]:
+    def contenders(self, k: int) -> DataFrame:
+        """All vectors that can be among a query's best ``k``.
+
+        Any other has ``k + 1`` copies with smaller ids in the same buckets. At most one of those is the query itself,
+        and the rest win the tie.
+        """
+        copy_no = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+        numbered = self.vectors.select("digest", F.col("vec_id").alias("last_id"), copy_no.alias("copy_no"))
+        crowds = store(numbered.where(F.col("copy_no") == k + 1).drop("copy_no"))
+        marked = join_spread(self.vectors, crowds, ["digest"], "left", spread_by="vec_id")
+        return marked.where("last_id IS NULL OR vec_id <= last_id").drop("last_id")
+
+    def _score_tables(self, vectors: DataFrame, queries: DataFrame, k: int) -> Iterator[DataFrame]:
         """Per tile and query, its best ``k``. Each query and vector of a bucket meet in exactly one tile.
 
         The tables come one at a time, so that only one shuffled copy of the vectors is on disk at once.
         """
         vectors, queries = (
             rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"), F.lit(asks).alias("is_query"))
-            for rows, asks in ((self.vectors, False), (queries, True))
+            for rows, asks in ((vectors, False), (queries, True))
         )
         entries = vectors.unionByName(queries)
         is_query = F.col("is_query")

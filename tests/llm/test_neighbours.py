@@ -50,6 +50,22 @@ def test_vectors_of_uneven_length_and_a_crowded_bucket_keep_the_recall(spark, mo
     assert recall(nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), k=10).collect(), points, 10) > 0.93
 
 
+def test_a_third_of_all_vectors_being_equal_costs_few_scores_and_changes_no_answer(spark, as_if_large):
+    points = np.random.default_rng(3).normal(size=(600, 4))
+    points[::3] = [50.0, 0.0, 0.0, 0.0]
+    vectors = small_table(spark, enumerate(points.tolist()), VECTORS)
+    index, copies = VectorIndex.build(vectors, n_tables=1), range(0, 600, 3)
+
+    found = index.search(vectors.where("vec_id % 3 = 0"), k=4, probes=1)
+
+    assert (index.vectors.count(), index.contenders(4).count()) == (600, 405)
+    assert sorted(found.collect()) == [
+        (query, rank, vec_id, 2500.0)
+        for query in copies
+        for rank, vec_id in enumerate([other for other in copies if other != query][:4], start=1)
+    ]
+
+
 def test_clustered_vectors_need_few_of_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_BUCKET_SIZE", 8)
     rng = np.random.default_rng(2)
