@@ -1,6 +1,8 @@
 """Joins in which one key, such as a common line or a group of copies, may own a large part of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,17 @@ def join_counted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], *, siz
     """Left-join rows to a stored table of fixed-width ``groups`` that says in ``size`` how many rows each key has.
 
     The heavy groups are broadcast. Their rows pass the shuffle join, which serves all other keys, spread over
-    all partitions.
+    all partitions, and so do rows with a null key, which match nothing.
     """
     total = groups.agg(F.sum(size)).first()[0] or 0
     group = F.struct(*(column for column in groups.columns if column not in keys))
     heavy = groups.where(F.col(size) > total // _HEAVY_KEYS).select(*keys, group.alias("_heavy"))
     # This salt is always 0. A literal would be optimized out of the join keys.
     light = groups.select(*keys, F.least(size, F.lit(0)).cast("long").alias("_salt"), group.alias("_light"))
+    needs_light = reduce(and_, (F.col(key).isNotNull() for key in keys), F.col("_heavy").isNull())
     return (
         rows.join(F.broadcast(heavy), list(keys), "left")
-        .withColumn("_salt", F.when(F.col("_heavy").isNull(), 0).otherwise(F.xxhash64(spread_by)))
+        .withColumn("_salt", F.when(needs_light, 0).otherwise(F.xxhash64(spread_by)))
         .join(light.hint("merge"), [*keys, "_salt"], "left")
         .withColumn("_group", F.coalesce("_heavy", "_light"))
         .select(*rows.columns, "_group.*")

@@ -8,8 +8,7 @@ from riskmart.llm.storage import store
 
 ROWS = 90_000
 
-
-@pytest.mark.parametrize(
+each_join = pytest.mark.parametrize(
     "join",
     [
         lambda rows, groups: join_counted(rows, groups, ["key"], size="n", spread_by="id"),
@@ -17,6 +16,9 @@ ROWS = 90_000
     ],
     ids=["counted", "spread"],
 )
+
+
+@each_join
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_large, join):
     rows = spark.range(ROWS).selectExpr("id", "CASE WHEN id = 1 THEN NULL WHEN id % 3 = 0 THEN 0 ELSE id END AS key")
     groups = store(rows.groupBy("key").agg(F.count("*").alias("n")))
@@ -25,3 +27,14 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, as_if_large, joi
 
     assert dict(joined.groupBy("n").count().collect()) == {ROWS // 3: ROWS // 3, 1: 2 * ROWS // 3 - 1, None: 1}
     assert max(count for _, count in joined.where("key = 0").groupBy("task").count().collect()) < ROWS / 6
+
+
+@each_join
+def test_rows_without_a_key_are_spread_over_tasks_too(spark, as_if_large, join):
+    rows = spark.range(ROWS).selectExpr("id", "IF(id < 100, id, NULL) AS key")
+    groups = store(rows.where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("n")))
+
+    joined = store(join(rows, groups).withColumn("task", F.spark_partition_id()))
+
+    assert dict(joined.groupBy("n").count().collect()) == {1: 100, None: ROWS - 100}
+    assert max(count for _, count in joined.groupBy("task").count().collect()) < ROWS / 2
