@@ -14,28 +14,37 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskmart.llm.joins import join_spread
+from riskmart.llm.storage import store
+from riskmart.operators.ordering import by_value
+
 TURN_START, TURN_END = "<turn>", "</turn>"
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
 _PART = ["conv_id", "part"]
-_TURN = [*_PART, "turn"]
+_SECTION = [*_PART, "section"]
+_TURN = [*_SECTION, "turn"]
+_TIE_BREAKERS = ["role", "text", "kind"]
 _RENDERED_TURN = re.compile(rf"{TURN_START}((?:\\.|[^\\\n])*)\n(.*?){TURN_END}\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
 
-def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
-    """Per part of a conversation: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
+def format_chats(
+    events: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256, messages_per_section: int = 1024
+) -> DataFrame:
+    """Per section of a conversation: ``conv_id``, ``part``, ``section``, ``n_turns``, ``text`` and ``loss_spans``.
 
-    A conversation is cut by turn number into parts, which are replayed in parallel and add up to it in the order of
-    ``part``; most have one. The spans, from ``start`` to before ``end`` in code points of the part's text, cover
-    the escaped texts of ``trained_role``.
+    A conversation is cut by turn number into parts. Any number of messages may share a turn, as when many chats have
+    lost their id, so parts are cut by message count into sections. These are replayed in parallel and add up to the
+    conversation in the order of ``part`` and ``section``; most conversations are a single one. The spans, from
+    ``start`` to before ``end`` in code points of the section's text, cover the escaped texts of ``trained_role``.
 
     Null texts and roles are empty, and texts of any length stay whole. A null ``conv_id`` is a conversation like
     any other. Null turns come last, in a null part, and so do null sequence numbers within a turn; ties go by role
     and text. An event that repeats a ``seq`` of its turn is a redelivery and is skipped, as are events of unknown
     or null kind. Other columns are ignored, and no events give no rows.
     """
-    return _render(final_messages(events, turns_per_part), trained_role)
+    return _render(final_messages(events, turns_per_part, messages_per_section), trained_role)
 
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
@@ -44,10 +53,13 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", "turn", unnumbered.alias("seq"), F.lit("message").alias("kind"), "role", "text")
 
 
-def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """What remains after replaying a log: ``conv_id``, ``part``, ``turn``, ``message_no``, ``role`` and ``text``."""
-    if turns_per_part < 1:
-        raise ValueError("A part needs at least one turn")
+def final_messages(events: DataFrame, turns_per_part: int = 256, messages_per_section: int = 1024) -> DataFrame:
+    """The ``role`` and ``text`` of each message that remains after replaying a log.
+
+    A ``conv_id``'s messages are in the order of ``part``, ``section``, ``turn`` and ``message_no``.
+    """
+    if turns_per_part < 1 or messages_per_section < 1:
+        raise ValueError("A part needs at least one turn, and a section at least one message")
     kind, seq = F.col("kind"), F.col("seq")
     log = events.where(kind.isin(*EVENT_KINDS)).select(
         "conv_id",
@@ -58,10 +70,11 @@ def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    replay = Window.partitionBy(_TURN).orderBy(seq.asc_nulls_last(), "role", "text", "kind")
+    replay = Window.partitionBy(_TURN).orderBy(seq.asc_nulls_last(), *_TIE_BREAKERS)
     so_far = replay.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (
-        log.repartition(*_PART)
+        _in_sections(log, messages_per_section)
+        .repartition(*_SECTION)
         .withColumn("redelivered", F.lag(seq).over(replay) == seq)
         .where("redelivered IS NOT true")
         .withColumns(
@@ -94,10 +107,41 @@ def unescape(escaped: str) -> str:
     return _ESCAPED.sub(r"\1", escaped)
 
 
+def _in_sections(log: DataFrame, size: int) -> DataFrame:
+    """Give each event the ``section`` of its message. Only parts with more than ``size`` messages need counting off."""
+    keyed = log.withColumns({"key": F.struct(*_PART), "section": F.lit(0).cast("long")})
+    columns = [*log.columns, "section"]
+    counts = keyed.where("kind = 'message'").groupBy("key").agg(F.count("*").alias("messages"))
+    crowded = store(counts.where(F.col("messages") > size))
+    if crowded.isEmpty():
+        return keyed.select(columns)
+    marked = join_spread(keyed, crowded, ["key"], "left", spread_by="text")
+    counted_off = _count_off(marked.where("messages IS NOT NULL").select(log.columns), size)
+    return marked.where("messages IS NULL").select(columns).union(counted_off.select(columns))
+
+
+def _count_off(log: DataFrame, size: int) -> DataFrame:
+    """Start a ``section`` at every ``size`` messages of a part, by a range sort that spreads even identical events.
+
+    Redeliveries go first, so that none ends up in another section than the event that it repeats.
+    """
+    rows = store(log.withColumn("row_no", F.monotonically_increasing_id()))
+    delivery = [*_PART, "turn", "seq", "row_no"]
+    events = (
+        rows.withColumn("row_no", F.when(F.col("seq").isNull(), F.col("row_no")))
+        .groupBy(delivery)
+        .agg(F.min(F.struct(*_TIE_BREAKERS)).alias("first"))
+        .select(*delivery, "first.*")
+    )
+    in_order = by_value(events, ["turn", F.col("seq").asc_nulls_last(), *_TIE_BREAKERS, "row_no"], within=_PART)
+    section = F.expr(f"greatest(opened - 1, 0) div {size:d}")
+    return in_order.running_totals(opened="int(kind = 'message')").withColumn("section", section)
+
+
 def _render(messages: DataFrame, trained_role: str) -> DataFrame:
     head = F.concat(F.lit(TURN_START), F.replace(_escape(F.col("role")), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     tail = f"{TURN_END}\n"
-    so_far = Window.partitionBy(_PART).orderBy(F.col("turn").asc_nulls_last(), "message_no")
+    so_far = Window.partitionBy(_SECTION).orderBy(F.col("turn").asc_nulls_last(), "message_no")
     placed = (
         messages.withColumn("body", _escape(F.col("text")))
         .withColumn("rendered", F.concat(head, "body", F.lit(tail)))
@@ -105,7 +149,7 @@ def _render(messages: DataFrame, trained_role: str) -> DataFrame:
         .withColumn("start", F.col("end") - F.length("body"))
     )
     loss_span = F.when(F.col("role") == trained_role, F.struct("start", "end"))
-    return placed.groupBy(_PART).agg(
+    return placed.groupBy(_SECTION).agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"], "").alias("text"),
         F.sort_array(F.collect_list(loss_span)).alias("loss_spans"),

@@ -59,6 +59,25 @@ def test_a_long_hostile_log_is_split_into_parts_that_read_back_as_a_plain_replay
     assert sum(map(trained_texts, parts), []) == [text for role, text in expected if role == "assistant"]
 
 
+def test_messages_that_crowd_a_few_turns_are_cut_into_sections_and_keep_their_events(spark, as_if_large):
+    log = [(None, 2, None, "message", "user", "again")] * 25 + [(1, 0, 0, "message", "user", "alone")]
+    for n in range(60):
+        opening = (None, n // 30, 3 * n, "message", "assistant", "draft")
+        log += [opening, opening, (None, n // 30, 3 * n + 1, "regenerate", None, "answer ")]
+        log += [(None, n // 30, 3 * n + 2, "delta", None, str(n))]
+    random.Random(2).shuffle(log)
+
+    sections = format_chats(small_table(spark, log, EVENTS), messages_per_section=10)
+    *crowd, alone = sections.orderBy("conv_id", "part", "section").collect()
+
+    answers = [f"answer {n}" for n in range(60)]
+    whole = "".join(section.text for section in crowd)
+    assert [section.n_turns for section in crowd] == [10] * 8 + [5]
+    assert read_turns(whole) == [("assistant", answer) for answer in answers] + [("user", "again")] * 25
+    assert sum(map(trained_texts, crowd), []) == answers
+    assert (alone.section, read_turns(alone.text)) == (0, [("user", "alone")])
+
+
 def test_odd_turns_all_count(spark):
     rows = [
         (None, 0, "assistant", LONG_TEXT),
