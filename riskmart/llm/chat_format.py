@@ -74,7 +74,6 @@ def final_messages(events: DataFrame, turns_per_part: int = 256, messages_per_se
     so_far = replay.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = (
         _in_sections(log, messages_per_section)
-        .repartition(*_SECTION)
         .withColumn("redelivered", F.lag(seq).over(replay) == seq)
         .where("redelivered IS NOT true")
         .withColumns(
@@ -108,16 +107,17 @@ def unescape(escaped: str) -> str:
 
 
 def _in_sections(log: DataFrame, size: int) -> DataFrame:
-    """Give each event the ``section`` of its message. Only parts with more than ``size`` messages need counting off."""
+    """Partition events by the ``section`` of their message. Only parts of over ``size`` messages need counting off."""
     keyed = log.withColumns({"key": F.struct(*_PART), "section": F.lit(0).cast("long")})
     columns = [*log.columns, "section"]
     counts = keyed.where("kind = 'message'").groupBy("key").agg(F.count("*").alias("messages"))
     crowded = store(counts.where(F.col("messages") > size))
     if crowded.isEmpty():
-        return keyed.select(columns)
+        # Spark drops a constant from grouping keys, and would then not recognise a partitioning that includes it.
+        return keyed.select(columns).repartition(*_PART)
     marked = join_spread(keyed, crowded, ["key"], "left", spread_by="text")
     counted_off = _count_off(marked.where("messages IS NOT NULL").select(log.columns), size)
-    return marked.where("messages IS NULL").select(columns).union(counted_off.select(columns))
+    return marked.where("messages IS NULL").select(columns).union(counted_off.select(columns)).repartition(*_SECTION)
 
 
 def _count_off(log: DataFrame, size: int) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from riskmart.llm.chat_format import TURN_END, TURN_START, events_from_turns, format_chats, read_turns, unescape
+from riskmart.llm.storage import store
 from riskmart.sources.workspace import small_table
 from tests.llm.corpus import LONG_TEXT, with_clashing_columns
 
@@ -98,7 +99,7 @@ def test_odd_turns_all_count(spark):
 
 
 def test_folding_and_rendering_share_one_shuffle(spark, capsys):
-    format_chats(small_table(spark, [(1, 0, 1, "message", "user", "hi")], EVENTS)).explain()
+    format_chats(store(small_table(spark, [(1, 0, 1, "message", "user", "hi")], EVENTS))).explain()
 
     assert capsys.readouterr().out.count("Exchange") == 1
 
