@@ -2,10 +2,11 @@
 
 MLlib fits one start at a time, so the 30 starts of a clustering run would scan the data hundreds of times. Here
 one scan serves every start: first to draw each further centre by greedy k-means++, then for each Lloyd step.
-Tasks send back only their best draws and their sums per cluster.
+Tasks send back only their best draws and their sums per cluster. Handing a row to Python costs more than a Lloyd
+step does with it, so the scans read a working copy that packs many vectors into each row.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 
 from riskmart.functions.expressions import double, named, weighted_sum
 from riskmart.operators.scaling import Z_COLUMNS, ScaledRows
+from riskmart.sources.workspace import materialize, scratch_scope
 
 # So many rows are drawn for each further centre, and the one that lowers the inertia most is taken.
 _TRIALS = 8
 _MAX_STEPS = 1000
 _CANCELLATION_ERROR = 1e-13
+# Parquet and Arrow batches hold thousands of rows, so a packed row must stay small.
+_POINTS_PER_ROW = 25
+_POINTS_AT_ONCE = 10_000
 
 
 class Effort(NamedTuple):
@@ -57,16 +62,18 @@ def fit(scaled: ScaledRows, efforts: Mapping[int, Effort], seed: int = 42) -> di
 def settle(scaled: ScaledRows, efforts: Mapping[int, Effort], seed: int = 42) -> list[Grouping]:
     """Where every start comes to rest on all rows. A start that loses one of its clusters is given up."""
     sizes = [k for k, effort in efforts.items() for _ in range(effort.starts)]
-    moving, settled = _seed(scaled.rows, sizes, np.random.default_rng(seed)), []
-    for _ in range(_MAX_STEPS):
-        if not moving:
-            return settled
-        steps, moving = _scan(scaled.rows, moving), []
-        for step in (step for step in steps if step.is_complete):
-            if step.relative_gain > efforts[len(step.means)].tolerance:
-                moving.append(step.means)
-            else:
-                settled.append(step.grouping)
+    with scratch_scope(scaled.rows.sparkSession):
+        packed = materialize(_pack(scaled.rows))
+        moving, settled = _seed(packed, sizes, np.random.default_rng(seed)), []
+        for _ in range(_MAX_STEPS):
+            if not moving:
+                return settled
+            steps, moving = _move(packed, moving), []
+            for step in (step for step in steps if step.is_complete):
+                if step.relative_gain > efforts[len(step.means)].tolerance:
+                    moving.append(step.means)
+                else:
+                    settled.append(step.grouping)
     raise RuntimeError(f"K-means did not settle in {_MAX_STEPS} steps")
 
 
@@ -91,23 +98,53 @@ def with_distance(assigned: DataFrame) -> DataFrame:
     return assigned.select("*", *named(**offsets)).selectExpr(*assigned.columns, f"sqrt({squares}) AS distance")
 
 
-def _seed(rows: DataFrame, sizes: Sequence[int], random: np.random.Generator) -> list[np.ndarray]:
+def _pack(rows: DataFrame) -> DataFrame:
+    """Every row's vector in ``points`` and the hash of its id in ``tickets``, as the bytes of several rows each."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = np.column_stack([batch[column].to_numpy() for column in Z_COLUMNS])
+            arrays = {"points": points, "tickets": batch["ticket"].to_numpy()}
+            parts = _slices(len(points), _POINTS_PER_ROW)
+            yield pa.record_batch({name: [array[part].tobytes() for part in parts] for name, array in arrays.items()})
+
+    ticketed = rows.select(*Z_COLUMNS, F.xxhash64("tx_id").alias("ticket"))
+    return ticketed.mapInArrow(pack, "points binary, tickets binary")
+
+
+def _points(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The vectors of a packed batch, as the columns of matrices small enough for the processor's cache."""
+    points = np.frombuffer(b"".join(batch["points"].to_numpy(zero_copy_only=False))).reshape(-1, len(Z_COLUMNS))
+    return (points[part].T.copy() for part in _slices(len(points), _POINTS_AT_ONCE))
+
+
+def _tickets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The tickets for each matrix of ``_points``."""
+    tickets = np.frombuffer(b"".join(batch["tickets"].to_numpy(zero_copy_only=False)), np.uint64)
+    return (tickets[part] for part in _slices(len(tickets), _POINTS_AT_ONCE))
+
+
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(first, first + size) for first in range(0, count, size)]
+
+
+def _seed(packed: DataFrame, sizes: Sequence[int], random: np.random.Generator) -> list[np.ndarray]:
     """One set of distinct rows for each size, unless the rows have too few distinct vectors for it."""
-    firsts = _draw(rows, [np.empty((0, len(Z_COLUMNS)))], len(sizes), random)[0]
+    firsts = _draw(packed, [np.empty((0, len(Z_COLUMNS)))], len(sizes), random)[0]
     starts = {number: first[None] for number, first in enumerate(firsts)}
     while short := [number for number, centres in starts.items() if len(centres) < sizes[number]]:
         growing = [starts.pop(number) for number in short]
-        trials = [
-            (number, np.vstack([centres, row]))
-            for number, centres, drawn in zip(short, growing, _draw(rows, growing, _TRIALS, random), strict=True)
-            for row in drawn
-        ]
-        inertias = [step.grouping.inertia for step in _scan(rows, [centres for _, centres in trials])]
-        starts |= dict(trials[place] for place in np.argsort(inertias)[::-1])
+        draws = _draw(packed, growing, _TRIALS, random)
+        numbers = [number for number, drawn in zip(short, draws, strict=True) for _ in drawn]
+        trials = _try_out(packed, growing, draws)
+        worst_first = np.argsort([trial.inertia for trial in trials])[::-1]
+        starts |= {numbers[place]: trials[place].centres for place in worst_first}
     return list(starts.values())
 
 
-def _draw(rows: DataFrame, starts: list[np.ndarray], count: int, random: np.random.Generator) -> list[list[np.ndarray]]:
+def _draw(
+    packed: DataFrame, starts: list[np.ndarray], count: int, random: np.random.Generator
+) -> list[list[np.ndarray]]:
     """For each start, ``count`` rows drawn with odds by their squared distance to its nearest centre.
 
     A draw is a race: each row gets an exponential waiting time from a hash of its id, divided by its odds, and the
@@ -116,59 +153,98 @@ def _draw(rows: DataFrame, starts: list[np.ndarray], count: int, random: np.rand
     salts = random.integers(2**63, size=(len(starts), count, 1), dtype=np.uint64) * 2 + 1
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speeds, winners = np.zeros((len(starts), count)), np.zeros((len(starts), count, len(Z_COLUMNS)))
         for batch in batches:
-            points, tickets = _points(batch), batch["ticket"].to_numpy().view(np.uint64)
-            speeds, winners = [], []
-            for centres, own_salts in zip(starts, salts, strict=True):
-                gaps = [((points - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
-                speed = np.min(gaps or [1], axis=0) / -np.log(((tickets * own_salts >> 12) + 0.5) / 2**52)
-                speeds.append(speed.max(axis=1))
-                winners.append(speed.argmax(axis=1))
-            fastest = points.T[np.concatenate(winners)].tolist()
-            yield pa.record_batch({"draw": np.arange(salts.size), "speed": np.concatenate(speeds), "point": fastest})
-
-    racing = rows.select(*Z_COLUMNS, F.xxhash64("tx_id").alias("ticket"))
-    leaders = racing.mapInArrow(race, "draw bigint, speed double, point array<double>").where("speed > 0")
+            for points, tickets in zip(_points(batch), _tickets(batch), strict=True):
+                box = np.array([points.min(axis=1), points.max(axis=1)])
+                for centres, own_salts, own_speeds, own_winners in zip(starts, salts, speeds, winners, strict=True):
+                    lots = tickets * own_salts
+                    rivals = np.flatnonzero((lots >= _least_lots(box, centres, own_speeds)[:, None]).any(axis=0))
+                    if rivals.size:
+                        speed = _speeds(points.take(rivals, axis=1), centres, lots.take(rivals, axis=1))
+                        is_overtaken = speed.max(axis=1) > own_speeds
+                        own_speeds[is_overtaken] = speed.max(axis=1)[is_overtaken]
+                        own_winners[is_overtaken] = points.T[rivals[speed.argmax(axis=1)]][is_overtaken]
+        fastest = np.vstack(winners).tolist()
+        yield pa.record_batch({"draw": np.arange(salts.size), "speed": speeds.ravel(), "point": fastest})
+
+    leaders = packed.mapInArrow(race, "draw bigint, speed double, point array<double>").where("speed > 0")
     drawn = [[] for _ in starts]
     for draw, point in sorted(leaders.groupBy("draw").agg(F.max_by("point", "speed")).collect()):
         drawn[draw // count].append(np.array(point))
     return drawn
 
 
-def _scan(rows: DataFrame, starts: list[np.ndarray]) -> list[_Step]:
-    """One Lloyd step of every start, from one pass over the rows."""
+def _speeds(points: np.ndarray, centres: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """Per draw and point, its odds over its waiting time. The higher its 64-bit lot, the shorter a point waits."""
+    gaps = [((points - centre[:, None]) ** 2).sum(axis=0) for centre in centres]
+    return np.min(gaps or [1], axis=0) / -np.log(((lots >> 12) + 0.5) / 2**52)
+
+
+def _least_lots(box: np.ndarray, centres: np.ndarray, speeds: np.ndarray) -> np.ndarray:
+    """For each speed, a lot below which no point between the two corners in ``box`` can reach it."""
+    best_odds = min((((box - centre) ** 2).max(axis=0).sum() for centre in centres), default=1)
+    longest_waits = np.divide(best_odds, speeds, out=np.full_like(speeds, np.inf), where=speeds > 0)
+    # The margin is far wider than any rounding error.
+    return (np.exp(-longest_waits - 1e-9) * 2.0**64).astype(np.uint64)
+
+
+def _try_out(packed: DataFrame, starts: list[np.ndarray], draws: list[list[np.ndarray]]) -> list[Grouping]:
+    """Every start with each of its drawn rows as one more centre. Its trials share the work on its own centres."""
+
+    def memberships(points: np.ndarray) -> Iterator[np.ndarray]:
+        for centres, drawn in zip(starts, draws, strict=True):
+            own, added = np.split(_reaches(points, np.vstack([centres, *drawn])), [len(centres)])
+            is_nearest = _membership(own)
+            for is_taken in added < own.min(axis=0):
+                yield np.vstack([is_nearest & ~is_taken, is_taken])
+
+    trials = [np.vstack([centres, row]) for centres, drawn in zip(starts, draws, strict=True) for row in drawn]
+    return [step.grouping for step in _scan(packed, trials, memberships)]
+
+
+def _move(packed: DataFrame, starts: list[np.ndarray]) -> list[_Step]:
+    """One Lloyd step of every start."""
+    return _scan(packed, starts, lambda points: (_membership(_reaches(points, centres)) for centres in starts))
+
+
+def _scan(
+    packed: DataFrame, starts: list[np.ndarray], memberships: Callable[[np.ndarray], Iterable[np.ndarray]]
+) -> list[_Step]:
+    """Sum up the clusters of every start in one pass. ``memberships`` gives each start's membership of some points."""
     if not starts:
         return []
     shape = (sum(map(len, starts)), len(Z_COLUMNS) + 2)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for points in map(_points, batches):
-            # Per point, what a cluster sums up: 1, its squared length and its coordinates.
-            moments = np.vstack([np.ones(points.shape[1]), (points**2).sum(axis=0), points]).T
-            sums += np.vstack([_membership(points, centres) @ moments for centres in starts])
+        for batch in batches:
+            for points in _points(batch):
+                # Per point, what a cluster sums up: 1, its squared length and its coordinates.
+                moments = np.vstack([np.ones(points.shape[1]), (points**2).sum(axis=0), points]).T
+                sums += np.vstack([membership.astype(float) @ moments for membership in memberships(points)])
         yield pa.record_batch({"slot": np.arange(sums.size), "value": sums.ravel()})
 
-    partial = rows.select(*Z_COLUMNS).mapInArrow(sum_partition, "slot bigint, value double")
+    partial = packed.select("points").mapInArrow(sum_partition, "slot bigint, value double")
     totals = np.zeros(shape)
     for slot, value in partial.groupBy("slot").agg(*named(value="sum(value)")).collect():
         totals.flat[slot] = value
     return list(map(_step, starts, np.split(totals, np.cumsum([len(centres) for centres in starts]))))
 
 
-def _points(batch: pa.RecordBatch) -> np.ndarray:
-    """One column per row of the batch."""
-    return np.vstack([batch[column].to_numpy() for column in Z_COLUMNS])
-
-
-def _membership(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A 1 per point in the row of its nearest centre, or of the first among equally near ones."""
+def _reaches(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre and point, their squared distance less the point's own squared length."""
     reaches = (-2 * centres) @ points
     reaches += (centres**2).sum(axis=1)[:, None]
+    return reaches
+
+
+def _membership(reaches: np.ndarray) -> np.ndarray:
+    """True per point in the row of its nearest centre, or of the first among equally near ones."""
     is_nearest = reaches == reaches.min(axis=0)
-    for number in range(1, len(centres)):
+    for number in range(1, len(reaches)):
         is_nearest[number:] &= ~is_nearest[number - 1]
-    return is_nearest.astype(float)
+    return is_nearest
 
 
 def _step(centres: np.ndarray, sums: np.ndarray) -> _Step:

@@ -6,11 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmart.functions.expressions import double, is_among, named, weighted_sum
+from riskmart.functions.expressions import double, is_among, named, total, weighted_sum
 from riskmart.operators.ordering import by_id
 from riskmart.operators.scaling import Z_COLUMNS
+from riskmart.sources.workspace import materialize
 
 PLOTTED_POINTS = 800
+_STRETCH_BITS = 16
 
 
 def principal_components(scaled_rows: DataFrame) -> tuple[np.ndarray, float]:
@@ -36,11 +38,26 @@ def project(scaled_rows: DataFrame) -> DataFrame:
 
 
 def plotted_ids(rows: DataFrame) -> DataFrame:
-    """The ``tx_id`` of at most 800 rows, evenly spread from the first to the last."""
-    ids = rows.select("tx_id")
-    last, gaps = max(ids.count() - 1, 1), PLOTTED_POINTS - 1
+    """The ``tx_id`` of at most 800 rows, evenly spread from the first to the last.
+
+    Rows are counted per stretch of ids, and only the stretches that hold one of those rows are sorted.
+    """
+    ids = rows.selectExpr("tx_id", f"shiftright(bigint(tx_id), {_STRETCH_BITS}) AS stretch")
+    sizes = materialize(ids.groupBy("stretch").agg(*named(size="count(*)")))
+    last, gaps = max(sizes.selectExpr(total("size")).first()[0] - 1, 1), PLOTTED_POINTS - 1
     places = {point * last // gaps for point in range(PLOTTED_POINTS)}
-    chosen = by_id(ids, "tx_id").row_numbers("place", after=-1).where(is_among("place", places))
+    next_point = f"(first_place * {gaps} + {last - 1}) div {last}"
+    holding = (
+        by_id(sizes, "stretch")
+        .running_totals(reached="size")
+        .selectExpr("stretch", "reached - size AS first_place", "reached")
+        .where(f"({next_point}) * {last} div {gaps} < reached")
+    )
+    chosen = (
+        ids.join(F.broadcast(holding), "stretch")
+        .selectExpr("tx_id", "first_place + row_number() OVER (PARTITION BY stretch ORDER BY tx_id) - 1 AS place")
+        .where(is_among("place", places))
+    )
     return F.broadcast(chosen.select("tx_id"))
 
 

@@ -5,6 +5,7 @@ blocks, against weighted *stand-ins* for each cluster, whose number does not gro
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,19 @@ from riskmart.sources.workspace import materialize
 _CLUSTER = ["run_id", "cluster_no"]
 _GRID_LEVELS = 4
 _BLOCK_ROWS = 1 << 14
-_POINTS_AT_ONCE = 32
+# So many distances stay in the processor's cache.
+_PAIRS_AT_ONCE = 1 << 16
 # Between equal points, floating-point error alone can leave a distance up to this.
 _NO_DISTANCE = 1e-6
 
 
+class _StandIns(NamedTuple):
+    """The points that stand for one cluster, and for how many members each does."""
+
+    points: np.ndarray
+    weights: np.ndarray
+
+
 def silhouettes(damped_members: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """Per run: ``member_rows``, ``clusters`` and the mean Euclidean ``silhouette``, null for a single cluster.
 
@@ -96,24 +105,62 @@ def _score_block(block: pa.Table) -> pa.Table:
     is_own, is_member = cluster_of[:, None] == np.arange(len(numbers)), weights == 0
     total = 0.0
     if len(numbers) > 1 and is_member.any():
-        shares = (is_own * weights[:, None])[~is_member]
-        total = _silhouettes(points[is_member], is_own[is_member], points[~is_member], shares).sum()
+        clusters = [_StandIns(points[rows], weights[rows]) for rows in is_own.T & ~is_member]
+        total = _silhouettes(points[is_member], is_own[is_member], clusters).sum()
     figures = {"scored": [is_member.sum()], "clusters": [len(numbers)], "total": [total]}
     return pa.table({"run_id": block["run_id"][:1]} | figures)
 
 
-def _silhouettes(points: np.ndarray, is_own: np.ndarray, stand_ins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each point's silhouette. ``is_own`` and ``weights`` have a column per cluster."""
-    # The product of these two matrices holds the squared distances.
-    left = np.column_stack([(points**2).sum(axis=1), np.ones(len(points)), -2 * points])
-    right = np.vstack([np.ones(len(stand_ins)), (stand_ins**2).sum(axis=1), stand_ins.T])
-    parts = np.array_split(left, len(points) // _POINTS_AT_ONCE + 1)
-    sums = np.vstack([np.sqrt(np.abs(part @ right)) @ weights for part in parts])
-
-    sizes = weights.sum(axis=0)
-    others = np.rint(is_own @ sizes) - 1
-    inside = sums[is_own] / np.maximum(others, 1)
-    outside = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+def _silhouettes(points: np.ndarray, is_own: np.ndarray, clusters: list[_StandIns]) -> np.ndarray:
+    """Each point's silhouette. ``is_own`` has a column per cluster."""
+    sizes = is_own @ [cluster.weights.sum() for cluster in clusters]
+    others = np.rint(sizes) - 1
+    inside = np.zeros(len(points))
+    for cluster, rows in zip(clusters, is_own.T, strict=True):
+        inside[rows] = _mean_distances(points[rows], cluster)
+    inside *= sizes / np.maximum(others, 1)
+    outside = _least_mean_distances(points, ~is_own, clusters)
     larger = np.maximum(inside, outside)
     is_defined = (larger > _NO_DISTANCE) & (others > 0)
     return np.divide(outside - inside, larger, out=np.zeros_like(larger), where=is_defined)
+
+
+def _least_mean_distances(points: np.ndarray, is_other: np.ndarray, clusters: list[_StandIns]) -> np.ndarray:
+    """Each point's mean distance to the nearest of its other clusters.
+
+    Pooling stand-ins at their mean never raises a mean distance, and so gives a cheap floor for it. The cluster with
+    the lowest floor is measured first, and any other only if its floor lies below the least distance so far.
+    """
+    floors = np.where(is_other.T, [_mean_distances(points, _pooled(cluster)) for cluster in clusters], np.inf)
+    is_lowest = floors == floors.min(axis=0)
+    least = np.full(len(points), np.inf)
+    for turn in (is_lowest, ~is_lowest):
+        for cluster, floor, is_due in zip(clusters, floors, turn, strict=True):
+            rows = is_due & (floor < least)
+            least[rows] = np.minimum(least[rows], _mean_distances(points[rows], cluster))
+    return least
+
+
+def _pooled(cluster: _StandIns) -> _StandIns:
+    """One stand-in for all those that lie on the same side of the middle in every feature."""
+    sides = (cluster.points > cluster.points.mean(axis=0)) @ 2 ** np.arange(len(Z_COLUMNS))
+    pools = (np.unique(sides)[:, None] == sides) * cluster.weights
+    weights = pools.sum(axis=1)
+    return _StandIns(pools @ cluster.points / weights[:, None], weights)
+
+
+def _mean_distances(points: np.ndarray, cluster: _StandIns) -> np.ndarray:
+    """Each point's mean distance to a cluster."""
+    # Seen from one of the stand-ins, a feature that they all share is 0 and drops out of the product.
+    points, stand_ins = points - cluster.points[0], cluster.points - cluster.points[0]
+    varies = stand_ins.any(axis=0)
+    # The product of these two matrices holds the squared distances.
+    left = np.column_stack([(points**2).sum(axis=1), np.ones(len(points)), -2 * points[:, varies]])
+    right = np.vstack([np.ones(len(stand_ins)), (stand_ins**2).sum(axis=1), stand_ins.T[varies]])
+    at_once = math.ceil(_PAIRS_AT_ONCE / len(stand_ins))
+    sums, buffer = np.empty(len(points)), np.empty((at_once, len(stand_ins)))
+    for first in range(0, len(points), at_once):
+        part = left[first : first + at_once]
+        squares = np.matmul(part, right, out=buffer[: len(part)])
+        sums[first : first + at_once] = np.sqrt(np.abs(squares, out=squares), out=squares) @ cluster.weights
+    return sums / cluster.weights.sum()

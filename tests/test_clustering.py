@@ -3,6 +3,7 @@
 import json
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,9 +11,9 @@ import pytest
 from riskmart.domain import NotEnoughData
 from riskmart.jobs.clustering import ELBOW_EFFORTS, RUN_EFFORT, cluster
 from riskmart.jobs.runs import newest_run
-from riskmart.operators import kmeans
+from riskmart.operators import kmeans, projection, silhouette
 from riskmart.operators.clusters import members
-from riskmart.operators.scaling import damp, scale
+from riskmart.operators.scaling import Z_COLUMNS, ScaledRows, damp, scale
 from riskmart.operators.silhouette import silhouettes
 from riskmart.plans import clusters
 from riskmart.sources.warehouse import Warehouse
@@ -91,6 +92,41 @@ def test_a_start_that_does_not_settle_is_an_error(spark, tiny_dir, monkeypatch):
         kmeans.fit(scale(damp(mining_rows_of(Warehouse(spark, tiny_dir)))), {2: RUN_EFFORT})
 
 
+def scaled_rows(spark, points: np.ndarray) -> ScaledRows:
+    schema = ", ".join(["tx_id bigint", *(f"{name} double" for name in Z_COLUMNS)])
+    return ScaledRows(small_table(spark, [(n, *point) for n, point in enumerate(points)], schema), len(points))
+
+
+def test_a_fit_reads_its_input_once_and_frees_its_working_copy(spark):
+    points = np.random.default_rng(1).normal(size=(203, len(Z_COLUMNS)))
+    rows, rows_read = scaled_rows(spark, points).rows.coalesce(2), spark.sparkContext.accumulator(0)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    files_before = set(shared.rglob("*"))
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    groupings = kmeans.fit(ScaledRows(rows.mapInArrow(counted, rows.schema), len(points)), {1: RUN_EFFORT})
+
+    assert groupings[1].inertia == pytest.approx(((points - points.mean(axis=0)) ** 2).sum())
+    assert rows_read.value == len(points)
+    assert set(shared.rglob("*")) == files_before
+
+
+def test_passing_over_hopeless_rows_changes_no_draw(spark, monkeypatch):
+    points = np.random.default_rng(2).standard_t(3, size=(2003, len(Z_COLUMNS)))
+    packed = kmeans._pack(scaled_rows(spark, points).rows.coalesce(1))
+    starts = [points[:0], points[:1], points[1:5]]
+
+    among_all = kmeans._draw(packed, starts, 8, np.random.default_rng(3))
+    monkeypatch.setattr(kmeans, "_POINTS_AT_ONCE", 7)
+    among_rivals = kmeans._draw(packed, starts, 8, np.random.default_rng(3))
+
+    assert np.shape(among_all) == (3, 8, len(Z_COLUMNS)) and np.array_equal(among_rivals, among_all)
+
+
 def warehouse_of_amounts(spark, folder, amounts: list[float]) -> Warehouse:
     facts = [fact(n, n + 1, amount=amount) for n, amount in enumerate(amounts)]
     return Warehouse(spark, write_tables(folder, fact_transactions=facts, dim_transaction_type=TYPES))
@@ -161,6 +197,27 @@ def test_silhouettes_of_lone_identical_and_stretched_clusters(spark, monkeypatch
         assert result.silhouette == pytest.approx(exact, abs=0.03), result.run_id
 
 
+@pytest.mark.parametrize(("spacing", "clusters_measured"), [(0, 4), (50, 2)])
+def test_members_are_measured_only_against_clusters_that_can_be_nearest(monkeypatch, spacing, clusters_measured):
+    numbers = np.arange(400) % 4
+    points = np.random.default_rng(4).normal(size=(400, len(Z_COLUMNS))) * [1, 1, 1, 0, 0, 0, 0, 0]
+    points[:, -1] = spacing * 2**numbers
+    groups = [silhouette._StandIns(points[numbers == number], np.ones(100)) for number in range(4)]
+    mean_distances, measured = silhouette._mean_distances, []
+
+    def counted(some_points, stand_ins):
+        if any(stand_ins is group for group in groups):
+            measured.append(len(some_points))
+        return mean_distances(some_points, stand_ins)
+
+    monkeypatch.setattr(silhouette, "_mean_distances", counted)
+
+    values = silhouette._silhouettes(points, numbers[:, None] == np.arange(4), groups)
+
+    assert values.mean() == pytest.approx(brute_force.silhouette(points, numbers), abs=1e-8)
+    assert 2 * len(points) <= sum(measured) <= clusters_measured * len(points)
+
+
 def test_sketched_medians_lie_within_their_rank_error(spark, small_dir):
     groups = members_by(spark, small_dir, "run_id", "cluster_no")
 
@@ -191,3 +248,12 @@ def test_few_rows_are_all_plotted_if_they_span_a_plane(spark, tmp_path, amounts,
     warehouse_of_amounts(spark, tmp_path, amounts)
 
     assert [row.is_plotted for row in clusters.pca_projection(spark, str(tmp_path)).collect()] == plotted
+
+
+@pytest.mark.parametrize("widest_gap", [2, 40_000, 2**50])
+def test_plotted_rows_are_evenly_spread_however_far_apart_their_ids_lie(spark, widest_gap):
+    ids = (np.random.default_rng(5).integers(1, widest_gap, size=9001).cumsum() - 1000 * widest_gap).tolist()
+
+    plotted = projection.plotted_ids(small_table(spark, zip(ids), "tx_id bigint")).collect()
+
+    assert sorted(row.tx_id for row in plotted) == [ids[point * 9000 // 799] for point in range(800)]
